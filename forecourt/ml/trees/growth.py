@@ -1,0 +1,196 @@
+"""What one task does: grow trees from the label statistics of a bounded table of cells.
+
+A cell is one combination of feature bins. Squared-error splits depend only on each cell's row
+count and label total, so a tree grown on cells is the tree that the rows would give.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks get this module's code with their closures, so executors need only NumPy and PyArrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LEAF = -1
+
+
+class TreeSetting(NamedTuple):
+    """How to grow a ``"tree"``, a ``"forest"`` or a ``"boosted"`` sequence of trees."""
+
+    kind: str
+    max_depth: int
+    max_bins: int
+    num_trees: int = 1
+    step_size: float = 1.0
+
+    @property
+    def family(self) -> "TreeSetting":
+        """Equal for settings whose models are all parts of the largest and deepest one among them."""
+        return self._replace(num_trees=0, max_depth=self.max_depth if self.kind == "boosted" else 0)
+
+    @property
+    def n_votes(self) -> int:
+        """What the sum of the trees' values is divided by: a forest averages, and boosting adds."""
+        return self.num_trees if self.kind == "forest" else 1
+
+
+class Cells(NamedTuple):
+    """Each cell's bin on every axis, and its count, total, sum of squares and range of labels."""
+
+    codes: np.ndarray
+    n: np.ndarray
+    total: np.ndarray
+    squares: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def from_table(cls, table: pa.Table, held: bool) -> "Cells":
+        """The held-out cells of a task's input, or the others, in an order that no shuffle affects."""
+        codes = [name for name in table.column_names if name.startswith("_code_")]
+        chosen = table.filter(table["held"].to_numpy() == held).sort_by([(name, "ascending") for name in codes])
+        located = np.column_stack([chosen[name].to_numpy() for name in codes])
+        return cls(located, *(chosen[name].to_numpy() for name in cls._fields[1:]))
+
+
+class Axes(NamedTuple):
+    """The number of bins of each feature. The first ``n_ordered`` are numeric, the rest categorical."""
+
+    sizes: tuple[int, ...]
+    n_ordered: int
+
+    def goes_right(self, codes: np.ndarray, axis: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """Whether each cell lies above the bin, or has the level, at which its node is split."""
+        own = codes[np.arange(len(codes)), axis]
+        return np.where(axis < self.n_ordered, own > code, own == code)
+
+
+class Tree(NamedTuple):
+    """Nodes by rising number. The root is 1, and the children of k are 2k and 2k + 1."""
+
+    node: np.ndarray
+    axis: np.ndarray
+    code: np.ndarray
+    n_rows: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+    def predict(self, codes: np.ndarray, axes: Axes, max_depth: int) -> np.ndarray:
+        """The value of the node at which each cell ends up within ``max_depth`` splits."""
+        left = np.searchsorted(self.node, 2 * self.node)
+        at = np.zeros(len(codes), dtype=np.int64)
+        moving = np.arange(len(codes))
+        for _ in range(max_depth):
+            moving = moving[self.axis[at[moving]] != LEAF]
+            here = at[moving]
+            at[moving] = left[here] + axes.goes_right(codes[moving], self.axis[here], self.code[here])
+        return self.value[at]
+
+
+def held_out_errors(
+    fit: Cells, held: Cells, axes: Axes, family: Sequence[TreeSetting], seed: int
+) -> list[float | None]:
+    """The RMSE on ``held`` of each setting of a family; None if either side has no rows."""
+    if not len(fit.n) or not len(held.n):
+        return [None] * len(family)
+    depths = {setting.max_depth for setting in family}
+    largest = family[0]._replace(max_depth=max(depths), num_trees=max(setting.num_trees for setting in family))
+    trees = list(grow_trees(fit, axes, largest, range(largest.num_trees), seed))
+    sums = {depth: np.cumsum([tree.predict(held.codes, axes, depth) for tree in trees], axis=0) for depth in depths}
+    errors = []
+    for setting in family:
+        prediction = sums[setting.max_depth][setting.num_trees - 1] / setting.n_votes
+        squared = np.sum(held.squares - 2 * prediction * held.total + held.n * prediction**2)
+        errors.append(float(np.sqrt(max(squared, 0) / held.n.sum())))
+    return errors
+
+
+def grow_trees(cells: Cells, axes: Axes, setting: TreeSetting, numbers: Sequence[int], seed: int) -> Iterator[Tree]:
+    """The trees with the given ``numbers``. Only those of a forest can be grown apart from the rest."""
+    unexplained = cells.total
+    for number in numbers:
+        if setting.kind == "forest":
+            random = np.random.default_rng([seed, number])
+            yield grow_tree(*_bootstrap(cells, random), axes, setting.max_depth, random)
+            continue
+        tree = grow_tree(cells.codes, cells.n, unexplained, axes, setting.max_depth)
+        if number:
+            tree = tree._replace(value=tree.value * setting.step_size)
+        unexplained = unexplained - cells.n * tree.predict(cells.codes, axes, setting.max_depth)
+        yield tree
+
+
+def grow_tree(
+    codes: np.ndarray,
+    n: np.ndarray,
+    total: np.ndarray,
+    axes: Axes,
+    max_depth: int,
+    random: np.random.Generator | None = None,
+) -> Tree:
+    """Split all nodes of a depth at once, wherever that lowers the squared error.
+
+    With ``random``, every node considers only a random third of the features that can split it.
+    """
+    starts = np.cumsum([0, *axes.sizes[:-1]])
+    axis_of_bin = np.repeat(np.arange(len(starts)), axes.sizes)
+    nodes, owner, layers = np.array([1]), np.zeros(len(n), dtype=np.int64), []
+    while len(nodes):
+        size = np.bincount(owner, n)
+        mean = np.bincount(owner, total) / size
+        gains = _split_gains(codes + starts, owner, n, total - n * mean[owner], size, axes, random)
+        best, gain = gains.argmax(axis=1), gains.max(axis=1)
+        splits = (gain > 1e-20 * size * mean**2) & (len(layers) < max_depth)
+        axis = np.where(splits, axis_of_bin[best], LEAF)
+        code = np.where(splits, best - starts[axis], LEAF)
+        layers.append((nodes, axis, code, size.astype(np.int64), mean, gain * splits))
+
+        codes, n, total, owner = (array[splits[owner]] for array in (codes, n, total, owner))
+        owner = 2 * (np.cumsum(splits) - 1)[owner] + axes.goes_right(codes, axis[owner], code[owner])
+        nodes = (2 * nodes[splits, None] + [0, 1]).ravel()
+    return Tree(*map(np.concatenate, zip(*layers)))
+
+
+def _split_gains(bins, owner, n, excess, size, axes: Axes, random: np.random.Generator | None) -> np.ndarray:
+    """For every node and bin, the fall in squared error from splitting there, or 0 if it can't."""
+    shape = (len(size), sum(axes.sizes))
+    index = (owner[:, None] * shape[1] + bins).ravel()
+    side_n, side_excess = (
+        np.bincount(index, np.repeat(figure, bins.shape[1]), shape[0] * shape[1]).reshape(shape)
+        for figure in (n, excess)
+    )
+    ends = np.cumsum(axes.sizes)
+    feature_of_bin = np.arange(shape[1])
+    for end, n_bins in zip(ends[: axes.n_ordered], axes.sizes):
+        span = slice(end - n_bins, end)
+        side_n[:, span], side_excess[:, span] = side_n[:, span].cumsum(axis=1), side_excess[:, span].cumsum(axis=1)
+        feature_of_bin[span] = span.start
+
+    balance = side_n * (1 - side_n / size[:, None])
+    possible = balance > 0
+    # Nothing lies above a numeric axis's last bin, and a categorical one's rarest level has no indicator.
+    possible[:, ends - 1] = False
+    if random is not None:
+        first_bins, feature_of_bin = np.unique(feature_of_bin, return_inverse=True)
+        usable = np.logical_or.reduceat(possible, first_bins, axis=1)
+        draw_order = (random.random(usable.shape) - usable).argsort(axis=1).argsort(axis=1)
+        possible &= (draw_order < usable.sum(axis=1, keepdims=True) / 3)[:, feature_of_bin]
+    return np.divide(side_excess**2, balance, out=np.zeros(shape), where=possible)
+
+
+def _bootstrap(cells: Cells, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cells, counts and label totals of a sample in which every row is drawn Poisson(1) times.
+
+    A cell's count is drawn exactly so. The mean of the drawn labels comes from the normal law with
+    the right mean and variance, within the cell's range, which spares a pass over the rows per tree.
+    """
+    drawn = random.poisson(cells.n)
+    drawn = drawn if drawn.any() else cells.n
+    mean = cells.total / cells.n
+    error = np.sqrt(np.maximum(cells.squares / cells.n - mean**2, 0) / np.maximum(drawn, 1))
+    total = drawn * np.clip(random.normal(mean, error), cells.low, cells.high)
+    return cells.codes[drawn > 0], drawn[drawn > 0], total[drawn > 0]

@@ -1,0 +1,118 @@
+"""Linear price models at work on the feed: pricing each message, and learning from each day."""
+
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.functions.missing import has_levels
+from forecourt.ml.features import Term, has_known_levels, weighted_sum
+from forecourt.ml.grouped_linear import moments_struct, rmse_on, solve
+from forecourt.ml.linear import fit_linear
+from forecourt.ml.moments import NEGLIGIBLE_SPREAD, collect_moments
+from forecourt.operators.cleaning import MeanFill, drop_missing
+from forecourt.plans.adverts import CATEGORICAL, FILLED, KEY, LABEL, NARROW, NUMERIC, usable_for_models
+from forecourt.sources.tables import LISTING_FEED, LISTINGS
+from forecourt.storage import new_folder, remembered
+from forecourt.streaming.runner import first_deliveries, keep_totals, route
+
+OBSERVED = (*FILLED, LABEL)
+PAIRS = list(combinations_with_replacement(sorted(OBSERVED), 2))
+
+
+def stream_score_listings(
+    spark: SparkSession, source: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Price every message once with a least-squares model of the catalog.
+
+    The model is fitted before the first batch and kept in ``work_dir``, so a resumed stream prices
+    alike even if the catalog has changed. Priced messages are appended to ``work_dir/scored``, and
+    those with a missing or unseen level to ``work_dir/set_aside``.
+    """
+    work_dir = work_dir or new_folder(spark, "scoring")
+    stored = remembered(spark, f"{work_dir}/model.json", lambda: _fit_catalog(LISTINGS.read(spark, source)))
+    feed = LISTING_FEED.stream(spark, source, files_per_batch).select("message_id", KEY, *NARROW.columns)
+    status = (
+        F.when(~has_levels(*CATEGORICAL), "missing_level")
+        .when(~has_known_levels(stored["levels"]), "unseen_level")
+        .otherwise("scored")
+    )
+    is_scored = F.col("status") == "scored"
+    price = weighted_sum([Term(*term) for term in stored["terms"]], stored["coefficients"]) + stored["intercept"]
+    messages = MeanFill(stored["fill"]).apply(first_deliveries(feed)).withColumn("status", status)
+    scored, set_aside = route(
+        messages.withColumn("prediction", F.when(is_scored, price)),
+        work_dir,
+        {"scored": lambda rows: rows.where(is_scored), "set_aside": lambda rows: rows.where(~is_scored)},
+    )
+    return scored.union(set_aside).select("message_id", KEY, "status", "prediction")
+
+
+def stream_linear_refit(
+    spark: SparkSession, source: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """One fit of price to year and mileage per day, on the catalog and all messages received by then.
+
+    The table ``daily_price_models`` keeps each day's sums beside its model. A late message thus
+    corrects its own day and all later ones without any advert being read again.
+    """
+    work_dir = work_dir or new_folder(spark, "refit")
+    catalog = remembered(spark, f"{work_dir}/catalog.json", lambda: _summarise(LISTINGS.read(spark, source)))
+    feed = drop_missing(LISTING_FEED.stream(spark, source, files_per_batch), OBSERVED)
+    observations = first_deliveries(feed.select("message_id", F.to_date("received_at").alias("received_day"), *OBSERVED))
+
+    # Measured from the catalog's means, the sums stay small enough for variances to be taken from them.
+    offset = {name: F.col(name) - catalog["mean"][name] for name in OBSERVED}
+    sums = {"n": F.count("*")}
+    sums |= {f"sum_{name}": F.sum(offset[name]) for name in OBSERVED}
+    sums |= {f"sum_{a}_{b}": F.sum(offset[a] * offset[b]) for a, b in PAIRS}
+
+    def with_models(days: DataFrame) -> DataFrame:
+        fits = solve(days.withColumn("_moments", _moments_to_date(catalog)), "_moments", FILLED)
+        return fits.withColumns({"n_rows": F.col("_moments.n"), "rmse": rmse_on("_moments", FILLED)}).drop("_moments")
+
+    models = keep_totals(observations, work_dir, "daily_price_models", ["received_day"], sums, with_models)
+    return models.select("received_day", "n_rows", "intercept", *(f"coef_{name}" for name in FILLED), "rmse")
+
+
+def _fit_catalog(listings: DataFrame) -> dict:
+    fill = MeanFill.fit(listings, FILLED)
+    moments = collect_moments(usable_for_models(fill.apply(listings)), NARROW.plus(LABEL))
+    adverts = moments.pooled()
+    model = fit_linear(adverts, moments.predictors(NARROW), LABEL)
+    return {
+        "fill": fill.values,
+        "levels": {name: list(adverts.level_counts(name)) for name in CATEGORICAL},
+        "terms": model.terms,
+        "coefficients": model.coefficients,
+        "intercept": model.intercept,
+    }
+
+
+def _summarise(listings: DataFrame) -> dict:
+    moments = collect_moments(drop_missing(listings, OBSERVED), NUMERIC.plus(LABEL)).pooled()
+    return {
+        "n": moments.n,
+        "mean": dict(zip(OBSERVED, moments.mean.tolist(), strict=True)),
+        "scatter": {f"{a}_{b}": moments.scatter[OBSERVED.index(a), OBSERVED.index(b)] for a, b in PAIRS},
+    }
+
+
+def _moments_to_date(catalog: dict) -> Column:
+    """The moments of the catalog and all days so far. The window holds one row per calendar day."""
+
+    def to_date(name: str) -> str:
+        return f"sum({name}) OVER (ORDER BY received_day)"
+
+    n = f"({catalog['n']}L + {to_date('n')})"
+    shift = {name: f"({to_date(f'sum_{name}')} / {n})" for name in OBSERVED}
+
+    def covariance(a: str, b: str) -> str:
+        pair = "_".join(sorted([a, b]))
+        product = f"(({catalog['scatter'][pair]!r}D + {to_date(f'sum_{pair}')}) / {n})"
+        centred = f"({product} - {shift[a]} * {shift[b]})"
+        noise = f"1e-14D * {product} + {(NEGLIGIBLE_SPREAD * catalog['mean'][a]) ** 2!r}D"
+        return f"IF({centred} > {noise}, {centred}, 0)" if a == b else centred
+
+    means = [f"{catalog['mean'][name]!r}D + {shift[name]}" for name in OBSERVED]
+    return moments_struct(n, means, [[covariance(a, b) for b in OBSERVED] for a in OBSERVED])

@@ -1,0 +1,37 @@
+"""DuckDB SQL for the tables that the streams in ``pricing`` end up with."""
+
+from forecourt.plans.adverts_sql import HAS_LEVELS, LEAST_SQUARES, NARROW_TERMS, PREPARED, plane_fit, predicted
+from forecourt.plans.feed_sql import MESSAGES
+
+SCORED_MESSAGES = f"""
+WITH RECURSIVE {PREPARED}, {MESSAGES},
+examples AS (SELECT 0 AS fit, {NARROW_TERMS} AS terms, price FROM modelled),
+{LEAST_SQUARES},
+filled_messages AS (
+    SELECT * REPLACE (coalesce(year, (SELECT fill_year FROM fills)) AS year,
+                      coalesce(mileage, (SELECT fill_mileage FROM fills)) AS mileage)
+    FROM messages
+)
+SELECT message_id, listing_id,
+       CASE WHEN prediction IS NOT NULL THEN 'scored' WHEN {HAS_LEVELS} THEN 'unseen_level' ELSE 'missing_level' END
+           AS status,
+       prediction
+FROM {predicted(f"SELECT *, 0 AS fit, {NARROW_TERMS} AS terms FROM filled_messages")}
+"""
+
+DAILY_PRICE_MODELS = f"""
+WITH {MESSAGES},
+observations AS (
+    FROM (SELECT NULL::DATE AS day, year, mileage, price FROM listings
+          UNION ALL SELECT received_at::DATE, year, mileage, price FROM messages)
+    WHERE year IS NOT NULL AND mileage IS NOT NULL AND price IS NOT NULL
+),
+to_date AS (
+    FROM (SELECT DISTINCT day AS received_day FROM observations WHERE day IS NOT NULL)
+    JOIN observations ON coalesce(day, '-infinity') <= received_day
+)
+SELECT received_day, n AS n_rows, intercept, coef_year, coef_mileage,
+       sqrt(avg((intercept + coef_year * year + coef_mileage * mileage - price) ** 2)) AS rmse
+FROM to_date JOIN {plane_fit("to_date", "received_day", "r2 < 1 - 1e-12")} USING (received_day)
+GROUP BY received_day, n, intercept, coef_year, coef_mileage
+"""
