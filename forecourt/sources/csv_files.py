@@ -13,7 +13,9 @@ from forecourt.sources.tables import ADVERT
 # No quoting, and a separator that no line can hold: the CSV source then only drops each file's
 # header and blank lines, and still splits large files between tasks.
 WHOLE_LINES = {"header": "true", "sep": "\r", "quote": "", "comment": ""}
-DOUBLED_QUOTES = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_wrong_width"}
+
+# Quotes are escaped by doubling. The parser fails the job on a line with more than maxColumns fields.
+FIELDS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_wrong_width", "maxColumns": "1000000"}
 
 
 def read_lines(
@@ -47,7 +49,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         else:
             values[field.name] = text
     return (
-        lines.withColumn("_fields", F.from_csv("line", as_text, DOUBLED_QUOTES))
+        lines.withColumn("_fields", F.from_csv("line", as_text, FIELDS))
         .withColumns(values)
         .withColumn("malformed", malformed)
         .drop("_fields")
