@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,9 +35,13 @@ def look_up(key: Column, values: Mapping[str, object], value_type: str) -> Colum
 
 
 def one_row_each(figures: Mapping[str, Mapping[str, Column]], key: str = "column_name") -> Column:
-    """A generator with one row per entry: its name under ``key``, then its named figures."""
+    """A generator with one row per entry: its name under ``key``, then its figures.
+
+    All entries list the same figures in the same order.
+    """
+    labels = [F.lit(label) for label in [key, *next(iter(figures.values()))]]
     rows = [
-        F.struct(F.lit(name).alias(key), *(figure.alias(label) for label, figure in named.items()))
+        F.named_struct(*chain.from_iterable(zip(labels, [F.lit(name), *named.values()], strict=True)))
         for name, named in figures.items()
     ]
     return F.inline(F.array(*rows))

@@ -1,35 +1,43 @@
 """Measures of prediction error, as aggregate expressions that can share one pass."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.statistics import varies
+from forecourt.functions.columns import quoted
+
+ERROR = "(double({prediction}) - {label})"
+PERCENT = f"(100 * {ERROR} / nullif({{label}}, 0))"
+JUDGED = "IF({prediction} IS NULL, NULL, {label})"
 
+# Each measure covers the rows with both a label and a prediction; those in percent also skip labels of 0.
+MEASURES = {
+    "n_rows": f"count({ERROR})",
+    "bias": f"avg({ERROR})",
+    "rmse": f"sqrt(avg({ERROR} * {ERROR}))",
+    "mse": f"avg({ERROR} * {ERROR})",
+    "mae": f"avg(abs({ERROR}))",
+    "r2": f"IF(min({JUDGED}) < max({JUDGED}), 1 - try_divide(avg({ERROR} * {ERROR}), var_pop({JUDGED})), NULL)",
+    "n_used": f"count({PERCENT})",
+    "n_skipped": f"count(*) - count({PERCENT})",
+    "mean_abs_pct": f"avg(abs({PERCENT}))",
+    "min_abs_pct": f"min(abs({PERCENT}))",
+    "max_abs_pct": f"max(abs({PERCENT}))",
+}
+REGRESSION_MEASURES = ("rmse", "mse", "mae", "r2")
+PERCENT_MEASURES = ("mean_abs_pct", "min_abs_pct", "max_abs_pct")
 
-def percent_error(label: Column, prediction: Column) -> Column:
+
+def percent_error(label: str, prediction: str) -> Column:
     """How far the prediction lies above the label, in percent; null for a label of 0."""
-    return F.try_divide((prediction.cast("double") - label) * 100, label)
-
-
-def error_measures(label: Column, prediction: Column) -> dict[str, Column]:
-    """Aggregates, by name, over the rows that have both a label and a prediction.
-
-    ``r2`` is null when those labels are all equal. The percent measures leave out labels of 0.
-    """
-    error = prediction.cast("double") - label
-    judged = F.when(prediction.isNotNull(), label)
-    mse = F.avg(error * error)
-    percent = F.abs(percent_error(label, prediction))
-    return {
-        "n_rows": F.count(error),
-        "bias": F.avg(error),
-        "rmse": F.sqrt(mse),
-        "mse": mse,
-        "mae": F.avg(F.abs(error)),
-        "r2": F.when(varies(judged), 1 - F.try_divide(mse, F.var_pop(judged))),
-        "n_used": F.count(percent),
-        "n_skipped": F.count_if(percent.isNull()),
-        "mean_abs_pct": F.avg(percent),
-        "min_abs_pct": F.min(percent),
-        "max_abs_pct": F.max(percent),
-    }
+    return _for_columns(PERCENT, label, prediction)
+
+
+def error_measures(label: str, prediction: str, names: Iterable[str]) -> list[Column]:
+    """Some of the ``MEASURES``, each under its name."""
+    return [_for_columns(MEASURES[name], label, prediction).alias(name) for name in names]
+
+
+def _for_columns(template: str, label: str, prediction: str) -> Column:
+    return F.expr(template.format(label=quoted(label), prediction=quoted(prediction)))

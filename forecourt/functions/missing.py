@@ -1,15 +1,10 @@
 """What counts as a missing, finite or usable cell."""
 
-from itertools import product
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
-from forecourt.functions.columns import column
-
-# Comparing with every spelling is cheaper than lower-casing texts that may be very long.
-NAN_SPELLINGS = ["".join(letters) for letters in product("nN", "aA", "nN")]
+from forecourt.functions.columns import column, quoted
 
 
 def is_missing(field: StructField) -> Column:
@@ -17,12 +12,14 @@ def is_missing(field: StructField) -> Column:
 
     The test depends on the column's type, so that it casts nothing and is safe in ANSI mode.
     """
-    cell = column(field.name)
+    cell = quoted(field.name)
     if isinstance(field.dataType, StringType):
-        return cell.isNull() | (cell == "") | F.trim(cell).isin(NAN_SPELLINGS)
+        # The length is checked first, to keep nearly all cells away from the slower pattern.
+        spells_nan = f"octet_length(trim({cell})) = 3 AND {cell} RLIKE '(?i)nan'"
+        return F.expr(f"{cell} IS NULL OR {cell} = '' OR {spells_nan}")
     if isinstance(field.dataType, FloatType | DoubleType):
-        return cell.isNull() | F.isnan(cell)
-    return cell.isNull()
+        return F.expr(f"{cell} IS NULL OR isnan({cell})")
+    return F.expr(f"{cell} IS NULL")
 
 
 def is_finite(number: Column) -> Column:
@@ -38,7 +35,4 @@ def finite_or_null(field: StructField) -> Column:
 
 def has_levels(*names: str) -> Column:
     """Whether all these categorical columns hold something to encode: neither null nor empty text."""
-    condition = F.lit(True)
-    for name in names:
-        condition &= column(name).isNotNull() & (column(name).cast("string") != "")
-    return condition
+    return F.expr(" AND ".join(f"{cell} IS NOT NULL AND string({cell}) <> ''" for cell in map(quoted, names)))

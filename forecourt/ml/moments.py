@@ -105,7 +105,7 @@ def collect_moments(
     prepared = rows.select(
         (F.lit(True) if by is None else by).alias("part"),
         *(column(name).cast("double").alias(alias) for alias, name in zip(numbers, features.numeric, strict=True)),
-        *(column(name).cast("string").alias(alias) for alias, name in levels.items()),
+        *(column(name).alias(alias) for alias, name in levels.items()),
         (column(weight) if weight else F.lit(1)).alias("w"),
     )
     pairings = list(combinations(levels, 2)) or [tuple(levels)]
@@ -113,7 +113,8 @@ def collect_moments(
         *_aggregates(numbers, weighted=weight is not None)
     )
 
-    groups = grouped.limit(MAX_LEVEL_PAIRS + 1).toArrow().to_pylist()
+    as_text = grouped.withColumns({alias: F.col(alias).cast("string") for alias in levels})
+    groups = as_text.limit(MAX_LEVEL_PAIRS + 1).toArrow().to_pylist()
     frequency = Counter()
     by_part: dict[Hashable, list[dict]] = {}
     for group in groups:

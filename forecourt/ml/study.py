@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import column, one_row_each
+from forecourt.functions.errors import PERCENT_MEASURES, REGRESSION_MEASURES, error_measures
 from forecourt.functions.splitting import Split
 from forecourt.ml.features import Features
 from forecourt.ml.linear import LinearSetting, cross_validate_linear
@@ -14,7 +14,6 @@ from forecourt.ml.moments import collect_moments
 from forecourt.ml.trees.growth import TreeSetting
 from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.tuning import Tuned, unmeasured_last
-from forecourt.operators.evaluation import PERCENT_MEASURES, REGRESSION_MEASURES, evaluate
 from forecourt.session import map_concurrently
 
 MEASURES = ("n_rows", *REGRESSION_MEASURES, *PERCENT_MEASURES)
@@ -44,16 +43,14 @@ def compare_families(
     """
     tuned = _tune_all(rows, features, label, grids, split)
     scored = rows.withColumn("_training", split.is_training())
-    predictions = {}
+    errors = []
     for position, family in enumerate(grids):
         scored = tuned[family].model.predict(scored, f"_prediction_{position}")
-        predictions[family] = {"prediction": F.col(f"_prediction_{position}")}
-    stacked = scored.select("_training", column(label), one_row_each(predictions, "family"))
+        errors.append(F.struct(*error_measures(label, f"_prediction_{position}", MEASURES)))
     measured = {
-        (family, is_training): dict(zip(MEASURES, figures, strict=True))
-        for family, is_training, *figures in evaluate(
-            stacked, label, "prediction", MEASURES, by=["family", "_training"]
-        ).collect()
+        (family, is_training): figures.asDict()
+        for is_training, *by_family in scored.groupBy("_training").agg(*errors).collect()
+        for family, figures in zip(grids, by_family, strict=True)
     }
     no_rows = dict.fromkeys(MEASURES) | {"n_rows": 0}
     contenders = [

@@ -1,6 +1,7 @@
 """Binning features, so that every row falls in one cell of a grid whose size the data can't inflate."""
 
 import math
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -21,6 +22,13 @@ class Grid:
     thresholds: dict[str, list[float]]
     levels: dict[str, list[str]]
 
+    @classmethod
+    def overlay(cls, grids: Collection["Grid"]) -> "Grid":
+        """The grid with the thresholds of all ``grids``, which must share their features and levels."""
+        first = next(iter(grids))
+        cuts = {name: sorted({cut for grid in grids for cut in grid.thresholds[name]}) for name in first.thresholds}
+        return cls(cuts, first.levels)
+
     @property
     def columns(self) -> list[str]:
         """The feature on each axis."""
@@ -61,6 +69,10 @@ class Grid:
         categorical = {name: position_in(column(name), known) for name, known in self.levels.items()}
         return rows.withColumns({codes[name]: code.cast("int") for name, code in (numeric | categorical).items()})
 
+    def bins_of(self, finer: "Grid", name: str) -> list[int]:
+        """The bin of this grid in which each bin of a ``finer`` one lies, for a numeric feature."""
+        return [bisect_left(self.thresholds[name], top) for top in [*finer.thresholds[name], math.inf]]
+
     def all_cells(self, spark: SparkSession) -> DataFrame:
         """The ``code_columns`` of every cell."""
         sizes = self.axes.sizes
@@ -92,16 +104,11 @@ def fit_grids(rows: DataFrame, features: Features, bin_counts: Collection[int])
         for name in features.categorical
     }
 
-    def bin_ends(name: str, n_bins: int) -> list[int]:
-        has_many = counts.n_levels[name] > n_bins
-        return [counts.n_rows[name] * (at + 1) // n_bins for at in range(n_bins)] if has_many else []
-
-    at_rank = counts.values_at(
-        {name: [rank for n_bins in bin_counts for rank in bin_ends(name, n_bins)] for name in features.numeric}
-    )
+    quantiles = counts.quantiles(bin_counts)
 
     def thresholds(name: str, n_bins: int) -> list[float]:
-        tops = [at_rank[name, rank] for rank in bin_ends(name, n_bins)] or [found.value for found in listed[name]]
-        return sorted(set(tops))[:-1]
+        if counts.n_levels[name] <= n_bins:
+            return sorted(found.value for found in listed[name])[:-1]
+        return sorted({below for below, _ in quantiles[name, n_bins]})[:-1]
 
     return {n_bins: Grid({name: thresholds(name, n_bins) for name in features.numeric}, levels) for n_bins in bin_counts}

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import column, literal_array, look_up
+from forecourt.functions.columns import column, literal_array
 from forecourt.functions.splitting import Split
 from forecourt.ml.features import Features
-from forecourt.ml.trees.grid import fit_grids
+from forecourt.ml.trees.grid import Grid, fit_grids
 from forecourt.ml.trees.growth import Cells, TreeSetting, grow_trees, held_out_errors
 from forecourt.ml.trees.model import NODE_SCHEMA, TreeModel
 from forecourt.ml.trees.sparkml import fit_with_spark_ml
@@ -46,10 +46,10 @@ class TreeLearner:
         self.folds = split.folds if split else range(1)
         self.grids = fit_grids(rows, features, sorted({setting.max_bins for setting in settings}))
         self.rows = rows.withColumn("_fold", split.training_fold() if split else F.lit(0))
-        self.codes = next(iter(self.grids.values())).code_columns
+        self.finest = Grid.overlay(self.grids.values())
         # Filtering after the checkpoint keeps the filter from hashing every key a second time.
         self.cells = checkpoint(self._cell_statistics()).where(F.col("_fold").isNotNull())
-        self.fits_in_tasks = all(map(self._is_small, self.grids))
+        self.fits_in_tasks = self._has_few_cells()
 
     def tune(self, settings: Sequence[TreeSetting]) -> Tuned:
         """Cross-validate the settings, and refit the best on all training rows."""
@@ -112,42 +112,41 @@ class TreeLearner:
 
     def fingerprint(self) -> int:
         """A number that changes when the training data does, whatever its order or partitioning."""
-        exact = F.xxhash64("max_bins", "_fold", *self.codes, "n", "low", "high", F.col("total").cast("float"))
+        exact = F.xxhash64("_fold", *self.finest.code_columns, "n", "low", "high", F.col("total").cast("float"))
         return self.cells.agg(F.xxhash64(F.bit_xor(exact), F.lit(self.seed))).first()[0]
 
     def _cell_statistics(self) -> DataFrame:
-        located = self.rows
-        for n_bins, grid in self.grids.items():
-            cell = F.struct(F.lit(n_bins).alias("max_bins"), *self.codes)
-            located = grid.locate(located).withColumn(f"_cell_{n_bins}", cell).drop(*self.codes)
-        in_each_grid = F.inline(F.array(*(f"_cell_{n_bins}" for n_bins in self.grids)))
-        return (
-            located.select("_fold", column(self.label).cast("double").alias("y"), in_each_grid)
-            .groupBy("max_bins", "_fold", *self.codes)
-            .agg(*_figures("count(*)", "sum(y)", "sum(y * y)", "min(y)", "max(y)"))
+        labelled = self.finest.locate(self.rows).withColumn("_y", column(self.label).cast("double"))
+        return labelled.groupBy("_fold", *self.finest.code_columns).agg(
+            *_figures("count(*)", "sum(_y)", "sum(_y * _y)", "min(_y)", "max(_y)")
         )
 
-    def _is_small(self, n_bins: int) -> bool:
-        grid = self.grids[n_bins]
-        limit = MAX_HISTOGRAM_ENTRIES // sum(grid.axes.sizes)
-        occupied = self.cells.where(F.col("max_bins") == n_bins).select(self.codes).distinct()
-        return grid.n_cells <= limit or occupied.count() <= limit
+    def _has_few_cells(self) -> bool:
+        limit = MAX_HISTOGRAM_ENTRIES // max(sum(grid.axes.sizes) for grid in self.grids.values())
+        if all(grid.n_cells <= limit for grid in self.grids.values()):
+            return True
+        return self.cells.select(self.finest.code_columns).distinct().count() <= limit
 
     def _run(self, tasks: Sequence[tuple[int, int | None]], work: Callable, schema: str) -> DataFrame:
-        """Give each task, a (bin count, held-out fold), its cells with the other folds merged."""
-        by_bins = {n_bins: [at for at, task in enumerate(tasks) if task[0] == n_bins] for n_bins in self.grids}
-        held_fold = F.get(literal_array([fold for _, fold in tasks], "int"), F.col("task"))
+        """Give each task, a (bin count, held-out fold), the cells of its grid with the other folds merged."""
+        codes, task = self.finest.code_columns, F.col("task")
+        held = F.col("_fold").eqNullSafe(literal_array([fold for _, fold in tasks], "int")[task])
+        own_bins = {}
+        for code, name in zip(codes, self.finest.thresholds):
+            by_task = [self.grids[n_bins].bins_of(self.finest, name) for n_bins, _ in tasks]
+            own_bins[code] = literal_array(by_task, "array<int>")[task][F.col(code)]
         return (
-            self.cells.withColumn("task", F.explode(look_up(F.col("max_bins"), by_bins, "array<int>")))
+            self.cells.withColumn("task", F.explode(literal_array(range(len(tasks)), "int")))
+            .withColumns({"held": held, **own_bins})
             .repartitionById(len(tasks), "task")
-            .groupBy("task", F.col("_fold").eqNullSafe(held_fold).alias("held"), *self.codes)
+            .groupBy("task", "held", *codes)
             .agg(*_figures("sum(n)", "sum(total)", "sum(squares)", "min(low)", "max(high)"))
             .groupBy("task")
             .applyInArrow(work, schema)
         )
 
     def _score_with_spark_ml(self, setting: TreeSetting, fold: int) -> FoldScore:
-        sizes = dict(self.cells.where(F.col("max_bins") == setting.max_bins).groupBy("_fold").sum("n").collect())
+        sizes = dict(self.cells.groupBy("_fold").sum("n").collect())
         n_held = sizes.pop(fold, 0)
         rmse = None
         if sizes and n_held:

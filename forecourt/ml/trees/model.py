@@ -97,7 +97,7 @@ class TreeModel:
         tasks_of_cell = F.sequence(first_task, first_task + (n_groves - 1))
         tasks_of_tree = F.sequence((F.col("tree") % n_groves).cast("int"), F.lit(n_tasks - 1), F.lit(n_groves))
         sides = [
-            table.withColumn("task", F.explode(tasks)).repartition(n_tasks, "task").groupBy("task")
+            table.withColumn("task", F.explode(tasks)).repartitionById(n_tasks, "task").groupBy("task")
             for table, tasks in [(cells, tasks_of_cell), (self.nodes, tasks_of_tree)]
         ]
         schema = ", ".join([*(f"{code} int" for code in codes), "total double"])

@@ -8,22 +8,17 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import column
 from forecourt.functions.errors import error_measures, percent_error
 
-REGRESSION_MEASURES = ("rmse", "mse", "mae", "r2")
-PERCENT_MEASURES = ("mean_abs_pct", "min_abs_pct", "max_abs_pct")
-
 
 def evaluate(
     rows: DataFrame, label: str, prediction: str, measures: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """The named ``error_measures`` in one pass, overall or ``by`` group."""
-    available = error_measures(column(label), column(prediction))
-    return rows.groupBy(*map(column, by)).agg(*(available[name].alias(name) for name in measures))
+    return rows.groupBy(*map(column, by)).agg(*error_measures(label, prediction, measures))
 
 
 def prediction_report(rows: DataFrame, key: str, label: str, prediction: str = "prediction") -> DataFrame:
     """Each row's key, label and prediction, with the signed percent error as ``per_error``."""
-    error = percent_error(column(label), column(prediction))
-    return rows.select(column(key), column(label), column(prediction), error.alias("per_error"))
+    return rows.select(*map(column, [key, label, prediction]), percent_error(label, prediction).alias("per_error"))
 
 
 def compare_with_estimates(

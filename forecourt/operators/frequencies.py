@@ -1,9 +1,11 @@
 """Value counts of several columns in one pass, and the exact order statistics that follow from them."""
 
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
-from math import ceil, floor
+from fractions import Fraction
+from itertools import accumulate, product
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql.types import NumericType
 
 from forecourt.functions.columns import column, look_up
 from forecourt.operators.joins import row_bytes
-from forecourt.operators.ordering import with_running_total
+from forecourt.operators.ordering import with_running_totals
 from forecourt.storage import checkpoint
 
 # Up to this many levels, one window per column is quicker than cutting them into ranges.
@@ -70,22 +72,32 @@ class Frequencies:
         places = self._running_total("level_index", order, F.lit(1), self.n_levels)
         return places.withColumn("level_index", (F.col("level_index") - 1).cast("int"))
 
-    def values_at(self, ranks: dict[str, Sequence[int]]) -> dict[tuple[str, int], float]:
-        """The value at each (column, rank), counting from 1 through the numeric column's sorted rows."""
-        reached = self._running_total("last", [F.col("value"), F.col("level")], F.col("n_rows"), self.n_rows)
-        wanted = look_up(F.col("column_name"), ranks, "array<bigint>")
-        held = F.filter(wanted, lambda rank: rank.between(F.col("last") - F.col("n_rows") + 1, F.col("last")))
-        found = reached.select("column_name", F.explode(held), "value").collect()
-        return {(name, rank): value for name, rank, value in found}
-
-    def quantile(self, share: float) -> dict[str, float | None]:
-        """Each numeric column's exact quantile, interpolated between neighbours; None without values."""
-        positions = {name: 1 + share * (n - 1) for name, n in self.n_rows.items() if n}
-        values = self.values_at({name: [floor(at), ceil(at)] for name, at in positions.items()})
-        return dict.fromkeys(self.n_rows) | {
-            name: values[name, floor(at)] + at % 1 * (values[name, ceil(at)] - values[name, floor(at)])
-            for name, at in positions.items()
-        }
+    def quantiles(self, part_counts: Collection[int]) -> dict[tuple[str, int], list[tuple[float, float]]]:
+        """Where the parts end when a numeric column's sorted rows are divided equally, by (column, parts).
+
+        An end is given as the values just below and just above it, which are mostly the same.
+        Columns without values are left out.
+        """
+        reached = self._running_total("stop", [F.col("value"), F.col("level")], F.col("n_rows"), self.n_rows)
+        spans = reached.where(F.col("value").isNotNull()).withColumns(
+            {"start": F.expr("stop - n_rows"), "n": look_up(F.col("column_name"), self.n_rows, "bigint")}
+        )
+        touches_boundary = " OR ".join(f"stop * {parts} div n * n >= start * {parts}" for parts in part_counts)
+        found: dict[str, list[tuple[int, int, float]]] = {}
+        for name, *span in sorted(spans.where(touches_boundary).select("column_name", "start", "stop", "value").collect()):
+            found.setdefault(name, []).append(span)
+
+        ends = {}
+        for (name, listed), parts in product(found.items(), part_counts):
+            starts, stops, values = zip(*listed, strict=True)
+            ranks = (Fraction(part * self.n_rows[name], parts) for part in range(1, parts + 1))
+            ends[name, parts] = [(values[bisect_left(stops, at)], values[bisect_right(starts, at) - 1]) for at in ranks]
+        return ends
+
+    def medians(self) -> dict[str, float | None]:
+        """Each numeric column's exact median; None without values."""
+        halves = self.quantiles([2])
+        return {name: fmean(halves[name, 2][0]) if (name, 2) in halves else None for name in self.n_rows}
 
     def _running_total(self, name: str, order: list[Column], weight: Column, totals: dict[str, int]) -> DataFrame:
         """Sum ``weight`` along ``order``, starting again in each column; ``totals`` holds where each ends."""
@@ -95,5 +107,5 @@ class Frequencies:
             return self.table.withColumn(name, F.sum(weight).over(so_far))
         names = sorted(totals)
         before = dict(zip(names, accumulate((totals[other] for other in names[:-1]), initial=0), strict=True))
-        overall = with_running_total(self.table, name, [owner, *order], sum(self.n_levels.values()), weight)
+        overall = with_running_totals(self.table, {name: [owner, *order]}, sum(self.n_levels.values()), weight)
         return overall.withColumn(name, F.col(name) - look_up(owner, before, "bigint"))

@@ -1,12 +1,12 @@
 """Places, running totals and top rows, without sorting a whole table in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import column, literal_array
+from forecourt.functions.columns import column, literal_array, quoted
 
 MAX_RANGES = 1 << 16
 MIN_ROWS_PER_RANGE = 500
@@ -27,24 +27,35 @@ def top_rows(rows: DataFrame, order: Sequence[Column], k: int, within: Sequence[
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def with_running_total(
-    rows: DataFrame, name: str, order: Sequence[Column], n_rows: int, weight: Column | None = None
+def with_running_totals(
+    rows: DataFrame, orders: Mapping[str, Sequence[Column]], n_rows: int, weight: Column | None = None
 ) -> DataFrame:
-    """Add the sum of the whole-number ``weight`` up to each row; without one, the row's place from 1.
+    """Add, for each named order, the sum of a whole-number ``weight`` up to each row, or the row's place.
 
-    ``order`` lists values, all rising with nulls first, that together are unique. The table is cut
+    An order lists values, all rising with nulls first, that together are unique. The table is cut
     into ranges of that order, each range is summed in its own window, and the total of the ranges
     before it is added. The cuts fall anywhere in the order, so a frequent leading value is shared
     between ranges. ``n_rows`` only sizes the ranges and may be an estimate.
+
+    ``repartitionByRange`` would sample anew whenever it runs. These cuts are constants in the plan,
+    so the totals and the windows agree on them, whatever is recomputed.
     """
     weight = F.lit(1) if weight is None else weight
+    keys = {
+        name: F.struct(*(value.alias(f"key_{at}") for at, value in enumerate(order))) for name, order in orders.items()
+    }
     n_ranges = _range_count(rows, n_rows)
-    ranged = rows.withColumn("_range", _range_number(rows, order, n_rows, n_ranges))
-    totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
-    before = accumulate((totals.get(number) or 0 for number in range(n_ranges)), initial=0)
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.get(literal_array(list(before), "bigint"), F.col("_range"))
-    return ranged.withColumn(name, offset + F.sum(weight).over(so_far)).drop("_range")
+    for name, cuts in _sampled_cuts(rows, keys, n_rows, n_ranges).items():
+        rows = _with_range_number(rows, name, keys[name], cuts, n_ranges)
+
+    in_each_order = rows.select(F.posexplode(F.array(*map(column, orders))), weight.alias("weight"))
+    totals = {(at, number): total for at, number, total in in_each_order.groupBy("pos", "col").sum("weight").collect()}
+    for at, (name, order) in enumerate(orders.items()):
+        before = accumulate((totals.get((at, number)) or 0 for number in range(n_ranges)), initial=0)
+        so_far = Window.partitionBy(column(name)).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        offset = F.get(literal_array(list(before), "bigint"), column(name))
+        rows = rows.withColumn(name, offset + F.sum(weight).over(so_far))
+    return rows
 
 
 def _range_count(rows: DataFrame, n_rows: int) -> int:
@@ -53,24 +64,19 @@ def _range_count(rows: DataFrame, n_rows: int) -> int:
     return max(2, min(wanted, n_rows // MIN_ROWS_PER_RANGE, MAX_RANGES))
 
 
-def _range_number(rows: DataFrame, order: Sequence[Column], n_rows: int, n_ranges: int) -> Column:
-    """The row's range, found by bisection among cuts taken from a sample of bounded size.
+def _sampled_cuts(rows: DataFrame, keys: Mapping[str, Column], n_rows: int, n_ranges: int) -> dict[str, Column]:
+    """For each key, a constant array of values that are evenly spaced in a sample of bounded size."""
+    sample = rows.sample(min(1.0, SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1)), seed=0)
+    ordered = sample.agg(*(F.sort_array(F.collect_list(key)).alias(name) for name, key in keys.items()))
+    spaced = f"to_json(transform(sequence(1, {n_ranges - 1}), cut -> get({{0}}, int(cut / {n_ranges} * size({{0}})))))"
+    chosen = ordered.selectExpr(*(spaced.format(quoted(name)) for name in keys)).first()
+    return {field.name: F.from_json(F.lit(cuts), field.dataType) for field, cuts in zip(ordered.schema, chosen)}
 
-    ``repartitionByRange`` samples anew whenever it runs. These cuts are constants in the plan, so
-    the totals and the windows agree on them, whatever is recomputed.
-    """
-    key = F.struct(*(value.alias(f"key_{position}") for position, value in enumerate(order)))
-    keys = rows.select(key.alias("key"))
-    sample = keys.sample(min(1.0, SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1)), seed=0)
-    evenly_spaced = F.transform(
-        F.sequence(F.lit(1), F.lit(n_ranges - 1)),
-        lambda number: F.get("sample", (number / n_ranges * F.size("sample")).cast("int")),
-    )
-    chosen = sample.agg(F.sort_array(F.collect_list("key")).alias("sample")).select(F.to_json(evenly_spaced))
-    cuts = F.from_json(F.lit(chosen.first()[0]), f"array<{keys.schema['key'].dataType.simpleString()}>")
-    strides = [1 << power for power in reversed(range((n_ranges - 1).bit_length()))]
-    return F.aggregate(
-        literal_array(strides, "int"),
-        F.lit(0),
-        lambda passed, stride: F.when(key >= F.get(cuts, passed + stride - 1), passed + stride).otherwise(passed),
-    )
+
+def _with_range_number(rows: DataFrame, name: str, key: Column, cuts: Column, n_ranges: int) -> DataFrame:
+    """Add how many ``cuts`` the key reaches, by bisection. A projection per step keeps it in generated code."""
+    rows = rows.withColumns({"_key": key, "_cuts": cuts, "_passed": F.lit(0)})
+    for power in reversed(range((n_ranges - 1).bit_length())):
+        reaches = f"_key >= get(_cuts, _passed + {2**power - 1})"
+        rows = rows.withColumn("_passed", F.expr(f"_passed + IF({reaches}, {2**power}, 0)"))
+    return rows.drop("_key", "_cuts").withColumnRenamed("_passed", name)

@@ -118,7 +118,7 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = Frequencies.count(finite, columns)
     return local_table(
         rows.sparkSession,
-        [(name, counts.n_rows[name], median) for name, median in counts.quantile(0.5).items()],
+        [(name, counts.n_rows[name], median) for name, median in counts.medians().items()],
         "column_name string, n_values bigint, median double",
     )
 

@@ -3,15 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.errors import PERCENT_MEASURES, REGRESSION_MEASURES
 from forecourt.functions.missing import is_finite
 from forecourt.operators.cleaning import drop_redeliveries
-from forecourt.operators.evaluation import (
-    PERCENT_MEASURES,
-    REGRESSION_MEASURES,
-    compare_with_estimates,
-    evaluate,
-    prediction_report,
-)
+from forecourt.operators.evaluation import compare_with_estimates, evaluate, prediction_report
 from forecourt.plans.adverts import KEY, LABEL, SPLIT, modelled_listings
 from forecourt.plans.validation import predict_test_adverts
 from forecourt.sources.tables import APPRAISALS

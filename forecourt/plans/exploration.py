@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import charts, correlation, profiling
 from forecourt.operators.cleaning import MeanFill
-from forecourt.operators.ordering import with_running_total
+from forecourt.operators.ordering import with_running_totals
 from forecourt.plans.adverts import FILLED, KEY, LABEL, WIDE, encodable_listings, filled_listings
 from forecourt.plans.cleansing import typed_uploads
 from forecourt.sources.tables import ADVERT_NUMBERS
@@ -51,10 +51,8 @@ def filter_recent_listings(spark: SparkSession, source: str) -> DataFrame:
 def sort_listings(spark: SparkSession, source: str) -> DataFrame:
     """Every advert's place in the whole table by rising year, and by rising mileage; ties go by id."""
     adverts = filled_listings(spark, source).select(KEY, *FILLED, LABEL)
-    n_rows = adverts.count()
-    for name in FILLED:
-        adverts = with_running_total(adverts, f"{name}_place", [F.col(name), F.col(KEY)], n_rows)
-    return adverts
+    orders = {f"{name}_place": [F.col(name), F.col(KEY)] for name in FILLED}
+    return with_running_totals(adverts, orders, adverts.count())
 
 
 def describe_columns(spark: SparkSession, source: str) -> DataFrame:

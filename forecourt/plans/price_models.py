@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.errors import PERCENT_MEASURES, REGRESSION_MEASURES
 from forecourt.ml.linear import cross_validate_linear, tune_linear
 from forecourt.ml.logistic import fit_logistic
 from forecourt.ml.moments import collect_moments
@@ -14,7 +15,7 @@ from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.tuning import Regressor, Tuned, unmeasured_last
 from forecourt.ml.wide_pca import fit_wide_pca
 from forecourt.operators.cleaning import fill_and_audit
-from forecourt.operators.evaluation import PERCENT_MEASURES, REGRESSION_MEASURES, evaluate, prediction_report
+from forecourt.operators.evaluation import evaluate, prediction_report
 from forecourt.operators.frequencies import Frequencies
 from forecourt.plans.adverts import (
     BOOSTED,
@@ -121,7 +122,7 @@ def high_price_classifier(spark: SparkSession, source: str) -> DataFrame:
     """Each test advert's chance, from year and mileage, of being priced above the training median."""
     priced = filled_listings(spark, source).where(F.col(LABEL).isNotNull())
     training = priced.where(SPLIT.is_training())
-    is_high = F.col(LABEL) > Frequencies.count(training, [LABEL]).quantile(0.5)[LABEL]
+    is_high = F.col(LABEL) > Frequencies.count(training, [LABEL]).medians()[LABEL]
     probability = F.greatest(fit_logistic(training, FILLED, is_high).probability(), F.lit(LEAST_PROBABILITY))
     return (
         priced.where(~SPLIT.is_training())

@@ -67,13 +67,12 @@ def split_first_evaluation(spark: SparkSession, source: str) -> DataFrame:
     listings = LISTINGS.read(spark, source)
     fill = MeanFill.fit(listings.where(SPLIT.is_training()), FILLED)
     training, test = predict_test_adverts(usable_for_models(fill.apply(listings)))
-    measures = error_measures(F.col(LABEL), F.col("prediction"))
     return test.agg(
         *(F.lit(value).cast("int").alias(f"fill_{name}") for name, value in fill.values.items()),
         F.lit(training.n).cast("bigint").alias("n_train"),
         F.count_if(F.col("prediction").isNull()).alias("n_unseen"),
-        measures["n_rows"].alias("n_test"),
-        *(measures[name].alias(name) for name in ("rmse", "mae", "r2")),
+        F.count("prediction").alias("n_test"),
+        *error_measures(LABEL, "prediction", ["rmse", "mae", "r2"]),
     )
 
 
@@ -101,14 +100,15 @@ def feature_set_comparison(spark: SparkSession, source: str) -> DataFrame:
     adverts = modelled_listings(spark, source).where(is_finite(F.col("engine_size")))
     moments = collect_moments(adverts.where(SPLIT.is_training()), FEATURE_SETS["with_engine"].plus(LABEL))
     training = moments.pooled()
-    models = {name: fit_linear(training, moments.predictors(used), LABEL) for name, used in FEATURE_SETS.items()}
-    figures = {
-        name: {
+    test = adverts.where(~SPLIT.is_training() & training.has_seen(CATEGORICAL))
+    figures = {}
+    for name, features in FEATURE_SETS.items():
+        model = fit_linear(training, moments.predictors(features), LABEL)
+        test = model.predict(test, name)
+        figures[name] = {
             "n_train": F.lit(training.n).cast("bigint"),
             "n_test": F.count("*"),
             "train_rmse": F.lit(model.rmse(training)).cast("double"),
-            "test_rmse": error_measures(F.col(LABEL), model.prediction())["rmse"],
+            "test_rmse": error_measures(LABEL, name, ["rmse"])[0],
         }
-        for name, model in models.items()
-    }
-    return adverts.where(~SPLIT.is_training() & training.has_seen(CATEGORICAL)).select(one_row_each(figures, "feature_set"))
+    return test.select(one_row_each(figures, "feature_set"))

@@ -12,10 +12,20 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
 
+RECOMMENDED_SETTINGS = {
+    # Lets Spark clear each checkpoint away once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A study runs more distinct stages than the default cache of generated classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. The master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName("forecourt").config(map=dict(settings or {})).getOrCreate()
+    return SparkSession.builder.appName("forecourt").config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -57,11 +57,11 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def load_advert_files(
-    spark: SparkSession, folder: str, table: str = "loaded_listings", file_name: Column | None = None
+    spark: SparkSession, source: str, table: str = "loaded_listings", file_name: Column | None = None
 ) -> DataFrame:
-    """Publish the adverts in a folder of CSV files as a catalog table, and read it back.
+    """Publish the adverts in the folder of CSV files ``source`` as a catalog table, and read it back.
 
     Malformed lines stay, flagged, with whatever fields could be read. A rerun replaces the table.
     """
-    adverts = parse_lines(read_lines(spark.read, folder, file_name), ADVERT)
+    adverts = parse_lines(read_lines(spark.read, source, file_name), ADVERT)
     return publish_table(adverts.drop("line"), table)

@@ -12,17 +12,17 @@ from forecourt.streaming.runner import route
 
 def ingest_advert_files(
     spark: SparkSession,
-    folder: str,
+    source: str,
     work_dir: str | None = None,
     files_per_batch: int | None = None,
     file_name: Column | None = None,
 ) -> DataFrame:
-    """Load each new file once, and give every file's loaded and quarantined lines and sum of prices.
+    """Load each new file in the folder ``source`` once; give every file's line counts and sum of prices.
 
     Sound adverts are appended to ``work_dir/loaded``. Malformed lines go, untouched and with their
     file's name, to ``work_dir/quarantine``.
     """
-    lines = read_lines(stream_reader(spark, files_per_batch), folder, file_name)
+    lines = read_lines(stream_reader(spark, files_per_batch), source, file_name)
     loaded, quarantined = route(
         parse_lines(lines, ADVERT),
         work_dir or new_folder(spark, "ingestion"),

@@ -67,7 +67,7 @@ def stream_error_metrics(
         .withColumn("appraised_day", F.to_date("appraised_at"))
     )
     error = F.col("estimate") - F.col(LABEL)
-    percent = F.abs(percent_error(F.col(LABEL), F.col("estimate")))
+    percent = F.abs(percent_error(LABEL, "estimate"))
     measures = {
         "rmse": F.sqrt(F.col("squared_sum") / F.col("n_rows")),
         "mae": F.col("absolute_sum") / F.col("n_rows"),
