@@ -1,7 +1,7 @@
 """Naming columns and building small literal lookups."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from itertools import chain
 
 from pyspark.sql import Column
@@ -18,19 +18,19 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def literal_array(values: Sequence, element_type: str) -> Column:
+def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array. It is one node in the plan however long it is, unlike ``F.array``."""
-    return F.from_json(F.lit(json.dumps(list(values))), F.lit(f"array<{element_type}>"))
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>", {"mode": "FAILFAST"})
 
 
-def position_in(value: Column, texts: Sequence[str]) -> Column:
+def position_in(value: Column, texts: Iterable[str]) -> Column:
     """The position of ``value`` among ``texts``, from 0, or null if it is not one of them."""
     return F.nullif(F.array_position(literal_array(texts, "string"), value.cast("string")), F.lit(0)) - 1
 
 
 def look_up(key: Column, values: Mapping[str, object], value_type: str) -> Column:
     """The entry of a small constant mapping under ``key``, or null if there is none."""
-    mapping = F.from_json(F.lit(json.dumps(dict(values))), F.lit(f"map<string, {value_type}>"))
+    mapping = F.map_from_arrays(literal_array(values, "string"), literal_array(values.values(), value_type))
     return F.try_element_at(mapping, key.cast("string"))
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import column
+from forecourt.functions.columns import quoted
 
 
 @dataclass(frozen=True)
@@ -14,9 +14,10 @@ class Split:
 
     Unlike ``randomSplit``, a row's side depends on nothing but its key: not on partitioning, row
     order or a retried task. The two sides therefore stay disjoint without being sorted or cached.
+    For a table without a key, give several columns: rows that are equal in them stay together.
     """
 
-    key: str
+    key: str | tuple[str, ...]
     seed: int = 12345
     training_percent: int = 75
     n_folds: int = 5
@@ -39,5 +40,5 @@ class Split:
         return F.when(self.is_training(), self.fold())
 
     def _hash(self, salt: str) -> Column:
-        digest = F.md5(F.concat(F.lit(salt), column(self.key).cast("string")))
-        return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+        key = quoted(self.key) if isinstance(self.key, str) else f"struct({', '.join(map(quoted, self.key))})"
+        return F.expr(f"bigint(conv(left(md5(concat('{salt}', string({key}))), 8), 16, 10))")

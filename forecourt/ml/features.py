@@ -50,7 +50,7 @@ def has_known_levels(known: Mapping[str, Iterable[str]]) -> Column:
     """Whether a row's level in each of these columns is one of the ``known`` ones."""
     condition = F.lit(True)
     for name, levels in known.items():
-        condition &= position_in(column(name), list(levels)).isNotNull()
+        condition &= position_in(column(name), levels).isNotNull()
     return condition
 
 
@@ -60,7 +60,7 @@ def weighted_sum(terms: Sequence[Term], weights: Iterable[float]) -> Column:
     by_level: dict[str, dict[str, float]] = {}
     for term, weight in zip(terms, weights, strict=True):
         if term.level is None:
-            total += column(term.column).cast("double") * float(weight)
+            total += column(term.column) * float(weight)
         else:
             by_level.setdefault(term.column, {})[term.level] = float(weight)
     for name, level_weights in by_level.items():

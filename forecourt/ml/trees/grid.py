@@ -111,4 +111,4 @@ def fit_grids(rows: DataFrame, features: Features, bin_counts: Collection[int])
             return sorted(found.value for found in listed[name])[:-1]
         return sorted({below for below, _ in quantiles[name, n_bins]})[:-1]
 
-    return {n_bins: Grid({name: thresholds(name, n_bins) for name in features.numeric}, levels) for n_bins in bin_counts}
+    return {bins: Grid({name: thresholds(name, bins) for name in features.numeric}, levels) for bins in bin_counts}

@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAF = -1
+FEATURE_SHARE = 1 / 3
+NEGLIGIBLE_GAIN = 1e-20
 
 
 class TreeSetting(NamedTuple):
@@ -65,8 +67,9 @@ class Axes(NamedTuple):
 
     def goes_right(self, codes: np.ndarray, axis: np.ndarray, code: np.ndarray) -> np.ndarray:
         """Whether each cell lies above the bin, or has the level, at which its node is split."""
-        own = codes[np.arange(len(codes)), axis]
-        return np.where(axis < self.n_ordered, own > code, own == code)
+        own = codes.take(np.arange(0, codes.size, len(self.sizes)) + axis)
+        ordered = axis < self.n_ordered
+        return (own > code) & ordered | (own == code) & ~ordered
 
 
 class Tree(NamedTuple):
@@ -134,52 +137,63 @@ def grow_tree(
 ) -> Tree:
     """Split all nodes of a depth at once, wherever that lowers the squared error.
 
-    With ``random``, every node considers only a random third of the features that can split it.
+    With ``random``, a node considers about a third of the features that can split it, and at least one.
     """
-    starts = np.cumsum([0, *axes.sizes[:-1]])
-    axis_of_bin = np.repeat(np.arange(len(starts)), axes.sizes)
     nodes, owner, layers = np.array([1]), np.zeros(len(n), dtype=np.int64), []
     while len(nodes):
         size = np.bincount(owner, n)
         mean = np.bincount(owner, total) / size
-        gains = _split_gains(codes + starts, owner, n, total - n * mean[owner], size, axes, random)
-        best, gain = gains.argmax(axis=1), gains.max(axis=1)
-        splits = (gain > 1e-20 * size * mean**2) & (len(layers) < max_depth)
-        axis = np.where(splits, axis_of_bin[best], LEAF)
-        code = np.where(splits, best - starts[axis], LEAF)
-        layers.append((nodes, axis, code, size.astype(np.int64), mean, gain * splits))
-
-        codes, n, total, owner = (array[splits[owner]] for array in (codes, n, total, owner))
+        axis, code, gain = np.full(len(nodes), LEAF), np.full(len(nodes), LEAF), np.zeros(len(nodes))
+        divisible = (np.bincount(owner) > 1) & (len(layers) < max_depth)
+        if divisible.any():
+            inside, position = np.flatnonzero(divisible[owner]), (np.cumsum(divisible) - 1)[owner]
+            cells = (array.take(inside, axis=0) for array in (codes, position, n, total - n * mean[owner]))
+            axis[divisible], code[divisible], gain[divisible] = _best_splits(*cells, size[divisible], axes, random)
+        splits = gain > NEGLIGIBLE_GAIN * size * mean**2
+        axis[~splits], code[~splits], gain[~splits] = LEAF, LEAF, 0
+        layers.append((nodes, axis, code, size.astype(np.int64), mean, gain))
+
+        inside = np.flatnonzero(splits[owner])
+        codes, n, total, owner = (array.take(inside, axis=0) for array in (codes, n, total, owner))
         owner = 2 * (np.cumsum(splits) - 1)[owner] + axes.goes_right(codes, axis[owner], code[owner])
         nodes = (2 * nodes[splits, None] + [0, 1]).ravel()
-    return Tree(*map(np.concatenate, zip(*layers)))
+    return Tree(*map(np.concatenate, zip(*layers, strict=True)))
 
 
-def _split_gains(bins, owner, n, excess, size, axes: Axes, random: np.random.Generator | None) -> np.ndarray:
-    """For every node and bin, the fall in squared error from splitting there, or 0 if it can't."""
-    shape = (len(size), sum(axes.sizes))
-    index = (owner[:, None] * shape[1] + bins).ravel()
+def _best_splits(
+    codes: np.ndarray,
+    owner: np.ndarray,
+    n: np.ndarray,
+    excess: np.ndarray,
+    size: np.ndarray,
+    axes: Axes,
+    random: np.random.Generator | None,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's best axis and bin, and the fall in squared error, from histograms of bins by nodes.
+
+    ``excess`` is what a cell's labels add up to beyond its node's mean.
+    """
+    ends = np.cumsum(axes.sizes)
+    starts, shape = ends - axes.sizes, (ends[-1], len(size))
+    index = ((codes + starts).T * len(size) + owner).ravel()
     side_n, side_excess = (
-        np.bincount(index, np.repeat(figure, bins.shape[1]), shape[0] * shape[1]).reshape(shape)
-        for figure in (n, excess)
+        np.bincount(index, np.tile(figure, len(ends)), shape[0] * shape[1]).reshape(shape) for figure in (n, excess)
     )
-    ends = np.cumsum(axes.sizes)
-    feature_of_bin = np.arange(shape[1])
-    for end, n_bins in zip(ends[: axes.n_ordered], axes.sizes):
-        span = slice(end - n_bins, end)
-        side_n[:, span], side_excess[:, span] = side_n[:, span].cumsum(axis=1), side_excess[:, span].cumsum(axis=1)
-        feature_of_bin[span] = span.start
-
-    balance = side_n * (1 - side_n / size[:, None])
-    possible = balance > 0
+    for start, end in zip(starts[: axes.n_ordered], ends):
+        side_n[start:end], side_excess[start:end] = side_n[start:end].cumsum(0), side_excess[start:end].cumsum(0)
+
+    balance = side_n * (size - side_n)
     # Nothing lies above a numeric axis's last bin, and a categorical one's rarest level has no indicator.
-    possible[:, ends - 1] = False
+    balance[ends - 1] = 0
+    gains = side_excess**2 * (balance > 0) / np.maximum(balance, 1)
     if random is not None:
-        first_bins, feature_of_bin = np.unique(feature_of_bin, return_inverse=True)
-        usable = np.logical_or.reduceat(possible, first_bins, axis=1)
-        draw_order = (random.random(usable.shape) - usable).argsort(axis=1).argsort(axis=1)
-        possible &= (draw_order < usable.sum(axis=1, keepdims=True) / 3)[:, feature_of_bin]
-    return np.divide(side_excess**2, balance, out=np.zeros(shape), where=possible)
+        first_bins = np.append(starts[: axes.n_ordered], np.arange(sum(axes.sizes[: axes.n_ordered]), ends[-1]))
+        lots = random.random((len(first_bins), len(size))) * np.logical_or.reduceat(balance > 0, first_bins)
+        drawn = lots >= np.minimum(1 - FEATURE_SHARE, lots.max(axis=0))
+        gains *= np.repeat(drawn, np.diff(first_bins, append=ends[-1]), axis=0)
+    best = gains.argmax(axis=0)
+    axis = np.searchsorted(ends, best, side="right")
+    return axis, best - starts[axis], gains[best, np.arange(len(size))] * size
 
 
 def _bootstrap(cells: Cells, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

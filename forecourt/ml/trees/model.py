@@ -2,12 +2,14 @@
 
 import math
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import literal_array
 from forecourt.ml.trees.grid import Grid
 from forecourt.ml.trees.growth import LEAF, Tree, TreeSetting
 from forecourt.operators.joins import FIELD_BYTES, Lookup
@@ -33,15 +35,32 @@ class TreeModel:
         The trees are walked once per cell, not once per row. Rows then only look their cell up,
         which keeps them in the JVM and costs the same however large the forest is.
         """
-        located, codes = self.grid.locate(rows), self.grid.code_columns
-        if self.grid.n_cells <= CELLS_PER_TASK:
-            cells, n_cells = self.grid.all_cells(rows.sparkSession), self.grid.n_cells
-        else:
-            cells = checkpoint(located.select(codes).dropna().distinct())
-            n_cells = cells.count()
-        predictions = checkpoint(self._predict_cells(cells, n_cells).withColumnRenamed("prediction", name))
-        lookup = Lookup(predictions, n_cells * (len(codes) + 2) * FIELD_BYTES)
-        return lookup.attach_to(located, codes, "left").drop(*codes)
+        return self._look_up(self.grid.locate(rows), name).drop(*self.grid.code_columns)
+
+    def partial_dependence(self, rows: DataFrame) -> DataFrame:
+        """The mean prediction for ``rows`` when one numeric ``feature`` is moved into each of its bins.
+
+        A bin holds the values ``above`` one threshold and ``up_to`` the next, and has ``n_rows`` of its
+        own. The other features keep their values, so their effect is held fixed.
+        """
+        codes = self.grid.code_columns
+        bins = [
+            {"axis": axis, "bin": code, "feature": name, "above": above, "up_to": up_to}
+            for axis, (name, cuts) in enumerate(self.grid.thresholds.items())
+            for code, (above, up_to) in enumerate(pairwise([None, *cuts, None]))
+        ]
+        each_bin = literal_array(bins, "struct<axis int, bin int, feature string, above double, up_to double>")
+        moved = (
+            checkpoint(self.grid.locate(rows).groupBy(codes).count().dropna())
+            .select("*", F.inline(each_bin))
+            .withColumn("own", F.expr(f"IF(array({', '.join(codes)})[axis] = bin, count, 0)"))
+            .withColumns({code: F.expr(f"IF(axis = {axis}, bin, {code})") for axis, code in enumerate(codes)})
+        )
+        return (
+            self._look_up(moved, "prediction")
+            .groupBy("feature", "above", "up_to")
+            .agg(F.sum("own").alias("n_rows"), F.expr("sum(count * prediction) / sum(count) AS mean_prediction"))
+        )
 
     def readable_nodes(self) -> DataFrame:
         """The nodes with their split as a ``feature`` and ``threshold``, both null for a leaf."""
@@ -77,6 +96,17 @@ class TreeModel:
         nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/nodes")
         return cls(TreeSetting(**description["setting"]), Grid(**description["grid"]), nodes)
 
+    def _look_up(self, located: DataFrame, name: str) -> DataFrame:
+        """Predict every cell of a small grid, or the occupied ones of a large grid, and join the rows to them."""
+        codes = self.grid.code_columns
+        if self.grid.n_cells <= CELLS_PER_TASK:
+            cells, n_cells = self.grid.all_cells(located.sparkSession), self.grid.n_cells
+        else:
+            cells = checkpoint(located.select(codes).dropna().distinct())
+            n_cells = cells.count()
+        predictions = checkpoint(self._predict_cells(cells, n_cells).withColumnRenamed("prediction", name))
+        return Lookup(predictions, n_cells * (len(codes) + 2) * FIELD_BYTES).attach_to(located, codes, "left")
+
     def _predict_cells(self, cells: DataFrame, n_cells: int) -> DataFrame:
         """Each task walks some of the trees with a bounded share of the cells; Spark adds up the results."""
         axes, codes, max_depth = self.grid.axes, self.grid.code_columns, self.setting.max_depth

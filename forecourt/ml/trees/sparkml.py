@@ -25,7 +25,7 @@ def fit_with_spark_ml(rows: DataFrame, grid: Grid, label: str, setting: TreeSett
     slots += [(axis, level) for axis in range(n_ordered, len(sizes)) for level in range(sizes[axis] - 1)]
     codes = list(map(F.col, grid.code_columns))
     values = [(codes[axis] if level is None else codes[axis] == level).cast("double") for axis, level in slots]
-    examples = grid.locate(rows).select(array_to_vector(F.array(*values)).alias("features"), column(label).alias("label"))
+    examples = grid.locate(rows).select(array_to_vector(F.array(*values)), column(label)).toDF("features", "label")
 
     fitted = _estimator(setting, seed).fit(examples)
     folder = new_folder(rows.sparkSession, "trees")

@@ -3,20 +3,21 @@
 A column such as mileage has ever more levels as the table grows, so neither the covariance matrix
 nor even one vector over the features can be held in one process. The features are divided:
 
-* the *head* is the numeric columns and the most frequent levels. Its covariance matrix is small;
+* the *head* is the numeric columns and each column's most frequent levels. It has few terms;
 * the *tail* is every other level. A vector over it is a table with one row per level.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from forecourt.functions.columns import column, literal_array, look_up, quoted
-from forecourt.ml.features import Features, Term
+from forecourt.ml.features import Features, Term, weighted_sum
 from forecourt.ml.moments import Moments, collect_moments
 from forecourt.operators.frequencies import Frequencies, count_levels
 from forecourt.operators.joins import FIELD_BYTES, Lookup
@@ -62,10 +63,14 @@ class TailVectors:
 
 @dataclass(frozen=True)
 class Projection:
-    """``width`` vectors over all features, ready to be multiplied with rows."""
+    """Some vectors over all features, ready to be multiplied with rows.
 
-    width: int
-    numeric: dict[str, list[float]]
+    The ``weights`` of the ``terms`` go into the plan as constants. Those of a column that has a tail
+    are joined from its table in ``levels``.
+    """
+
+    terms: list[Term]
+    weights: np.ndarray
     levels: dict[str, Lookup]
 
     def apply(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -74,60 +79,51 @@ class Projection:
         for name, lookup in self.levels.items():
             rows = lookup.attach_to(rows, [name], "left").withColumnRenamed("entries", found[name])
         products = dict.fromkeys(names, F.lit(0.0))
-        for at, product in enumerate(names[: self.width]):
-            parts = [f"{weights[at]!r}D * {quoted(name)}" for name, weights in self.numeric.items()]
-            parts += [f"zeroifnull({entries}[{at}])" for entries in found.values()]
-            products[product] = F.expr(" + ".join(parts))
+        for at, (product, weights) in enumerate(zip(names, self.weights.T)):
+            joined = [F.expr(f"zeroifnull({entries}[{at}])") for entries in found.values()]
+            products[product] = sum(joined, weighted_sum(self.terms, weights))
         return rows.withColumns(products).drop(*found.values())
 
 
 class WideDesign:
     """The distinct feature rows of a table, with their counts, and their division into head and tail.
 
-    The table is read once. Each categorical column's rarest level has no indicator.
+    The table is read once. Each categorical column's rarest level has no indicator, and of its
+    other levels the ``head_levels`` most frequent belong to the head.
     """
 
     def __init__(self, rows: DataFrame, features: Features, head_levels: int):
         self.features = features
         self.patterns = checkpoint(rows.groupBy(*map(column, features.columns)).agg(F.count("*").alias("_n")))
-        means = (F.sum(column(name).cast("double") * F.col("_n")) / F.sum("_n") for name in features.numeric)
-        self.n_rows, *self.centre = self.patterns.agg(*map(F.zeroifnull, [F.sum("_n"), *means])).first()
+        means = (f"zeroifnull(sum(_n * double({quoted(name)})) / sum(_n))" for name in features.numeric)
+        self.n_rows, *self.centre = self.patterns.selectExpr("zeroifnull(sum(_n))", *means).first()
         self.counts = Frequencies.count(self.patterns, features.categorical, n_rows=F.sum("_n"))
 
-        variance = F.col("n_rows") * (1 - F.col("n_rows") / max(self.n_rows, 1)) / max(self.n_rows - 1, 1)
-        levels = self.counts.table.withColumn("variance", variance)
-        by_rarity = F.struct((-F.col("n_rows")).alias("rarity"), "level", "variance")
-        per_column = levels.groupBy("column_name").agg(F.max(by_rarity), F.sum("variance")).collect()
-        self.rarest = {name: last.level for name, last, _ in per_column}
-        frequent = (
-            levels.where(F.col("level") != look_up(F.col("column_name"), self.rarest, "string"))
-            .orderBy(F.desc("n_rows"), *reversed(LEVEL_KEY))
-            .take(head_levels)
-        )
+        n_slots = {name: max(n_levels - 1, 0) for name, n_levels in self.counts.n_levels.items()}
+        self.n_features = len(features.numeric) + sum(n_slots.values())
+        self.tail_columns = [name for name in features.categorical if n_slots[name] > head_levels]
 
-        self.head = (*map(Term, features.numeric), *(Term(level.column_name, level.level) for level in frequent))
-        self.n_features = len(features.numeric) + sum(self.counts.n_levels.values()) - len(self.rarest)
-        self.tail_columns = [
-            name for name, n_levels in self.counts.n_levels.items() if n_levels > len(self._head_levels(name)) + 1
-        ]
-        indicator_variance = sum(total - last.variance for _, last, total in per_column)
-        self.tail_variance = indicator_variance - sum(level.variance for level in frequent)
+        parts = self._divide_levels(n_slots, head_levels)
+        tails = [part for part in parts if part.role == "tail"]
+        frequent = sorted(Term(part.column_name, part.level) for part in parts if part.role == "head")
+        self.head = (*map(Term, features.numeric), *frequent)
+        self.rarest = {part.column_name: part.level for part in parts if part.role == "rarest"}
+        self.tail_variance = sum(tail.variance for tail in tails)
         # No unit vector within the tail has more variance than this.
-        self.tail_bound = sum(frequent[-1].n_rows / (self.n_rows - 1) for _ in self.tail_columns)
+        self.tail_bound = sum(tail.most_rows / (self.n_rows - 1) for tail in tails)
 
     def projection(self, head: np.ndarray, tail: TailVectors | None) -> Projection:
         """The vectors whose entries are the columns of ``head`` on the head, and ``tail`` elsewhere."""
-        entries = dict(zip(self.head, head.tolist(), strict=True))
+        joined = np.array([term.level is not None and term.column in self.tail_columns for term in self.head])
         table = local_table(
             self.patterns.sparkSession,
-            [(*term, weights) for term, weights in entries.items() if term.level is not None],
+            [(*term, entries) for term, entries in zip(compress(self.head, joined), head[joined], strict=True)],
             "column_name string, level string, entries array<double>",
         )
-        lookups = {
-            name: self._lookup(table.union(tail.table) if tail and name in self.tail_columns else table, name, head)
-            for name in self.features.categorical
-        }
-        return Projection(head.shape[1], {name: entries[Term(name)] for name in self.features.numeric}, lookups)
+        table = table.union(tail.table) if tail else table
+        inline = ~joined & head.any(axis=1)
+        lookups = {name: self._lookup(table, name, head.shape[1]) for name in self.tail_columns}
+        return Projection(list(compress(self.head, inline)), head[inline], lookups)
 
     def moments(self, directions: TailVectors | None = None) -> Moments:
         """The moments of the head's terms, and then of the rows' products with some tail ``directions``."""
@@ -151,7 +147,7 @@ class WideDesign:
 
     def tail_covariance(self, vectors: Projection, means: np.ndarray) -> TailVectors:
         """Each tail indicator's covariance with the rows' products with ``vectors``, whose ``means`` are known."""
-        scores = [f"_score_{at}" for at in range(vectors.width)]
+        scores = [f"_score_{at}" for at in range(len(means))]
         sums = (
             f"sum(_n * ({score} - {mean!r}D)) / {self.n_rows - 1}D"
             for score, mean in zip(scores, means.tolist(), strict=True)
@@ -161,12 +157,28 @@ class WideDesign:
         )
         outside = {name: [self.rarest[name], *self._head_levels(name)] for name in self.tail_columns}
         in_tail = ~F.array_contains(look_up(F.col("column_name"), outside, "array<string>"), F.col("level"))
-        return TailVectors(per_level.where(in_tail).select(*LEVEL_KEY, "entries"), vectors.width)
+        return TailVectors(per_level.where(in_tail).select(*LEVEL_KEY, "entries"), len(means))
+
+    def _divide_levels(self, n_slots: dict[str, int], head_levels: int) -> list[Row]:
+        """A row for each level of the head, for each column's rarest level, and for each column's whole tail."""
+        role = (
+            F.when(F.col("level_index") == look_up(F.col("column_name"), n_slots, "int"), "rarest")
+            .when(F.col("level_index") < head_levels, "head")
+            .otherwise("tail")
+        )
+        variance = F.expr(f"n_rows * (1 - n_rows / {self.n_rows}) / {max(self.n_rows - 1, 1)}")
+        return (
+            self.counts.ranked()
+            .withColumn("role", role)
+            .groupBy("column_name", "role", F.expr("IF(role = 'tail', NULL, level) AS level"))
+            .agg(F.sum(variance).alias("variance"), F.max("n_rows").alias("most_rows"))
+            .collect()
+        )
 
     def _head_levels(self, name: str) -> list[str]:
         return [term.level for term in self.head if term.column == name and term.level is not None]
 
-    def _lookup(self, table: DataFrame, name: str, head: np.ndarray) -> Lookup:
+    def _lookup(self, table: DataFrame, name: str, width: int) -> Lookup:
         level = F.col("level").try_cast(self.patterns.schema[name].dataType)
-        n_bytes = self.counts.n_bytes[name] + self.counts.n_levels[name] * head.shape[1] * FIELD_BYTES
+        n_bytes = self.counts.n_bytes[name] + self.counts.n_levels[name] * width * FIELD_BYTES
         return Lookup(table.where(F.col("column_name") == name).select(level.alias(name), "entries"), n_bytes)

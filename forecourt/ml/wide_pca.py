@@ -16,7 +16,7 @@ from forecourt.ml.moments import Moments
 from forecourt.ml.pca import Components, leading_eigenpairs, principal_components
 from forecourt.ml.wide_design import Projection, TailVectors, WideDesign
 
-HEAD_LEVELS = 256
+HEAD_LEVELS = 64
 VARIANCE_TOLERANCE = 2e-4
 MAX_ITERATIONS = 200
 
@@ -35,7 +35,7 @@ def fit_wide_pca(rows: DataFrame, features: Features, k: int) -> WidePCA:
 
     Each is signed so that its loading of greatest magnitude is positive. ``rows`` are read once.
     """
-    design = WideDesign(rows, features, max(HEAD_LEVELS, (k + 1) * len(features.categorical)))
+    design = WideDesign(rows, features, max(HEAD_LEVELS, k + 1))
     if not design.tail_columns:
         components = principal_components(design.moments(), k)
         return WidePCA(components, design.projection(components.loadings, None), design.n_features)
@@ -75,7 +75,7 @@ def _best_in_span(moments: Moments, gram: np.ndarray, k: int) -> tuple[np.ndarra
 
 
 def _has_converged(gram: np.ndarray, tail_share: np.ndarray) -> bool:
-    """Judge by the step just taken, whose length is the eigenvector's relative residual.
+    """Decide by the step just taken, whose length is the eigenvector's relative residual.
 
     An eigenvalue is off by no more than that, and by about its square if it stands clear of the tail.
     """

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import column, look_up, one_row_each
@@ -50,6 +50,7 @@ def histograms(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
         .groupBy("column_name", "bin_start")
         .agg(F.count("*").alias("n_rows"))
     )
+    # One row per column, so it is safe to broadcast.
     totals = bins.groupBy("column_name").agg(F.sum("n_rows").alias("total"))
     return bins.join(F.broadcast(totals), "column_name").select(
         "column_name",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from forecourt.functions.columns import column
+from forecourt.functions.columns import column, quoted
 from forecourt.functions.missing import is_finite
 from forecourt.functions.statistics import varies
 from forecourt.operators.frequencies import Frequencies
@@ -34,27 +34,27 @@ def label_correlations(rows: DataFrame, label: str, indexed: Sequence[str]) -> D
     the indexes only. A variable is constant within a level, so the label's count, mean and variance
     per level are enough, and the indexes never have to be joined back to the rows.
     """
-    target = column(label)
-    levels = Frequencies.count(
-        rows, indexed, n=F.count(target), y=F.avg(target), spread=F.var_pop(target), low=F.min(target), high=F.max(target)
+    target = quoted(label)
+    figures = {"n": "count", "mean": "avg", "spread": "var_pop", "low": "min", "high": "max"}
+    levels = Frequencies.count(rows, indexed, **{name: F.expr(f"{how}({target})") for name, how in figures.items()})
+    # Measuring values and labels from about their middle keeps the sums of squares from cancelling.
+    origins = levels.table.groupBy("column_name").agg(
+        F.expr("try_divide(sum(n * value), sum(n)) AS x0"), F.expr("try_divide(sum(n * mean), sum(n)) AS y0")
     )
-    as_index = F.struct(F.concat("column_name", F.lit("_index")).alias("variable"), F.col("level_index").cast("double").alias("x"))
-    as_value = F.struct(F.col("column_name").alias("variable"), F.col("value").alias("x"))
     points = (
         levels.ranked()
-        .select(F.inline(F.array(as_index, as_value)), "n", "y", "spread", "low", "high")
+        .join(F.broadcast(origins), "column_name")
+        .selectExpr(
+            "stack(2, column_name || '_index', double(level_index), column_name, value - x0) AS (variable, x)",
+            "mean - y0 AS y",
+            *figures,
+        )
         .where("x IS NOT NULL AND n > 0")
     )
-    centres = points.groupBy("variable").agg(
-        F.expr("sum(n * x) / sum(n) AS mean_x"), F.expr("sum(n * y) / sum(n) AS mean_y")
-    )
-    r = F.expr(
-        """CASE WHEN min(x) < max(x) AND min(low) < max(high) THEN
-             sum(n * (x - mean_x) * (y - mean_y))
-             / sqrt(sum(n * pow(x - mean_x, 2)) * sum(n * (spread + pow(y - mean_y, 2))))
+    r = """CASE WHEN min(x) < max(x) AND min(low) < max(high) THEN
+             sum(n * x * y) / sqrt((sum(n * x * x) - pow(sum(n * x), 2) / sum(n)) * sum(n * (spread + y * y)))
            END"""
-    )
-    measured = points.join(F.broadcast(centres), "variable").groupBy("variable").agg(F.sum("n"), r)
+    measured = points.groupBy("variable").agg(F.sum("n"), F.expr(r))
     found = {variable: figures for variable, *figures in measured.collect()}
     variables = [f"{name}_index" for name in indexed]
     variables += [name for name in indexed if isinstance(rows.schema[name].dataType, NumericType)]

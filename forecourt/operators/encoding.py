@@ -7,6 +7,7 @@ column such as mileage, whose levels grow with the data, can be encoded too.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +90,19 @@ def feature_slots(rows: DataFrame, key: str, numeric: Sequence[str], index: Leve
     )
 
 
+def with_feature_vector(rows: DataFrame, numeric: Sequence[str], index: LevelIndex) -> DataFrame:
+    """Add the vector that ``feature_slots`` lists as the column ``features``, for any Spark ML estimator."""
+    encoded = [indexed for indexed in index.n_levels if index.n_slots(indexed)]
+    rows = index.encode(rows)
+    for indexed in encoded:
+        # Told the number of levels, the encoder has no need to read the rows.
+        levels = {"ml_attr": {"type": "nominal", "num_vals": index.n_levels[indexed]}}
+        rows = rows.withMetadata(f"{indexed}_index", levels)
+        rows = OneHotEncoder(inputCol=f"{indexed}_index", outputCol=f"_{indexed}_vector").fit(rows).transform(rows)
+    vectors = [f"_{indexed}_vector" for indexed in encoded]
+    return VectorAssembler(inputCols=[*numeric, *vectors], outputCol="features").transform(rows).drop(*vectors)
+
+
 def unknown_levels(rows: DataFrame, known: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per non-empty cell of ``rows`` whose level does not occur in that column of ``known``."""
     levels = count_levels(known, columns).select("column_name", "level", F.lit(True).alias("_known"))

@@ -83,8 +83,9 @@ class Frequencies:
             {"start": F.expr("stop - n_rows"), "n": look_up(F.col("column_name"), self.n_rows, "bigint")}
         )
         touches_boundary = " OR ".join(f"stop * {parts} div n * n >= start * {parts}" for parts in part_counts)
-        found: dict[str, list[tuple[int, int, float]]] = {}
-        for name, *span in sorted(spans.where(touches_boundary).select("column_name", "start", "stop", "value").collect()):
+        at_boundaries = spans.where(touches_boundary).select("column_name", "start", "stop", "value")
+        found: dict[str, list] = {}
+        for name, *span in sorted(at_boundaries.collect()):
             found.setdefault(name, []).append(span)
 
         ends = {}

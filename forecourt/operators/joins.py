@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from forecourt.functions.columns import column, literal_array
 from forecourt.storage import checkpoint
 
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 256 << 20
 FIELD_BYTES = 16
 
 # Keys are counted in this many hash slots, which bounds what is collected about them.

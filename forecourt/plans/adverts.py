@@ -28,7 +28,9 @@ SPLIT = Split(KEY, seed=12345, training_percent=75, n_folds=5)
 LINEAR_GRID = parameter_grid(
     LinearSetting, penalty=[0.5, 0.1, 0.01], l1_share=[0.5, 0.7, 1.0], fit_intercept=[True, False]
 )
-FOREST_GRID = parameter_grid(TreeSetting, kind=["forest"], num_trees=[15, 20, 25], max_depth=[20], max_bins=[23, 27, 30])
+FOREST_GRID = parameter_grid(
+    TreeSetting, kind=["forest"], num_trees=[15, 20, 25], max_depth=[20], max_bins=[23, 27, 30]
+)
 TREE_GRID = parameter_grid(TreeSetting, kind=["tree"], max_depth=[20, 30], max_bins=[40, 60])
 
 # The settings of the jobs that fit a single model.

@@ -35,6 +35,8 @@ modelled AS (SELECT * FROM encodable WHERE price IS NOT NULL)"""
 
 PREPARED = prepared()
 
+FILLED_LISTINGS = f"WITH {PREPARED} SELECT * FROM filled"
+
 LEVEL_COLUMNS = ["fuel_type", "transmission", "year", "mileage"]
 LEVELS = f"""
 cells AS ({for_each(LEVEL_COLUMNS, "SELECT *, '{0}' AS column_name, {0}::VARCHAR AS level FROM encodable")}),
@@ -102,7 +104,7 @@ def predicted(cases: str) -> str:
 
 
 def plane_fit(examples: str, group: str, condition: str) -> str:
-    """Per ``group``: ``n`` and the fit of price to year and mileage, null unless ``condition`` on ``n`` and ``r2`` holds."""
+    """Per ``group``: ``n`` and the fit of price to year and mileage, if ``n`` and ``r2`` meet the ``condition``."""
     return f"""(
     SELECT {group}, n,
            if(yy > 0 AND mm > 0 AND {condition}, (yp * mm - mp * ym) / (yy * mm - ym * ym), NULL) AS coef_year,

@@ -67,3 +67,12 @@ def forest_feature_importance(spark: SparkSession, source: str) -> DataFrame:
         [(feature, importance, place) for place, (feature, importance) in enumerate(ranked, start=1)],
         "feature string, importance double, place int",
     )
+
+
+def depreciation_curves(spark: SparkSession, source: str) -> DataFrame:
+    """What age alone, and mileage alone, do to price: the forest's mean price with only that one changed.
+
+    Older vehicles have also been driven further, so the plain chart of price by year mixes the two.
+    """
+    adverts = modelled_listings(spark, source)
+    return TreeLearner(adverts, NARROW, LABEL, [FOREST]).fit(FOREST).partial_dependence(adverts)

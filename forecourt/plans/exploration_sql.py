@@ -98,7 +98,8 @@ CORRELATION_MATRIX = f"WITH {PREPARED}\n" + "\nUNION ALL ".join(
 PRICE_CORRELATIONS = f"""
 WITH {PREPARED}, {LEVELS},
 points AS (
-    SELECT column_name || '_index' AS variable, level_index AS x, price FROM cells JOIN levels USING (column_name, level)
+    SELECT column_name || '_index' AS variable, level_index AS x, price
+    FROM cells JOIN levels USING (column_name, level)
     UNION ALL SELECT 'year', year, price FROM encodable
     UNION ALL SELECT 'mileage', mileage, price FROM encodable
 )

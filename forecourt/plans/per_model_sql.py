@@ -31,7 +31,8 @@ WITH complete AS (
 )
 SELECT complete.model, count(*) FILTER (training) AS n_train, count(*) FILTER (NOT training) AS n_test,
        intercept, coef_year, coef_mileage,
-       sqrt(avg((intercept + coef_year * year + coef_mileage * mileage - price) ** 2) FILTER (NOT training)) AS test_rmse
+       sqrt(avg((intercept + coef_year * year + coef_mileage * mileage - price) ** 2) FILTER (NOT training))
+           AS test_rmse
 FROM complete
 LEFT JOIN {plane_fit("complete WHERE training", "model", "n >= 10 AND r2 <= 0.9999")} fits
     ON fits.model IS NOT DISTINCT FROM complete.model

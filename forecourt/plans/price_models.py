@@ -20,6 +20,7 @@ from forecourt.operators.frequencies import Frequencies
 from forecourt.plans.adverts import (
     BOOSTED,
     FILLED,
+    FOREST,
     FOREST_GRID,
     KEY,
     LABEL,
@@ -40,6 +41,7 @@ from forecourt.storage import checkpoint
 
 FAMILIES = {"linear": LINEAR_GRID, "forest": FOREST_GRID, "tree": TREE_GRID}
 LEAST_PROBABILITY = 1e-6
+PRICE_BAND = 2500
 
 
 def linear_price_model(spark: SparkSession, source: str) -> DataFrame:
@@ -118,6 +120,18 @@ def model_leaderboard(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def forest_calibration(spark: SparkSession, source: str) -> DataFrame:
+    """The chart of price against prediction: the forest's test errors in bands of predicted price.
+
+    A band whose ``bias`` is far from 0 is priced too high or too low throughout.
+    """
+    adverts = modelled_listings(spark, source)
+    forest = TreeLearner(adverts, NARROW, LABEL, [FOREST], SPLIT).fit(FOREST)
+    band = F.floor(F.col("prediction") / PRICE_BAND) * PRICE_BAND
+    scored = forest.predict(adverts.where(~SPLIT.is_training())).withColumn("band_start", band)
+    return evaluate(scored, LABEL, "prediction", ["n_rows", "bias", "rmse", "mae", "mean_abs_pct"], by=["band_start"])
+
+
 def high_price_classifier(spark: SparkSession, source: str) -> DataFrame:
     """Each test advert's chance, from year and mileage, of being priced above the training median."""
     priced = filled_listings(spark, source).where(F.col(LABEL).isNotNull())

@@ -1,4 +1,6 @@
-"""Checks of the study's choices by least squares: cleaning, features, leakage and rare fuels."""
+"""Checks of the study's choices by least squares: cleaning, features, leakage, rare fuels and data size."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from forecourt.session import local_table
 from forecourt.sources.tables import LISTINGS
 
 FEATURE_SETS = {"numeric": NUMERIC, "narrow": NARROW, "with_engine": NARROW.plus("engine_size")}
+HALVINGS = 10
 
 
 def predict_test_adverts(adverts: DataFrame) -> tuple[Moments, DataFrame]:
@@ -81,7 +84,8 @@ def fill_versus_drop(spark: SparkSession, source: str) -> DataFrame:
     priced = LISTINGS.read(spark, source).where(F.col(LABEL).isNotNull())
     marked = priced.withColumn("complete", F.col("year").isNotNull() & F.col("mileage").isNotNull())
     filled = MeanFill.fit(priced.where(SPLIT.is_training()), FILLED).apply(marked)
-    part = F.concat_ws(" ", F.when(~F.col("complete"), "filled"), F.when(SPLIT.is_training(), "train").otherwise("test"))
+    side = F.when(SPLIT.is_training(), "train").otherwise("test")
+    part = F.concat_ws(" ", F.when(~F.col("complete"), "filled"), side)
     parts = collect_moments(filled, NUMERIC.plus(LABEL), by=part)
     records = []
     for strategy, training in {"fill": parts.pooled(["train", "filled train"]), "drop": parts["train"]}.items():
@@ -95,6 +99,25 @@ def fill_versus_drop(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def learning_curve(spark: SparkSession, source: str) -> DataFrame:
+    """Whether more adverts would help: the linear model's errors on 1/1024, 1/512, ... and all of its training rows.
+
+    Each share contains the smaller ones, so one pass gives the moments of them all. All test adverts
+    count; a level that a share lacks is priced as if its indicator were 0.
+    """
+    # Rows draw one of 1024 lots. Each further binary digit of the lot doubles the rows that have been drawn.
+    lot = replace(SPLIT, n_folds=2**HALVINGS).training_fold()
+    n_digits = F.length(F.ltrim(F.bin(lot), F.lit("0")))
+    parts = collect_moments(modelled_listings(spark, source), NARROW.plus(LABEL), by=n_digits)
+    records = []
+    for largest in range(HALVINGS + 1):
+        training = parts.pooled(range(largest + 1))
+        if training.n:
+            model = fit_linear(training, parts.predictors(NARROW), LABEL)
+            records.append((2.0 ** (largest - HALVINGS), training.n, model.rmse(training), model.rmse(parts[None])))
+    return local_table(spark, records, "training_share double, n_train bigint, train_rmse double, test_rmse double")
+
+
 def feature_set_comparison(spark: SparkSession, source: str) -> DataFrame:
     """What fuel and transmission, and then engine size, add to a linear model on year and mileage."""
     adverts = modelled_listings(spark, source).where(is_finite(F.col("engine_size")))

@@ -19,13 +19,16 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A study runs more distinct stages than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Aggregated tables are small in bytes but are worked on further, so they should keep all cores busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. The master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName("forecourt").config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("forecourt").config(map=chosen).getOrCreate()
 
 
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:

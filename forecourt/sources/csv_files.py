@@ -12,7 +12,7 @@ from forecourt.sources.tables import ADVERT
 
 # No quoting, and a separator that no line can hold: the CSV source then only drops each file's
 # header and blank lines, and still splits large files between tasks.
-WHOLE_LINES = {"header": "true", "sep": "\r", "quote": "", "comment": ""}
+WHOLE_LINES = {"header": "true", "sep": "\r", "quote": ""}
 
 # Quotes are escaped by doubling. The parser fails the job on a line with more than maxColumns fields.
 FIELDS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_wrong_width", "maxColumns": "1000000"}

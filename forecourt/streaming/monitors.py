@@ -41,7 +41,8 @@ def stream_mean_price(
     Weeks start on Monday. A missing year takes the catalog's mean year as of the stream's first start.
     """
     work_dir = work_dir or new_folder(spark, "mean-prices")
-    fill = remembered(spark, f"{work_dir}/fill.json", lambda: MeanFill.fit(LISTINGS.read(spark, source), ["year"]).values)
+    listings = LISTINGS.read(spark, source)
+    fill = remembered(spark, f"{work_dir}/fill.json", lambda: MeanFill.fit(listings, ["year"]).values)
     feed = drop_missing(LISTING_FEED.stream(spark, source, files_per_batch), ["sent_at", LABEL])
     dated = MeanFill(fill).apply(feed).withColumn("week_start", F.trunc(F.to_date("sent_at"), "week"))
     keys = ["week_start", "year", "transmission"]

@@ -1,24 +1,8 @@
-"""DuckDB SQL for the tables that the streams in ``pricing`` end up with."""
+"""DuckDB SQL for the table that the stream in ``refit`` ends up with."""
 
-from forecourt.plans.adverts_sql import HAS_LEVELS, LEAST_SQUARES, NARROW_TERMS, PREPARED, plane_fit, predicted
+from forecourt.plans.adverts_sql import plane_fit
 from forecourt.plans.feed_sql import MESSAGES
 
-SCORED_MESSAGES = f"""
-WITH RECURSIVE {PREPARED}, {MESSAGES},
-examples AS (SELECT 0 AS fit, {NARROW_TERMS} AS terms, price FROM modelled),
-{LEAST_SQUARES},
-filled_messages AS (
-    SELECT * REPLACE (coalesce(year, (SELECT fill_year FROM fills)) AS year,
-                      coalesce(mileage, (SELECT fill_mileage FROM fills)) AS mileage)
-    FROM messages
-)
-SELECT message_id, listing_id,
-       CASE WHEN prediction IS NOT NULL THEN 'scored' WHEN {HAS_LEVELS} THEN 'unseen_level' ELSE 'missing_level' END
-           AS status,
-       prediction
-FROM {predicted(f"SELECT *, 0 AS fit, {NARROW_TERMS} AS terms FROM filled_messages")}
-"""
-
 DAILY_PRICE_MODELS = f"""
 WITH {MESSAGES},
 observations AS (

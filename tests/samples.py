@@ -104,5 +104,5 @@ def uniform_tables() -> dict[str, list[dict]]:
         "listings": [{"listing_id": key, "engine_size": 1.6, **same} for key in range(49)],
         "listing_uploads": [{name: str(cell) for name, cell in same.items()}],
         "listing_feed": [{"message_id": 1, "listing_id": 1, "received_at": START, "mileage": 7, **same}],
-        "appraisals": [{"appraisal_id": key, "listing_id": key, "price": 9999, "estimate": 9000.1} for key in range(49)],
+        "appraisals": [{"appraisal_id": at, "listing_id": at, "price": 9999, "estimate": 9000.1} for at in range(49)],
     }

@@ -20,7 +20,7 @@ def run_sql(source: str, sql: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
     """The result has the query's columns, types and rows, in any order."""
     actual, expected = result.toArrow(), run_sql(source, sql)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_agree, found, wanted)), f"{found} is not {wanted}"

@@ -33,7 +33,8 @@ def test_iteration_converges_when_rare_levels_carry_the_components(spark, monkey
     monkeypatch.setattr(wide_pca, "HEAD_LEVELS", 0)
     draw = np.random.default_rng(3)
     dealer = draw.zipf(1.3, 2000) % 60
-    table = pd.DataFrame({"x": draw.normal(0, 0.05, 2000), "dealer": dealer, "town": 3 * dealer + draw.integers(0, 3, 2000)})
+    table = pd.DataFrame({"x": draw.normal(0, 0.05, 2000), "dealer": dealer})
+    table["town"] = 3 * dealer + draw.integers(0, 3, 2000)
     terms = brute_force.design(table, ["x"], ["dealer", "town"])
     variances, loadings = brute_force.components(terms, 3)
 

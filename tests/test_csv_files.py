@@ -49,7 +49,8 @@ def test_a_file_that_is_split_between_tasks_loses_only_its_header(spark, tmp_pat
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     write_file(tmp_path / "a.csv", [SOUND, HEADER] * 500)
-    assert dict(load_advert_files(session, str(tmp_path)).groupBy("malformed").count().collect()) == {False: 500, True: 500}
+    loaded = load_advert_files(session, str(tmp_path))
+    assert dict(loaded.groupBy("malformed").count().collect()) == {False: 500, True: 500}
 
 
 def test_a_rerun_replaces_the_table_and_leaves_earlier_readers_their_files(spark, tmp_path):

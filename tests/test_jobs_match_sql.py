@@ -3,6 +3,8 @@
 import pytest
 
 from forecourt.plans import (
+    adverts,
+    adverts_sql,
     appraisals,
     appraisals_sql,
     cleansing,
@@ -22,10 +24,11 @@ from forecourt.plans import (
     validation,
     validation_sql,
 )
-from forecourt.streaming import monitors, monitors_sql, pricing, pricing_sql, upsert, upsert_sql
+from forecourt.streaming import monitors, monitors_sql, refit, refit_sql, scoring, scoring_sql, upsert, upsert_sql
 from tests.support import assert_matches_sql
 
 SQL = {
+    adverts.filled_listings: adverts_sql.FILLED_LISTINGS,
     inspection.preview_rows: inspection_sql.PREVIEW_ROWS,
     inspection.top_priced_listings: inspection_sql.TOP_PRICED_LISTINGS,
     inspection.missing_flags: inspection_sql.MISSING_FLAGS,
@@ -75,8 +78,8 @@ SQL = {
     monitors.stream_missing_counts: monitors_sql.DAILY_MISSING_CELLS,
     monitors.stream_mean_price: monitors_sql.WEEKLY_MEAN_PRICES,
     monitors.stream_error_metrics: monitors_sql.DAILY_APPRAISAL_ERRORS,
-    pricing.stream_score_listings: pricing_sql.SCORED_MESSAGES,
-    pricing.stream_linear_refit: pricing_sql.DAILY_PRICE_MODELS,
+    scoring.stream_score_listings: scoring_sql.SCORED_MESSAGES,
+    refit.stream_linear_refit: refit_sql.DAILY_PRICE_MODELS,
     upsert.stream_upsert_listings: upsert_sql.CURRENT_LISTINGS,
 }
 

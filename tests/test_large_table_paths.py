@@ -68,7 +68,7 @@ def test_copies_of_a_hot_key_are_spread_over_tasks(spark, low_limits):
 def test_places_are_counted_in_many_tasks_although_one_value_dominates(spark, low_limits):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(3000).selectExpr("id", "CASE WHEN id % 10 > 1 THEN 'hot' WHEN id % 10 = 1 THEN 'é' END AS text")
+    rows = session.range(3000).selectExpr("id", "CASE least(id % 10, 2) WHEN 2 THEN 'hot' WHEN 1 THEN 'é' END AS text")
     placed = ordering.with_running_totals(rows, {"place": [F.col("text"), F.col("id")]}, 3000)
     found = placed.withColumn("task", F.spark_partition_id()).toPandas()
     assert list(found.sort_values(["text", "id"], na_position="first").place) == list(range(1, 3001))

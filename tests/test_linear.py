@@ -14,7 +14,7 @@ from forecourt.ml.features import Features, Term, TooManyLevels
 from forecourt.ml.grouped_linear import fit_per_group
 from forecourt.ml.linear import LinearSetting, fit_linear, tune_linear
 from forecourt.ml.moments import Moments, collect_moments
-from forecourt.plans import explanations, searches
+from forecourt.plans import explanations, searches, validation
 from forecourt.plans.adverts import NARROW, NUMERIC, SPLIT, modelled_listings
 from tests import brute_force, samples
 
@@ -155,3 +155,18 @@ def test_groups_are_fitted_on_any_number_of_features(spark):
     assert fits[0] == pytest.approx((150, 50, 5, 0, -2, 3, 4), abs=1e-9)
     assert fits[1] == pytest.approx((150, 50, 5, 1, -2, 3, 4), abs=1e-9)
     assert fits[2] == (150, 50, None, None, None, None, None)
+
+
+def test_learning_curve_fits_nested_shares_of_the_training_rows(spark, medium):
+    adverts = brute_force.modelled(medium)
+    terms, test = brute_force.design(adverts), ~adverts.training
+    position = np.array([brute_force.hashed("fold:", key) % 1024 for key in adverts.index])
+    curve = validation.learning_curve(spark, medium).collect()
+    assert [point.training_share for point in curve] == [2**power / 1024 for power in range(11)]
+    for point in curve:
+        used = adverts.training & (position < 1024 * point.training_share)
+        prediction = brute_force.least_squares(terms, adverts.price, used)
+        assert point.n_train == used.sum()
+        assert point.train_rmse == pytest.approx(brute_force.rmse(prediction[used], adverts.price[used]))
+    assert curve[-1].test_rmse == pytest.approx(brute_force.rmse(prediction[test], adverts.price[test]))
+    assert curve[-1].test_rmse < curve[0].test_rmse

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.ml.logistic import fit_logistic
-from forecourt.plans import explanations, feed, price_models, searches
+from forecourt.plans import explanations, feed, price_models, searches, validation
 from forecourt.reporting import capture_reports
 from tests import brute_force
 
@@ -26,7 +26,8 @@ def run_and_check(spark, source, job):
     assert list(result.index) == list(test.index)
     assert list(result.price) == list(test.price)
     assert np.isfinite(result.prediction).all()
-    assert (result.prediction.groupby([test[name] for name in brute_force.NUMERIC + brute_force.CATEGORICAL]).nunique() == 1).all()
+    features = [test[name] for name in brute_force.NUMERIC + brute_force.CATEGORICAL]
+    assert (result.prediction.groupby(features).nunique() == 1).all()
     error = result.prediction - result.price
     np.testing.assert_allclose(result.per_error, 100 * error / result.price.replace(0, np.nan))
     assert reports["test errors"] == pytest.approx(
@@ -102,6 +103,7 @@ def test_every_test_advert_is_priced_on_odd_tables(spark, source, job):
         *((job, 0) for job in HOLDOUT_JOBS),
         (price_models.pca_comparison, 2),
         (price_models.model_leaderboard, 3),
+        (price_models.forest_calibration, 0),
         (price_models.high_price_classifier, 0),
         (searches.linear_cv_results, 18),
         (searches.holdout_grid_search, 18),
@@ -110,6 +112,8 @@ def test_every_test_advert_is_priced_on_odd_tables(spark, source, job):
         (explanations.elastic_net_path, 18),
         (explanations.tree_nodes, 0),
         (explanations.forest_feature_importance, 4),
+        (explanations.depreciation_curves, 0),
+        (validation.learning_curve, 0),
         (feed.score_new_listings, 0),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -133,6 +137,14 @@ def test_leaderboard_agrees_with_the_families_own_jobs(spark, small, adverts):
         assert len(reports[f"{row.family} cross-validation"]) == len(own["cross-validation"])
 
 
+def test_the_forest_is_unbiased_in_every_well_filled_band(spark, medium):
+    bands = price_models.forest_calibration(spark, medium).toPandas()
+    assert bands.n_rows.sum() == (~brute_force.modelled(medium).training).sum()
+    well_filled = bands[bands.n_rows >= 300]
+    assert len(well_filled) > 5
+    assert (well_filled.bias.abs() < 0.25 * well_filled.rmse).all()
+
+
 @pytest.mark.parametrize("source", ["medium", "awkward"], indirect=True)
 def test_classifier_maximises_the_likelihood(spark, source):
     table = brute_force.filled(source).dropna(subset="price").sort_index()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecourt.sources.stepwise import AppendedTable
-from forecourt.streaming import monitors, pricing, upsert
+from forecourt.streaming import monitors, refit, scoring, upsert
 from tests import samples
 from tests.support import assert_matches_sql
 from tests.test_jobs_match_sql import SQL
@@ -15,8 +15,8 @@ CATALOG_TABLES = {
     monitors.stream_missing_counts: "daily_missing_cells",
     monitors.stream_mean_price: "weekly_mean_prices",
     monitors.stream_error_metrics: "daily_appraisal_errors",
-    pricing.stream_linear_refit: "daily_price_models",
-    pricing.stream_score_listings: None,
+    refit.stream_linear_refit: "daily_price_models",
+    scoring.stream_score_listings: None,
     upsert.stream_upsert_listings: "current_listings",
 }
 
@@ -76,10 +76,10 @@ def test_a_resumed_stream_keeps_the_model_that_it_started_with(spark, tmp_path):
     message = {**samples.uniform_tables()["listing_feed"][0], "year": None}
     deliver(source, "listings", tables["listings"][:200])
     deliver(source, "listing_feed", [message])
-    pricing.stream_score_listings(spark, str(source), str(tmp_path / "work"))
+    scoring.stream_score_listings(spark, str(source), str(tmp_path / "work"))
     deliver(source, "listings", tables["listings"][200:])
     deliver(source, "listing_feed", [message | {"message_id": 2}])
-    first, second = pricing.stream_score_listings(spark, str(source), str(tmp_path / "work")).collect()
+    first, second = scoring.stream_score_listings(spark, str(source), str(tmp_path / "work")).collect()
     assert first.status == "scored"
     assert first.prediction == second.prediction
 

@@ -117,7 +117,7 @@ def test_a_forest_predicts_the_mean_of_its_trees_walked_by_hand(adverts, learner
         assert found[key] == pytest.approx(np.mean(leaves))
 
 
-def test_a_stored_model_predicts_alike_also_when_its_cells_are_shared_out(spark, adverts, learner, tmp_path, monkeypatch):
+def test_a_stored_model_predicts_alike_with_its_cells_shared_out(spark, adverts, learner, tmp_path, monkeypatch):
     model = learner.fit(SMALL_FOREST)
     expected = predictions(model, adverts)
     model.save(str(tmp_path / "forest"))
@@ -185,3 +185,20 @@ def test_importance_follows_the_signal(spark, medium):
     assert {row.feature for row in ranked[:2]} == {"year", "mileage"}
     assert {row.feature for row in ranked[2:]} == {"fuel_type", "transmission"}
     assert sum(row.importance for row in ranked) == pytest.approx(1)
+
+
+def test_partial_dependence_is_the_mean_prediction_with_one_feature_replaced(adverts, learner):
+    model = learner.fit(SMALL_FOREST)
+    curves = model.partial_dependence(adverts).where("above IS NOT NULL AND up_to IS NOT NULL").collect()
+    for name in NARROW.numeric:
+        point = min(point for point in curves if point.feature == name)
+        replaced = model.predict(adverts.withColumn(name, F.lit(point.up_to)))
+        assert point.mean_prediction == pytest.approx(replaced.agg(F.avg("prediction")).first()[0])
+        assert point.n_rows == adverts.where(f"{name} > {point.above} AND {name} <= {point.up_to}").count()
+
+
+def test_vehicles_lose_value_with_age_and_with_mileage(spark, medium):
+    curves = explanations.depreciation_curves(spark, medium).orderBy("above").toPandas().groupby("feature")
+    assert set(curves.n_rows.sum()) == {len(brute_force.modelled(medium))}
+    change = curves.mean_prediction.last() - curves.mean_prediction.first()
+    assert change["year"] > 0 > change["mileage"]
