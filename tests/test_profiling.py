@@ -65,7 +65,7 @@ def test_profile_merges_partitions_whose_means_differ(spark):
 
 def test_profile_counts_missing_cells_of_any_type_and_name(spark):
     rows = spark.createDataFrame(
-        [(" nAn ", float("nan"), Decimal("1.50")), ("", float("inf"), None), (" ", 0.0, Decimal(2)), (None, None, None)],
+        [(" nAn ", np.nan, Decimal("1.50")), ("", np.inf, None), (" ", 0.0, Decimal(2)), (None, None, None)],
         "`a.b` string, `c d` double, `e``f` decimal(5, 2)",
     )
     found = {row.column_name: (row.n_missing, row.n_values, row.stddev) for row in profiling.profile(rows).collect()}

@@ -6,7 +6,7 @@ from forecourt.ml.features import Features
 from forecourt.ml.resumable import score_resumably
 from forecourt.ml.trees import learner as learner_module
 from forecourt.ml.trees import model as model_module
-from forecourt.ml.trees.growth import TreeSetting
+from forecourt.ml.trees.growth import Cells, TreeSetting, held_out_errors
 from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.trees.model import TreeModel
 from forecourt.operators.evaluation import evaluate
@@ -81,12 +81,29 @@ def test_spark_ml_grows_the_same_model_from_the_rows(adverts, learner, setting,
     assert learner.score_folds([setting], [2])[0][1:] == pytest.approx(on_rows.score_folds([setting], [2])[0][1:])
 
 
-def test_the_forest_is_as_accurate_as_one_bagged_row_by_row(spark, medium, monkeypatch):
-    rows = modelled_listings(spark, medium)
+def test_bagging_cells_gives_the_error_of_bagging_rows(spark, medium):
+    forest = SMALL_FOREST._replace(num_trees=60)
+    learner = TreeLearner(modelled_listings(spark, medium), NARROW, "price", [forest], SPLIT)
+    grid = learner.grids[forest.max_bins]
+
+    def one_cell_per_row(condition):
+        table = grid.locate(learner.rows.where(condition)).toPandas()
+        price = table.price.to_numpy(float)
+        return Cells(table[grid.code_columns].to_numpy(), np.ones(len(price), int), price, price**2, price, price)
+
+    [on_rows] = held_out_errors(one_cell_per_row("_fold > 0"), one_cell_per_row("_fold = 0"), grid.axes, [forest], 1)
+    assert learner.score_folds([forest], [0])[0].rmse == pytest.approx(on_rows, rel=0.01)
+
+
+def test_the_forest_is_at_least_as_accurate_as_spark_mls(spark, medium, monkeypatch):
+    """Spark ML also draws features that cannot split a node, so its trees stop earlier."""
+    rows, table = modelled_listings(spark, medium), brute_force.modelled(medium)
     [on_cells] = TreeLearner(rows, NARROW, "price", [SMALL_FOREST], SPLIT).score_folds([SMALL_FOREST], [0])
     monkeypatch.setattr(learner_module, "MAX_HISTOGRAM_ENTRIES", 0)
     [on_rows] = TreeLearner(rows, NARROW, "price", [SMALL_FOREST], SPLIT).score_folds([SMALL_FOREST], [0])
-    assert on_cells.rmse == pytest.approx(on_rows.rmse, rel=0.03)
+    held = table.training & (table.fold == 0)
+    plane = brute_force.least_squares(table[brute_force.NUMERIC], table.price, table.training & ~held)
+    assert on_cells.rmse <= on_rows.rmse < 0.9 * brute_force.rmse(plane[held], table.price[held])
 
 
 @pytest.mark.parametrize("largest", [SHALLOW_TREE, SMALL_FOREST, SHORT_BOOSTING], ids=lambda setting: setting.kind)
