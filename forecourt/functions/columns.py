@@ -28,10 +28,10 @@ def position_in(value: Column, texts: Iterable[str]) -> Column:
     return F.nullif(F.array_position(literal_array(texts, "string"), value.cast("string")), F.lit(0)) - 1
 
 
-def look_up(key: Column, values: Mapping[str, object], value_type: str) -> Column:
-    """The entry of a small constant mapping under ``key``, or null if there is none."""
-    mapping = F.map_from_arrays(literal_array(values, "string"), literal_array(values.values(), value_type))
-    return F.try_element_at(mapping, key.cast("string"))
+def look_up(key: Column, values: Mapping[str, object], value_type: str, key_type: str = "string") -> Column:
+    """The entry of a small constant mapping under ``key``, or null. Keys are compared as ``key_type``."""
+    keys = literal_array(values, "string").cast(f"array<{key_type}>")
+    return F.try_element_at(F.map_from_arrays(keys, literal_array(values.values(), value_type)), key.cast(key_type))
 
 
 def one_row_each(figures: Mapping[str, Mapping[str, Column]], key: str = "column_name") -> Column:

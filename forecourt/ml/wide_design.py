@@ -63,26 +63,29 @@ class TailVectors:
 
 @dataclass(frozen=True)
 class Projection:
-    """Some vectors over all features, ready to be multiplied with rows.
+    """``width`` vectors over all features, ready to be multiplied with rows.
 
-    The ``weights`` of the ``terms`` go into the plan as constants. Those of a column that has a tail
-    are joined from its table in ``levels``.
+    A categorical column's entries are constants in the plan, by level, or a table if it has a tail.
     """
 
-    terms: list[Term]
-    weights: np.ndarray
-    levels: dict[str, Lookup]
+    width: int
+    numeric: dict[str, list[float]]
+    categorical: dict[str, dict[str, list[float]] | Lookup]
 
     def apply(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add, under ``names``, each row's dot products with the first vectors; 0 where there are fewer."""
-        found = {name: f"_entries_{at}" for at, name in enumerate(self.levels)}
-        for name, lookup in self.levels.items():
-            rows = lookup.attach_to(rows, [name], "left").withColumnRenamed("entries", found[name])
+        found = [f"_entries_{at}" for at in range(len(self.categorical))]
+        for alias, (name, entries) in zip(found, self.categorical.items(), strict=True):
+            if isinstance(entries, Lookup):
+                rows = entries.attach_to(rows, [name], "left").withColumnRenamed("_entries", alias)
+            else:
+                key_type = rows.schema[name].dataType.simpleString()
+                rows = rows.withColumn(alias, look_up(column(name), entries, "array<double>", key_type))
         products = dict.fromkeys(names, F.lit(0.0))
-        for at, (product, weights) in enumerate(zip(names, self.weights.T)):
-            joined = [F.expr(f"zeroifnull({entries}[{at}])") for entries in found.values()]
-            products[product] = sum(joined, weighted_sum(self.terms, weights))
-        return rows.withColumns(products).drop(*found.values())
+        for at, product in enumerate(names[: self.width]):
+            parts = [f"{weights[at]!r}D * {quoted(name)}" for name, weights in self.numeric.items()]
+            products[product] = F.expr(" + ".join([*parts, *(f"zeroifnull({alias}[{at}])" for alias in found)]))
+        return rows.withColumns(products).drop(*found)
 
 
 class WideDesign:
@@ -114,16 +117,14 @@ class WideDesign:
 
     def projection(self, head: np.ndarray, tail: TailVectors | None) -> Projection:
         """The vectors whose entries are the columns of ``head`` on the head, and ``tail`` elsewhere."""
-        joined = np.array([term.level is not None and term.column in self.tail_columns for term in self.head])
-        table = local_table(
-            self.patterns.sparkSession,
-            [(*term, entries) for term, entries in zip(compress(self.head, joined), head[joined], strict=True)],
-            "column_name string, level string, entries array<double>",
-        )
-        table = table.union(tail.table) if tail else table
-        inline = ~joined & head.any(axis=1)
-        lookups = {name: self._lookup(table, name, head.shape[1]) for name in self.tail_columns}
-        return Projection(list(compress(self.head, inline)), head[inline], lookups)
+        entries = dict(zip(self.head, head.tolist(), strict=True))
+        categorical = {
+            name: {level: entries[Term(name, level)] for level in self._head_levels(name)}
+            for name in self.features.categorical
+        }
+        if tail:
+            categorical |= {name: self._lookup(name, categorical[name], tail) for name in self.tail_columns}
+        return Projection(head.shape[1], {name: entries[Term(name)] for name in self.features.numeric}, categorical)
 
     def moments(self, directions: TailVectors | None = None) -> Moments:
         """The moments of the head's terms, and then of the rows' products with some tail ``directions``."""
@@ -178,7 +179,10 @@ class WideDesign:
     def _head_levels(self, name: str) -> list[str]:
         return [term.level for term in self.head if term.column == name and term.level is not None]
 
-    def _lookup(self, table: DataFrame, name: str, width: int) -> Lookup:
-        level = F.col("level").try_cast(self.patterns.schema[name].dataType)
-        n_bytes = self.counts.n_bytes[name] + self.counts.n_levels[name] * width * FIELD_BYTES
-        return Lookup(table.where(F.col("column_name") == name).select(level.alias(name), "entries"), n_bytes)
+    def _lookup(self, name: str, head: dict[str, list[float]], tail: TailVectors) -> Lookup:
+        """The entries of all of one column's levels, keyed by the column's own type."""
+        frequent = local_table(self.patterns.sparkSession, head.items(), "level string, entries array<double>")
+        table = frequent.union(tail.table.where(F.col("column_name") == name).select("level", "entries")).select(
+            F.col("level").try_cast(self.patterns.schema[name].dataType).alias(name), F.col("entries").alias("_entries")
+        )
+        return Lookup(table, self.counts.n_bytes[name] + self.counts.n_levels[name] * tail.width * FIELD_BYTES)

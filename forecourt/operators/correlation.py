@@ -37,7 +37,7 @@ def label_correlations(rows: DataFrame, label: str, indexed: Sequence[str]) -> D
     target = quoted(label)
     figures = {"n": "count", "mean": "avg", "spread": "var_pop", "low": "min", "high": "max"}
     levels = Frequencies.count(rows, indexed, **{name: F.expr(f"{how}({target})") for name, how in figures.items()})
-    # Measuring values and labels from about their middle keeps the sums of squares from cancelling.
+    # One row per column. Measuring from these means keeps the sums of squares from cancelling.
     origins = levels.table.groupBy("column_name").agg(
         F.expr("try_divide(sum(n * value), sum(n)) AS x0"), F.expr("try_divide(sum(n * mean), sum(n)) AS y0")
     )

@@ -63,6 +63,7 @@ def profile(rows: DataFrame) -> DataFrame:
     )
     spread = squared_deviations * (F.col("min_value") < F.col("max_value")).cast("double")
     described = describe_schema(rows).where(F.col("column_name").isin([field.name for field in fields]))
+    # Both sides have one row per column. The join keeps the columns of a table without rows.
     return described.join(F.broadcast(merged), "column_name", "left").select(
         *described.columns,
         *(F.zeroifnull(name).alias(name) for name in ("n_missing", "n_values", "approx_distinct")),
@@ -132,7 +133,7 @@ def compare_profiles(base: DataFrame, other: DataFrame, columns: Sequence[str],
         for side, rows in sides.items()
     )
     shift = F.try_divide(F.col(f"{other_name}_mean") - F.col("base_mean"), F.col("base_stddev"))
-    return left.join(F.broadcast(right), "column_name").select(
+    return left.join(right, "column_name").select(
         "column_name", *(f"{side}_{figure}" for figure in figures for side in sides), shift.alias("shift")
     )
 

@@ -48,6 +48,7 @@ def error_by_fuel_type(spark: SparkSession, source: str) -> DataFrame:
     measures = ["n_rows", "bias", "mae", "rmse"]
     errors = evaluate(test.where(training.has_seen(CATEGORICAL)), LABEL, "prediction", measures, by=["fuel_type"])
     fuels = local_table(spark, training.level_counts("fuel_type").items(), "fuel_type string, n_train bigint")
+    # Only fuels that the model knows were evaluated, so the broadcast is no larger than the model.
     return fuels.join(F.broadcast(errors), "fuel_type", "left").select(
         "fuel_type", "n_train", F.zeroifnull("n_rows").alias("n_test"), *measures[1:]
     )
