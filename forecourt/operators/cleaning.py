@@ -85,7 +85,7 @@ class MeanFill:
 
 @dataclass(frozen=True)
 class AuditedFill:
-    """Filled rows, with each column's missing cells counted before and after."""
+    """Filled rows, with missing cells per column as counted before and after."""
 
     rows: DataFrame
     n_rows: int
@@ -93,18 +93,21 @@ class AuditedFill:
     missing_after: dict[str, int]
 
 
-def fill_and_audit(rows: DataFrame, fill: Sequence[str], audit: Sequence[str]) -> AuditedFill:
-    """Fill some columns with their means, and count the missing cells of the ``audit`` columns.
+def fill_and_audit(
+    rows: DataFrame, fill: Sequence[str], before: Sequence[str] = (), after: Sequence[str] = ()
+) -> AuditedFill:
+    """Fill some columns with their means, and fail unless the filled rows show that no gap is left.
 
-    The first count shares its pass with the means. Fails if a filled column is found to have gaps.
+    Missing cells are counted in those columns, and in any others named ``before`` and ``after``.
+    The first count shares its pass with the means.
     """
     means = [F.zeroifnull(_fill_value(rows.schema[name])) for name in fill]
-    n_rows, before, *values = rows.agg(F.count("*"), _missing_counts(rows, audit), *means).first()
+    n_rows, at_first, *values = rows.agg(F.count("*"), _missing_counts(rows, [*before, *fill]), *means).first()
     filled = MeanFill(dict(zip(fill, values, strict=True))).apply(rows)
-    after = filled.agg(_missing_counts(filled, audit)).first()[0].asDict()
-    if gaps := [name for name in fill if after.get(name)]:
+    left = filled.agg(_missing_counts(filled, [*after, *fill])).first()[0].asDict()
+    if gaps := [name for name in fill if left[name]]:
         raise ValueError(f"Filling left gaps in {', '.join(gaps)}")
-    return AuditedFill(filled, n_rows, before.asDict(), after)
+    return AuditedFill(filled, n_rows, at_first.asDict(), left)
 
 
 def fill_by_group(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
@@ -153,4 +156,4 @@ def _filled(field: StructField, value: Column) -> Column:
 
 
 def _missing_counts(rows: DataFrame, columns: Sequence[str]) -> Column:
-    return F.struct(*(F.count_if(is_missing(rows.schema[name])).alias(name) for name in columns))
+    return F.struct(*(F.count_if(is_missing(rows.schema[name])).alias(name) for name in dict.fromkeys(columns)))

@@ -16,8 +16,8 @@ def typed_uploads(spark: SparkSession, source: str) -> DataFrame:
 
 def clean_listings(spark: SparkSession, source: str) -> DataFrame:
     """The uploaded adverts, typed, with the gaps in year and mileage filled by their means and checked."""
-    audit = cleaning.fill_and_audit(typed_uploads(spark, source), FILLED, ADVERT.names)
-    report("missing cells", {"before": audit.missing_before, "after": audit.missing_after})
+    audit = cleaning.fill_and_audit(typed_uploads(spark, source), FILLED, before=ADVERT.names)
+    report("missing cells", {"before": audit.missing_before, "after": audit.missing_before | audit.missing_after})
     return audit.rows
 
 
@@ -28,7 +28,7 @@ def cast_failures(spark: SparkSession, source: str) -> DataFrame:
 
 def missing_counts(spark: SparkSession, source: str) -> DataFrame:
     """Each advert column's missing cells before and after year and mileage are filled."""
-    audit = cleaning.fill_and_audit(LISTINGS.read(spark, source), FILLED, ADVERT.names)
+    audit = cleaning.fill_and_audit(LISTINGS.read(spark, source), FILLED, before=ADVERT.names, after=ADVERT.names)
     return local_table(
         spark,
         [(name, audit.n_rows, audit.missing_before[name], audit.missing_after[name]) for name in ADVERT.names],

@@ -94,7 +94,7 @@ def pca_comparison(spark: SparkSession, source: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, source: str) -> DataFrame:
     """The whole study in one call: tune linear, forest and tree models, and rank them by test RMSE."""
-    filled = fill_and_audit(LISTINGS.read(spark, source), FILLED, FILLED).rows
+    filled = fill_and_audit(LISTINGS.read(spark, source), FILLED).rows
     records = []
     for place, entry in enumerate(compare_families(usable_for_models(filled), NARROW, LABEL, FAMILIES, SPLIT), 1):
         search = entry.tuned.search

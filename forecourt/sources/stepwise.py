@@ -57,6 +57,7 @@ class RevisedTable:
         self.spark, self.name = spark, name
         self.bucket = F.lit(0) if bucket is None else bucket
         self.steps = AppendedTable(spark, folder, schema)
+        self._published: dict[int, str | None] | None = None
 
     def has_step(self, step: int) -> bool:
         """Whether the table already holds the changes of this step."""
@@ -86,26 +87,45 @@ class RevisedTable:
         )
 
     def publish(self) -> None:
-        """Point the catalog table at the current version of every bucket."""
+        """Point the catalog table's partitions at the current version of their buckets."""
+        if self._published is None:
+            self._published = self._enter_in_catalog()
+        current = self._locations()
+        added = [
+            f"PARTITION (bucket = {bucket}) LOCATION {_sql_text(current[bucket])}"
+            for bucket in current.keys() - self._published.keys()
+        ]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
+        for bucket, folder in self._published.items():
+            if folder != current[bucket]:
+                location = _sql_text(current[bucket])
+                self.spark.sql(f"ALTER TABLE {self.name} PARTITION (bucket = {bucket}) SET LOCATION {location}")
+        self._published = current
+
+    def _enter_in_catalog(self) -> dict[int, None]:
+        """Create the catalog table, unless an earlier run made it for this folder; give the buckets that it has."""
+        catalog, note = self.spark.catalog, f"Kept in {self.steps.folder}"
+        if catalog.tableExists(self.name) and catalog.getTable(self.name).description == note:
+            return {_bucket_in(row[0]): None for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
         release_name(self.spark, self.name)
         self.spark.sql(
             f"CREATE TABLE {self.name} ({self.steps.schema.toDDL()}, bucket BIGINT) USING parquet"
-            f" PARTITIONED BY (bucket) LOCATION {_sql_text(self.steps.folder)}"
-        )
-        partitions = " ".join(
-            f"PARTITION (bucket = {bucket}) LOCATION {_sql_text(folder)}"
-            for bucket, folder in self._locations().items()
+            f" PARTITIONED BY (bucket) LOCATION {_sql_text(self.steps.folder)} COMMENT {_sql_text(note)}"
         )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {partitions}")
+        return {}
 
     def _locations(self) -> dict[int, str]:
         return {
-            int(folder.rpartition("=")[2]): folder
+            _bucket_in(folder): folder
             for attempt in self.steps.finished().values()
             for folder in list_paths(self.spark, f"{attempt}/bucket=*")
         }
 
 
+def _bucket_in(partition: str) -> int:
+    return int(partition.rpartition("=")[2])
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -15,9 +15,13 @@ from forecourt.streaming.runner import first_deliveries, keep_totals
 
 
 def stream_missing_counts(
-    spark: SparkSession, source: str, work_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    table: str = "daily_missing_cells",
 ) -> DataFrame:
-    """Missing cells per advert column and day of arrival, kept in the table ``daily_missing_cells``."""
+    """Missing cells per advert column and day of arrival, kept in the catalog ``table``."""
     flags = LISTING_FEED.stream(spark, source, files_per_batch).select(
         "message_id",
         F.to_date("received_at").alias("received_day"),
@@ -27,16 +31,20 @@ def stream_missing_counts(
     return keep_totals(
         first_deliveries(flags).select("received_day", cells),
         work_dir or new_folder(spark, "missing-cells"),
-        "daily_missing_cells",
+        table,
         keys=["received_day", "column_name"],
         sums={"n_messages": F.count("*"), "n_missing": F.count_if("missing")},
     )
 
 
 def stream_mean_price(
-    spark: SparkSession, source: str, work_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    table: str = "weekly_mean_prices",
 ) -> DataFrame:
-    """Mean price by week of sending, year and transmission, kept in the table ``weekly_mean_prices``.
+    """Mean price by week of sending, year and transmission, kept in the catalog ``table``.
 
     Weeks start on Monday. A missing year takes the catalog's mean year as of the stream's first start.
     """
@@ -49,7 +57,7 @@ def stream_mean_price(
     weeks = keep_totals(
         first_deliveries(dated.select("message_id", *keys, LABEL)),
         work_dir,
-        "weekly_mean_prices",
+        table,
         keys,
         sums={"n_messages": F.count("*"), "price_sum": F.sum(F.col(LABEL).cast("double"))},
         derive=lambda totals: totals.withColumn("mean_price", F.col("price_sum") / F.col("n_messages")),
@@ -58,9 +66,13 @@ def stream_mean_price(
 
 
 def stream_error_metrics(
-    spark: SparkSession, source: str, work_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    table: str = "daily_appraisal_errors",
 ) -> DataFrame:
-    """Each valuation service's errors by day of appraisal, kept in the table ``daily_appraisal_errors``."""
+    """Each valuation service's errors by day of appraisal, kept in the catalog ``table``."""
     keys = ["appraised_day", "appraiser"]
     appraisals = (
         APPRAISALS.stream(spark, source, files_per_batch)
@@ -77,7 +89,7 @@ def stream_error_metrics(
     days = keep_totals(
         first_deliveries(appraisals.select("appraisal_id", *keys, LABEL, "estimate")),
         work_dir or new_folder(spark, "appraisal-errors"),
-        "daily_appraisal_errors",
+        table,
         keys,
         sums={
             "n_rows": F.count("*"),

@@ -16,11 +16,15 @@ OBSERVED = (*FILLED, LABEL)
 
 
 def stream_linear_refit(
-    spark: SparkSession, source: str, work_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    table: str = "daily_price_models",
 ) -> DataFrame:
     """One fit of price to year and mileage per day, on the catalog and all messages received by then.
 
-    The table ``daily_price_models`` keeps each day's sums beside its model. A late message thus
+    The catalog ``table`` keeps each day's sums beside its model. A late message thus
     corrects its own day and all later ones without any advert being read again.
     """
     work_dir = work_dir or new_folder(spark, "refit")
@@ -32,7 +36,7 @@ def stream_linear_refit(
         fits = solve(days.withColumn("_moments", _moments_to_date(starting)), "_moments", FILLED)
         return fits.withColumns({"n_rows": F.col("_moments.n"), "rmse": rmse_on("_moments", FILLED)}).drop("_moments")
 
-    days = keep_totals(first_deliveries(dated), work_dir, "daily_price_models", ["received_day"], _sums(), with_models)
+    days = keep_totals(first_deliveries(dated), work_dir, table, ["received_day"], _sums(), with_models)
     return days.select("received_day", "n_rows", "intercept", *(f"coef_{name}" for name in FILLED), "rmse")
 
 

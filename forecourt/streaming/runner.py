@@ -102,4 +102,5 @@ def keep_totals(
         table.publish()
 
     drain(stream, work_dir, add)
+    table.publish()
     return table.read()

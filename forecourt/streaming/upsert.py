@@ -23,9 +23,13 @@ MAX_STARTING_BUCKETS = 1024
 
 
 def stream_upsert_listings(
-    spark: SparkSession, source: str, work_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    table: str = "current_listings",
 ) -> DataFrame:
-    """The catalog with each advert's latest message merged in, kept in the table ``current_listings``.
+    """All adverts, with the latest message of each merged in, kept in the catalog ``table``.
 
     A message replaces the whole advert, unless the stored version was sent later. Merging is thus
     indifferent to order and to redeliveries, and the stream needs no state.
@@ -34,7 +38,7 @@ def stream_upsert_listings(
     listings = LISTINGS.read(spark, source)
     starting = listings.withColumns({name: F.lit(None).cast(LISTING_FEED.schema[name].dataType) for name in VERSION})
     bucket = _bucket(**remembered(spark, f"{work_dir}/stripes.json", lambda: _choose_stripes(listings)))
-    target = RevisedTable(spark, "current_listings", f"{work_dir}/target", starting.schema, bucket)
+    target = RevisedTable(spark, table, f"{work_dir}/target", starting.schema, bucket)
     if not target.has_step(0):
         target.write(0, target.gathered(starting))
 
