@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import column
-from forecourt.ml.linear import COLLINEAR
+from forecourt.functions.columns import column, quoted
+from forecourt.ml.linear import CANCELLED, COLLINEAR
 
 
 def fit_per_group(
@@ -72,10 +72,11 @@ def solve(table: DataFrame, moments: str, features: Sequence[str], collinear: fl
 
 def rmse_on(moments: str, features: Sequence[str]) -> Column:
     """The error of the fit that ``solve`` added, on the rows that the column ``moments`` summarises."""
-    weights = F.array(*(column(f"coef_{name}") for name in features), F.lit(-1.0))
-    bias = F.col("intercept") + _dot(weights, F.col(f"{moments}.mean"))
-    variance = _dot(weights, F.transform(f"{moments}.covariance", lambda row: _dot(weights, row)))
-    return F.sqrt(F.greatest(variance, F.lit(0.0)) + bias * bias)
+    weights = list(enumerate([*(quoted(f"coef_{name}") for name in features), "-1"]))
+    bias = " + ".join(["intercept", *(f"{weight} * {moments}.mean[{at}]" for at, weight in weights)])
+    parts = [f"{a} * {b} * {moments}.covariance[{row}][{at}]" for row, a in weights for at, b in weights]
+    variance, magnitude = " + ".join(parts), " + ".join(f"abs({part})" for part in parts)
+    return F.expr(f"sqrt(IF({variance} > {CANCELLED!r}D * ({magnitude}), {variance}, 0) + pow({bias}, 2))")
 
 
 def moments_struct(n: str, means: Sequence[str], covariance: Sequence[Sequence[str]]) -> Column:
@@ -97,7 +98,3 @@ def _moments(variables: Sequence[str], condition: str) -> Column:
         [f"avg({name}) {only}" for name in variables],
         [[covariance(a, b) for b in variables] for a in variables],
     )
-
-
-def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, part: total + part)

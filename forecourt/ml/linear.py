@@ -15,6 +15,9 @@ from forecourt.ml.tuning import FoldScore, Search, Tuned
 # Standardised terms are taken to be collinear if a combination of them has less variance than this.
 COLLINEAR = 1e-12
 
+# The error variance of a perfect fit cancels only to about this share of its parts, and then counts as 0.
+CANCELLED = 1e-15
+
 
 class LinearSetting(NamedTuple):
     """An elastic-net penalty, as in Spark ML. The default is ordinary least squares.
@@ -55,7 +58,8 @@ class LinearModel:
             return None
         used = moments.take([*self.terms, Term(self.label)])
         error = np.array([*self.coefficients, -1.0])
-        variance = max(error @ used.covariance() @ error, 0.0)
+        parts = used.covariance() * np.outer(error, error)
+        variance = parts.sum() if parts.sum() > CANCELLED * np.abs(parts).sum() else 0.0
         return float(np.sqrt(variance + (self.intercept + error @ used.mean) ** 2))
 
 

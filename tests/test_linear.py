@@ -170,3 +170,12 @@ def test_learning_curve_fits_nested_shares_of_the_training_rows(spark, medium):
         assert point.train_rmse == pytest.approx(brute_force.rmse(prediction[used], adverts.price[used]))
     assert curve[-1].test_rmse == pytest.approx(brute_force.rmse(prediction[test], adverts.price[test]))
     assert curve[-1].test_rmse < curve[0].test_rmse
+
+
+def test_a_perfect_fit_has_no_error(spark):
+    rows = spark.range(40).selectExpr("id", "0 AS shop", "2010 + id % 13 AS year", "id * id * 37 AS miles")
+    rows = rows.withColumn("price", F.expr("1301 * year - 3 * miles - 2500000"))
+    features = Features(("year", "miles"))
+    moments = collect_moments(rows, features.plus("price"))
+    assert fit_linear(moments.pooled(), moments.predictors(features), "price").rmse(moments.pooled()) < 1e-8
+    assert fit_per_group(rows, "shop", features.numeric, "price", F.col("id") < 30).first().test_rmse < 1e-8
