@@ -2,15 +2,14 @@
 
 import argparse
 import inspect
-import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from forecourt import plans, sources, streaming
-from forecourt.reporting import capture_reports
+from forecourt import plans, reporting, sources, streaming
 from forecourt.session import build_session
 from forecourt.storage import write_json
 
@@ -51,13 +50,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(job: Callable[..., DataFrame], options: argparse.Namespace) -> None:
+    logging.basicConfig(format="%(message)s")
+    reporting.logger.setLevel(logging.INFO)
     spark = build_session()
-    with capture_reports() as reports:
+    with reporting.capture_reports() as reports:
         result = job(spark, options.source, **({"work_dir": options.work_dir} if options.work_dir else {}))
     if options.output:
         result.write.parquet(options.output)
         write_json(spark, f"{options.output}/_reports.json", reports)
     else:
         result.show(truncate=60)
-        for title, figures in reports.items():
-            print(f"{title}: {json.dumps(figures)}")

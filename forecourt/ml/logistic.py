@@ -44,8 +44,7 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], outcome: Column) -> L
         return LogisticModel(patterns.agg(F.coalesce(F.log(odds), certain)).first()[0], {})
 
     standardised = array_to_vector(F.array(*(scaler.scaled(name, centre=True) for name in varying)))
-    fit = GeneralizedLinearRegression(family="binomial", labelCol="_outcome", weightCol="_n", tol=1e-7).fit(
-        patterns.select(standardised.alias("features"), "_outcome", "_n")
-    )
+    newton = GeneralizedLinearRegression(family="binomial", labelCol="_outcome", weightCol="_n", tol=1e-7, maxIter=50)
+    fit = newton.fit(patterns.select(standardised.alias("features"), "_outcome", "_n"))
     slopes = {name: float(slope) / scaler.moments[name][1] for name, slope in zip(varying, fit.coefficients)}
     return LogisticModel(fit.intercept - sum(slope * scaler.moments[name][0] for name, slope in slopes.items()), slopes)

@@ -1,5 +1,7 @@
 """The scores behind the tuning of each model family."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.ml.linear import fit_linear, tune_linear
@@ -19,7 +21,7 @@ from forecourt.plans.adverts import (
     modelled_listings,
 )
 from forecourt.session import local_table
-from forecourt.storage import new_folder
+from forecourt.storage import unfinished_folder
 
 
 def linear_cv_results(spark: SparkSession, source: str) -> DataFrame:
@@ -52,11 +54,12 @@ def tree_cv_results(spark: SparkSession, source: str) -> DataFrame:
 def forest_cv_results(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
     """The RMSE of every forest setting on every fold, with the winning setting marked.
 
-    Each fold's scores are stored in ``work_dir`` as soon as they are known. After a stop, a call
-    with the same ``work_dir`` scores only the folds that are still missing.
+    Each fold's scores are stored as soon as they are known, in ``work_dir`` or else in the shared
+    folder. After a stop, the same call scores only the folds that are still missing.
     """
     learner = TreeLearner(modelled_listings(spark, source), NARROW, LABEL, FOREST_GRID, SPLIT)
-    scores = score_resumably(learner, FOREST_GRID, work_dir or new_folder(spark, "forest-search"))
+    with nullcontext(work_dir) if work_dir else unfinished_folder(spark, "forest-search") as folder:
+        scores = score_resumably(learner, FOREST_GRID, folder)
     best = Search.from_folds(FOREST_GRID, scores).best
     return local_table(
         spark,

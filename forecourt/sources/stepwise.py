@@ -51,30 +51,23 @@ class RevisedTable:
     can be changed and added, but a bucket cannot be emptied.
     """
 
-    def __init__(
-        self, spark: SparkSession, name: str, folder: str, schema: StructType, bucket: Column | None = None
-    ):
+    def __init__(self, spark: SparkSession, name: str, folder: str, schema: StructType):
         self.spark, self.name = spark, name
-        self.bucket = F.lit(0) if bucket is None else bucket
         self.steps = AppendedTable(spark, folder, schema)
         self._published: dict[int, str | None] | None = None
 
-    def has_step(self, step: int) -> bool:
-        """Whether the table already holds the changes of this step."""
-        return step <= max(self.steps.finished(), default=-1)
+    def last_step(self) -> int:
+        """The newest step that the table holds, or -1 if it is still empty."""
+        return max(self.steps.finished(), default=-1)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """The rows shuffled by bucket, so that they make few files. A large bucket gets several tasks."""
-        return rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket").drop("bucket")
-
-    def write(self, step: int, rows: DataFrame) -> None:
-        """Replace every bucket that occurs in ``rows`` by its rows there.
+    def write(self, step: int, rows: DataFrame, bucket: Column | int = 0) -> None:
+        """Replace every ``bucket`` that occurs in ``rows`` by its rows there.
 
         Steps of this run that were already wholly replaced before this one are then cleared away,
         which leaves readers of the previous version their files.
         """
         previous = self._locations()
-        self.steps.write(step, rows.withColumn("bucket", self.bucket), "bucket")
+        self.steps.write(step, rows.withColumn("bucket", F.lit(bucket)), "bucket")
         current = self._locations()
         self.steps.attempts.remove_all_but(
             {location.rpartition("/")[0] for location in [*previous.values(), *current.values()]}

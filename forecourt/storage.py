@@ -7,7 +7,8 @@ in local mode, the local disk.
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,15 @@ def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) ->
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def unfinished_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """The folder that a stopped run for this ``purpose`` left, or else a new one. The block finishes it."""
+    stem = f"{shared_folder(spark)}/forecourt/{purpose}"
+    folder = f"{stem}/run-{len(list_paths(spark, f'{stem}/run-*/finished-*.json'))}"
+    yield folder
+    write_json(spark, f"{folder}/finished-{uuid.uuid4().hex}.json", {})
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession

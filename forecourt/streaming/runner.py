@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import column
+from forecourt.reporting import report
 from forecourt.session import default_settings
 from forecourt.sources.stepwise import AppendedTable, RevisedTable
 
@@ -25,6 +26,7 @@ def drain(stream: DataFrame, work_dir: str, store: Callable[[DataFrame, int], No
     After a stop, the last batch may be handed over again under the same number.
     """
     spark = stream.sparkSession
+    report("work folder", work_dir)
     defaults = STATE_ON_DISK
     if spark.sparkContext.master.startswith("local"):
         defaults = defaults | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
@@ -93,7 +95,7 @@ def keep_totals(
     table = RevisedTable(stream.sparkSession, name, f"{work_dir}/totals", derive(summed(stream)).schema)
 
     def add(batch: DataFrame, number: int) -> None:
-        if table.has_step(number):
+        if table.last_step() >= number:
             # The totals already hold this batch, but it has to run for the stream's state to follow.
             batch.write.format("noop").mode("append").save()
         else:

@@ -1,13 +1,14 @@
 """Keeping a stored copy of the catalog current as new and revised adverts arrive.
 
-The copy is partitioned into stripes of consecutive ids. Ids are handed out in order, so new and
-recent adverts share a few stripes, and a batch rewrites only the stripes that it touches.
+Revisions are scattered over all ids, so rewriting the copy for every small batch would cost as much
+as the table is large. A batch is therefore first stored as a set of changes, which readers see at
+once. When the changes amount to a fair share of the table they are merged into it, which rewrites
+only the stripes of consecutive ids that they touch.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import Lookup
 from forecourt.operators.ordering import top_rows
 from forecourt.plans.adverts import KEY
 from forecourt.sources.stepwise import RevisedTable
@@ -15,11 +16,28 @@ from forecourt.sources.tables import LISTING_FEED, LISTINGS
 from forecourt.storage import new_folder, remembered
 from forecourt.streaming.runner import drain
 
+MERGE_AT_SHARE = 0.05
+MIN_ROWS_PER_BUCKET = 250_000
+MAX_STARTING_BUCKETS = 1024
+
 # Which of two versions of an advert is newer. Nulls come first, so any message beats the starting row.
 VERSION = ("sent_at", "message_id")
-
-MIN_ROWS_PER_BUCKET = 50_000
-MAX_STARTING_BUCKETS = 1024
+COLUMNS = [*LISTINGS.schema.names, *VERSION]
+
+# The stored rows that no change beats, and the latest changes that no stored row matches or beats.
+WITH_CHANGES = """
+WITH latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY sent_at DESC, message_id DESC) AS place
+        FROM {changes}
+    ) WHERE place = 1
+)
+SELECT {columns} FROM {stored} old ANTI JOIN latest new
+    ON old.listing_id = new.listing_id AND (old.sent_at, old.message_id) < (new.sent_at, new.message_id)
+UNION ALL
+SELECT {columns} FROM latest new ANTI JOIN (SELECT * FROM {stored} WHERE message_id IS NOT NULL) old
+    ON old.listing_id = new.listing_id AND (old.sent_at, old.message_id) >= (new.sent_at, new.message_id)
+""".replace("{columns}", ", ".join(COLUMNS))
 
 
 def stream_upsert_listings(
@@ -35,48 +53,69 @@ def stream_upsert_listings(
     indifferent to order and to redeliveries, and the stream needs no state.
     """
     work_dir = work_dir or new_folder(spark, "upsert")
-    listings = LISTINGS.read(spark, source)
-    starting = listings.withColumns({name: F.lit(None).cast(LISTING_FEED.schema[name].dataType) for name in VERSION})
-    bucket = _bucket(**remembered(spark, f"{work_dir}/stripes.json", lambda: _choose_stripes(listings)))
-    target = RevisedTable(spark, table, f"{work_dir}/target", starting.schema, bucket)
-    if not target.has_step(0):
-        target.write(0, target.gathered(starting))
-
-    def merge(batch: DataFrame, number: int) -> None:
-        if not target.has_step(number + 1):
-            latest = top_rows(batch, [F.desc_nulls_last(name) for name in VERSION], 1, within=[KEY])
-            winners = Lookup.measure(latest.select(starting.columns))
-            touched = {row[0] for row in winners.table.select(bucket).distinct().collect()}
-            kept, applied = _contest(target.read(touched), winners)
-            target.write(number + 1, kept.unionByName(target.gathered(applied)))
-            target.publish()
-
-    drain(LISTING_FEED.stream(spark, source, files_per_batch), work_dir, merge)
+    target = CurrentListings(LISTINGS.read(spark, source), table, work_dir)
+    drain(LISTING_FEED.stream(spark, source, files_per_batch), work_dir, target.upsert)
     target.publish()
     return target.read().drop("sent_at")
 
 
-def _contest(stored: DataFrame, winners: Lookup) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that no winner beats, and the winners that no stored row matches or beats.
-
-    While a batch is small enough to broadcast, the stored rows pass through without a shuffle.
-    """
-    version = F.struct(*VERSION)
-    challengers = Lookup(winners.table.select(KEY, version.alias("challenger")), winners.n_bytes)
-    contested = challengers.attach_to(stored, [KEY], "left")
-    kept = contested.where(F.col("challenger").isNull() | (version >= F.col("challenger"))).drop("challenger")
-    held = challengers.attach_to(stored.where(F.col("message_id").isNotNull()), [KEY])
-    applied = winners.table.join(held.where(version >= F.col("challenger")).select(KEY), KEY, "left_anti")
-    return kept, applied
-
-
-def _choose_stripes(listings: DataFrame) -> dict:
+class CurrentListings:
+    """The stored copy, which starts as ``listings``, and the changes that wait to be merged into it."""
+
+    def __init__(self, listings: DataFrame, name: str, folder: str):
+        self.spark, self.name, self.folder = listings.sparkSession, name, folder
+        layout = remembered(self.spark, f"{folder}/layout.json", lambda: _choose_layout(listings))
+        self.merge_at = MERGE_AT_SHARE * layout["n_rows"]
+        self.bucket = F.expr(f"pmod({KEY} div {layout['stripe_width']}, {layout['n_buckets']})")
+        no_version = {part: F.lit(None).cast(LISTING_FEED.schema[part].dataType) for part in VERSION}
+        starting = listings.withColumns(no_version)
+        self.stored = RevisedTable(self.spark, f"{name}_stored", f"{folder}/stored", starting.schema)
+        if self.stored.last_step() < 0:
+            self.stored.write(0, starting.withColumn("bucket", self.bucket).hint("rebalance", "bucket"), self.bucket)
+        self.changes = self._changes_since_merge()
+
+    def upsert(self, batch: DataFrame, number: int) -> None:
+        """Store a batch's changes, unless that was done before a stop, and merge if enough are waiting."""
+        step = number + 1
+        if self.stored.last_step() < step:
+            if self.changes.last_step() < step:
+                self.changes.write(step, _latest(batch), bucket=step)
+            waiting = self.changes.read()
+            touched = dict(waiting.groupBy(self.bucket).count().collect())
+            if touched and sum(touched.values()) >= self.merge_at:
+                # One shuffle brings the versions of an advert together and keeps each stripe in few files.
+                versions = self.stored.read(touched).union(waiting).repartitionByRange(KEY)
+                self.stored.write(step, _latest(versions), self.bucket)
+                self.changes = self._changes_since_merge()
+        self.publish()
+
+    def read(self) -> DataFrame:
+        """The current version of every advert."""
+        if self.changes.last_step() < 0:
+            return self.stored.read()
+        return self.spark.sql(WITH_CHANGES, stored=self.stored.read(), changes=self.changes.read())
+
+    def publish(self) -> None:
+        """Make the same rows available in the catalog, as a view over the two tables."""
+        self.stored.publish()
+        query = f"SELECT {', '.join(COLUMNS)} FROM {self.stored.name}"
+        if self.changes.last_step() >= 0:
+            self.changes.publish()
+            query = WITH_CHANGES.format(stored=self.stored.name, changes=self.changes.name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
+
+    def _changes_since_merge(self) -> RevisedTable:
+        folder = f"{self.folder}/changes-after-{self.stored.last_step()}"
+        return RevisedTable(self.spark, f"{self.name}_changes", folder, self.stored.steps.schema)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return top_rows(versions, [F.desc_nulls_last(part) for part in VERSION], 1, within=[KEY]).select(COLUMNS)
+
+
+def _choose_layout(listings: DataFrame) -> dict[str, int]:
     """Stripes that share out the present ids, and as many buckets again for ids yet to come."""
     n_rows, low, high = listings.agg(F.count("*"), F.min(KEY), F.max(KEY)).first()
     n_filled = min(n_rows // MIN_ROWS_PER_BUCKET + 1, MAX_STARTING_BUCKETS)
     width = (high - low) // n_filled + 1 if n_rows else 0
-    return {"width": min(max(width, MIN_ROWS_PER_BUCKET), 2**62), "n_buckets": 2 * n_filled}
-
-
-def _bucket(width: int, n_buckets: int) -> Column:
-    return F.expr(f"pmod({KEY} div {width}, {n_buckets})")
+    return {"n_rows": n_rows, "stripe_width": min(max(width, MIN_ROWS_PER_BUCKET), 2**62), "n_buckets": 2 * n_filled}

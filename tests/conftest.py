@@ -2,25 +2,25 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from forecourt.session import build_session
 from tests import samples
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.ui.retainedJobs", "20")
-        .config("spark.ui.retainedStages", "20")
-        .config("spark.sql.ui.retainedExecutions", "5")
-        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.checkpoint.dir", str(scratch / "shared"))
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.checkpoint.dir": str(scratch / "shared"),
+            "spark.ui.showConsoleProgress": "false",
+            "spark.ui.retainedJobs": "20",
+            "spark.ui.retainedStages": "20",
+            "spark.sql.ui.retainedExecutions": "5",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

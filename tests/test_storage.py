@@ -46,6 +46,15 @@ def test_a_remembered_value_is_computed_once_and_never_overwritten(spark, tmp_pa
         storage.write_json(spark, file, {})
 
 
+def test_a_folder_is_taken_up_again_until_a_run_finishes_it(spark):
+    with pytest.raises(ConnectionError), storage.unfinished_folder(spark, "search") as stopped:
+        raise ConnectionError
+    with storage.unfinished_folder(spark, "search") as resumed:
+        assert resumed == stopped
+    with storage.unfinished_folder(spark, "search") as later:
+        assert later != stopped
+
+
 def test_a_step_counts_once_and_only_when_complete(spark, tmp_path):
     table = AppendedTable(spark, str(tmp_path), spark.range(0).schema)
     for step in (0, 0, 1, 10):
@@ -59,12 +68,12 @@ def test_only_versions_that_this_run_wrote_and_replaced_are_cleared_away(spark,
     folder = tmp_path / "it's here"
 
     def start_run():
-        return RevisedTable(spark, "revised", str(folder), spark.range(0).schema, F.col("id") % 2)
+        return RevisedTable(spark, "revised", str(folder), spark.range(0).schema)
 
-    start_run().write(0, spark.range(2))
+    start_run().write(0, spark.range(2), F.col("id") % 2)
     table = start_run()
     for step, value in enumerate([3, 4, 6, 8, 10], start=1):
-        table.write(step, spark.range(value, value + 1))
+        table.write(step, spark.range(value, value + 1), F.col("id") % 2)
     table.publish()
     assert sorted(path.name.split("-")[1] for path in folder.glob("step-*")) == ["0", "1", "4", "5"]
     assert sorted(row.id for row in spark.table("revised").collect()) == [3, 10]

@@ -42,6 +42,16 @@ def crash_on_next_write(monkeypatch, after_writing):
 
 @pytest.mark.parametrize("job", CATALOG_TABLES, ids=lambda job: job.__name__)
 def test_batches_stops_and_crashes_leave_the_result_unchanged(spark, job, tmp_path, monkeypatch):
+    run_with_stops_and_crashes(spark, job, tmp_path, monkeypatch)
+
+
+@pytest.mark.parametrize("share", [0.25, 100], ids=["merged now and then", "never merged"])
+def test_waiting_changes_are_read_as_if_they_were_merged(spark, share, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "MERGE_AT_SHARE", share)
+    run_with_stops_and_crashes(spark, upsert.stream_upsert_listings, tmp_path, monkeypatch)
+
+
+def run_with_stops_and_crashes(spark, job, tmp_path, monkeypatch):
     source, tables = tmp_path / "source", samples.awkward_tables()
     deliver(source, "listings", tables["listings"])
 
@@ -50,7 +60,10 @@ def test_batches_stops_and_crashes_leave_the_result_unchanged(spark, job, tmp_pa
             deliver(source, name, tables[name][number::4])
 
     def run():
-        return job(spark, str(source), str(tmp_path / "work"), files_per_batch=1)
+        result = job(spark, str(source), str(tmp_path / "work"), files_per_batch=1)
+        assert_matches_sql(result, str(source), SQL[job])
+        if CATALOG_TABLES[job]:
+            assert_matches_sql(spark.table(CATALOG_TABLES[job]).select(result.columns), str(source), SQL[job])
 
     deliver_quarter(0)
     run()
@@ -63,11 +76,7 @@ def test_batches_stops_and_crashes_leave_the_result_unchanged(spark, job, tmp_pa
     run()
     deliver_quarter(3)
     deliver_quarter(1)
-
-    result = run()
-    assert_matches_sql(result, str(source), SQL[job])
-    if CATALOG_TABLES[job]:
-        assert_matches_sql(spark.table(CATALOG_TABLES[job]).select(result.columns), str(source), SQL[job])
+    run()
     assert not spark.streams.active
 
 
@@ -84,17 +93,22 @@ def test_a_resumed_stream_keeps_the_model_that_it_started_with(spark, tmp_path):
     assert first.prediction == second.prediction
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path, monkeypatch):
+def test_an_upsert_rewrites_nothing_until_enough_has_changed_and_then_only_what_it_must(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upsert, "MIN_ROWS_PER_BUCKET", 10)
     source, tables = tmp_path / "source", samples.uniform_tables()
     deliver(source, "listings", tables["listings"])
-    deliver(source, "listing_feed", [])
-    before = upsert.stream_upsert_listings(spark, str(source), str(tmp_path / "work"))
-    deliver(source, "listing_feed", tables["listing_feed"])
-    after = upsert.stream_upsert_listings(spark, str(source), str(tmp_path / "work"))
-    assert len(before.inputFiles()) == 5
-    assert len(set(before.inputFiles()) - set(after.inputFiles())) == 1
-    assert_matches_sql(after, str(source), SQL[upsert.stream_upsert_listings])
+
+    def stored_files_after_revising(*ids):
+        [message] = tables["listing_feed"]
+        deliver(source, "listing_feed", [message | {"message_id": key, "listing_id": key} for key in ids])
+        result = upsert.stream_upsert_listings(spark, str(source), str(tmp_path / "work"))
+        assert_matches_sql(result, str(source), SQL[upsert.stream_upsert_listings])
+        return {file for file in result.inputFiles() if "/stored/" in file}
+
+    at_first = stored_files_after_revising()
+    assert len(at_first) == 5
+    assert stored_files_after_revising(1) == at_first
+    assert len(at_first - stored_files_after_revising(2, 3)) == 1
 
 
 def test_a_stream_leaves_the_session_settings_alone(spark, uniform):
