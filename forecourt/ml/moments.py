@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -100,29 +101,14 @@ def collect_moments(
     indicators' moments follow from those groups. Numeric cells must be finite; a null level sets no
     indicator. With a ``weight`` column, which counts rows, pass numeric columns that are centred.
     """
-    numbers = [f"x{at}" for at in range(len(features.numeric))]
-    levels = {f"c{at}": name for at, name in enumerate(features.categorical)}
-    prepared = rows.select(
-        (F.lit(True) if by is None else by).alias("part"),
-        *(column(name).cast("double").alias(alias) for alias, name in zip(numbers, features.numeric, strict=True)),
-        *(column(name).alias(alias) for alias, name in levels.items()),
-        (column(weight) if weight else F.lit(1)).alias("w"),
-    )
-    pairings = list(combinations(levels, 2)) or [tuple(levels)]
-    grouped = prepared.groupingSets([["part", *pairing] for pairing in pairings], "part", *levels).agg(
-        *_aggregates(numbers, weighted=weight is not None)
-    )
-
-    as_text = grouped.withColumns({alias: F.col(alias).cast("string") for alias in levels})
-    groups = as_text.limit(MAX_LEVEL_PAIRS + 1).toArrow().to_pylist()
+    groups = _collect_groups(rows, features, F.lit(True) if by is None else by, weight)
     frequency = Counter()
-    by_part: dict[Hashable, list[dict]] = {}
+    by_part: dict[Hashable, list[_Group]] = {}
     for group in groups:
-        group["terms"] = [Term(name, group[alias]) for alias, name in levels.items() if group[alias] is not None]
-        frequency.update(dict.fromkeys(group["terms"], group["n"]))
-        by_part.setdefault(group["part"], []).append(group)
+        frequency.update(dict.fromkeys(group.indicators, group.n))
+        by_part.setdefault(group.part, []).append(group)
     if len(groups) > MAX_LEVEL_PAIRS or len(frequency) > MAX_LEVELS:
-        raise TooManyLevels(f"Merge rare levels of {', '.join(features.categorical)} before fitting a model")
+        raise TooManyLevels(features.categorical)
 
     indicators = sorted(frequency, key=lambda term: (features.categorical.index(term.column), -frequency[term], term))
     terms = (*map(Term, features.numeric), *indicators)
@@ -156,39 +142,65 @@ def vector_moments(rows: DataFrame, name: str, size: int) -> Moments:
     return Moments(terms, int(n), origin + totals / n, products[1:, 1:] - np.outer(totals, totals) / n)
 
 
-def _aggregates(numbers: Sequence[str], weighted: bool) -> list[Column]:
-    if weighted:
+class _Group(NamedTuple):
+    """The rows of one part that share a pair of levels, with the upper triangle of their scatter matrix."""
+
+    part: Hashable
+    indicators: list[Term]
+    n: int
+    means: list[float]
+    scatter: list[float]
+
+
+def _collect_groups(rows: DataFrame, features: Features, part: Column, weight: str | None) -> list[_Group]:
+    """All groups, or one more than ``MAX_LEVEL_PAIRS`` if there are too many."""
+    numbers = {f"x{at}": column(name).cast("double") for at, name in enumerate(features.numeric)}
+    levels = {f"c{at}": column(name) for at, name in enumerate(features.categorical)}
+    inputs = {"part": part, "w": column(weight) if weight else F.lit(1), **numbers, **levels}
+    if weight:
         mean, scatter = "sum(w * {0}) / sum(w)", "sum(w * {0} * {1}) - sum(w * {0}) * sum(w * {1}) / sum(w)"
     else:
         mean, scatter = "avg({0})", "covar_pop({0}, {1}) * sum(w)"
-    means = ", ".join(mean.format(name) for name in numbers)
-    products = ", ".join(scatter.format(*pair) for pair in combinations_with_replacement(numbers, 2))
-    return [F.expr("sum(w) AS n"), F.expr(f"array({means}) AS means"), F.expr(f"array({products}) AS products")]
+    means = ", ".join(map(mean.format, numbers))
+    scatters = ", ".join(scatter.format(*pair) for pair in combinations_with_replacement(numbers, 2))
+    pairings = list(combinations(levels, 2)) or [levels]
+    found = (
+        rows.select(*inputs.values())
+        .toDF(*inputs)
+        .groupingSets([["part", *pairing] for pairing in pairings], "part", *levels)
+        .agg(*map(F.expr, ["sum(w)", f"array({means})", f"array({scatters})"]))
+        .withColumns({alias: F.col(alias).cast("string") for alias in levels})
+        .take(MAX_LEVEL_PAIRS + 1)
+    )
+    return [
+        _Group(row.part, [Term(*term) for term in zip(features.categorical, row[1:]) if term[1] is not None], *row[-3:])
+        for row in found
+    ]
 
 
-def _assemble(groups: Sequence[dict], terms: tuple[Term, ...], features: Features) -> Moments:
+def _assemble(groups: Sequence[_Group], terms: tuple[Term, ...], features: Features) -> Moments:
     """Moments from groups that cover each row once per pair of categorical columns."""
     n_numeric, n_categorical = len(features.numeric), len(features.categorical)
     covers_of_row = max(n_categorical * (n_categorical - 1) // 2, 1)
     covers_of_level = max(n_categorical - 1, 1)
 
-    sizes = np.array([group["n"] for group in groups])
-    means = np.array([group["means"] for group in groups], dtype=np.float64)
+    sizes = np.array([group.n for group in groups])
+    means = np.array([group.means for group in groups], dtype=np.float64)
     n = int(sizes.sum()) // covers_of_row
     centre = np.average(means, axis=0, weights=sizes)
     offsets = means - centre
     within = np.zeros((n_numeric, n_numeric))
-    within[np.triu_indices(n_numeric)] = np.sum([group["products"] for group in groups], axis=0)
+    within[np.triu_indices(n_numeric)] = np.sum([group.scatter for group in groups], axis=0)
     numeric = (within + np.triu(within, 1).T + (offsets.T * sizes) @ offsets) / covers_of_row
 
     position = {term: at for at, term in enumerate(terms[n_numeric:])}
     together = np.zeros((len(position), len(position)))
     mixed = np.zeros((len(position), n_numeric))
     for group, excess in zip(groups, offsets * sizes[:, None] / covers_of_level, strict=True):
-        for term in group["terms"]:
+        for term in group.indicators:
             mixed[position[term]] += excess
-            for other in group["terms"]:
-                together[position[term], position[other]] += group["n"]
+            for other in group.indicators:
+                together[position[term], position[other]] += group.n
     counts = np.diag(together) / covers_of_level
     np.fill_diagonal(together, counts)
     scatter = np.block([[numeric, mixed.T], [mixed, together - np.outer(counts, counts / n)]])

@@ -93,7 +93,7 @@ def fit_grids(rows: DataFrame, features: Features, bin_counts: Collection[int])
         raise ValueError("A tree's feature is either numeric or categorical, not both")
     counts = Frequencies.count(rows, features.columns)
     if sum(counts.n_levels[name] for name in features.categorical) > MAX_LEVELS:
-        raise TooManyLevels(f"Merge rare levels of {', '.join(features.categorical)} before fitting a model")
+        raise TooManyLevels(features.categorical)
 
     few_valued = [name for name in features.numeric if counts.n_levels[name] <= max(bin_counts)]
     listed = {name: [] for name in [*few_valued, *features.categorical]}

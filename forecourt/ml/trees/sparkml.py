@@ -14,7 +14,7 @@ from forecourt.functions.columns import column, literal_array
 from forecourt.ml.trees.grid import Grid
 from forecourt.ml.trees.growth import LEAF, TreeSetting
 from forecourt.ml.trees.model import TreeModel
-from forecourt.storage import checkpoint, new_folder
+from forecourt.storage import OwnFolders, checkpoint, shared_folder
 
 
 def fit_with_spark_ml(rows: DataFrame, grid: Grid, label: str, setting: TreeSetting, seed: int) -> TreeModel:
@@ -28,7 +28,9 @@ def fit_with_spark_ml(rows: DataFrame, grid: Grid, label: str, setting: TreeSett
     examples = grid.locate(rows).select(array_to_vector(F.array(*values)), column(label)).toDF("features", "label")
 
     fitted = _estimator(setting, seed).fit(examples)
-    folder = new_folder(rows.sparkSession, "trees")
+    # The stored form of a Spark ML model is the only one in which Python can read its nodes.
+    scratch = OwnFolders(rows.sparkSession)
+    folder = scratch.make(f"{shared_folder(rows.sparkSession)}/trees")
     fitted.save(folder)
     stored = rows.sparkSession.read.parquet(f"{folder}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
 
@@ -44,7 +46,9 @@ def fit_with_spark_ml(rows: DataFrame, grid: Grid, label: str, setting: TreeSett
         (F.col("prediction") * F.get(literal_array(fitted.treeWeights, "double"), F.col("tree"))).alias("value"),
         (F.greatest("gain", F.lit(0.0)) * F.col("impurityStats")[0]).alias("gain"),
     )
-    return TreeModel(setting, grid, checkpoint(nodes))
+    model = TreeModel(setting, grid, checkpoint(nodes))
+    scratch.remove_all_but(set())
+    return model
 
 
 def _estimator(setting: TreeSetting, seed: int) -> GBTRegressor | RandomForestRegressor:

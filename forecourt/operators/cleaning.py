@@ -1,6 +1,6 @@
 """Converting types, and finding, dropping and filling missing cells."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -82,6 +82,14 @@ class MeanFill:
             {name: _filled(rows.schema[name], F.lit(value)) for name, value in self.values.items()}
         )
 
+    def apply_where(self, rows: DataFrame, name: str, condition: Callable[[Column], Column]) -> DataFrame:
+        """The filled rows whose column ``name`` meets the condition.
+
+        It is tested on the stored values and on the fill value apart, so that the scan can skip files by it.
+        """
+        in_gap = is_missing(rows.schema[name])
+        return self.apply(rows.where(in_gap & condition(F.lit(self.values[name])) | ~in_gap & condition(column(name))))
+
 
 @dataclass(frozen=True)
 class AuditedFill:

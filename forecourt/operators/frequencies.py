@@ -20,26 +20,22 @@ from forecourt.storage import checkpoint
 LEVELS_PER_TASK = 500_000
 
 
-def count_levels(
-    rows: DataFrame, columns: Sequence[str], within: Sequence[str] = (), **figures: Column
-) -> DataFrame:
-    """One row per column and non-null value, ``within`` each group.
+def count_levels(rows: DataFrame, columns: Sequence[str], **figures: Column) -> DataFrame:
+    """One row per column and non-null value.
 
     It holds ``column_name``, the value as text (``level``) and as a number (``value``, null for
     text), ``n_rows`` and any further aggregate ``figures``. A figure named ``n_rows`` replaces the
     plain count.
     """
-    groups = [column(name) for name in within]
+    cells = {name: column(name) for name in columns}
+    numbers = [cell for name, cell in cells.items() if isinstance(rows.schema[name].dataType, NumericType)]
     figures = {"n_rows": F.count("*"), **figures}
-    counted = rows.groupingSets(
-        [[*groups, column(name)] for name in columns], *groups, *map(column, columns)
-    ).agg(*(figure.alias(f"_{name}") for name, figure in figures.items()))
-    numeric = [name for name in columns if isinstance(rows.schema[name].dataType, NumericType)]
+    each_column = rows.groupingSets([[cell] for cell in cells.values()], *cells.values())
+    counted = each_column.agg(*(figure.alias(f"_{name}") for name, figure in figures.items()))
     return counted.select(
-        *groups,
-        F.coalesce(*(F.when(column(name).isNotNull(), name) for name in columns)).alias("column_name"),
-        F.coalesce(*(column(name).cast("string") for name in columns)).alias("level"),
-        F.coalesce(*(column(name).cast("double") for name in numeric), F.lit(None).cast("double")).alias("value"),
+        F.coalesce(*(F.when(cell.isNotNull(), name) for name, cell in cells.items())).alias("column_name"),
+        F.coalesce(*(cell.cast("string") for cell in cells.values())).alias("level"),
+        F.coalesce(*(cell.cast("double") for cell in numbers or [F.lit(None)])).alias("value"),
         *(F.col(f"_{name}").alias(name) for name in figures),
     ).where(F.col("column_name").isNotNull())
 

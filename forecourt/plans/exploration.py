@@ -8,7 +8,7 @@ from forecourt.operators.cleaning import MeanFill
 from forecourt.operators.ordering import with_running_totals
 from forecourt.plans.adverts import FILLED, KEY, LABEL, WIDE, encodable_listings, filled_listings
 from forecourt.plans.cleansing import typed_uploads
-from forecourt.sources.tables import ADVERT_NUMBERS
+from forecourt.sources.tables import ADVERT_NUMBERS, LISTINGS
 
 CHARTS = {
     "year_transmission": ("year", "transmission"),
@@ -44,8 +44,9 @@ def explore_listings(spark: SparkSession, source: str) -> DataFrame:
 
 def filter_recent_listings(spark: SparkSession, source: str) -> DataFrame:
     """The adverts from 2012 on, with only the columns that the price-by-fuel chart needs."""
-    adverts = filled_listings(spark, source, ("year",))
-    return adverts.where(F.col("year") >= FIRST_RECENT_YEAR).select(KEY, "year", "fuel_type", LABEL)
+    listings = LISTINGS.read(spark, source)
+    recent = MeanFill.fit(listings, ["year"]).apply_where(listings, "year", lambda year: year >= FIRST_RECENT_YEAR)
+    return recent.select(KEY, "year", "fuel_type", LABEL)
 
 
 def sort_listings(spark: SparkSession, source: str) -> DataFrame:

@@ -27,8 +27,10 @@ def read_lines(
     in several headed parts.
     """
     lines = reader.schema("line string").options(recursiveFileLookup="true", **WHOLE_LINES).csv(folder)
-    name = F.col("_metadata.file_name") if file_name is None else file_name
-    return lines.select(name.alias("file_name"), "line")
+    if file_name is None:
+        # Spark gives the name as it stands in a URI, where a plus sign is not a space.
+        file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    return lines.select(file_name.alias("file_name"), "line")
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -41,6 +41,11 @@ def medium(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def dealership(tmp_path_factory):
+    return samples.write_tables(tmp_path_factory.mktemp("dealership"), listings=samples.dealership_listings())
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables())

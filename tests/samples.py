@@ -55,6 +55,12 @@ def advert(draw: random.Random, odd_share: float = 0.0) -> dict:
     return {name: draw.choice(ODD_VALUES[name]) if draw.random() < odd_share else sound[name] for name in sound}
 
 
+def dealership_listings() -> list[dict]:
+    """Enough adverts to measure a model's accuracy on, with an odd cell in about one row in eight."""
+    draw = random.Random(11)
+    return [{"listing_id": key, **advert(draw, 0.02)} for key in range(4000)]
+
+
 def awkward_tables() -> dict[str, list[dict]]:
     """Tables with gaps, odd text, ties, redeliveries, late messages and levels that occur only once."""
     draw = random.Random(7)

@@ -62,10 +62,11 @@ def test_tables_without_variance_have_no_shares(spark, uniform, empty):
     assert components.scaled_pca_loadings(spark, empty).isEmpty()
 
 
-def test_standardised_loadings_match_a_dense_decomposition(spark, small):
-    terms = brute_force.design(brute_force.encodable(small))
+@pytest.mark.parametrize("source", ["small", "dealership"], indirect=True)
+def test_standardised_loadings_match_a_dense_decomposition(spark, source):
+    terms = brute_force.design(brute_force.encodable(source))
     variances, loadings = brute_force.components(terms / terms.std(), 5)
-    result = components.scaled_pca_loadings(spark, small).toPandas()
+    result = components.scaled_pca_loadings(spark, source).toPandas()
     found = result.pivot(index="feature", columns="component", values="loading")
     assert set(found.index) == set(terms)
     np.testing.assert_allclose(found.loc[terms.columns], loadings, atol=1e-8)

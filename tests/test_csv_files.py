@@ -32,10 +32,10 @@ def write_file(path, lines, line_end="\n"):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_every_line_gives_its_row(spark, tmp_path, line_end):
-    write_file(tmp_path / "a b.csv", ["", *LINES, "   ", SOUND], line_end)
+    write_file(tmp_path / "a b+5%.csv", ["", *LINES, "   ", SOUND], line_end)
     write_file(tmp_path / "header only.csv", [], line_end)
     loaded = load_advert_files(spark, str(tmp_path))
-    assert list(map(tuple, loaded.collect())) == [("a b.csv", *LINES[line]) for line in [*LINES, SOUND]]
+    assert list(map(tuple, loaded.collect())) == [("a b+5%.csv", *LINES[line]) for line in [*LINES, SOUND]]
 
 
 def test_stray_quotes_do_not_swallow_other_lines(spark, tmp_path):

@@ -121,21 +121,23 @@ def test_a_constant_price_gives_a_flat_path(spark, tmp_path):
     assert {row[2:] for row in path.collect()} == {(9999, 0, 0, 0, 0)}
 
 
-def test_linear_search_stays_close_to_least_squares(spark, medium):
-    adverts = brute_force.modelled(medium)
+@pytest.mark.parametrize("source", ["medium", "dealership"], indirect=True)
+def test_linear_search_stays_close_to_least_squares(spark, source):
+    adverts = brute_force.modelled(source)
     expected = brute_force.five_fold_rmse(adverts, brute_force.design(adverts))
-    result = searches.linear_cv_results(spark, medium).toPandas()
+    result = searches.linear_cv_results(spark, source).toPandas()
     assert len(result.drop_duplicates(["penalty", "l1_share", "fit_intercept"])) == 18
     assert list(result.cv_rmse[result.best]) == [result.cv_rmse.min()]
     np.testing.assert_allclose(result.cv_rmse[result.fit_intercept], expected, rtol=1e-4)
     assert (result.cv_rmse[~result.fit_intercept] > expected).all()
 
 
-def test_holdout_search_judges_on_the_test_rows(spark, medium):
-    adverts = brute_force.filled(medium).dropna(subset="price")
+@pytest.mark.parametrize("source", ["medium", "dealership"], indirect=True)
+def test_holdout_search_judges_on_the_test_rows(spark, source):
+    adverts = brute_force.filled(source).dropna(subset="price")
     terms, test = adverts[brute_force.NUMERIC], ~adverts.training
     through_origin = np.linalg.lstsq(terms[adverts.training], adverts.price[adverts.training])[0]
-    result = searches.holdout_grid_search(spark, medium).toPandas()
+    result = searches.holdout_grid_search(spark, source).toPandas()
     expected = result.fit_intercept.map(
         {
             True: brute_force.holdout_rmse(adverts, terms),
@@ -157,11 +159,12 @@ def test_groups_are_fitted_on_any_number_of_features(spark):
     assert fits[2] == (150, 50, None, None, None, None, None)
 
 
-def test_learning_curve_fits_nested_shares_of_the_training_rows(spark, medium):
-    adverts = brute_force.modelled(medium)
+@pytest.mark.parametrize("source", ["medium", "dealership"], indirect=True)
+def test_learning_curve_fits_nested_shares_of_the_training_rows(spark, source):
+    adverts = brute_force.modelled(source)
     terms, test = brute_force.design(adverts), ~adverts.training
     position = np.array([brute_force.hashed("fold:", key) % 1024 for key in adverts.index])
-    curve = validation.learning_curve(spark, medium).collect()
+    curve = validation.learning_curve(spark, source).collect()
     assert [point.training_share for point in curve] == [2**power / 1024 for power in range(11)]
     for point in curve:
         used = adverts.training & (position < 1024 * point.training_share)

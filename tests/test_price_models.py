@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.ml.logistic import fit_logistic
+from forecourt.ml.trees.learner import TreeLearner
 from forecourt.plans import explanations, feed, price_models, searches, validation
+from forecourt.plans.adverts import FOREST, NARROW, SPLIT, modelled_listings
 from forecourt.reporting import capture_reports
 from tests import brute_force
 
@@ -44,33 +46,36 @@ def run_and_check(spark, source, job):
     return result.prediction, reports
 
 
-@pytest.fixture(scope="module")
-def adverts(small):
-    return brute_force.modelled(small)
+@pytest.fixture
+def adverts(source):
+    return brute_force.modelled(source)
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def scores(adverts):
     terms = brute_force.design(adverts, categorical=brute_force.CATEGORICAL + brute_force.NUMERIC)
     return terms @ brute_force.components(terms, 2)[1]
 
 
-def test_linear_model_is_close_to_least_squares(spark, small, adverts):
-    _, reports = run_and_check(spark, small, price_models.linear_price_model)
+@pytest.mark.parametrize("source", ["small", "dealership"], indirect=True)
+def test_linear_model_is_close_to_least_squares(spark, source, adverts):
+    _, reports = run_and_check(spark, source, price_models.linear_price_model)
     expected = brute_force.holdout_rmse(adverts, brute_force.design(adverts))
     assert reports["test errors"]["rmse"] == pytest.approx(expected, rel=1e-3)
     assert len(reports["cross-validation"]) == 18
 
 
-def test_reduced_model_is_close_to_least_squares_on_the_scores(spark, small, adverts, scores):
-    prediction, reports = run_and_check(spark, small, price_models.pca_price_model)
+@pytest.mark.parametrize("source", ["small", "dealership"], indirect=True)
+def test_reduced_model_is_close_to_least_squares_on_the_scores(spark, source, adverts, scores):
+    prediction, reports = run_and_check(spark, source, price_models.pca_price_model)
     expected = brute_force.least_squares(scores, adverts.price, adverts.training)
     np.testing.assert_allclose(prediction, expected[prediction.index], atol=0.002 * adverts.price.std())
     assert reports["variance shares"]["pc1"] > 0.99
 
 
-def test_comparison_scores_both_variants_on_one_split(spark, small, adverts, scores):
-    plain, reduced = price_models.pca_comparison(spark, small).collect()
+@pytest.mark.parametrize("source", ["small", "dealership"], indirect=True)
+def test_comparison_scores_both_variants_on_one_split(spark, source, adverts, scores):
+    plain, reduced = price_models.pca_comparison(spark, source).collect()
     sizes = (adverts.training.sum(), (~adverts.training).sum())
     narrow = brute_force.design(adverts)
     assert plain == ("plain", *sizes, pytest.approx(brute_force.holdout_rmse(adverts, narrow), rel=1e-3), True)
@@ -85,8 +90,9 @@ def test_comparison_scores_both_variants_on_one_split(spark, small, adverts, sco
         (price_models.boosted_price_model, 0.9),
     ],
 )
-def test_tree_models_beat_a_plane(spark, small, adverts, job, bound):
-    prediction, reports = run_and_check(spark, small, job)
+@pytest.mark.parametrize("source", ["small", "dealership"], indirect=True)
+def test_tree_models_beat_a_plane(spark, source, adverts, job, bound):
+    prediction, reports = run_and_check(spark, source, job)
     assert reports["test errors"]["rmse"] < bound * brute_force.holdout_rmse(adverts, adverts[brute_force.NUMERIC])
     assert prediction.between(*adverts.price[adverts.training].agg(["min", "max"])).all()
 
@@ -122,13 +128,14 @@ def test_an_empty_table_does_not_fail_the_job(spark, empty, job, n_rows):
     assert len(job(spark, empty).collect()) == n_rows
 
 
-def test_leaderboard_agrees_with_the_families_own_jobs(spark, small, adverts):
+@pytest.mark.parametrize("source", ["small", "dealership"], indirect=True)
+def test_leaderboard_agrees_with_the_families_own_jobs(spark, source, adverts):
     with capture_reports() as reports:
-        board = price_models.model_leaderboard(spark, small).orderBy("place").collect()
+        board = price_models.model_leaderboard(spark, source).orderBy("place").collect()
     assert [row.place for row in board] == [1, 2, 3]
     assert [row.rmse for row in board] == sorted(row.rmse for row in board)
     for row in board:
-        _, own = run_and_check(spark, small, getattr(price_models, f"{row.family}_price_model"))
+        _, own = run_and_check(spark, source, getattr(price_models, f"{row.family}_price_model"))
         assert (row.n_train, row.n_test) == (adverts.training.sum(), (~adverts.training).sum())
         assert row.cv_rmse == pytest.approx(min(trial["rmse"] for trial in own["cross-validation"]))
         assert row.train_rmse < row.cv_rmse * 1.01
@@ -145,6 +152,15 @@ def test_the_forest_is_unbiased_in_every_well_filled_band(spark, medium):
     assert (well_filled.bias.abs() < 0.25 * well_filled.rmse).all()
 
 
+def test_bands_summarise_the_forests_test_predictions(spark, awkward):
+    rows = modelled_listings(spark, awkward)
+    forest = TreeLearner(rows, NARROW, "price", [FOREST], SPLIT).fit(FOREST)
+    scored = forest.predict(rows.where(~SPLIT.is_training())).toPandas()
+    expected = (scored.prediction - scored.price).groupby(scored.prediction // 2500 * 2500).agg(["size", "mean"])
+    bands = price_models.forest_calibration(spark, awkward).orderBy("band_start").toPandas()
+    np.testing.assert_allclose(bands[["band_start", "n_rows", "bias"]], expected.reset_index())
+
+
 @pytest.mark.parametrize("source", ["medium", "awkward"], indirect=True)
 def test_classifier_maximises_the_likelihood(spark, source):
     table = brute_force.filled(source).dropna(subset="price").sort_index()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import profiling
 from forecourt.plans import inspection, per_model
+from forecourt.sources.tables import APPRAISALS
 
 
 def assert_near_rank(value, ordered, share):
@@ -58,6 +59,12 @@ def test_summary_of_another_table_holds_its_ranks_once_the_sketches_compact(spar
     assert_profiles(result, table)
 
 
+def test_summary_leaves_out_timestamps_and_non_finite_numbers(spark, awkward):
+    result = inspection.summary_stats(spark, awkward, table="appraisals")
+    assert {row.column_name for row in result.collect()} == set(APPRAISALS.schema.names) - {"appraised_at"}
+    assert_profiles(result, pd.read_parquet(f"{awkward}/appraisals.parquet"))
+
+
 def test_profile_merges_partitions_whose_means_differ(spark):
     rows = spark.range(0, 5000, numPartitions=13).selectExpr("1e12D + id AS offset", "0.1D AS constant")
     assert_profiles(profiling.profile(rows), rows.toPandas())
@@ -72,9 +79,10 @@ def test_profile_counts_missing_cells_of_any_type_and_name(spark):
     assert found == {"a.b": (3, 3, None), "c d": (2, 1, None), "e`f": (2, 2, pytest.approx(0.125**0.5))}
 
 
-def test_distinct_counts_are_close(spark, medium):
-    table = pd.read_parquet(f"{medium}/listings.parquet").drop(columns="listing_id")
-    estimates = dict(inspection.approx_distinct_counts(spark, medium).collect())
+@pytest.mark.parametrize("source", ["medium", "dealership"], indirect=True)
+def test_distinct_counts_are_close(spark, source):
+    table = pd.read_parquet(f"{source}/listings.parquet").drop(columns="listing_id")
+    estimates = dict(inspection.approx_distinct_counts(spark, source).collect())
     assert estimates == pytest.approx(table.nunique().to_dict(), rel=0.06, abs=1)
 
 

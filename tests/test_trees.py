@@ -177,18 +177,19 @@ def test_a_stopped_search_resumes_with_the_missing_folds(adverts, learner, tmp_p
     assert [score.rmse for score in rescored] == pytest.approx([2 * score.rmse for score in expected])
 
 
-def test_tree_and_forest_searches_beat_a_plane(spark, medium):
-    table = brute_force.modelled(medium)
+@pytest.mark.parametrize("source", ["medium", "dealership"], indirect=True)
+def test_tree_and_forest_searches_beat_a_plane(spark, source):
+    table = brute_force.modelled(source)
     plane = brute_force.five_fold_rmse(table, table[brute_force.NUMERIC])
     fold_sizes = table[table.training].fold.value_counts()
 
-    trees = searches.tree_cv_results(spark, medium).toPandas()
+    trees = searches.tree_cv_results(spark, source).toPandas()
     assert sorted(zip(trees.max_depth, trees.max_bins)) == [(20, 40), (20, 60), (30, 40), (30, 60)]
     assert set(trees.n_train) == {fold_sizes.sum()}
     assert list(trees.cv_rmse[trees.best]) == [trees.cv_rmse.min()]
     assert trees.cv_rmse.max() < plane
 
-    forests = searches.forest_cv_results(spark, medium).toPandas()
+    forests = searches.forest_cv_results(spark, source).toPandas()
     assert len(forests) == len(forests.drop_duplicates(["num_trees", "max_bins", "fold"])) == 45
     assert list(forests.n_held) == list(forests.fold.map(fold_sizes))
     assert set(forests.n_fit + forests.n_held) == {fold_sizes.sum()}
@@ -197,8 +198,9 @@ def test_tree_and_forest_searches_beat_a_plane(spark, medium):
     assert means.max() < 0.9 * plane
 
 
-def test_importance_follows_the_signal(spark, medium):
-    ranked = explanations.forest_feature_importance(spark, medium).orderBy("place").collect()
+@pytest.mark.parametrize("source", ["medium", "dealership"], indirect=True)
+def test_importance_follows_the_signal(spark, source):
+    ranked = explanations.forest_feature_importance(spark, source).orderBy("place").collect()
     assert {row.feature for row in ranked[:2]} == {"year", "mileage"}
     assert {row.feature for row in ranked[2:]} == {"fuel_type", "transmission"}
     assert sum(row.importance for row in ranked) == pytest.approx(1)
@@ -214,8 +216,9 @@ def test_partial_dependence_is_the_mean_prediction_with_one_feature_replaced(adv
         assert point.n_rows == adverts.where(f"{name} > {point.above} AND {name} <= {point.up_to}").count()
 
 
-def test_vehicles_lose_value_with_age_and_with_mileage(spark, medium):
-    curves = explanations.depreciation_curves(spark, medium).orderBy("above").toPandas().groupby("feature")
-    assert set(curves.n_rows.sum()) == {len(brute_force.modelled(medium))}
+@pytest.mark.parametrize("source", ["medium", "dealership"], indirect=True)
+def test_vehicles_lose_value_with_age_and_with_mileage(spark, source):
+    curves = explanations.depreciation_curves(spark, source).orderBy("above").toPandas().groupby("feature")
+    assert set(curves.n_rows.sum()) == {len(brute_force.modelled(source))}
     change = curves.mean_prediction.last() - curves.mean_prediction.first()
     assert change["year"] > 0 > change["mileage"]
