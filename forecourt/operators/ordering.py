@@ -7,12 +7,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import column, literal_array, quoted
+from forecourt.operators.joins import Lookup
 
 MAX_RANGES = 1 << 16
 MIN_ROWS_PER_RANGE = 500
 MAX_ROWS_PER_RANGE = 2_000_000
-RANGES_PER_CORE = 8
+RANGES_PER_CORE = 2
 SAMPLES_PER_RANGE = 16
+MIN_SAMPLE = 5000
+
+# A smaller group is cheaper to sort than to screen.
+MIN_ROWS_TO_SCREEN = 100
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], k: int, within: Sequence[str] = ()) -> DataFrame:
@@ -27,13 +32,32 @@ def top_rows(rows: DataFrame, order: Sequence[Column], k: int, within: Sequence[
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def highest_per_group(rows: DataFrame, group: str, measure: str, key: str, k: int) -> DataFrame:
+    """Each group's ``top_rows`` by falling ``measure``, with nulls last and ties by rising ``key``.
+
+    To spare sorting nearly all rows, a first pass deals each group into ``k`` hands by key. The best
+    values of the hands belong to ``k`` different rows, so nothing below the least of them can place.
+    """
+    value = column(measure)
+    hands = rows.groupBy(column(group), F.pmod(F.xxhash64(column(key)), F.lit(k))).agg(
+        F.max(value).alias("_best"), F.count("*").alias("_n")
+    )
+    worth_screening = (F.count("_best") == k) & (F.sum("_n") >= MIN_ROWS_TO_SCREEN)
+    floors = hands.groupBy(column(group)).agg(F.when(worth_screening, F.min("_best")).alias("_floor"))
+    lookup = Lookup.measure(floors.where("_floor IS NOT NULL"))
+    if lookup.is_small:
+        screened = lookup.attach_to(rows, [group], "left", match_nulls=True)
+        rows = screened.where(F.col("_floor").isNull() | (value >= F.col("_floor"))).drop("_floor")
+    return top_rows(rows, [value.desc_nulls_last(), column(key).asc()], k, within=[group])
+
+
 def with_running_totals(
     rows: DataFrame, orders: Mapping[str, Sequence[Column]], n_rows: int, weight: Column | None = None
 ) -> DataFrame:
     """Add, for each named order, the sum of a whole-number ``weight`` up to each row, or the row's place.
 
     An order lists values, all rising with nulls first, that together are unique. The table is cut
-    into ranges of that order, each range is summed in its own window, and the total of the ranges
+    into ranges of that order, each range is summed in its own task, and the total of the ranges
     before it is added. The cuts fall anywhere in the order, so a frequent leading value is shared
     between ranges. ``n_rows`` only sizes the ranges and may be an estimate.
 
@@ -54,7 +78,7 @@ def with_running_totals(
         before = accumulate((totals.get((at, number)) or 0 for number in range(n_ranges)), initial=0)
         so_far = Window.partitionBy(column(name)).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         offset = F.get(literal_array(list(before), "bigint"), column(name))
-        rows = rows.withColumn(name, offset + F.sum(weight).over(so_far))
+        rows = rows.repartitionById(n_ranges, column(name)).withColumn(name, offset + F.sum(weight).over(so_far))
     return rows
 
 
@@ -66,7 +90,7 @@ def _range_count(rows: DataFrame, n_rows: int) -> int:
 
 def _sampled_cuts(rows: DataFrame, keys: Mapping[str, Column], n_rows: int, n_ranges: int) -> dict[str, Column]:
     """For each key, a constant array of values that are evenly spaced in a sample of bounded size."""
-    sample = rows.sample(min(1.0, SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1)), seed=0)
+    sample = rows.sample(min(1.0, max(SAMPLES_PER_RANGE * n_ranges, MIN_SAMPLE) / max(n_rows, 1)), seed=0)
     ordered = sample.agg(*(F.sort_array(F.collect_list(key)).alias(name) for name, key in keys.items()))
     spaced = f"to_json(transform(sequence(1, {n_ranges - 1}), cut -> get({{0}}, int(cut / {n_ranges} * size({{0}})))))"
     chosen = ordered.selectExpr(*(spaced.format(quoted(name)) for name in keys)).first()

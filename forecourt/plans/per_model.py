@@ -5,11 +5,10 @@ table while most are tiny, so no job here gathers a model's adverts in one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.ml.grouped_linear import fit_per_group
 from forecourt.operators.cleaning import drop_missing, fill_by_group
-from forecourt.operators.ordering import top_rows
+from forecourt.operators.ordering import highest_per_group
 from forecourt.operators.profiling import constant_columns, profile_groups
 from forecourt.plans.adverts import FILLED, KEY, LABEL, SPLIT
 from forecourt.sources.tables import LISTINGS
@@ -26,7 +25,7 @@ def per_model_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def per_model_top_priced(spark: SparkSession, source: str) -> DataFrame:
     """Each model's ten most expensive adverts; unpriced ones come last, and ties go to the lower id."""
-    dearest = top_rows(LISTINGS.read(spark, source), [F.desc_nulls_last(LABEL), F.asc(KEY)], 10, within=["model"])
+    dearest = highest_per_group(LISTINGS.read(spark, source), "model", LABEL, KEY, 10)
     return dearest.select(KEY, "model", "place", *FILLED, LABEL)
 
 

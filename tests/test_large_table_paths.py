@@ -32,6 +32,7 @@ def low_limits(monkeypatch):
         feed.index_round_trip,
         feed.unseen_levels,
         per_model.per_model_mean_fill,
+        per_model.per_model_top_priced,
         upsert.stream_upsert_listings,
     ],
     ids=lambda job: job.__name__,
