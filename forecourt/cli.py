@@ -39,8 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
 
     if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:33}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:33}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()))
     elif options.job not in jobs:
         run.error(f"there is no job {options.job}; see 'forecourt list'")
     elif options.work_dir and "work_dir" not in inspect.signature(jobs[options.job]).parameters:

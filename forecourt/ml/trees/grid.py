@@ -6,7 +6,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import column, position_in
@@ -96,19 +96,22 @@ def fit_grids(rows: DataFrame, features: Features, bin_counts: Collection[int])
         raise TooManyLevels(features.categorical)
 
     few_valued = [name for name in features.numeric if counts.n_levels[name] <= max(bin_counts)]
-    listed = {name: [] for name in [*few_valued, *features.categorical]}
-    for level in counts.table.where(F.col("column_name").isin(*listed)).collect():
-        listed[level.column_name].append(level)
-    levels = {
-        name: [found.level for found in sorted(listed[name], key=lambda found: (-found.n_rows, found.level))]
-        for name in features.categorical
-    }
-
+    listed = _by_falling_frequency(counts, [*few_valued, *features.categorical])
+    levels = {name: [found.level for found in listed[name]] for name in features.categorical}
     quantiles = counts.quantiles(bin_counts)
 
     def thresholds(name: str, n_bins: int) -> list[float]:
         if counts.n_levels[name] <= n_bins:
-            return sorted(found.value for found in listed[name])[:-1]
-        return sorted({below for below, _ in quantiles[name, n_bins]})[:-1]
+            tops = {found.value for found in listed[name]}
+        else:
+            tops = {below for below, _ in quantiles[name, n_bins]}
+        return sorted(tops)[:-1]
 
     return {bins: Grid({name: thresholds(name, bins) for name in features.numeric}, levels) for bins in bin_counts}
+
+
+def _by_falling_frequency(counts: Frequencies, columns: list[str]) -> dict[str, list[Row]]:
+    """All levels of some columns, which must be known to have few."""
+    collected = counts.table.where(F.col("column_name").isin(columns)).collect()
+    collected.sort(key=lambda found: (-found.n_rows, found.level))
+    return {name: [found for found in collected if found.column_name == name] for name in columns}

@@ -21,7 +21,7 @@ from forecourt.ml.moments import Moments, collect_moments
 from forecourt.operators.frequencies import Frequencies, count_levels
 from forecourt.operators.joins import FIELD_BYTES, Lookup
 from forecourt.session import local_table
-from forecourt.storage import checkpoint
+from forecourt.storage import checkpoint, written_copy
 
 LEVEL_KEY = ["column_name", "level"]
 
@@ -46,7 +46,7 @@ class TailVectors:
 
     def stored(self) -> "TailVectors":
         """The same vectors, computed once and cut loose from their history."""
-        return replace(self, table=checkpoint(self.table))
+        return replace(self, table=written_copy(self.table, "loadings"))
 
     def gram(self) -> np.ndarray:
         """The dot products of the vectors with one another."""

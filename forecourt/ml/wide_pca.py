@@ -17,9 +17,12 @@ from forecourt.ml.pca import Components, leading_eigenpairs, principal_component
 from forecourt.ml.wide_design import Projection, TailVectors, WideDesign
 
 HEAD_LEVELS = 64
-VARIANCE_TOLERANCE = 2e-4
+TOLERANCE = 2e-4
 MAX_ITERATIONS = 200
 
+# Components whose variances differ by a smaller share than this are not told apart any more finely.
+LEAST_GAP = 0.01
+
 
 @dataclass(frozen=True)
 class WidePCA:
@@ -31,7 +34,7 @@ class WidePCA:
 
 
 def fit_wide_pca(rows: DataFrame, features: Features, k: int) -> WidePCA:
-    """The first ``k`` components of the unscaled features, with variances right to about 0.02%.
+    """The first ``k`` components of the unscaled features, right to about 0.02%.
 
     Each is signed so that its loading of greatest magnitude is positive. ``rows`` are read once.
     """
@@ -44,7 +47,8 @@ def fit_wide_pca(rows: DataFrame, features: Features, k: int) -> WidePCA:
     basis, gram = None, np.zeros((0, 0))
     for _ in range(MAX_ITERATIONS):
         moments = design.moments(basis)
-        variances, loadings = _best_in_span(moments, gram, k)
+        spectrum, loadings = _best_in_span(moments, gram, k + 1)
+        variances, loadings = spectrum[:k], loadings[:, :k]
         head, tail = np.split(loadings, [len(design.head)])
 
         divided = design.projection(head / variances, basis and basis.combined(tail / variances))
@@ -54,7 +58,7 @@ def fit_wide_pca(rows: DataFrame, features: Features, k: int) -> WidePCA:
         basis = improved.stored()
         gram = basis.gram()
 
-        if _has_converged(gram, design.tail_bound / variances):
+        if _has_converged(gram, spectrum, design.tail_bound):
             head, tail_vectors = _normalised(head, basis, gram)
             total = np.trace(moments.take(design.head).covariance(sample=True)) + design.tail_variance
             components = Components(design.head, head, variances, float(total), moments.n)
@@ -74,15 +78,19 @@ def _best_in_span(moments: Moments, gram: np.ndarray, k: int) -> tuple[np.ndarra
     return variances, orthonormal @ vectors
 
 
-def _has_converged(gram: np.ndarray, tail_share: np.ndarray) -> bool:
+def _has_converged(gram: np.ndarray, spectrum: np.ndarray, tail_bound: float) -> bool:
     """Decide by the step just taken, whose length is the eigenvector's relative residual.
 
     An eigenvalue is off by no more than that, and by about its square if it stands clear of the tail.
+    After the step, the eigenvector is off by about that square over the gap to the nearest eigenvalue.
     """
-    k = len(tail_share)
+    variances, k = spectrum[:-1], len(spectrum) - 1
     step = np.eye(len(gram), k) - np.eye(len(gram), k, -k)
     squared = np.maximum(np.diag(step.T @ gram @ step), 0)
-    return bool(np.all(squared <= VARIANCE_TOLERANCE * np.maximum(1 - tail_share, np.sqrt(squared))))
+    clearance = np.maximum(1 - tail_bound / variances, np.sqrt(squared))
+    drops = -np.diff(spectrum, prepend=np.inf)
+    gap = np.maximum(np.minimum(drops[:-1], drops[1:]) / variances, LEAST_GAP)
+    return bool(np.all(squared <= TOLERANCE * np.minimum(clearance, gap)))
 
 
 def _normalised(head: np.ndarray, basis: TailVectors, gram: np.ndarray) -> tuple[np.ndarray, TailVectors]:

@@ -17,11 +17,13 @@ LABEL = "price"
 FILLED = ("year", "mileage")
 CATEGORICAL = ("fuel_type", "transmission")
 
+# The price models use the narrow features. Principal components reduce the wide ones to two scores.
 NUMERIC = Features(FILLED)
 NARROW = Features(FILLED, CATEGORICAL)
 WIDE = Features(FILLED, CATEGORICAL + FILLED)
 SCORES = Features(("pc1", "pc2"))
 
+# The study's holdout and folds.
 SPLIT = Split(KEY, seed=12345, training_percent=75, n_folds=5)
 
 # The settings that each model family is tuned over.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.reporting import report
 from forecourt.session import local_table
 from forecourt.sources.catalog import release_name
 from forecourt.storage import OwnFolders, list_paths
@@ -64,14 +65,14 @@ class RevisedTable:
         """Replace every ``bucket`` that occurs in ``rows`` by its rows there.
 
         Steps of this run that were already wholly replaced before this one are then cleared away,
-        which leaves readers of the previous version their files.
+        which leaves readers of the previous version their files. Those of earlier runs are reported.
         """
-        previous = self._locations()
+        previous = self._steps_in_use()
         self.steps.write(step, rows.withColumn("bucket", F.lit(bucket)), "bucket")
-        current = self._locations()
-        self.steps.attempts.remove_all_but(
-            {location.rpartition("/")[0] for location in [*previous.values(), *current.values()]}
-        )
+        needed = previous | self._steps_in_use()
+        self.steps.attempts.remove_all_but(needed)
+        if left_over := sorted(set(self.steps.finished().values()) - needed):
+            report(f"folders that {self.name} no longer needs", left_over)
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows of some ``buckets``, or of all."""
@@ -108,6 +109,9 @@ class RevisedTable:
         )
         return {}
 
+    def _steps_in_use(self) -> set[str]:
+        return {location.rpartition("/")[0] for location in self._locations().values()}
+
     def _locations(self) -> dict[int, str]:
         return {
             _bucket_in(folder): folder

@@ -50,6 +50,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_copy(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, for loops with joins.
+
+    A checkpoint inherits its plan's size estimate. Joins multiply those, so that after a dozen
+    iterations the estimate has millions of digits and planning stalls. Files have a real size.
+    """
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, path = _locate(spark, pattern)

@@ -7,7 +7,7 @@ from forecourt.ml.features import Features
 from forecourt.ml.moments import vector_moments
 from forecourt.ml.pca import principal_components
 from forecourt.plans import components
-from tests import brute_force
+from tests import brute_force, samples
 
 WIDE_LEVELS = brute_force.CATEGORICAL + brute_force.NUMERIC
 
@@ -45,6 +45,14 @@ def test_iteration_converges_when_rare_levels_carry_the_components(spark, monkey
     np.testing.assert_allclose(scores, terms @ loadings, atol=5e-3)
 
 
+def test_scores_stay_accurate_when_the_second_component_is_close_to_the_third(spark, tmp_path):
+    listings = [listing | {"year": 2020} for listing in samples.dealership_listings()]
+    source = samples.write_tables(tmp_path, listings=listings)
+    terms = brute_force.design(brute_force.encodable(source), categorical=WIDE_LEVELS)
+    scores = components.pca_project(spark, source).toPandas().set_index("listing_id")
+    np.testing.assert_allclose(scores.loc[terms.index], terms @ brute_force.components(terms, 2)[1], atol=1e-4)
+
+
 def test_small_components_survive_beside_a_huge_one(spark):
     draw = np.random.default_rng(5)
     table = pd.DataFrame({"x": draw.integers(-(2**31), 2**31, 400), "fuel": draw.choice(list("aaaabbbccd"), 400)})

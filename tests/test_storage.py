@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from forecourt import storage
 from forecourt.plans import exploration, exploration_sql
+from forecourt.reporting import capture_reports
 from forecourt.sources.catalog import publish_table
 from forecourt.sources.stepwise import AppendedTable, RevisedTable
 from forecourt.streaming import monitors, monitors_sql
@@ -27,6 +28,14 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert storage.new_folder(spark, "anything").startswith(str(folder))
 
 
+def test_size_estimates_do_not_grow_in_a_loop_of_joins(spark):
+    rows = spark.range(10)
+    for _ in range(3):
+        rows = storage.written_copy(rows.join(rows, "id"), "loop")
+    assert rows.count() == 10
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -72,8 +81,11 @@ def test_only_versions_that_this_run_wrote_and_replaced_are_cleared_away(spark,
 
     start_run().write(0, spark.range(2), F.col("id") % 2)
     table = start_run()
-    for step, value in enumerate([3, 4, 6, 8, 10], start=1):
-        table.write(step, spark.range(value, value + 1), F.col("id") % 2)
+    with capture_reports() as reports:
+        for step, value in enumerate([3, 4, 6, 8, 10], start=1):
+            table.write(step, spark.range(value, value + 1), F.col("id") % 2)
+    [left_over] = reports["folders that revised no longer needs"]
+    assert "/step-0-" in left_over
     table.publish()
     assert sorted(path.name.split("-")[1] for path in folder.glob("step-*")) == ["0", "1", "4", "5"]
     assert sorted(row.id for row in spark.table("revised").collect()) == [3, 10]
