@@ -33,6 +33,13 @@ def finite_or_null(field: StructField) -> Column:
     return F.when(is_finite(cell), cell) if isinstance(field.dataType, FloatType | DoubleType) else cell
 
 
+def required_number(name: str) -> Column:
+    """The column as a double. A null or non-finite cell fails the job, where it would silently bend a fit."""
+    number = column(name).cast("double")
+    complaint = F.raise_error(f"{name} has a missing or infinite value: fill or drop those before fitting a model")
+    return F.when(is_finite(number), number).otherwise(complaint)
+
+
 def has_levels(*names: str) -> Column:
     """Whether all these categorical columns hold something to encode: neither null nor empty text."""
     return F.expr(" AND ".join(f"{cell} IS NOT NULL AND string({cell}) <> ''" for cell in map(quoted, names)))

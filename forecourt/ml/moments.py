@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import column
+from forecourt.functions.missing import is_finite, required_number
 from forecourt.ml.features import MAX_LEVELS, Features, Term, TooManyLevels, has_known_levels
 
 MAX_LEVEL_PAIRS = 200_000
@@ -121,7 +122,7 @@ def vector_moments(rows: DataFrame, name: str, size: int) -> Moments:
     Each task multiplies its own rows into one matrix, and Spark adds the matrices up entry by entry.
     """
     vectors = rows.select(column(name).alias("vector")).where(F.size("vector") == size)
-    first = vectors.where(F.forall("vector", lambda element: F.abs(element) < float("inf"))).first()
+    first = vectors.where(F.forall("vector", is_finite)).first()
     terms = tuple(Term(f"{name}[{at}]") for at in range(size))
     if first is None:
         return Moments.empty(terms)
@@ -154,7 +155,7 @@ class _Group(NamedTuple):
 
 def _collect_groups(rows: DataFrame, features: Features, part: Column, weight: str | None) -> list[_Group]:
     """All groups, or one more than ``MAX_LEVEL_PAIRS`` if there are too many."""
-    numbers = {f"x{at}": column(name).cast("double") for at, name in enumerate(features.numeric)}
+    numbers = {f"x{at}": required_number(name) for at, name in enumerate(features.numeric)}
     levels = {f"c{at}": column(name) for at, name in enumerate(features.categorical)}
     inputs = {"part": part, "w": column(weight) if weight else F.lit(1), **numbers, **levels}
     if weight:

@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAF = -1
+MAX_DEPTH = 30
 FEATURE_SHARE = 1 / 3
 NEGLIGIBLE_GAIN = 1e-20
 
@@ -29,6 +30,15 @@ class TreeSetting(NamedTuple):
     num_trees: int = 1
     step_size: float = 1.0
 
+    def check(self) -> None:
+        """Refuse a setting that cannot be grown."""
+        if self.kind not in ("tree", "forest", "boosted"):
+            raise ValueError(f"Unknown kind of tree model: {self.kind}")
+        if not 0 <= self.max_depth <= MAX_DEPTH or self.max_bins < 2:
+            raise ValueError(f"A tree needs a depth from 0 to {MAX_DEPTH} and at least 2 bins")
+        if self.num_trees < 1 or (self.kind == "tree" and self.num_trees > 1):
+            raise ValueError(f"A {self.kind} model cannot have {self.num_trees} trees")
+
     @property
     def family(self) -> "TreeSetting":
         """Equal for settings whose models are all parts of the largest and deepest one among them."""

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import column, literal_array
+from forecourt.functions.columns import literal_array
+from forecourt.functions.missing import required_number
 from forecourt.functions.splitting import Split
 from forecourt.ml.features import Features
 from forecourt.ml.trees.grid import Grid, fit_grids
@@ -42,6 +43,8 @@ class TreeLearner:
         split: Split | None = None,
         seed: int = 12345,
     ):
+        for setting in settings:
+            setting.check()
         self.label, self.seed = label, seed
         self.folds = split.folds if split else range(1)
         self.grids = fit_grids(rows, features, sorted({setting.max_bins for setting in settings}))
@@ -116,7 +119,8 @@ class TreeLearner:
         return self.cells.agg(F.xxhash64(F.bit_xor(exact), F.lit(self.seed))).first()[0]
 
     def _cell_statistics(self) -> DataFrame:
-        labelled = self.finest.locate(self.rows).withColumn("_y", column(self.label).cast("double"))
+        numbers = {name: required_number(name) for name in self.finest.thresholds}
+        labelled = self.finest.locate(self.rows.withColumns({"_y": required_number(self.label), **numbers}))
         return labelled.groupBy("_fold", *self.finest.code_columns).agg(
             *_figures("count(*)", "sum(_y)", "sum(_y * _y)", "min(_y)", "max(_y)")
         )

@@ -13,7 +13,10 @@ COMPONENTS_SHOWN = 5
 
 
 def pca_explained_variance(spark: SparkSession, source: str) -> DataFrame:
-    """How much of the wide feature vector's variance each of its first five components explains."""
+    """How much of the wide feature vector's variance each of its first five components explains.
+
+    Nothing is scaled, so the first component is all but mileage itself; compare ``scaled_pca_loadings``.
+    """
     pca = fit_wide_pca(encodable_listings(spark, source), WIDE, COMPONENTS_SHOWN)
     return local_table(
         spark,

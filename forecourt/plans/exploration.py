@@ -36,7 +36,10 @@ def mean_price_by_year_transmission(spark: SparkSession, source: str) -> DataFra
 
 
 def explore_listings(spark: SparkSession, source: str) -> DataFrame:
-    """Counts and mean prices for all five ``CHARTS``. An engine size of NaN counts as unknown."""
+    """Counts and mean prices by year with transmission, fuel or engine size, by year, and by fuel.
+
+    Columns that a chart doesn't group by are null. An engine size of NaN counts as unknown.
+    """
     adverts = filled_listings(spark, source, ("year",))
     adverts = adverts.withColumn("engine_size", F.when(~F.isnan("engine_size"), F.col("engine_size")))
     return charts.chart_means(adverts, CHARTS, LABEL).withColumnsRenamed(CHART_NAMES)
@@ -73,12 +76,12 @@ def column_skewness(spark: SparkSession, source: str) -> DataFrame:
 
 
 def histograms(spark: SparkSession, source: str) -> DataFrame:
-    """The distributions of year, mileage and price, in bins of ``BIN_WIDTHS``."""
+    """The distributions of year, mileage and price, as the count and share of every bin that is not empty."""
     return charts.histograms(filled_listings(spark, source), BIN_WIDTHS).withColumnsRenamed(CHART_NAMES)
 
 
 def scatter_series(spark: SparkSession, source: str) -> DataFrame:
-    """Every distinct point of the three ``SCATTER_PLOTS``, with the number of adverts on it."""
+    """Every distinct point of the plots of year, mileage and price against one another, with its count."""
     return charts.scatter_points(filled_listings(spark, source), SCATTER_PLOTS).withColumnsRenamed(CHART_NAMES)
 
 

@@ -93,6 +93,9 @@ def unseen_levels(spark: SparkSession, source: str) -> DataFrame:
 
 
 def feed_profile_shift(spark: SparkSession, source: str) -> DataFrame:
-    """The feed's numeric columns beside the catalog's, to see whether learned means and models still fit."""
+    """The feed's numeric columns beside the catalog's, to see whether learned means and models still fit.
+
+    ``shift`` is how far the feed's mean lies above the catalog's, in the catalog's standard deviations.
+    """
     messages = drop_redeliveries(LISTING_FEED.read(spark, source), "message_id", *ADVERT_NUMBERS)
     return compare_profiles(LISTINGS.read(spark, source), messages, ADVERT_NUMBERS, "feed")

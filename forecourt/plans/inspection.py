@@ -24,7 +24,10 @@ def top_priced_listings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def profile_listings(spark: SparkSession, source: str) -> DataFrame:
-    """Type, counts, moments, quartiles and range of every advert column, as the table stores them."""
+    """Type, counts, moments, quartiles and range of every advert column, as the table stores them.
+
+    It shows what cleaning has to deal with. Distinct counts and quartiles are close estimates.
+    """
     adverts = Table(LISTINGS.name).read(spark, source).drop(KEY)
     report("nullable columns", {field.name: field.nullable for field in adverts.schema})
     return profiling.profile(adverts).drop("nullable")

@@ -51,7 +51,7 @@ def linear_price_model(spark: SparkSession, source: str) -> DataFrame:
 
 
 def pca_price_model(spark: SparkSession, source: str) -> DataFrame:
-    """The same, with the wide features first reduced to two principal components."""
+    """Predictions and percent errors for the test adverts, from an elastic net on two principal components."""
     adverts = _with_scores(modelled_listings(spark, source))
     return _test_winner(adverts, tune_linear(adverts, SCORES, LABEL, LINEAR_GRID, SPLIT))
 
@@ -93,7 +93,11 @@ def pca_comparison(spark: SparkSession, source: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, source: str) -> DataFrame:
-    """The whole study in one call: tune linear, forest and tree models, and rank them by test RMSE."""
+    """The whole study in one call: tune linear, forest and tree models, and rank them by test RMSE.
+
+    ``cv_rmse`` is the winning setting's mean over the folds, and ``train_rmse`` its error on the training
+    adverts once refitted to them all. The other measures are taken on the test adverts.
+    """
     filled = fill_and_audit(LISTINGS.read(spark, source), FILLED).rows
     records = []
     for place, entry in enumerate(compare_families(usable_for_models(filled), NARROW, LABEL, FAMILIES, SPLIT), 1):
@@ -133,7 +137,10 @@ def forest_calibration(spark: SparkSession, source: str) -> DataFrame:
 
 
 def high_price_classifier(spark: SparkSession, source: str) -> DataFrame:
-    """Each test advert's chance, from year and mileage, of being priced above the training median."""
+    """Each test advert's chance, from year and mileage, of being priced above the training median.
+
+    The chance comes from an unpenalised logistic regression, and is given as one in a million at least.
+    """
     priced = filled_listings(spark, source).where(F.col(LABEL).isNotNull())
     training = priced.where(SPLIT.is_training())
     is_high = F.col(LABEL) > Frequencies.count(training, [LABEL]).medians()[LABEL]

@@ -43,7 +43,10 @@ def predict_test_adverts(adverts: DataFrame) -> tuple[Moments, DataFrame]:
 
 
 def error_by_fuel_type(spark: SparkSession, source: str) -> DataFrame:
-    """The linear model's test error for each fuel, to see whether rare fuels can be priced well."""
+    """The linear model's test error for each fuel, to see whether rare fuels can be priced well.
+
+    A positive ``bias`` is an overestimate. Test adverts with a level that training lacks are left out.
+    """
     training, test = predict_test_adverts(modelled_listings(spark, source))
     measures = ["n_rows", "bias", "mae", "rmse"]
     errors = evaluate(test.where(training.has_seen(CATEGORICAL)), LABEL, "prediction", measures, by=["fuel_type"])
@@ -67,7 +70,11 @@ def out_of_fold_predictions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def split_first_evaluation(spark: SparkSession, source: str) -> DataFrame:
-    """The linear model's test error when fill values and levels, too, are learned from training rows alone."""
+    """The linear model's test error when fill values and levels, too, are learned from training rows alone.
+
+    The other jobs learn those from all adverts, which lets a little of the test rows leak into the model.
+    ``n_unseen`` counts the test adverts that cannot be priced without it.
+    """
     listings = LISTINGS.read(spark, source)
     fill = MeanFill.fit(listings.where(SPLIT.is_training()), FILLED)
     training, test = predict_test_adverts(usable_for_models(fill.apply(listings)))

@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +18,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert {"model_leaderboard", "load_advert_files", "stream_upsert_listings"} <= set(listed)
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == set(cli.find_jobs())
+
+
 def test_a_result_is_stored_with_its_reports(spark, small, tmp_path):
     output = tmp_path / "clean"
     cli.main(["run", "clean_listings", small, "--output", str(output)])

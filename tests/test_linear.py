@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -60,6 +61,11 @@ def test_too_many_levels_are_refused_and_not_cut_off(spark, awkward, monkeypatch
         collect_moments(modelled_listings(spark, awkward), NARROW)
 
 
+def test_gaps_that_were_not_cleaned_fail_the_fit(spark, awkward):
+    with pytest.raises(PySparkException, match="engine_size has a missing"):
+        collect_moments(modelled_listings(spark, awkward), NUMERIC.plus("engine_size"))
+
+
 @settings(max_examples=400, deadline=None, database=None)
 @given(
     seed=st.integers(0, 10**6),

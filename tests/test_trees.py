@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from forecourt.ml.features import Features
@@ -145,6 +146,19 @@ def test_a_stored_model_predicts_alike_with_its_cells_shared_out(spark, adverts,
         TreeModel.load(spark, str(tmp_path / "nothing"))
 
 
+@pytest.mark.parametrize("mistake", [{"kind": "forrest"}, {"max_depth": 31}, {"max_bins": 1}, {"num_trees": 2}])
+def test_an_impossible_setting_is_refused(adverts, mistake):
+    with pytest.raises(ValueError, match="tree"):
+        TreeLearner(adverts, NARROW, "price", [SHALLOW_TREE._replace(**mistake)])
+
+
+@pytest.mark.parametrize("name", ["year", "price"])
+def test_gaps_that_were_not_cleaned_fail_the_fit(adverts, name):
+    gappy = adverts.withColumn(name, F.when(F.col("mileage") > 1000, F.col(name)))
+    with pytest.raises(PySparkException, match=f"{name} has a missing"):
+        TreeLearner(gappy, NARROW, "price", [SHALLOW_TREE])
+
+
 def test_an_unknown_level_gets_no_prediction(adverts, learner):
     scored = learner.fit(SHALLOW_TREE).predict(adverts.withColumn("fuel_type", F.lit("Steam")))
     assert scored.count() == adverts.count()
