@@ -19,7 +19,11 @@ def run_sql(source: str, sql: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
     """The result has the query's columns, types and rows, in any order."""
-    actual, expected = result.toArrow(), run_sql(source, sql)
+    assert_same_table(result.toArrow(), run_sql(source, sql))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The tables have the same columns, types and rows, in any order."""
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):

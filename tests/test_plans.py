@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.plans import cleansing, exploration, features, inspection, per_model, price_models, searches, validation
 from forecourt.plans.components import pca_explained_variance
 from forecourt.sources.catalog import Table
-from tests.support import plan_of
+from tests.support import assert_same_table, plan_of
 
 
 @pytest.mark.parametrize(
@@ -70,3 +70,19 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small):
 
 def test_the_whole_table_is_never_ordered_in_one_partition(spark, small):
     assert "SinglePartition" not in plan_of(exploration.sort_listings(spark, small))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [exploration.sort_listings, features.wide_features, per_model.per_model_mean_fill, price_models.forest_calibration],
+    ids=lambda job: job.__name__,
+)
+def test_results_need_nothing_that_an_executor_holds(spark, small, job):
+    result = job(spark, small)
+    expected = result.toArrow()
+    spark.catalog.clearCache()
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_table(result.toArrow(), expected)
