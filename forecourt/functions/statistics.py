@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HLL_BITS = 12
+
 
 def varies(value: Column) -> Column:
     """Whether a column holds two different values.
@@ -12,9 +14,15 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
-def distinct_sketch(value: Column) -> Column:
-    """A mergeable HyperLogLog sketch of the non-null values, good to about 1.6%.
+def hash_or_null(value: Column) -> Column:
+    """A value of any type in a form that a HyperLogLog sketch accepts. Null stays null and is not counted."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def approx_distinct(value: Column) -> Column:
+    """The number of distinct non-null values, good to about 1.6%.
 
-    It stays small, and practically exact, for the many groups that have only a few values.
+    Unlike ``approx_count_distinct``, the sketch stays small, and practically exact, for the many
+    groups that have only a few values.
     """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 12)
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hash_or_null(value), HLL_BITS))

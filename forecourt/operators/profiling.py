@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from forecourt.functions.columns import column, one_row_each
 from forecourt.functions.missing import finite_or_null, is_missing
-from forecourt.functions.statistics import distinct_sketch, varies
+from forecourt.functions.statistics import HLL_BITS, approx_distinct, hash_or_null, varies
 from forecourt.operators.frequencies import Frequencies
 from forecourt.session import local_table
 
@@ -43,21 +43,7 @@ def profile(rows: DataFrame) -> DataFrame:
     receive one from every task of the scan.
     """
     fields = [field for field in rows.schema if isinstance(field.dataType, NumericType | StringType)]
-    partials = (
-        rows.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("_merge_group")
-        .agg(one_row_each({field.name: _partial_profile(field) for field in fields}))
-    )
-    merged = partials.groupBy("column_name").agg(
-        F.sum("n_missing").alias("n_missing"),
-        F.sum("n").alias("n_values"),
-        F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("approx_distinct"),
-        F.try_divide(F.sum(F.col("n") * F.col("mean")), F.sum("n")).alias("mean"),
-        F.collect_list(F.when(F.col("n") > 0, F.struct("n", "mean", "variance"))).alias("parts"),
-        F.kll_merge_agg_double("quantiles", KLL_SIZE).alias("quantiles"),
-        *(F.min(name).alias(name) for name in ("min_value", "min_text")),
-        *(F.max(name).alias(name) for name in ("max_value", "max_text")),
-    )
+    merged = _merge_profiles(_partial_profiles(rows, fields))
     squared_deviations = F.aggregate(
         "parts", F.lit(0.0), lambda total, part: total + part.n * (part.variance + (part.mean - F.col("mean")) ** 2)
     )
@@ -82,9 +68,7 @@ def profile(rows: DataFrame) -> DataFrame:
 
 def approx_distinct_counts(rows: DataFrame) -> DataFrame:
     """An estimate of every column's number of distinct non-null values."""
-    estimates = {
-        name: {"approx_distinct": F.hll_sketch_estimate(distinct_sketch(column(name)))} for name in rows.columns
-    }
+    estimates = {name: {"approx_distinct": approx_distinct(column(name))} for name in rows.columns}
     return rows.select(one_row_each(estimates))
 
 
@@ -152,7 +136,7 @@ def profile_groups(rows: DataFrame, group: str, measure: str, counted: str) -> D
             F.count(value).alias("n_values"),
             F.avg(value).alias("mean"),
             F.percentile_approx(value, list(QUARTILES.values()), PERCENTILE_ACCURACY).alias("quartiles"),
-            F.hll_sketch_estimate(distinct_sketch(column(counted))).alias("approx_distinct"),
+            approx_distinct(column(counted)).alias("approx_distinct"),
         )
     )
     quartiles = [F.get("quartiles", position).alias(name) for position, name in enumerate(QUARTILES)]
@@ -181,27 +165,43 @@ def constant_columns(rows: DataFrame, group: str, columns: Sequence[str]) -> Dat
     return per_column.withColumn("droppable", F.col("n_distinct") <= 1)
 
 
-def _partial_profile(field: StructField) -> dict[str, Column]:
-    value = finite_or_null(field)
-    number = value.cast("double")
-    of_numbers = {
-        "mean": F.avg(number),
-        "variance": F.var_pop(number),
-        "min_value": F.min(number),
-        "max_value": F.max(number),
-    }
-    of_text = {"min_text": F.min(value), "max_text": F.max(value)}
-    if isinstance(field.dataType, NumericType):
-        of_text = dict.fromkeys(of_text, F.lit(None).cast("string"))
-        quantiles = F.kll_sketch_agg_double(number, KLL_SIZE)
-    else:
-        of_numbers = dict.fromkeys(of_numbers, F.lit(None).cast("double"))
-        quantiles = F.lit(None).cast("binary")
-    return {
-        "n_missing": F.count_if(is_missing(field)),
-        "n": F.count(value),
-        "distinct": distinct_sketch(value),
-        "quantiles": quantiles,
-        **of_numbers,
-        **of_text,
-    }
+def _partial_profiles(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Mergeable figures for each column and group of scan tasks."""
+    # Sketches interpret their arguments row by row, so those are computed first, in generated code.
+    inputs = {"merge_group": F.spark_partition_id() % MERGE_GROUPS}
+    figures = {}
+    no_number, no_text, no_sketch = (F.lit(None).cast(kind) for kind in ("double", "string", "binary"))
+    for at, field in enumerate(fields):
+        value, hashed, missing = f"value_{at}", f"hash_{at}", f"missing_{at}"
+        is_number = isinstance(field.dataType, NumericType)
+        cell = finite_or_null(field)
+        inputs[value] = cell.cast("double") if is_number else cell
+        inputs[hashed] = hash_or_null(cell)
+        inputs[missing] = F.when(is_missing(field), True)
+        figures[field.name] = {
+            "n_missing": F.count(missing),
+            "n": F.count(hashed),
+            "distinct": F.hll_sketch_agg(hashed, HLL_BITS),
+            "quantiles": F.kll_sketch_agg_double(value, KLL_SIZE) if is_number else no_sketch,
+            "mean": F.avg(value) if is_number else no_number,
+            "variance": F.var_pop(value) if is_number else no_number,
+            "min_value": F.min(value) if is_number else no_number,
+            "max_value": F.max(value) if is_number else no_number,
+            "min_text": no_text if is_number else F.min(value),
+            "max_text": no_text if is_number else F.max(value),
+        }
+    return rows.select(*inputs.values()).toDF(*inputs).groupBy("merge_group").agg(one_row_each(figures))
+
+
+def _merge_profiles(partials: DataFrame) -> DataFrame:
+    """One row per column. ``parts`` lists the moments of at most ``MERGE_GROUPS`` groups."""
+    return partials.groupBy("column_name").agg(
+        F.sum("n_missing").alias("n_missing"),
+        F.sum("n").alias("n_values"),
+        F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("approx_distinct"),
+        F.try_divide(F.sum(F.col("n") * F.col("mean")), F.sum("n")).alias("mean"),
+        F.collect_list(F.when(F.col("n") > 0, F.struct("n", "mean", "variance"))).alias("parts"),
+        F.kll_merge_agg_double("quantiles", KLL_SIZE).alias("quantiles"),
+        *(F.min(name).alias(name) for name in ("min_value", "min_text")),
+        *(F.max(name).alias(name) for name in ("max_value", "max_text")),
+    )
