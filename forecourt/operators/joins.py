@@ -6,13 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType
 
 from forecourt.functions.columns import column, literal_array
 from forecourt.storage import checkpoint
 
-BROADCAST_BYTES = 256 << 20
+BROADCAST_BYTES = 64 << 20
 FIELD_BYTES = 16
+ELEMENT_BYTES = 9
 
 # Keys are counted in this many hash slots, which bounds what is collected about them.
 KEY_SLOTS = 1 << 16
@@ -28,7 +29,7 @@ class Lookup:
 
     @classmethod
     def measure(cls, table: DataFrame) -> "Lookup":
-        """Compute a flat table once, and measure it."""
+        """Compute a table once, and measure it."""
         stored = checkpoint(table)
         return cls(stored, stored.agg(F.sum(row_bytes(stored))).first()[0] or 0)
 
@@ -63,11 +64,13 @@ class Lookup:
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """A generous estimate of what one row of a flat table takes up in a hash table."""
+    """A generous estimate of what a row of plain values and arrays of numbers takes up in a hash table."""
     size = F.lit(FIELD_BYTES * (len(table.columns) + 1)).cast("bigint")
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             size += 2 * F.coalesce(F.octet_length(column(field.name)), F.lit(0)).cast("bigint")
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            size += ELEMENT_BYTES * F.coalesce(F.array_size(column(field.name)), F.lit(0)).cast("bigint")
     return size
 
 
