@@ -83,7 +83,8 @@ class _Scanner:
         findings = [[] for _ in range(len(texts))]
         for text, template in self._possible(numbers, words.counts):
             findings[text] += self._aligned(numbers[words.offsets[text] : words.offsets[text + 1]], template)
-        return [[self._described(found, words, text) if found else [] for text, found in enumerate(findings)]]
+        data, _ = text_bytes(texts)
+        return [[self._described(found, words, text, data) if found else [] for text, found in enumerate(findings)]]
 
     def _possible(self, numbers: np.ndarray, n_words: np.ndarray) -> Iterator[tuple[int, int]]:
         """The texts and templates that would match if order did not matter. No alignment can find more."""
@@ -119,9 +120,9 @@ class _Scanner:
             for start in range(first, max(first + 1, end - 2 * length), length):
                 yield start, min(start + 3 * length, end)
 
-    def _described(self, findings: list[_Finding], words: Words, text: int) -> list[tuple]:
+    def _described(self, findings: list[_Finding], words: Words, text: int, data: np.ndarray) -> list[tuple]:
         begin, first = words.bounds[text], words.offsets[text]
-        code_point_at = offsets_of(words.data[begin : words.bounds[text + 1]] & 0xC0 != 0x80)
+        code_point_at = offsets_of(data[begin : words.bounds[text + 1]] & 0xC0 != 0x80)
         claimed, described = np.zeros(words.offsets[text + 1] - first, bool), {}
         for finding in sorted(findings):
             span, template = claimed[finding.first_word : finding.last_word + 1], self.templates[finding.template]
