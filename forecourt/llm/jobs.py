@@ -70,8 +70,8 @@ def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """What each document loses to runs of 13 words that an earlier one has, and a digest of what it keeps."""
     cleaned = dedup_substrings(_texts(spark, source), window=13, keep_spacing=False)
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), "repeats")
+    digest, n_repeats = F.sha2(F.coalesce("text", F.lit("")), 256), F.size("repeats").cast("bigint")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), n_repeats.alias("n_repeats"))
 
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
