@@ -1,3 +1,10 @@
 """Forecourt: profile, clean and model tables of second-hand vehicle adverts on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the library's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

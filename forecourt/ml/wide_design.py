@@ -21,7 +21,7 @@ from forecourt.ml.moments import Moments, collect_moments
 from forecourt.operators.frequencies import Frequencies, count_levels
 from forecourt.operators.joins import FIELD_BYTES, Lookup
 from forecourt.session import local_table
-from forecourt.storage import checkpoint, written_copy
+from forecourt.storage import OwnFolders, checkpoint, written_copy
 
 LEVEL_KEY = ["column_name", "level"]
 
@@ -44,9 +44,9 @@ class TailVectors:
         entries = F.concat("entries", "more").alias("entries")
         return TailVectors(both.select(*LEVEL_KEY, entries), self.width + other.width)
 
-    def stored(self) -> "TailVectors":
-        """The same vectors, computed once and cut loose from their history."""
-        return replace(self, table=written_copy(self.table, "loadings"))
+    def stored(self, copies: OwnFolders) -> "TailVectors":
+        """The same vectors, computed once and cut loose from their history. They replace the earlier ``copies``."""
+        return replace(self, table=written_copy(self.table, copies))
 
     def gram(self) -> np.ndarray:
         """The dot products of the vectors with one another."""
@@ -91,12 +91,13 @@ class WideDesign:
     """The distinct feature rows of a table, with their counts, and their division into head and tail.
 
     The table is read once. Each categorical column's rarest level has no indicator, and of its
-    other levels the ``head_levels`` most frequent belong to the head.
+    other levels the ``head_levels`` most frequent belong to the head. A ``weight`` column counts rows.
     """
 
-    def __init__(self, rows: DataFrame, features: Features, head_levels: int):
+    def __init__(self, rows: DataFrame, features: Features, head_levels: int, weight: str | None = None):
         self.features = features
-        self.patterns = checkpoint(rows.groupBy(*map(column, features.columns)).agg(F.count("*").alias("_n")))
+        n_rows = F.sum(column(weight)) if weight else F.count("*")
+        self.patterns = checkpoint(rows.groupBy(*map(column, features.columns)).agg(n_rows.alias("_n")))
         means = (f"zeroifnull(sum(_n * double({quoted(name)})) / sum(_n))" for name in features.numeric)
         self.n_rows, *self.centre = self.patterns.selectExpr("zeroifnull(sum(_n))", *means).first()
         self.counts = Frequencies.count(self.patterns, features.categorical, n_rows=F.sum("_n"))

@@ -15,6 +15,7 @@ from forecourt.ml.features import Features
 from forecourt.ml.moments import Moments
 from forecourt.ml.pca import Components, leading_eigenpairs, principal_components
 from forecourt.ml.wide_design import Projection, TailVectors, WideDesign
+from forecourt.storage import OwnFolders
 
 HEAD_LEVELS = 64
 TOLERANCE = 2e-4
@@ -33,18 +34,19 @@ class WidePCA:
     n_features: int
 
 
-def fit_wide_pca(rows: DataFrame, features: Features, k: int) -> WidePCA:
+def fit_wide_pca(rows: DataFrame, features: Features, k: int, weight: str | None = None) -> WidePCA:
     """The first ``k`` components of the unscaled features, right to about 0.02%.
 
-    Each is signed so that its loading of greatest magnitude is positive. ``rows`` are read once.
+    Each is signed so that its loading of greatest magnitude is positive. ``rows`` are read once, and each
+    counts as often as its ``weight`` column says.
     """
-    design = WideDesign(rows, features, max(HEAD_LEVELS, k + 1))
+    design = WideDesign(rows, features, max(HEAD_LEVELS, k + 1), weight)
     if not design.tail_columns:
         components = principal_components(design.moments(), k)
         return WidePCA(components, design.projection(components.loadings, None), design.n_features)
 
     # The basis holds, k vectors each, the improved tail loadings and their last two values.
-    basis, gram = None, np.zeros((0, 0))
+    basis, gram, copies = None, np.zeros((0, 0)), OwnFolders(rows.sparkSession)
     for _ in range(MAX_ITERATIONS):
         moments = design.moments(basis)
         spectrum, loadings = _best_in_span(moments, gram, k + 1)
@@ -55,7 +57,7 @@ def fit_wide_pca(rows: DataFrame, features: Features, k: int) -> WidePCA:
         improved = design.tail_covariance(divided, moments.mean @ loadings / variances)
         if basis:
             improved = improved.followed_by(basis.combined(np.hstack([tail, np.eye(basis.width)[:, k : 2 * k]])))
-        basis = improved.stored()
+        basis = improved.stored(copies)
         gram = basis.gram()
 
         if _has_converged(gram, spectrum, design.tail_bound):

@@ -25,7 +25,7 @@ from forecourt.plans.adverts import (
 from forecourt.reporting import report
 from forecourt.sources.catalog import publish_table
 from forecourt.sources.tables import ADVERT_NUMBERS, LISTING_FEED, LISTINGS
-from forecourt.storage import new_folder, read_json, write_json
+from forecourt.storage import lasting_folder, read_json, write_json
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ def score_new_listings(
 
     The predictions, one per message, replace the catalog table ``table``.
     """
-    folder = new_folder(spark, "pricer", work_dir)
+    folder = lasting_folder(spark, "pricer", work_dir)
     Pricer.fit(LISTINGS.read(spark, source)).save(folder)
     report("stored model", folder)
     messages = drop_redeliveries(LISTING_FEED.read(spark, source), "message_id", *NARROW.columns)

@@ -1,13 +1,22 @@
 """The figures that a job reports beside its result, such as tuning scores and missing cells.
 
-Reports are written as JSON to the ``forecourt.reports`` logger. ``capture_reports`` hands them to
-a caller that wants them as data.
+Every report is stored as a JSON file in the warehouse, where ``stored_reports`` finds it, and is
+written to the ``forecourt.reports`` logger. ``capture_reports`` hands reports to a caller as data.
 """
 
 import json
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.session import local_table
+from forecourt.storage import exists, warehouse_folder, write_json
+
+REPORT_SCHEMA = "made_at timestamp, title string, figures string"
 
 logger = logging.getLogger("forecourt.reports")
 
@@ -16,11 +25,22 @@ _captures: dict[int, dict[str, object]] = {}
 
 def report(title: str, figures: object) -> None:
     """Publish ``figures``, any value that JSON can hold, under ``title``."""
-    logger.info("%s: %s", title, json.dumps(figures))
+    spark, text = SparkSession.active(), json.dumps(figures)
+    record = {"made_at": datetime.now(UTC).isoformat(), "title": title, "figures": text}
+    write_json(spark, f"{_folder(spark)}/{uuid.uuid4().hex}.json", record)
+    logger.info("%s: %s", title, text)
     for captured in list(_captures.values()):
         captured[title] = figures
 
 
+def stored_reports(spark: SparkSession, application: str | None = None) -> DataFrame:
+    """The reports of the Spark ``application`` with this id, or of the present one, with their figures as JSON."""
+    folder = _folder(spark, application)
+    if not exists(spark, folder):
+        return local_table(spark, [], REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).json(folder, pathGlobFilter="*.json")
+
+
 @contextmanager
 def capture_reports() -> Iterator[dict[str, object]]:
     """Gather the reports made during the block into a dictionary, by title."""
@@ -30,3 +50,7 @@ def capture_reports() -> Iterator[dict[str, object]]:
         yield captured
     finally:
         del _captures[id(captured)]
+
+
+def _folder(spark: SparkSession, application: str | None = None) -> str:
+    return f"{warehouse_folder(spark)}/reports/{application or spark.sparkContext.applicationId}"

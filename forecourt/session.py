@@ -38,9 +38,16 @@ def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str |
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
-def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def heap_bytes(spark: SparkSession) -> int:
+    """How much memory the session's own JVM may use."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
+def map_concurrently[T, R](
+    spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_most: int = MAX_CONCURRENT_JOBS
+) -> list[R]:
     """Run independent Spark jobs side by side, under the caller's job group and scheduler pool."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_most, MAX_CONCURRENT_JOBS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
 

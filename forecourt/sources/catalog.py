@@ -1,5 +1,6 @@
 """Reading named tables, in batch or as a stream, and publishing results under a name."""
 
+import json
 import zlib
 from dataclasses import dataclass
 
@@ -7,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from forecourt.storage import new_folder
+from forecourt.reporting import report
+from forecourt.storage import lasting_folder
 
 CATALOG_PREFIX = "catalog:"
 
@@ -56,23 +58,43 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> Da
     return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
-def publish_table(rows: DataFrame, name: str) -> DataFrame:
+def publish_table(rows: DataFrame, name: str, location: str | None = None) -> DataFrame:
     """Store ``rows`` as the catalog table ``name``, replacing an earlier one, and read them back.
 
-    The rows go to a new folder and the name moves only afterwards, so a failed run leaves the old
-    table in place, and its readers are never left without their files.
+    The rows go to a new folder beneath ``location``, or else in the warehouse. The name then moves in
+    one step, so a failed run leaves the old table in place. Only a table whose columns have changed is
+    dropped and made anew. The old files stay for their readers, and their folder is reported.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "table")
+    spark, schema = rows.sparkSession, rows.schema.toNullable()
+    is_replacement = _is_replaceable(spark, name)
+    folder = lasting_folder(spark, "table", location)
     rows.write.parquet(folder)
-    release_name(spark, name)
-    return spark.catalog.createTable(name, path=folder, source="parquet", schema=rows.schema)
+    if is_replacement:
+        details = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
+        if spark.table(name).dtypes == rows.dtypes and details.get("provider") == "parquet":
+            spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {sql_text(folder)}", {"name": name})
+        else:
+            release_name(spark, name)
+        report(f"folders that {name} no longer needs", [details["location"]])
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def release_name(spark: SparkSession, name: str) -> None:
     """Take an external table out of the catalog. Its files stay; a managed table is refused."""
-    if not spark.catalog.tableExists(name):
-        return
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    if _is_replaceable(spark, name):
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+
+
+def sql_text(text: str) -> str:
+    """A string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _is_replaceable(spark: SparkSession, name: str) -> bool:
+    is_there = spark.catalog.tableExists(name)
+    if is_there and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table, so replacing it could destroy data")
-    spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    return is_there

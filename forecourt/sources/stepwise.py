@@ -1,10 +1,9 @@
-"""Parquet tables that are written in numbered steps, such as stream batches or search folds.
+"""Parquet tables that are written in numbered steps, such as stream batches or the fits of a search.
 
-Every attempt at a step goes to a folder of its own and counts only once it is complete. A step
-that is repeated after a stop therefore neither doubles rows nor overwrites anything.
+A step is written to a hidden folder, which gets its name only once it is complete. A step that is
+repeated after a stop therefore neither doubles rows nor overwrites anything, for any reader.
 """
 
-import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,54 +11,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.reporting import report
-from forecourt.session import local_table
-from forecourt.sources.catalog import release_name
-from forecourt.storage import OwnFolders, list_paths
-
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+from forecourt.session import local_table, map_concurrently
+from forecourt.sources.catalog import release_name, sql_text
+from forecourt.storage import OwnFolders, exists, list_paths
 
 
 class AppendedTable:
-    """A table to which each step adds rows."""
+    """A table to which each step adds rows. Its folder is plain Parquet, partitioned by ``step``."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self.spark, self.folder, self.schema = spark, folder, schema.toNullable()
-        self.attempts = OwnFolders(spark)
+        self.written = OwnFolders(spark)
 
-    def write(self, step: int, rows: DataFrame, *partition_by: str) -> None:
-        """Store the rows of one step."""
-        attempt = self.attempts.make(f"{self.folder}/step-{step}")
-        rows.write.options(**MARK_SUCCESS).partitionBy(*partition_by).parquet(attempt)
+    def has(self, step: int) -> bool:
+        """Whether the step is stored. This costs the same however many steps there are."""
+        return exists(self.spark, f"{self.folder}/step={step}")
 
-    def finished(self) -> dict[int, str]:
-        """The folder of one complete attempt at each finished step, in the order of the steps."""
-        markers = list_paths(self.spark, f"{self.folder}/step-*/_SUCCESS")
-        attempts = (re.fullmatch(r"(.*/step-(\d+)-\w+)/_SUCCESS", marker) for marker in markers)
-        return dict(sorted((int(attempt[2]), attempt[1]) for attempt in attempts))
+    def write(self, step: int, rows: DataFrame, *partition_by: str) -> None:
+        """Store the rows of one step, unless that has been done."""
+        if not self.has(step):
+            draft = self.written.make(f"{self.folder}/_draft")
+            rows.write.partitionBy(*partition_by).parquet(draft)
+            self.written.rename(draft, f"{self.folder}/step={step}")
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The rows in some of the table's ``folders``; by default those of all finished steps."""
-        folders = self.finished().values() if folders is None else folders
+        """The rows in some of the table's ``folders``; by default those of all steps."""
+        if folders is None:
+            folders = [self.folder] if exists(self.spark, self.folder) else []
         if not folders:
             return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*folders)
+
+    def publish(self, name: str) -> None:
+        """Show the steps written so far as the catalog table ``name``."""
+        _enter_in_catalog(self, name, f"({self.schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true)")
+        self.spark.catalog.refreshTable(name)
 
 
 class RevisedTable:
     """A catalog table of which each step rewrites only the buckets that it changes.
 
     A bucket is a partition of the catalog table, located in the newest step that wrote it. Rows
-    can be changed and added, but a bucket cannot be emptied.
+    can be changed and added, but a bucket cannot be emptied. The folder is listed only at the start.
     """
 
     def __init__(self, spark: SparkSession, name: str, folder: str, schema: StructType):
         self.spark, self.name = spark, name
         self.steps = AppendedTable(spark, folder, schema)
         self._published: dict[int, str | None] | None = None
+        self._inherited = set(list_paths(spark, f"{folder}/step=*"))
+        self._last_step = max(map(_number_in, self._inherited), default=-1)
+        self._locations = self._buckets_in("*")
 
     def last_step(self) -> int:
         """The newest step that the table holds, or -1 if it is still empty."""
-        return max(self.steps.finished(), default=-1)
+        return self._last_step
 
     def write(self, step: int, rows: DataFrame, bucket: Column | int = 0) -> None:
         """Replace every ``bucket`` that occurs in ``rows`` by its rows there.
@@ -69,60 +75,52 @@ class RevisedTable:
         """
         previous = self._steps_in_use()
         self.steps.write(step, rows.withColumn("bucket", F.lit(bucket)), "bucket")
+        self._last_step, self._locations = step, self._locations | self._buckets_in(step)
         needed = previous | self._steps_in_use()
-        self.steps.attempts.remove_all_but(needed)
-        if left_over := sorted(set(self.steps.finished().values()) - needed):
+        self.steps.written.remove_all_but(needed)
+        if left_over := sorted(self._inherited - needed):
             report(f"folders that {self.name} no longer needs", left_over)
+            self._inherited &= needed
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows of some ``buckets``, or of all."""
         return self.steps.read(
-            [folder for bucket, folder in self._locations().items() if buckets is None or bucket in buckets]
+            [folder for bucket, folder in self._locations.items() if buckets is None or bucket in buckets]
         )
 
     def publish(self) -> None:
         """Point the catalog table's partitions at the current version of their buckets."""
         if self._published is None:
-            self._published = self._enter_in_catalog()
-        current = self._locations()
-        added = [
-            f"PARTITION (bucket = {bucket}) LOCATION {_sql_text(current[bucket])}"
-            for bucket in current.keys() - self._published.keys()
-        ]
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
-        for bucket, folder in self._published.items():
-            if folder != current[bucket]:
-                location = _sql_text(current[bucket])
-                self.spark.sql(f"ALTER TABLE {self.name} PARTITION (bucket = {bucket}) SET LOCATION {location}")
-        self._published = current
-
-    def _enter_in_catalog(self) -> dict[int, None]:
-        """Create the catalog table, unless an earlier run made it for this folder; give the buckets that it has."""
-        catalog, note = self.spark.catalog, f"Kept in {self.steps.folder}"
-        if catalog.tableExists(self.name) and catalog.getTable(self.name).description == note:
-            return {_bucket_in(row[0]): None for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        release_name(self.spark, self.name)
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({self.steps.schema.toDDL()}, bucket BIGINT) USING parquet"
-            f" PARTITIONED BY (bucket) LOCATION {_sql_text(self.steps.folder)} COMMENT {_sql_text(note)}"
-        )
-        return {}
+            columns = f"({self.steps.schema.toDDL()}, bucket BIGINT)"
+            _enter_in_catalog(self.steps, self.name, f"{columns} USING parquet PARTITIONED BY (bucket)")
+            partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+            self._published = dict.fromkeys(_number_in(partition) for (partition,) in partitions)
+        added, moved = [], []
+        for bucket, folder in self._locations.items():
+            if bucket not in self._published:
+                added.append(f"PARTITION (bucket = {bucket}) LOCATION {sql_text(folder)}")
+            elif folder != self._published[bucket]:
+                moved.append(f"PARTITION (bucket = {bucket}) SET LOCATION {sql_text(folder)}")
+        changes = [f"ADD {' '.join(added)}", *moved] if added else moved
+        map_concurrently(self.spark, lambda change: self.spark.sql(f"ALTER TABLE {self.name} {change}"), changes)
+        self._published = dict(self._locations)
 
     def _steps_in_use(self) -> set[str]:
-        return {location.rpartition("/")[0] for location in self._locations().values()}
+        return {location.rpartition("/")[0] for location in self._locations.values()}
 
-    def _locations(self) -> dict[int, str]:
-        return {
-            _bucket_in(folder): folder
-            for attempt in self.steps.finished().values()
-            for folder in list_paths(self.spark, f"{attempt}/bucket=*")
-        }
+    def _buckets_in(self, steps: int | str) -> dict[int, str]:
+        folders = list_paths(self.spark, f"{self.steps.folder}/step={steps}/bucket=*")
+        oldest_first = sorted(folders, key=lambda folder: _number_in(folder.rpartition("/")[0]))
+        return {_number_in(folder): folder for folder in oldest_first}
 
 
-def _bucket_in(partition: str) -> int:
-    return int(partition.rpartition("=")[2])
+def _enter_in_catalog(table: AppendedTable, name: str, definition: str) -> None:
+    """Create the catalog table, unless an earlier run made it for this folder."""
+    spark, note = table.spark, f"Kept in {table.folder}"
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).description != note:
+        release_name(spark, name)
+        spark.sql(f"CREATE TABLE {name} {definition} LOCATION {sql_text(table.folder)} COMMENT {sql_text(note)}")
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _number_in(partition: str) -> int:
+    return int(partition.rpartition("=")[2])

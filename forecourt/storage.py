@@ -1,6 +1,6 @@
-"""The shared folder that holds checkpoints, stream state and stored models.
+"""The shared folder for intermediate results, and the warehouse for tables, models and progress.
 
-Everything goes through Hadoop's file system API, so the folder may be on HDFS, an object store or,
+Everything goes through Hadoop's file system API, so the folders may be on HDFS, an object store or,
 in local mode, the local disk.
 """
 
@@ -27,6 +27,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def warehouse_folder(spark: SparkSession) -> str:
+    """Where things go that are to last. Unlike the shared folder, it is never cleared as scratch."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/forecourt"
+
+
+def lasting_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A path that nothing has used yet, beneath ``parent`` or else in the warehouse."""
+    return new_folder(spark, purpose, parent or warehouse_folder(spark))
+
+
 def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
     """A path that nothing has used yet, beneath ``parent`` or else in the shared folder."""
     parent = parent or f"{shared_folder(spark)}/forecourt"
@@ -36,7 +46,7 @@ def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) ->
 @contextmanager
 def unfinished_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """The folder that a stopped run for this ``purpose`` left, or else a new one. The block finishes it."""
-    stem = f"{shared_folder(spark)}/forecourt/{purpose}"
+    stem = f"{warehouse_folder(spark)}/{purpose}"
     folder = f"{stem}/run-{len(list_paths(spark, f'{stem}/run-*/finished-*.json'))}"
     yield folder
     write_json(spark, f"{folder}/finished-{uuid.uuid4().hex}.json", {})
@@ -50,17 +60,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_copy(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, for loops with joins.
+def written_copy(rows: DataFrame, copies: "OwnFolders") -> DataFrame:
+    """Like ``checkpoint``, for loops with joins. The new copy replaces the earlier ``copies``.
 
     A checkpoint inherits its plan's size estimate. Joins multiply those, so that after a dozen
     iterations the estimate has millions of digits and planning stalls. Files have a real size.
     """
-    folder = new_folder(rows.sparkSession, purpose)
+    folder = copies.make(f"{shared_folder(rows.sparkSession)}/forecourt/iteration")
     rows.write.parquet(folder)
+    copies.remove_all_but({folder})
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, path = _locate(spark, location)
+    return system.exists(path)
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, path = _locate(spark, pattern)
@@ -113,6 +130,15 @@ class OwnFolders:
         self._made.add(folder)
         return folder
 
+    def rename(self, folder: str, name: str) -> None:
+        """Give a folder that was handed out here its final name, which must be free."""
+        system, target = _locate(self._spark, name)
+        if folder not in self._made:
+            raise ValueError(f"{folder} was not made here")
+        if system.exists(target) or not system.rename(_locate(self._spark, folder)[1], target):
+            raise FileExistsError(name)
+        self._made ^= {folder, system.makeQualified(target).toString()}
+
     def remove_all_but(self, needed: set[str]) -> None:
         """Remove the folders handed out here, except those still ``needed``."""
         for folder in self._made - needed:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.sources.catalog import stream_reader
 from forecourt.sources.csv_files import parse_lines, read_lines
 from forecourt.sources.tables import ADVERT
-from forecourt.storage import new_folder
+from forecourt.storage import lasting_folder
 from forecourt.streaming.runner import route
 
 
@@ -15,21 +15,23 @@ def ingest_advert_files(
     source: str,
     work_dir: str | None = None,
     files_per_batch: int | None = None,
+    table: str = "ingested_listings",
     file_name: Column | None = None,
 ) -> DataFrame:
     """Load each new file in the folder ``source`` once; give every file's line counts and sum of prices.
 
-    Sound adverts are appended to ``work_dir/loaded``. Malformed lines go, untouched and with their
-    file's name, to ``work_dir/quarantine``.
+    Sound adverts are appended to ``work_dir/loaded``, which is the catalog ``table``. Malformed lines
+    go, untouched and with their file's name, to ``work_dir/quarantine``.
     """
     lines = read_lines(stream_reader(spark, files_per_batch), source, file_name)
     loaded, quarantined = route(
         parse_lines(lines, ADVERT),
-        work_dir or new_folder(spark, "ingestion"),
+        work_dir or lasting_folder(spark, "ingestion"),
         {
             "loaded": lambda rows: rows.where(~F.col("malformed")).select("file_name", *ADVERT.names),
             "quarantine": lambda rows: rows.where("malformed").select("file_name", "line"),
         },
+        {"loaded": table},
     )
     outcomes = loaded.select("file_name", "price", F.lit(True).alias("loaded")).unionByName(
         quarantined.select("file_name", F.lit(False).alias("loaded")), allowMissingColumns=True

@@ -10,7 +10,7 @@ from forecourt.operators.cleaning import MeanFill, drop_missing
 from forecourt.plans.adverts import LABEL
 from forecourt.plans.appraisals import can_be_judged
 from forecourt.sources.tables import ADVERT, APPRAISALS, LISTING_FEED, LISTINGS
-from forecourt.storage import new_folder, remembered
+from forecourt.storage import lasting_folder, remembered
 from forecourt.streaming.runner import first_deliveries, keep_totals
 
 
@@ -30,7 +30,7 @@ def stream_missing_counts(
     cells = one_row_each({name: {"missing": F.col(name)} for name in ADVERT.names})
     return keep_totals(
         first_deliveries(flags).select("received_day", cells),
-        work_dir or new_folder(spark, "missing-cells"),
+        work_dir or lasting_folder(spark, "missing-cells"),
         table,
         keys=["received_day", "column_name"],
         sums={"n_messages": F.count("*"), "n_missing": F.count_if("missing")},
@@ -48,7 +48,7 @@ def stream_mean_price(
 
     Weeks start on Monday. A missing year takes the catalog's mean year as of the stream's first start.
     """
-    work_dir = work_dir or new_folder(spark, "mean-prices")
+    work_dir = work_dir or lasting_folder(spark, "mean-prices")
     listings = LISTINGS.read(spark, source)
     fill = remembered(spark, f"{work_dir}/fill.json", lambda: MeanFill.fit(listings, ["year"]).values)
     feed = drop_missing(LISTING_FEED.stream(spark, source, files_per_batch), ["sent_at", LABEL])
@@ -88,7 +88,7 @@ def stream_error_metrics(
     }
     days = keep_totals(
         first_deliveries(appraisals.select("appraisal_id", *keys, LABEL, "estimate")),
-        work_dir or new_folder(spark, "appraisal-errors"),
+        work_dir or lasting_folder(spark, "appraisal-errors"),
         table,
         keys,
         sums={

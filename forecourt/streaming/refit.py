@@ -9,7 +9,7 @@ from forecourt.ml.grouped_linear import moments_struct, rmse_on, solve
 from forecourt.operators.cleaning import drop_missing
 from forecourt.plans.adverts import FILLED, LABEL
 from forecourt.sources.tables import LISTING_FEED, LISTINGS
-from forecourt.storage import new_folder, remembered
+from forecourt.storage import lasting_folder, remembered
 from forecourt.streaming.runner import first_deliveries, keep_totals
 
 OBSERVED = (*FILLED, LABEL)
@@ -27,7 +27,7 @@ def stream_linear_refit(
     The catalog ``table`` keeps each day's sums beside its model. A late message thus
     corrects its own day and all later ones without any advert being read again.
     """
-    work_dir = work_dir or new_folder(spark, "refit")
+    work_dir = work_dir or lasting_folder(spark, "refit")
     starting = remembered(spark, f"{work_dir}/catalog.json", lambda: _summarise(LISTINGS.read(spark, source)))
     feed = drop_missing(LISTING_FEED.stream(spark, source, files_per_batch), OBSERVED)
     dated = feed.select("message_id", F.to_date("received_at").alias("received_day"), *OBSERVED)

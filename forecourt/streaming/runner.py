@@ -55,24 +55,38 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
 
 def route(
-    stream: DataFrame, work_dir: str, outlets: Mapping[str, Callable[[DataFrame], DataFrame]]
+    stream: DataFrame,
+    work_dir: str,
+    outlets: Mapping[str, Callable[[DataFrame], DataFrame]],
+    catalog_names: Mapping[str, str],
 ) -> list[DataFrame]:
-    """Append what each outlet selects from the stream to ``work_dir/<outlet>``; read those tables back."""
-    tables = [
-        AppendedTable(stream.sparkSession, f"{work_dir}/{name}", select(stream).schema)
-        for name, select in outlets.items()
-    ]
+    """Append what each outlet selects from the stream to ``work_dir/<outlet>``; read those tables back.
+
+    Each folder holds every row once, also after a stop. Outlets with ``catalog_names`` are published.
+    """
+    tables = {
+        outlet: AppendedTable(stream.sparkSession, f"{work_dir}/{outlet}", select(stream).schema)
+        for outlet, select in outlets.items()
+    }
+
+    def publish() -> None:
+        for outlet, name in catalog_names.items():
+            tables[outlet].publish(name)
 
     def append(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            for table, select in zip(tables, outlets.values(), strict=True):
-                table.write(number, select(batch))
+            if all(table.has(number) for table in tables.values()):
+                _replay(batch)
+            for outlet, select in outlets.items():
+                tables[outlet].write(number, select(batch))
         finally:
             batch.unpersist()
+        publish()
 
     drain(stream, work_dir, append)
-    return [table.read() for table in tables]
+    publish()
+    return [table.read() for table in tables.values()]
 
 
 def keep_totals(
@@ -96,8 +110,7 @@ def keep_totals(
 
     def add(batch: DataFrame, number: int) -> None:
         if table.last_step() >= number:
-            # The totals already hold this batch, but it has to run for the stream's state to follow.
-            batch.write.format("noop").mode("append").save()
+            _replay(batch)
         else:
             both = summed(batch).unionByName(table.read().select(*keys, *sums))
             table.write(number, derive(both.groupBy(*keys).agg(*(F.sum(label).alias(label) for label in sums))))
@@ -106,3 +119,8 @@ def keep_totals(
     drain(stream, work_dir, add)
     table.publish()
     return table.read()
+
+
+def _replay(batch: DataFrame) -> None:
+    """Run a batch that is stored already, so that the stream's state follows."""
+    batch.write.format("noop").mode("append").save()

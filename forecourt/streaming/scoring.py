@@ -10,20 +10,24 @@ from forecourt.ml.moments import collect_moments
 from forecourt.operators.cleaning import MeanFill
 from forecourt.plans.adverts import CATEGORICAL, FILLED, KEY, LABEL, NARROW, usable_for_models
 from forecourt.sources.tables import LISTING_FEED, LISTINGS
-from forecourt.storage import new_folder, remembered
+from forecourt.storage import lasting_folder, remembered
 from forecourt.streaming.runner import first_deliveries, route
 
 
 def stream_score_listings(
-    spark: SparkSession, source: str, work_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+    table: str = "scored_messages",
 ) -> DataFrame:
     """Price every message once with a least-squares model of the catalog.
 
     The model is fitted before the first batch and kept in ``work_dir``, so a resumed stream prices
-    alike even if the catalog has changed. Priced messages are appended to ``work_dir/scored``, and
-    those with a missing or unseen level to ``work_dir/set_aside``.
+    alike even if the catalog has changed. Priced messages are appended to ``work_dir/scored``, which is
+    the catalog ``table``, and those with a missing or unseen level to ``work_dir/set_aside``.
     """
-    work_dir = work_dir or new_folder(spark, "scoring")
+    work_dir = work_dir or lasting_folder(spark, "scoring")
     model = remembered(spark, f"{work_dir}/model.json", lambda: _fit(LISTINGS.read(spark, source)))
     feed = LISTING_FEED.stream(spark, source, files_per_batch).select("message_id", KEY, *NARROW.columns)
     is_scored = F.col("status") == "scored"
@@ -31,6 +35,7 @@ def stream_score_listings(
         _price(first_deliveries(feed), **model),
         work_dir,
         {"scored": lambda rows: rows.where(is_scored), "set_aside": lambda rows: rows.where(~is_scored)},
+        {"scored": table},
     )
     return scored.union(set_aside).select("message_id", KEY, "status", "prediction")
 

@@ -3,22 +3,28 @@
 Revisions are scattered over all ids, so rewriting the copy for every small batch would cost as much
 as the table is large. A batch is therefore first stored as a set of changes, which readers see at
 once. When the changes amount to a fair share of the table they are merged into it, which rewrites
-only the stripes of consecutive ids that they touch.
+only the stripes of consecutive ids that they touch. Each time the table has doubled, the merge rewrites
+all of it, in stripes that suit its new size.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.ordering import top_rows
 from forecourt.plans.adverts import KEY
+from forecourt.reporting import report
+from forecourt.sources.catalog import release_name
 from forecourt.sources.stepwise import RevisedTable
 from forecourt.sources.tables import LISTING_FEED, LISTINGS
-from forecourt.storage import new_folder, remembered
+from forecourt.storage import lasting_folder, list_paths, remembered
 from forecourt.streaming.runner import drain
 
 MERGE_AT_SHARE = 0.05
 MIN_ROWS_PER_BUCKET = 250_000
 MAX_STARTING_BUCKETS = 1024
+RESTRIPE_AT_GROWTH = 2
 
 # Which of two versions of an advert is newer. Nulls come first, so any message beats the starting row.
 VERSION = ("sent_at", "message_id")
@@ -52,7 +58,7 @@ def stream_upsert_listings(
     A message replaces the whole advert, unless the stored version was sent later. Merging is thus
     indifferent to order and to redeliveries, and the stream needs no state.
     """
-    work_dir = work_dir or new_folder(spark, "upsert")
+    work_dir = work_dir or lasting_folder(spark, "upsert")
     target = CurrentListings(LISTINGS.read(spark, source), table, work_dir)
     drain(LISTING_FEED.stream(spark, source, files_per_batch), work_dir, target.upsert)
     target.publish()
@@ -60,19 +66,19 @@ def stream_upsert_listings(
 
 
 class CurrentListings:
-    """The stored copy, which starts as ``listings``, and the changes that wait to be merged into it."""
+    """The stored copy, which starts as ``listings``, and the changes that wait to be merged into it.
+
+    Each layout of the copy has a folder and a catalog table of its own, named by its first step.
+    """
 
     def __init__(self, listings: DataFrame, name: str, folder: str):
         self.spark, self.name, self.folder = listings.sparkSession, name, folder
-        layout = remembered(self.spark, f"{folder}/layout.json", lambda: _choose_layout(listings))
-        self.merge_at = MERGE_AT_SHARE * layout["n_rows"]
-        self.bucket = F.expr(f"pmod({KEY} div {layout['stripe_width']}, {layout['n_buckets']})")
         no_version = {part: F.lit(None).cast(LISTING_FEED.schema[part].dataType) for part in VERSION}
         starting = listings.withColumns(no_version)
-        self.stored = RevisedTable(self.spark, f"{name}_stored", f"{folder}/stored", starting.schema)
-        if self.stored.last_step() < 0:
-            self.stored.write(0, starting.withColumn("bucket", self.bucket).hint("rebalance", "bucket"), self.bucket)
-        self.changes = self._changes_since_merge()
+        self._schema, self._retired = starting.schema, []
+        steps = list_paths(self.spark, f"{folder}/stored/from-*/step=*")
+        self._lay_out(max((int(re.findall(r"from-(\d+)", step)[-1]) for step in steps), default=0), starting)
+        self._start_collecting()
 
     def upsert(self, batch: DataFrame, number: int) -> None:
         """Store a batch's changes, unless that was done before a stop, and merge if enough are waiting."""
@@ -81,12 +87,17 @@ class CurrentListings:
             if self.changes.last_step() < step:
                 self.changes.write(step, _latest(batch), bucket=step)
             waiting = self.changes.read()
-            touched = dict(waiting.groupBy(self.bucket).count().collect())
-            if touched and sum(touched.values()) >= self.merge_at:
-                # One shuffle brings the versions of an advert together and keeps each stripe in few files.
-                versions = self.stored.read(touched).union(waiting).repartitionByRange(KEY)
-                self.stored.write(step, _latest(versions), self.bucket)
-                self.changes = self._changes_since_merge()
+            touched = dict(waiting.groupBy(self._bucket).count().collect())
+            if touched and sum(touched.values()) >= MERGE_AT_SHARE * self._n_rows:
+                if self._n_rows + sum(touched.values()) >= self._restripe_at:
+                    self._retired.append(self.stored)
+                    self._lay_out(step, self.read())
+                else:
+                    # One shuffle brings the versions of an advert together and keeps each stripe in few files.
+                    versions = self.stored.read(touched).union(waiting).repartitionByRange(KEY)
+                    self.stored.write(step, _latest(versions), self._bucket)
+                self._retired.append(self.changes)
+                self._start_collecting()
         self.publish()
 
     def read(self) -> DataFrame:
@@ -102,11 +113,28 @@ class CurrentListings:
         if self.changes.last_step() >= 0:
             self.changes.publish()
             query = WITH_CHANGES.format(stored=self.stored.name, changes=self.changes.name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
+        verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.name} AS {query}")
+        while self._retired:
+            table = self._retired.pop()
+            release_name(self.spark, table.name)
+            report(f"folders that {self.name} no longer needs", [table.steps.folder])
+
+    def _lay_out(self, step: int, rows: DataFrame) -> None:
+        """Open the copy whose layout starts at ``step``. If it has not been written yet, it is made of ``rows``."""
+        folder = f"{self.folder}/stored/from-{step}"
+        layout = remembered(self.spark, f"{folder}/_layout.json", lambda: _choose_layout(rows))
+        self._restripe_at = RESTRIPE_AT_GROWTH * max(layout["n_rows"], MIN_ROWS_PER_BUCKET)
+        self._bucket = F.expr(f"pmod({KEY} div {layout['stripe_width']}, {layout['n_buckets']})")
+        self.stored = RevisedTable(self.spark, f"{self.name}_stored_{step}", folder, self._schema)
+        if self.stored.last_step() < 0:
+            self.stored.write(step, rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket"), self._bucket)
 
-    def _changes_since_merge(self) -> RevisedTable:
-        folder = f"{self.folder}/changes-after-{self.stored.last_step()}"
-        return RevisedTable(self.spark, f"{self.name}_changes", folder, self.stored.steps.schema)
+    def _start_collecting(self) -> None:
+        """Measure the stored copy, and open the changes since its last step."""
+        step, self._n_rows = self.stored.last_step(), self.stored.read().count()
+        folder = f"{self.folder}/changes-after-{step}"
+        self.changes = RevisedTable(self.spark, f"{self.name}_changes_{step}", folder, self._schema)
 
 
 def _latest(versions: DataFrame) -> DataFrame:

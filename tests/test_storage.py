@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt import storage
 from forecourt.plans import exploration, exploration_sql
 from forecourt.reporting import capture_reports
+from forecourt.sources import catalog
 from forecourt.sources.catalog import publish_table
 from forecourt.sources.stepwise import AppendedTable, RevisedTable
 from forecourt.streaming import monitors, monitors_sql
@@ -28,10 +30,12 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert storage.new_folder(spark, "anything").startswith(str(folder))
 
 
-def test_size_estimates_do_not_grow_in_a_loop_of_joins(spark):
-    rows = spark.range(10)
+def test_neither_size_estimates_nor_copies_pile_up_in_a_loop_of_joins(spark):
+    rows, copies, files = spark.range(10), storage.OwnFolders(spark), []
     for _ in range(3):
-        rows = storage.written_copy(rows.join(rows, "id"), "loop")
+        rows = storage.written_copy(rows.join(rows, "id"), copies)
+        files.append(rows.inputFiles()[0])
+    assert [storage.exists(spark, file) for file in files] == [False, False, True]
     assert rows.count() == 10
     assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
 
@@ -64,13 +68,17 @@ def test_a_folder_is_taken_up_again_until_a_run_finishes_it(spark):
         assert later != stopped
 
 
-def test_a_step_counts_once_and_only_when_complete(spark, tmp_path):
+def test_a_step_counts_once_and_only_when_complete(spark, tmp_path, monkeypatch):
     table = AppendedTable(spark, str(tmp_path), spark.range(0).schema)
-    for step in (0, 0, 1, 10):
+    for step in (0, 0, 10):
         table.write(step, spark.range(step, step + 1))
-    next(tmp_path.glob("step-1-*/_SUCCESS")).unlink()
-    assert list(table.finished()) == [0, 10]
-    assert sorted(row.id for row in table.read().collect()) == [0, 10]
+    monkeypatch.setattr(storage.OwnFolders, "rename", Mock(side_effect=ConnectionError))
+    with pytest.raises(ConnectionError):
+        table.write(1, spark.range(1, 2))
+    table.publish("appended")
+    assert [table.has(step) for step in (0, 1, 10)] == [True, False, True]
+    for rows in (table.read(), spark.table("appended"), spark.read.parquet(str(tmp_path))):
+        assert sorted(row.id for row in rows.collect()) == [0, 10]
 
 
 def test_only_versions_that_this_run_wrote_and_replaced_are_cleared_away(spark, tmp_path):
@@ -85,12 +93,24 @@ def test_only_versions_that_this_run_wrote_and_replaced_are_cleared_away(spark,
         for step, value in enumerate([3, 4, 6, 8, 10], start=1):
             table.write(step, spark.range(value, value + 1), F.col("id") % 2)
     [left_over] = reports["folders that revised no longer needs"]
-    assert "/step-0-" in left_over
+    assert left_over.endswith("/step=0")
     table.publish()
-    assert sorted(path.name.split("-")[1] for path in folder.glob("step-*")) == ["0", "1", "4", "5"]
+    assert sorted(path.name.split("=")[1] for path in folder.glob("step=*")) == ["0", "1", "4", "5"]
     assert sorted(row.id for row in spark.table("revised").collect()) == [3, 10]
 
 
+def test_a_table_lies_in_the_warehouse_and_keeps_its_name_while_it_is_replaced(spark, tmp_path, monkeypatch):
+    [first_file] = publish_table(spark.range(1, numPartitions=1), "published").inputFiles()
+    assert "/warehouse/" in first_file
+    with monkeypatch.context() as patched, capture_reports() as reports:
+        patched.setattr(catalog, "release_name", Mock(side_effect=AssertionError))
+        replaced = publish_table(spark.range(3), "published", str(tmp_path / "it's here"))
+    assert replaced.count() == spark.table("published").count() == 3
+    assert all(tmp_path.name in file for file in replaced.inputFiles())
+    assert reports["folders that published no longer needs"][0].endswith(first_file.split("/")[-2])
+    assert publish_table(spark.range(1).toDF("other"), "published").first().other == 0
+
+
 def test_a_managed_table_is_not_replaced(spark):
     spark.range(2).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="not an external table"):

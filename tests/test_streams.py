@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecourt.sources.stepwise import AppendedTable
-from forecourt.streaming import monitors, refit, scoring, upsert
+from forecourt.streaming import ingestion, monitors, refit, scoring, upsert
 from tests import samples
 from tests.support import assert_matches_sql
+from tests.test_csv_files import SOUND, write_file
 from tests.test_jobs_match_sql import SQL
 
 CATALOG_TABLES = {
@@ -28,10 +29,12 @@ def deliver(source, name, rows):
     pq.write_table(pa.Table.from_pylist(rows, samples.SCHEMAS[name]), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
-def crash_on_next_write(monkeypatch, after_writing):
+def crash_on_next_write(monkeypatch, after_writing, outlet=""):
     write = AppendedTable.write
 
     def crashing(table, *arguments):
+        if not table.folder.endswith(outlet):
+            return write(table, *arguments)
         monkeypatch.setattr(AppendedTable, "write", write)
         if after_writing:
             write(table, *arguments)
@@ -80,6 +83,44 @@ def run_with_stops_and_crashes(spark, job, tmp_path, monkeypatch):
     assert not spark.streams.active
 
 
+def run_with_a_crash_around_each_write(run, outlets, monkeypatch):
+    for outlet in outlets:
+        for after_writing in (False, True):
+            crash_on_next_write(monkeypatch, after_writing, outlet)
+            with pytest.raises(StreamingQueryException, match="lost the cluster"):
+                run()
+    run()
+
+
+def test_the_folders_of_priced_messages_hold_each_once_after_crashes(spark, tmp_path, monkeypatch):
+    source, work, tables = tmp_path / "source", tmp_path / "work", samples.awkward_tables()
+    deliver(source, "listings", tables["listings"])
+    deliver(source, "listing_feed", tables["listing_feed"])
+
+    def run():
+        scoring.stream_score_listings(spark, str(source), str(work))
+
+    run_with_a_crash_around_each_write(run, ["scored", "set_aside"], monkeypatch)
+    deliver(source, "listing_feed", tables["listing_feed"])
+    run()
+    scored, set_aside = (pq.read_table(work / name)["message_id"].to_pylist() for name in ("scored", "set_aside"))
+    assert sorted(scored + set_aside) == sorted({message["message_id"] for message in tables["listing_feed"]})
+    assert spark.table("scored_messages").count() == len(scored)
+
+
+def test_the_folders_of_loaded_lines_hold_each_once_after_crashes(spark, tmp_path, monkeypatch):
+    landing, work = tmp_path / "landing", tmp_path / "work"
+    write_file(landing / "a.csv", [SOUND, SOUND, "no advert"])
+    outlets = ["loaded", "quarantine"]
+
+    def run():
+        ingestion.ingest_advert_files(spark, str(landing), str(work))
+
+    run_with_a_crash_around_each_write(run, outlets, monkeypatch)
+    assert [pq.read_table(work / name).num_rows for name in outlets] == [2, 1]
+    assert spark.table("ingested_listings").count() == 2
+
+
 def test_a_resumed_stream_keeps_the_model_that_it_started_with(spark, tmp_path):
     source, tables = tmp_path / "source", samples.awkward_tables()
     message = {**samples.uniform_tables()["listing_feed"][0], "year": None}
@@ -111,6 +152,25 @@ def test_an_upsert_rewrites_nothing_until_enough_has_changed_and_then_only_what_
     assert len(at_first - stored_files_after_revising(2, 3)) == 1
 
 
+def test_an_upsert_follows_the_size_that_its_table_has_grown_to(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "MIN_ROWS_PER_BUCKET", 1000)
+    source, tables = tmp_path / "source", samples.uniform_tables()
+    deliver(source, "listings", tables["listings"])
+
+    def stored_files_after_sending(ids):
+        [message] = tables["listing_feed"]
+        deliver(source, "listing_feed", [message | {"message_id": key, "listing_id": key} for key in ids])
+        result = upsert.stream_upsert_listings(spark, str(source), str(tmp_path / "work"))
+        for rows in (result, spark.table("current_listings").select(result.columns)):
+            assert_matches_sql(rows, str(source), SQL[upsert.stream_upsert_listings])
+        return {file for file in result.inputFiles() if "/stored/" in file}
+
+    grown = stored_files_after_sending(range(100 * len(tables["listings"])))
+    assert len(grown) >= 4
+    assert stored_files_after_sending(range(0, 4000, 40)) == grown
+    assert len(grown - stored_files_after_sending(range(5000, 5200))) == 4
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, uniform):
     before = spark.conf.getAll
     monitors.stream_missing_counts(spark, uniform)
