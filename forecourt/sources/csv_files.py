@@ -14,8 +14,13 @@ from forecourt.sources.tables import ADVERT
 # header and blank lines, and still splits large files between tasks.
 WHOLE_LINES = {"header": "true", "sep": "\r", "quote": ""}
 
-# Quotes are escaped by doubling. The parser fails the job on a line with more than maxColumns fields.
-FIELDS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_wrong_width", "maxColumns": "1000000"}
+# The CSV source takes a line of tabs or other control characters for a blank one.
+ONLY_CONTROLS = r"\A *+[\x00-\x20]++\z"
+
+# Quotes are escaped by doubling. The parser fails on more than maxColumns fields, which a shorter line cannot have.
+LONG_LINE = 20_000
+FIELDS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_wrong_width", "maxColumns": "20480"}
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 
 
 def read_lines(
@@ -24,13 +29,15 @@ def read_lines(
     """The ``file_name`` and untouched ``line`` of every record in the files beneath ``folder``.
 
     ``file_name`` may derive the name from ``_metadata`` in another way, for deliveries that come
-    in several headed parts.
+    in several headed parts. Only the CSV source can drop a header without reading its file in one task,
+    and only the text source sees the lines of control characters, so the files are read with both.
     """
-    lines = reader.schema("line string").options(recursiveFileLookup="true", **WHOLE_LINES).csv(folder)
     if file_name is None:
         # Spark gives the name as it stands in a URI, where a plus sign is not a space.
         file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    return lines.select(file_name.alias("file_name"), "line")
+    reader = reader.schema("line string").options(recursiveFileLookup="true", **WHOLE_LINES)
+    records, lines = (read(folder).select(file_name.alias("file_name"), "line") for read in (reader.csv, reader.text))
+    return records.union(lines.where((F.col("line") < "!") & F.col("line").rlike(ONLY_CONTROLS)))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -51,19 +58,30 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         else:
             values[field.name] = text
     return (
-        lines.withColumn("_fields", F.from_csv("line", as_text, FIELDS))
+        lines.withColumn("_fields", F.from_csv(_without_surplus(F.col("line"), len(schema)), as_text, FIELDS))
         .withColumns(values)
         .withColumn("malformed", malformed)
         .drop("_fields")
     )
 
 
+def _without_surplus(line: Column, n_fields: int) -> Column:
+    """A long line, cut after the comma that starts a surplus field. With stray quotes, it is cut by length."""
+    sound = F.regexp_substr(line, F.lit(rf"\A(?:{FIELD},){{0,{n_fields - 1}}}+{FIELD}(?:,|\z)"))
+    return F.when(F.octet_length(line) <= LONG_LINE, line).otherwise(F.coalesce(sound, F.left(line, F.lit(LONG_LINE))))
+
+
 def load_advert_files(
-    spark: SparkSession, source: str, table: str = "loaded_listings", file_name: Column | None = None
+    spark: SparkSession,
+    source: str,
+    table: str = "loaded_listings",
+    location: str | None = None,
+    file_name: Column | None = None,
 ) -> DataFrame:
     """Publish the adverts in the folder of CSV files ``source`` as a catalog table, and read it back.
 
-    Malformed lines stay, flagged, with whatever fields could be read. A rerun replaces the table.
+    Malformed lines stay, flagged, with whatever fields could be read. A rerun replaces the table. Its
+    files go beneath ``location``, or else to the warehouse.
     """
     adverts = parse_lines(read_lines(spark.read, source, file_name), ADVERT)
-    return publish_table(adverts.drop("line"), table)
+    return publish_table(adverts.drop("line"), table, location)

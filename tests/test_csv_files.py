@@ -38,6 +38,20 @@ def test_every_line_gives_its_row(spark, tmp_path, line_end):
     assert list(map(tuple, loaded.collect())) == [("a b+5%.csv", *LINES[line]) for line in [*LINES, SOUND]]
 
 
+def test_lines_of_tabs_and_of_very_many_fields_are_malformed_rows(spark, tmp_path):
+    # Lines deliberately broken for the test.
+    lines = ["\t", " \t\x0b ", SOUND + "," * 1_200_000, '"A"lder' + "," * 30_000]
+    write_file(tmp_path / "landing" / "a.csv", [*lines, "  ", SOUND])
+    loaded = load_advert_files(spark, str(tmp_path / "landing")).collect()
+    assert sorted(row.malformed for row in loaded) == [False, True, True, True, True]
+    assert {row.model for row in loaded} >= set(lines[:2])
+    assert ("a.csv", *LINES[SOUND][:-1], True) in loaded
+
+    [outcome] = ingest_advert_files(spark, str(tmp_path / "landing"), str(tmp_path / "work")).collect()
+    assert outcome == ("a.csv", 1, 4, 100)
+    assert {row.line for row in spark.read.parquet(str(tmp_path / "work" / "quarantine")).collect()} == set(lines)
+
+
 def test_stray_quotes_do_not_swallow_other_lines(spark, tmp_path):
     write_file(tmp_path / "a.csv", ['"Alder,2019,100', 'Al"der,2019,100,"Man"ual,5,Diesel,1.5', SOUND])
     rows = load_advert_files(spark, str(tmp_path)).collect()
@@ -76,5 +90,5 @@ def test_the_stream_loads_each_file_once_and_quarantines_lines_untouched(spark,
         ("b.csv", 0, 1, 0),
         ("c.csv", 2, 0, 200),
     ]
-    quarantined = spark.read.parquet(f"{work_dir}/quarantine/*").collect()
+    quarantined = spark.read.parquet(f"{work_dir}/quarantine").drop("step").collect()
     assert sorted(quarantined) == sorted([("b.csv", "no advert"), *(("a.csv", line) for line in broken)])
