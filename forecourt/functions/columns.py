@@ -1,12 +1,16 @@
 """Naming columns and building small literal lookups."""
 
 import json
+import zlib
 from collections.abc import Iterable, Mapping
 from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark searches a map entry by entry, so a longer one is cut into hash buckets of about this size.
+ENTRIES_PER_BUCKET = 16
+
 
 def quoted(name: str) -> str:
     """A column name as SQL text, safe for dots, spaces and backticks."""
@@ -25,11 +29,20 @@ def literal_array(values: Iterable, element_type: str) -> Column:
 
 def position_in(value: Column, texts: Iterable[str]) -> Column:
     """The position of ``value`` among ``texts``, from 0, or null if it is not one of them."""
-    return F.nullif(F.array_position(literal_array(texts, "string"), value.cast("string")), F.lit(0)) - 1
+    return look_up(value, {text: position for position, text in enumerate(texts)}, "int")
 
 
 def look_up(key: Column, values: Mapping[str, object], value_type: str, key_type: str = "string") -> Column:
-    """The entry of a small constant mapping under ``key``, or null. Keys are compared as ``key_type``."""
+    """The entry of a constant mapping under ``key``, or null. Keys are compared as ``key_type``.
+
+    With text keys, the cost per row does not grow with the mapping.
+    """
+    if key_type == "string" and len(values) > ENTRIES_PER_BUCKET:
+        buckets, text = [{} for _ in range(len(values) // ENTRIES_PER_BUCKET + 1)], key.cast("string")
+        for name, value in values.items():
+            buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+        bucket = F.get(literal_array(buckets, f"map<string, {value_type}>"), (F.crc32(text) % len(buckets)).cast("int"))
+        return F.try_element_at(bucket, text)
     keys = literal_array(values, "string").cast(f"array<{key_type}>")
     return F.try_element_at(F.map_from_arrays(keys, literal_array(values.values(), value_type)), key.cast(key_type))
 

@@ -9,16 +9,6 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import column, look_up, position_in
 
-# A model holds a parameter for every level, and its fit a matrix with a row and column for each.
-MAX_LEVELS = 2048
-
-
-class TooManyLevels(ValueError):
-    """The categorical features have more levels than a model can give parameters to."""
-
-    def __init__(self, columns: Sequence[str]):
-        super().__init__(f"Too many levels in {', '.join(columns)}: merge the rare ones before fitting a model")
-
 
 class Term(NamedTuple):
     """A numeric column, or the 0/1 indicator of one ``level`` of a categorical column."""

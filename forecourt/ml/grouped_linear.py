@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import column, quoted
-from forecourt.ml.linear import CANCELLED, COLLINEAR
+from forecourt.ml.gram import COLLINEAR
+from forecourt.ml.linear import CANCELLED
 
 
 def fit_per_group(

@@ -1,20 +1,21 @@
 """Least-squares and elastic-net regression, fitted and cross-validated from moments."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from forecourt.functions.splitting import Split
 from forecourt.ml.features import Features, Term, weighted_sum
+from forecourt.ml.gram import Gram
 from forecourt.ml.moments import GroupedMoments, Moments, collect_moments
 from forecourt.ml.tuning import FoldScore, Search, Tuned
 
-# Standardised terms are taken to be collinear if a combination of them has less variance than this.
-COLLINEAR = 1e-12
-
 # The error variance of a perfect fit cancels only to about this share of its parts, and then counts as 0.
 CANCELLED = 1e-15
 
@@ -30,6 +31,10 @@ class LinearSetting(NamedTuple):
     l1_share: float = 0.0
     fit_intercept: bool = True
 
+    def parameters(self) -> dict[str, float]:
+        """The parameters by name."""
+        return self._asdict()
+
 
 LEAST_SQUARES = LinearSetting()
 
@@ -58,8 +63,9 @@ class LinearModel:
             return None
         used = moments.take([*self.terms, Term(self.label)])
         error = np.array([*self.coefficients, -1.0])
-        parts = used.covariance() * np.outer(error, error)
-        variance = parts.sum() if parts.sum() > CANCELLED * np.abs(parts).sum() else 0.0
+        variance = error @ used.covariance_times(error[:, None])[:, 0]
+        if variance <= CANCELLED * (np.abs(error) @ np.sqrt(used.variances)) ** 2:
+            variance = 0.0
         return float(np.sqrt(variance + (self.intercept + error @ used.mean) ** 2))
 
 
@@ -68,40 +74,59 @@ def fit_linear(
 ) -> LinearModel:
     """The best fit of ``label`` to ``terms``. A term that carries no information gets exactly 0."""
     used = moments.take([*terms, Term(label)])
-    covariance = used.covariance()
-    products = covariance if setting.fit_intercept else covariance + np.outer(used.mean, used.mean)
-    live = np.flatnonzero(np.diag(products)[:-1] > 0)
-    scale = np.sqrt(products[live, live])
-    gram = products[np.ix_(live, live)] / np.outer(scale, scale)
-    target = products[live, -1] / scale
-
-    solution, _, rank, _ = np.linalg.lstsq(gram, target, rcond=COLLINEAR)
+    # Without an intercept, products are taken about zero and not about the means.
+    origin = np.zeros_like(used.mean) if setting.fit_intercept else used.mean
+    scale = np.sqrt(used.variances + origin**2)
+    full, levels = _full_terms_and_levels(used, np.flatnonzero(scale[:-1] > 0))
+    live, columns = np.concatenate([full, levels]), np.append(full, len(terms))
+    products = (used.covariance(columns=columns) + np.outer(origin, origin[columns]))[live] / scale[live, None]
+    shares = used.mean[levels] / scale[levels]
+    gram = Gram(products[:, :-1] / scale[full], shares / scale[levels], shares * setting.fit_intercept)
+
+    solution, rank = gram.least_norm_solution(products[:, -1])
     if setting.penalty and solution.any():
-        spread = np.sqrt(covariance[live, live]) / scale
-        label_spread = np.sqrt(covariance[-1, -1]) or abs(used.mean[-1])
+        spread = np.sqrt(used.variances[live]) / scale[live]
+        label_spread = np.sqrt(used.variances[-1]) or abs(used.mean[-1])
         ridge = setting.penalty * (1 - setting.l1_share) * spread**2 / label_spread
         lasso = setting.penalty * setting.l1_share * spread
-        solution = _minimise_with_l1(gram + np.diag(ridge), target, lasso, solution)
+        solution = gram.plus_diagonal(ridge).minimise_with_l1(products[:, -1], lasso, solution)
 
     coefficients = np.zeros(len(terms))
-    coefficients[live] = solution / scale
+    coefficients[live] = solution / scale[live]
     intercept = used.mean[-1] - coefficients @ used.mean[:-1] if setting.fit_intercept else 0.0
     return LinearModel(tuple(terms), label, float(intercept), tuple(coefficients.tolist()), rank == len(terms))
 
 
 def cross_validate_linear(
-    by_fold: GroupedMoments, features: Features, label: str, settings: Sequence[LinearSetting], folds: range
+    spark: SparkSession,
+    by_fold: GroupedMoments,
+    features: Features,
+    label: str,
+    settings: Sequence[LinearSetting],
+    folds: range,
 ) -> Tuned:
-    """Score each setting on each of the ``folds`` from the others, then refit the best on all of them."""
-    terms = by_fold.predictors(features)
-    scores = []
-    for fold in folds:
-        held, others = by_fold[fold], by_fold.pooled(other for other in folds if other != fold)
-        for setting in settings:
-            rmse = fit_linear(others, terms, label, setting).rmse(held) if others.n else None
-            scores.append(FoldScore(setting, fold, others.n, held.n, rmse))
+    """Score each setting on each of the ``folds`` from the others, then refit the best on all of them.
+
+    The pairs of fold and setting are shared out between tasks.
+    """
+    terms, trials = by_fold.predictors(features), list(product(folds, settings))
+
+    def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for fold, setting in (trials[number] for number in batch["id"].to_pylist()):
+                others = by_fold.pooled(other for other in folds if other != fold)
+                found.append(fit_linear(others, terms, label, setting).rmse(by_fold[fold]) if others.n else None)
+            yield batch.append_column("rmse", pa.array(found, pa.float64()))
+
+    numbers = spark.range(len(trials), numPartitions=min(len(trials), spark.sparkContext.defaultParallelism))
+    rmse, training = dict(numbers.mapInArrow(errors, "id bigint, rmse double").collect()), by_fold.pooled(folds)
+    scores = (
+        FoldScore(setting, fold, training.n - by_fold[fold].n, by_fold[fold].n, rmse[number])
+        for number, (fold, setting) in enumerate(trials)
+    )
     search = Search.from_folds(settings, scores)
-    return Tuned(search, fit_linear(by_fold.pooled(folds), terms, label, search.best))
+    return Tuned(search, fit_linear(training, terms, label, search.best))
 
 
 def tune_linear(
@@ -109,34 +134,13 @@ def tune_linear(
 ) -> Tuned:
     """Cross-validate a whole grid on the training rows and refit its winner, in one pass over ``rows``."""
     by_fold = collect_moments(rows, features.plus(label), by=split.training_fold())
-    return cross_validate_linear(by_fold, features, label, settings, split.folds)
-
+    return cross_validate_linear(rows.sparkSession, by_fold, features, label, settings, split.folds)
 
-def _minimise_with_l1(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Minimise ``b @ gram @ b / 2 - target @ b + penalty @ |b|`` by an active-set search.
 
-    With the signs of ``b`` fixed the problem is a linear system. A coefficient that would change
-    sign leaves the set, and a zero one whose gradient beats its penalty joins it. Unlike coordinate
-    descent, this is exact and stays quick when terms are nearly collinear, as a year and a constant are.
-    """
-    gram = gram + np.eye(len(target)) * COLLINEAR / 100
-    tolerance = 1e-12 * np.abs(target).max()
-    current, signs = start, np.sign(start)
-    for _ in range(100 * len(target)):
-        active = signs != 0
-        optimum = np.zeros_like(current)
-        optimum[active] = np.linalg.solve(gram[np.ix_(active, active)], (target - penalty * signs)[active])
-        crossing = np.flatnonzero(optimum * signs < 0)
-        if crossing.size:
-            steps = current[crossing] / (current - optimum)[crossing]
-            current = current + steps.min() * (optimum - current)
-            leaving = crossing[steps.argmin()]
-            current[leaving] = signs[leaving] = 0
-            continue
-        current = optimum
-        pull = target - gram @ current
-        surplus = np.where(active, 0, np.abs(pull) - penalty)
-        if surplus.max() <= tolerance:
-            return current
-        signs[surplus.argmax()] = np.sign(pull[surplus.argmax()])
-    raise ArithmeticError("The elastic-net fit did not settle")
+def _full_terms_and_levels(moments: Moments, live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Set apart the levels of the column that has most, but for its commonest, so that they are not collinear."""
+    indicators = live[~moments.is_numeric[live]]
+    widest = [name for name, _ in Counter(moments.terms[at].column for at in indicators).most_common(1)]
+    levels = np.array([at for at in indicators if moments.terms[at].column in widest], np.int64)
+    levels = levels[np.argsort(moments.mean[levels])[:-1]]
+    return np.setdiff1d(live, levels), levels

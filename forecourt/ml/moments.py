@@ -2,13 +2,16 @@
 
 One aggregation gives the moments of every fold. Because moments of disjoint rows can be added, any
 number of fits and their errors on held-out folds follow without reading the rows again.
+
+Of two level indicators only the number of rows that have both is kept, and only if there are any. So
+moments grow with the levels and their combinations, not with the square of their number.
 """
 
 from collections import Counter
-from collections.abc import Hashable, Iterable, Sequence
-from dataclasses import dataclass
-from itertools import combinations, combinations_with_replacement
-from typing import NamedTuple
+from collections.abc import Hashable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import combinations, combinations_with_replacement, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +20,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import column
 from forecourt.functions.missing import is_finite, required_number
-from forecourt.ml.features import MAX_LEVELS, Features, Term, TooManyLevels, has_known_levels
-
-MAX_LEVEL_PAIRS = 200_000
+from forecourt.ml.features import Features, Term, has_known_levels
 
 # A deviation this small beside the mean is left over from merging partial means, and counts as none.
 NEGLIGIBLE_SPREAD = 1e-13
@@ -27,36 +28,74 @@ NEGLIGIBLE_SPREAD = 1e-13
 
 @dataclass(frozen=True)
 class Moments:
-    """The number of rows, the terms' means, and the sums of products of their deviations."""
+    """The number of rows, the terms' means, and the sums of products of their deviations.
+
+    ``scatter`` has those sums for every term with each numeric one. ``pairs`` has rows of two indicators'
+    positions and a number of rows that have both, in either order; a pair may be listed several times.
+    """
 
     terms: tuple[Term, ...]
     n: int
     mean: np.ndarray
     scatter: np.ndarray
+    pairs: np.ndarray = field(default_factory=lambda: np.zeros((0, 3), np.int64))
 
     @classmethod
     def empty(cls, terms: Sequence[Term]) -> "Moments":
         """The moments of no rows."""
-        return cls(tuple(terms), 0, np.zeros(len(terms)), np.zeros((len(terms), len(terms))))
+        n_numeric = sum(term.level is None for term in terms)
+        return cls(tuple(terms), 0, np.zeros(len(terms)), np.zeros((len(terms), n_numeric)))
+
+    @cached_property
+    def is_numeric(self) -> np.ndarray:
+        """Which terms are numbers and not indicators."""
+        return np.array([term.level is None for term in self.terms], bool)
+
+    @cached_property
+    def variances(self) -> np.ndarray:
+        """Each term's population variance, which is exactly zero for a constant one."""
+        variances = self.mean * (1 - self.mean)
+        variances[self.is_numeric] = np.diag(self.scatter[self.is_numeric]) / max(self.n, 1)
+        return variances * (variances > (NEGLIGIBLE_SPREAD * self.mean) ** 2)
 
     def __add__(self, other: "Moments") -> "Moments":
         if not self.n or not other.n:
             return self if self.n else other
-        n = self.n + other.n
-        gap = other.mean - self.mean
-        between = np.outer(gap, gap) * (self.n * other.n / n)
-        return Moments(self.terms, n, self.mean + gap * (other.n / n), self.scatter + other.scatter + between)
+        n, gap = self.n + other.n, other.mean - self.mean
+        scatter = self.scatter + other.scatter + np.outer(gap, gap[self.is_numeric]) * (self.n * other.n / n)
+        return Moments(self.terms, n, self.mean + gap * (other.n / n), scatter, np.vstack([self.pairs, other.pairs]))
 
     def take(self, terms: Sequence[Term]) -> "Moments":
         """The moments of some of the terms, in the order given."""
         position = {term: at for at, term in enumerate(self.terms)}
-        chosen = [position[term] for term in terms]
-        return Moments(tuple(terms), self.n, self.mean[chosen], self.scatter[np.ix_(chosen, chosen)])
-
-    def covariance(self, sample: bool = False) -> np.ndarray:
-        """The population or sample covariance matrix, with exact zeros for constant terms."""
-        varying = np.diag(self.scatter) > self.n * (NEGLIGIBLE_SPREAD * self.mean) ** 2
-        return self.scatter * np.outer(varying, varying) / max(self.n - sample, 1)
+        chosen = np.array([position[term] for term in terms], np.int64)
+        pairs = np.column_stack([self._places_among(chosen)[self.pairs[:, :2]], self.pairs[:, 2]])
+        scatter = self.scatter[np.ix_(chosen, self._scatter_columns(chosen))]
+        return Moments(tuple(terms), self.n, self.mean[chosen], scatter, pairs[(pairs >= 0).all(axis=1)])
+
+    def covariance(self, sample: bool = False, columns: np.ndarray | None = None) -> np.ndarray:
+        """The population or sample covariance matrix, or some of its ``columns``. Constant terms have zeros."""
+        chosen = np.arange(len(self.terms)) if columns is None else columns
+        shares, places = self.mean * ~self.is_numeric, self._places_among(chosen)
+        sums = np.outer(shares, -self.n * shares[chosen])
+        sums[chosen, places[chosen]] += self.n * shares[chosen]
+        first, second, n_both = self.pairs[places[self.pairs[:, 1]] >= 0].T
+        np.add.at(sums, (first, places[second]), n_both)
+        sums[self.is_numeric] = self.scatter[chosen].T
+        sums[:, self.is_numeric[chosen]] = self.scatter[:, self._scatter_columns(chosen)]
+        varying = self.variances > 0
+        return sums * np.outer(varying, varying[chosen]) / max(self.n - sample, 1)
+
+    def covariance_times(self, vectors: np.ndarray) -> np.ndarray:
+        """The population covariance matrix times the columns of ``vectors``, without building that matrix."""
+        varying, shares = (self.variances > 0)[:, None], self.mean * ~self.is_numeric
+        numbers, levels = (vectors * varying)[self.is_numeric], vectors * varying * ~self.is_numeric[:, None]
+        sums = self.scatter @ numbers + self.n * shares[:, None] * (levels - shares @ levels)
+        sums[self.is_numeric] += self.scatter.T @ levels
+        first, second, n_both = self.pairs.T
+        for total, vector in zip(sums.T, levels.T):
+            total += np.bincount(first, n_both * vector[second], len(total))
+        return sums * varying / max(self.n, 1)
 
     def level_counts(self, name: str) -> dict[str, int]:
         """The number of rows with each level of a categorical column that occurs."""
@@ -70,6 +109,14 @@ class Moments:
         """Whether a row's levels in all these categorical columns occur among the summarised rows."""
         return has_known_levels({name: self.level_counts(name) for name in columns})
 
+    def _places_among(self, chosen: np.ndarray) -> np.ndarray:
+        places = np.full(len(self.terms), -1)
+        places[chosen] = np.arange(len(chosen))
+        return places
+
+    def _scatter_columns(self, chosen: np.ndarray) -> np.ndarray:
+        return (np.cumsum(self.is_numeric) - 1)[chosen[self.is_numeric[chosen]]]
+
 
 @dataclass(frozen=True)
 class GroupedMoments:
@@ -94,26 +141,37 @@ class GroupedMoments:
 
 
 def collect_moments(
-    rows: DataFrame, features: Features, by: Column | None = None, weight: str | None = None
+    rows: DataFrame,
+    features: Features,
+    by: Column | None = None,
+    weight: str | None = None,
+    variances: Mapping[str, str] | None = None,
 ) -> GroupedMoments:
     """The moments of the numeric columns and of all level indicators, ``by`` a key with few values.
 
     Indicators are never built. Spark aggregates the numeric columns per pair of levels, and the
     indicators' moments follow from those groups. Numeric cells must be finite; a null level sets no
-    indicator. With a ``weight`` column, which counts rows, pass numeric columns that are centred.
-    """
-    groups = _collect_groups(rows, features, F.lit(True) if by is None else by, weight)
-    frequency = Counter()
-    by_part: dict[Hashable, list[_Group]] = {}
-    for group in groups:
-        frequency.update(dict.fromkeys(group.indicators, group.n))
-        by_part.setdefault(group.part, []).append(group)
-    if len(groups) > MAX_LEVEL_PAIRS or len(frequency) > MAX_LEVELS:
-        raise TooManyLevels(features.categorical)
+    indicator.
 
-    indicators = sorted(frequency, key=lambda term: (features.categorical.index(term.column), -frequency[term], term))
-    terms = (*map(Term, features.numeric), *indicators)
-    return GroupedMoments(terms, {part: _assemble(found, terms, features) for part, found in by_part.items()})
+    A row may stand for as many as its ``weight`` column says. Those of its numbers that are their means
+    then have their population ``variances`` in the columns named. Weighted sums lose precision on a
+    column whose mean is millions of times its spread, so centre such a one first.
+    """
+    groups = _collect_groups(rows, features, F.lit(True) if by is None else by, weight, variances or {})
+    terms, codes = tuple(map(Term, features.numeric)), np.empty((len(groups), len(features.categorical)), np.int64)
+    for at, name in enumerate(features.categorical):
+        levels, frequency = groups[f"c{at}"].to_pylist(), Counter()
+        for level, size in zip(levels, groups["n"].to_pylist()):
+            frequency[level] += size
+        ordered = sorted(frequency.keys() - {None}, key=lambda level: (-frequency[level], level))
+        positions = {level: position for position, level in enumerate(ordered, start=len(terms))}
+        codes[:, at] = [positions.get(level, -1) for level in levels]
+        terms += tuple(Term(name, level) for level in ordered)
+
+    parts: dict[Hashable, list[int]] = {}
+    for at, part in enumerate(groups["part"].to_pylist()):
+        parts.setdefault(part, []).append(at)
+    return GroupedMoments(terms, {part: _assemble(groups.take(own), codes[own], terms) for part, own in parts.items()})
 
 
 def vector_moments(rows: DataFrame, name: str, size: int) -> Moments:
@@ -143,66 +201,58 @@ def vector_moments(rows: DataFrame, name: str, size: int) -> Moments:
     return Moments(terms, int(n), origin + totals / n, products[1:, 1:] - np.outer(totals, totals) / n)
 
 
-class _Group(NamedTuple):
-    """The rows of one part that share a pair of levels, with the upper triangle of their scatter matrix."""
-
-    part: Hashable
-    indicators: list[Term]
-    n: int
-    means: list[float]
-    scatter: list[float]
-
-
-def _collect_groups(rows: DataFrame, features: Features, part: Column, weight: str | None) -> list[_Group]:
-    """All groups, or one more than ``MAX_LEVEL_PAIRS`` if there are too many."""
+def _collect_groups(
+    rows: DataFrame, features: Features, part: Column, weight: str | None, variances: Mapping[str, str]
+) -> pa.Table:
+    """The rows of each part that share a pair of levels, with the upper triangle of their scatter matrix."""
     numbers = {f"x{at}": required_number(name) for at, name in enumerate(features.numeric)}
     levels = {f"c{at}": column(name) for at, name in enumerate(features.categorical)}
-    inputs = {"part": part, "w": column(weight) if weight else F.lit(1), **numbers, **levels}
-    if weight:
-        mean, scatter = "sum(w * {0}) / sum(w)", "sum(w * {0} * {1}) - sum(w * {0}) * sum(w * {1}) / sum(w)"
-    else:
-        mean, scatter = "avg({0})", "covar_pop({0}, {1}) * sum(w)"
-    means = ", ".join(map(mean.format, numbers))
-    scatters = ", ".join(scatter.format(*pair) for pair in combinations_with_replacement(numbers, 2))
+    spreads = {f"vx{features.numeric.index(name)}": column(variance) for name, variance in variances.items()}
+    inputs = {"part": part, "w": column(weight) if weight else F.lit(1), **numbers, **levels, **spreads}
+
+    def scatter(a: str, b: str) -> str:
+        if not weight:
+            return f"covar_pop({a}, {b}) * sum(w)"
+        between = f"sum(w * {a} * {b}) - sum(w * {a}) * sum(w * {b}) / sum(w)"
+        within = f"sum(w * v{a})" if a == b and f"v{a}" in spreads else "0"
+        return f"IF(min({a}) < max({a}) AND min({b}) < max({b}), {between}, 0) + {within}"
+
+    means = ", ".join(f"sum(w * {alias}) / sum(w)" for alias in numbers)
+    scatters = ", ".join(scatter(*pair) for pair in combinations_with_replacement(numbers, 2))
     pairings = list(combinations(levels, 2)) or [levels]
-    found = (
+    return (
         rows.select(*inputs.values())
         .toDF(*inputs)
         .groupingSets([["part", *pairing] for pairing in pairings], "part", *levels)
-        .agg(*map(F.expr, ["sum(w)", f"array({means})", f"array({scatters})"]))
+        .agg(*map(F.expr, ["sum(w) AS n", f"array({means}) AS means", f"array({scatters}) AS scatter"]))
         .withColumns({alias: F.col(alias).cast("string") for alias in levels})
-        .take(MAX_LEVEL_PAIRS + 1)
+        .toArrow()
     )
-    return [
-        _Group(row.part, [Term(*term) for term in zip(features.categorical, row[1:]) if term[1] is not None], *row[-3:])
-        for row in found
-    ]
 
 
-def _assemble(groups: Sequence[_Group], terms: tuple[Term, ...], features: Features) -> Moments:
-    """Moments from groups that cover each row once per pair of categorical columns."""
-    n_numeric, n_categorical = len(features.numeric), len(features.categorical)
+def _assemble(groups: pa.Table, codes: np.ndarray, terms: tuple[Term, ...]) -> Moments:
+    """Moments from groups that cover each row once per pair of categorical columns.
+
+    ``codes`` holds the position among the terms of each group's level in each column, or -1.
+    """
+    n_categorical = codes.shape[1]
     covers_of_row = max(n_categorical * (n_categorical - 1) // 2, 1)
     covers_of_level = max(n_categorical - 1, 1)
 
-    sizes = np.array([group.n for group in groups])
-    means = np.array([group.means for group in groups], dtype=np.float64)
-    n = int(sizes.sum()) // covers_of_row
+    sizes = groups["n"].to_numpy()
+    means, triangles = (np.stack(groups[name].to_numpy()).astype(np.float64) for name in ("means", "scatter"))
+    n, n_numeric = int(sizes.sum()) // covers_of_row, means.shape[1]
     centre = np.average(means, axis=0, weights=sizes)
-    offsets = means - centre
+    excess = (means - centre) * sizes[:, None]
     within = np.zeros((n_numeric, n_numeric))
-    within[np.triu_indices(n_numeric)] = np.sum([group.scatter for group in groups], axis=0)
-    numeric = (within + np.triu(within, 1).T + (offsets.T * sizes) @ offsets) / covers_of_row
-
-    position = {term: at for at, term in enumerate(terms[n_numeric:])}
-    together = np.zeros((len(position), len(position)))
-    mixed = np.zeros((len(position), n_numeric))
-    for group, excess in zip(groups, offsets * sizes[:, None] / covers_of_level, strict=True):
-        for term in group.indicators:
-            mixed[position[term]] += excess
-            for other in group.indicators:
-                together[position[term], position[other]] += group.n
-    counts = np.diag(together) / covers_of_level
-    np.fill_diagonal(together, counts)
-    scatter = np.block([[numeric, mixed.T], [mixed, together - np.outer(counts, counts / n)]])
-    return Moments(terms, n, np.concatenate([centre, counts / n]), scatter)
+    within[np.triu_indices(n_numeric)] = triangles.sum(axis=0)
+
+    group, _ = np.nonzero(codes >= 0)
+    mean = np.bincount(codes[codes >= 0], sizes[group], len(terms)) / covers_of_level / n
+    mean[:n_numeric] = centre
+    scatter = np.zeros((len(terms), n_numeric))
+    scatter[:n_numeric] = (within + np.triu(within, 1).T + excess.T @ (means - centre)) / covers_of_row
+    np.add.at(scatter, codes[codes >= 0], excess[group] / covers_of_level)
+    each_order = [np.column_stack([codes[:, pairing], sizes]) for pairing in permutations(range(n_categorical), 2)]
+    pairs = np.array(each_order, np.int64).reshape(-1, 3)
+    return Moments(terms, n, mean, scatter, pairs[(pairs >= 0).all(axis=1)])

@@ -1,5 +1,6 @@
-"""Principal components of features that are few enough for their covariance matrix to be held."""
+"""Principal components from the moments of the features."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,6 +8,13 @@ import numpy as np
 from forecourt.ml.features import Term
 from forecourt.ml.moments import Moments
 
+# With more terms the same components are found by multiplying with the covariance matrix, which is not built.
+MAX_DENSE_TERMS = 1024
+KRYLOV_DEPTH = 12
+SPARE_VECTORS = 4
+MAX_RESTARTS = 2000
+RESIDUAL = 1e-11
+
 
 @dataclass(frozen=True)
 class Components:
@@ -35,16 +43,22 @@ def principal_components(moments: Moments, k: int, standardise: bool = False) ->
 
     With ``standardise``, terms are scaled to unit variance and constant ones are left out.
     """
-    terms, covariance = moments.terms, moments.covariance(sample=True)
     if standardise:
-        varying = np.flatnonzero(np.diag(covariance))
-        deviation = np.sqrt(covariance[varying, varying])
-        terms = tuple(terms[at] for at in varying)
-        covariance = covariance[np.ix_(varying, varying)] / np.outer(deviation, deviation)
-    variances, loadings = leading_eigenpairs(covariance, k)
+        moments = moments.take([term for term, variance in zip(moments.terms, moments.variances) if variance])
+        scale = moments.variances[:, None] ** -0.5
+    else:
+        scale = np.full((len(moments.terms), 1), np.sqrt(moments.n / max(moments.n - 1, 1)))
+
+    def times(vectors: np.ndarray) -> np.ndarray:
+        return scale * moments.covariance_times(scale * vectors)
+
+    if len(scale) <= MAX_DENSE_TERMS:
+        variances, loadings = leading_eigenpairs(scale * moments.covariance() * scale.T, k)
+    else:
+        variances, loadings = _krylov_eigenpairs(times, len(scale), k)
     for loading in loadings.T:
         loading *= np.sign(loading[np.abs(loading) >= np.abs(loading).max() - 1e-12][0])
-    return Components(terms, loadings, variances, float(np.trace(covariance)), moments.n)
+    return Components(moments.terms, loadings, variances, float(moments.variances @ scale[:, 0] ** 2), moments.n)
 
 
 def leading_eigenpairs(covariance: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,3 +74,17 @@ def leading_eigenpairs(covariance: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     vectors, singular, _ = np.linalg.svd(root)
     singular[singular < 1e-15 * singular.max(initial=0)] = 0
     return singular[:k] ** 2, vectors[:, :k]
+
+
+def _krylov_eigenpairs(times: Callable[[np.ndarray], np.ndarray], size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leading eigenpairs within a block of vectors and its next products, restarted until they hold."""
+    block = np.random.default_rng(0).standard_normal((size, k + SPARE_VECTORS))
+    for _ in range(MAX_RESTARTS):
+        basis = block
+        for _ in range(KRYLOV_DEPTH):
+            basis = np.linalg.qr(np.hstack([basis, times(basis[:, -block.shape[1] :])]))[0]
+        values, vectors = np.linalg.eigh(basis.T @ times(basis))
+        values, block = values[::-1][:k], basis @ vectors[:, ::-1][:, : k + SPARE_VECTORS]
+        if np.abs(times(block[:, :k]) - block[:, :k] * values).max() <= RESIDUAL * values[0]:
+            return np.maximum(values, 0), block[:, :k]
+    raise ArithmeticError("The principal components did not converge")

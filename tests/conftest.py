@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "5g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.checkpoint.dir": str(scratch / "shared"),
@@ -28,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -46,6 +49,11 @@ def dealership(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("dealership"), listings=samples.dealership_listings())
 
 
+@pytest.fixture(scope="session")
+def misspelt(tmp_path_factory):
+    return samples.write_tables(tmp_path_factory.mktemp("misspelt"), listings=samples.misspelt_listings())
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables())

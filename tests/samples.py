@@ -55,6 +55,18 @@ def advert(draw: random.Random, odd_share: float = 0.0) -> dict:
     return {name: draw.choice(ODD_VALUES[name]) if draw.random() < odd_share else sound[name] for name in sound}
 
 
+def misspelt_listings() -> list[dict]:
+    """Adverts at list prices, of which 3,000 each spell their fuel in a way of their own."""
+    draw, listings = random.Random(17), []
+    for key in range(6000):
+        age, mileage = draw.randrange(4), draw.choice([10_000, 60_000])
+        fuel = f"Diesel {key}" if key % 2 else draw.choice(["Diesel", "Petrol", "Hybrid"])
+        price = int(34000 * 0.6**age - mileage / 30 + 6000 * (fuel == "Hybrid") + 900 * (key < 8))
+        own = {"listing_id": key, "year": 2024 - age, "price": price, "mileage": mileage, "fuel_type": fuel}
+        listings.append(advert(draw) | own)
+    return listings
+
+
 def dealership_listings() -> list[dict]:
     """Enough adverts to measure a model's accuracy on, with an odd cell in about one row in eight."""
     draw = random.Random(11)

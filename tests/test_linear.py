@@ -10,11 +10,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
-from forecourt.ml import moments as moments_module
-from forecourt.ml.features import Features, Term, TooManyLevels
+from forecourt.ml.features import Features, Term
 from forecourt.ml.grouped_linear import fit_per_group
 from forecourt.ml.linear import LinearSetting, fit_linear, tune_linear
 from forecourt.ml.moments import Moments, collect_moments
+from forecourt.ml.tuning import parameter_grid
 from forecourt.plans import explanations, searches, validation
 from forecourt.plans.adverts import NARROW, NUMERIC, SPLIT, modelled_listings
 from tests import brute_force, samples
@@ -52,13 +52,26 @@ def test_moments_equal_those_of_explicit_indicators(spark, awkward, categorical)
     expected = moments_of(explicit[adverts.fold.isin([1, 3])])
     assert found.n == expected.n
     np.testing.assert_allclose(found.mean, expected.mean, rtol=1e-12)
-    np.testing.assert_allclose(found.scatter, expected.scatter, rtol=1e-9, atol=1e-8)
+    np.testing.assert_allclose(found.n * found.covariance(), expected.scatter, rtol=1e-9, atol=1e-8)
+    identity = np.eye(len(found.terms))
+    np.testing.assert_allclose(found.n * found.covariance_times(identity), expected.scatter, rtol=1e-9, atol=1e-8)
 
 
-def test_too_many_levels_are_refused_and_not_cut_off(spark, awkward, monkeypatch):
-    monkeypatch.setattr(moments_module, "MAX_LEVEL_PAIRS", 5)
-    with pytest.raises(TooManyLevels):
-        collect_moments(modelled_listings(spark, awkward), NARROW)
+def test_many_levels_reach_the_minimum_that_explicit_indicators_do(spark):
+    rows = spark.range(1500).selectExpr(
+        "2010 + id % 13 AS year", "string(IF(id % 3 = 0, hash(id) % 100, id % 2)) AS fuel", "string(id % 7) AS gear"
+    )
+    rows = rows.withColumn("price", F.expr("900 * year + pmod(hash(fuel), 300) + pmod(hash(year, fuel, gear), 900)"))
+    table, moments = rows.toPandas(), collect_moments(rows, Features(("year", "price"), ("fuel", "gear"))).pooled()
+    terms = [term for term in moments.terms if term.column != "price"]
+    explicit = pd.DataFrame({f"{name}{level}": table[name] == level if level else table[name] for name, level in terms})
+    explicit = explicit.astype(float)
+    for setting in parameter_grid(LinearSetting, penalty=[0, 0.01, 3], l1_share=[0.5, 1], fit_intercept=[True, False]):
+        model = fit_linear(moments, terms, "price", setting)
+        assert_is_minimum(explicit, table.price, model.intercept, model.coefficients, setting)
+    standardised = (explicit - explicit.mean()) / explicit.std()
+    shortest = np.linalg.lstsq(standardised, table.price - table.price.mean(), rcond=1e-9)[0] / explicit.std()
+    np.testing.assert_allclose(fit_linear(moments, terms, "price").coefficients, shortest, atol=1e-6)
 
 
 def test_gaps_that_were_not_cleaned_fail_the_fit(spark, awkward):
