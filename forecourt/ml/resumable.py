@@ -5,10 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql.types import StructType
 
-from forecourt.ml.trees.growth import TreeSetting
 from forecourt.ml.trees.learner import TreeLearner
+from forecourt.ml.trees.setting import TreeSetting
 from forecourt.ml.tuning import FoldScore
-from forecourt.session import local_table, map_concurrently
+from forecourt.session import local_table
 from forecourt.sources.stepwise import AppendedTable
 
 SCORE_SCHEMA = (
@@ -18,17 +18,17 @@ SCORE_SCHEMA = (
 
 
 def score_resumably(learner: TreeLearner, settings: Sequence[TreeSetting], folder: str) -> list[FoldScore]:
-    """Score the folds that the results table in ``folder`` lacks, storing each as it finishes; read all back.
+    """Run the fits whose scores the table in ``folder`` lacks, storing each as it finishes; read all back.
 
     Results are filed under a digest of the settings and the training data, so that scores from
     before a change to either are never mistaken for current ones.
     """
-    spark = learner.rows.sparkSession
-    digest = hashlib.sha256(repr((learner.fingerprint(), list(settings))).encode()).hexdigest()[:16]
+    spark, trials = learner.spark, learner.trials(settings, learner.folds)
+    digest = hashlib.sha256(repr((learner.fingerprint(), trials)).encode()).hexdigest()[:16]
     results = AppendedTable(spark, f"{folder}/scores-{digest}", StructType.fromDDL(SCORE_SCHEMA))
 
-    def score_and_store(fold: int) -> None:
-        results.write(fold, local_table(spark, learner.score_folds(settings, [fold]), results.schema).coalesce(1))
+    def score_and_store(step: int) -> None:
+        results.write(step, local_table(spark, learner.score(*trials[step]), results.schema).coalesce(1))
 
-    map_concurrently(spark, score_and_store, sorted(set(learner.folds) - set(results.finished())))
+    learner.side_by_side(score_and_store, [step for step in range(len(trials)) if not results.has(step)])
     return sorted(FoldScore(TreeSetting(*setting), *figures) for setting, *figures in results.read().collect())

@@ -11,8 +11,8 @@ from forecourt.functions.splitting import Split
 from forecourt.ml.features import Features
 from forecourt.ml.linear import LinearSetting, cross_validate_linear
 from forecourt.ml.moments import collect_moments
-from forecourt.ml.trees.growth import TreeSetting
 from forecourt.ml.trees.learner import TreeLearner
+from forecourt.ml.trees.setting import TreeSetting
 from forecourt.ml.tuning import Tuned, unmeasured_last
 from forecourt.session import map_concurrently
 
@@ -67,11 +67,11 @@ def _tune_all(rows: DataFrame, features: Features, label: str, grids: Mapping, s
 
     def tune_linear_families() -> list[Tuned]:
         by_fold = collect_moments(rows, features.plus(label), by=split.training_fold())
-        return [cross_validate_linear(by_fold, features, label, grid, split.folds) for grid in linear.values()]
+        return [cross_validate_linear(spark, by_fold, features, label, grid, split.folds) for grid in linear.values()]
 
     def tune_tree_families() -> list[Tuned]:
         learner = TreeLearner(rows, features, label, [setting for grid in trees.values() for setting in grid], split)
-        return map_concurrently(spark, learner.tune, trees.values())
+        return [learner.tune(grid) for grid in trees.values()]
 
     jobs = [job for job, families in [(tune_linear_families, linear), (tune_tree_families, trees)] if families]
     results = map_concurrently(spark, lambda job: job(), jobs)

@@ -4,17 +4,24 @@ import math
 from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import column, position_in
-from forecourt.ml.features import MAX_LEVELS, Features, Term, TooManyLevels
-from forecourt.ml.trees.growth import Axes
+from forecourt.ml.features import Features, Term
 from forecourt.operators.frequencies import Frequencies
 
 
+class Axes(NamedTuple):
+    """The number of bins of each feature. The first ``n_ordered`` are numeric, the rest categorical."""
+
+    sizes: tuple[int, ...]
+    n_ordered: int
+
+
 @dataclass(frozen=True)
 class Grid:
     """Each numeric feature's rising thresholds, and each categorical one's levels by falling frequency."""
@@ -84,17 +91,19 @@ class Grid:
         )
 
 
-def fit_grids(rows: DataFrame, features: Features, bin_counts: Collection[int]) -> dict[int, Grid]:
-    """A grid for each of the ``bin_counts``, from one pass over the features; labels play no part.
-
-    A numeric feature is cut at its exact quantiles, or at every value if it has few enough.
-    """
+def count_features(rows: DataFrame, features: Features, is_training: Column) -> Frequencies:
+    """Count, in one pass, the numbers of the training rows and the levels of all rows."""
     if len(features.columns) < len(features.numeric) + len(features.categorical):
         raise ValueError("A tree's feature is either numeric or categorical, not both")
-    counts = Frequencies.count(rows, features.columns)
-    if sum(counts.n_levels[name] for name in features.categorical) > MAX_LEVELS:
-        raise TooManyLevels(features.categorical)
+    numbers = {name: F.when(F.col("_training"), column(name)) for name in features.numeric}
+    return Frequencies.count(rows.withColumn("_training", is_training).withColumns(numbers), features.columns)
+
+
+def fit_grids(counts: Frequencies, features: Features, bin_counts: Collection[int]) -> dict[int, Grid]:
+    """A grid for each of the ``bin_counts``; labels play no part.
 
+    A numeric feature is cut at its exact quantiles, or at every value if it has few enough.
+    """
     few_valued = [name for name in features.numeric if counts.n_levels[name] <= max(bin_counts)]
     listed = _by_falling_frequency(counts, [*few_valued, *features.categorical])
     levels = {name: [found.level for found in listed[name]] for name in features.categorical}
@@ -111,7 +120,7 @@ def fit_grids(rows: DataFrame, features: Features, bin_counts: Collection[int])
 
 
 def _by_falling_frequency(counts: Frequencies, columns: list[str]) -> dict[str, list[Row]]:
-    """All levels of some columns, which must be known to have few."""
+    """All levels of some columns. A model holds them anyway."""
     collected = counts.table.where(F.col("column_name").isin(columns)).collect()
     collected.sort(key=lambda found: (-found.n_rows, found.level))
     return {name: [found for found in collected if found.column_name == name] for name in columns}

@@ -1,37 +1,47 @@
-"""Fitting and cross-validating tree models from one aggregation of the rows.
+"""Fitting and cross-validating tree models with Spark ML, from one aggregation of the rows.
 
-Spark reduces the rows to label statistics per fold and grid cell. That table is bounded by the
-grid, not by the data, and serves every setting, fold and tree: each fit is a task on it. Its size
-is checked, and a grid with too many occupied cells is left to Spark ML.
+A cell is one combination of feature bins. Squared-error splits depend only on each cell's row count
+and mean label, so single and boosted trees are grown on the cells, weighted by their counts, and are
+those that the rows would give. A forest draws a sample of the rows for each tree, so for it the binned
+rows are stored, once for all settings and folds.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import literal_array
 from forecourt.functions.missing import required_number
 from forecourt.functions.splitting import Split
 from forecourt.ml.features import Features
-from forecourt.ml.trees.grid import Grid, fit_grids
-from forecourt.ml.trees.growth import Cells, TreeSetting, grow_trees, held_out_errors
+from forecourt.ml.trees.grid import Grid, count_features, fit_grids
 from forecourt.ml.trees.model import NODE_SCHEMA, TreeModel
-from forecourt.ml.trees.sparkml import fit_with_spark_ml
+from forecourt.ml.trees.setting import TreeSetting
+from forecourt.ml.trees.sparkml import grown_nodes
 from forecourt.ml.tuning import FoldScore, Search, Tuned
-from forecourt.operators.evaluation import evaluate
+from forecourt.session import heap_bytes, local_table, map_concurrently
 from forecourt.storage import checkpoint
 
-# A task's split histograms have at most one entry per occupied cell and bin.
-MAX_HISTOGRAM_ENTRIES = 50_000_000
+# Spark ML holds an example as a number for each feature, and about this many more.
+VALUES_PER_EXAMPLE = 40
+VALUES_PER_PARTITION = 20_000_000
+MIN_PARTITIONS, MAX_PARTITIONS = 2, 1 << 17
+
+# Equal rows are stored with their count, in runs of at most this many that can go to different partitions.
+LONGEST_RUN = 4096
+
+# Spark ML keeps the trees that it is growing in the session's own process.
+HEAP_PER_FIT = 512 << 20
 
 
 class TreeLearner:
     """Fits tree models of ``label`` to the training rows of ``split``, or without one to all rows.
 
-    ``settings`` announces the bin counts that will be asked for. Features must not be null.
+    ``settings`` announces what will be asked for. Features must not be null. Test rows have no say in a
+    model beyond the list of levels, and neither has the way in which the rows are partitioned.
     """
 
     def __init__(
@@ -45,14 +55,26 @@ class TreeLearner:
     ):
         for setting in settings:
             setting.check()
-        self.label, self.seed = label, seed
+        self.spark, self.seed = rows.sparkSession, seed
         self.folds = split.folds if split else range(1)
-        self.grids = fit_grids(rows, features, sorted({setting.max_bins for setting in settings}))
-        self.rows = rows.withColumn("_fold", split.training_fold() if split else F.lit(0))
+        counts = count_features(rows, features, split.is_training() if split else F.lit(True))
+        self.grids = fit_grids(counts, features, sorted({setting.max_bins for setting in settings}))
         self.finest = Grid.overlay(self.grids.values())
+        self._codes = self.finest.code_columns
+
+        numbers = {name: required_number(name) for name in features.numeric}
+        marks = {"_fold": split.training_fold() if split else F.lit(0), "_y": required_number(label)}
+        located = self.finest.locate(rows.withColumns(marks | numbers))
+        self._binned = located.select("_fold", *self._codes, "_y", F.lit(1).alias("n"))
+        self._has_stored_rows = any(setting.kind == "forest" for setting in settings)
+        if self._has_stored_rows:
+            self._binned = checkpoint(self._dealt(self._in_runs(self._binned), min(counts.n_rows.values())))
+        figures = ["sum(n) AS n", "sum(n * _y) AS total", "sum(n * _y * _y) AS squares"]
         # Filtering after the checkpoint keeps the filter from hashing every key a second time.
-        self.cells = checkpoint(self._cell_statistics()).where(F.col("_fold").isNotNull())
-        self.fits_in_tasks = self._has_few_cells()
+        cells = checkpoint(self._binned.groupBy("_fold", *self._codes).agg(*map(F.expr, figures)))
+        self.cells = cells.where(F.col("_fold").isNotNull())
+        sizes = self.cells.groupBy("_fold").agg(F.sum("n"), F.count("*")).collect()
+        self._fold_sizes, self._n_cells = {fold: n for fold, n, _ in sizes}, sum(n_cells for *_, n_cells in sizes)
 
     def tune(self, settings: Sequence[TreeSetting]) -> Tuned:
         """Cross-validate the settings, and refit the best on all training rows."""
@@ -64,102 +86,78 @@ class TreeLearner:
         return Search.from_folds(settings, self.score_folds(settings, self.folds))
 
     def fit(self, setting: TreeSetting) -> TreeModel:
-        """Fit one setting. The trees of a forest are shared out between tasks."""
-        grid, seed = self.grids[setting.max_bins], self.seed
-        if not self.fits_in_tasks:
-            return fit_with_spark_ml(self.rows.where(F.col("_fold").isNotNull()), grid, self.label, setting, seed)
-        axes = grid.axes
-        n_cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = min(setting.num_trees, n_cores) if setting.kind == "forest" else 1
-
-        def grow(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-            numbers = range(key[0].as_py(), setting.num_trees, n_tasks)
-            trees = grow_trees(Cells.from_table(table, held=False), axes, setting, numbers, seed)
-            return pa.concat_tables(
-                pa.table({"tree": np.full_like(tree.node, number), **tree._asdict()})
-                for number, tree in zip(numbers, trees, strict=True)
-            )
-
-        nodes = self._run([(setting.max_bins, None)] * n_tasks, grow, NODE_SCHEMA)
-        return TreeModel(setting, grid, checkpoint(nodes))
+        """Fit one setting to all training rows."""
+        with self._grown(setting, None) as model:
+            return TreeModel(setting, model.grid, checkpoint(model.nodes))
 
     def score_folds(self, settings: Sequence[TreeSetting], folds: Sequence[int]) -> list[FoldScore]:
-        """Each setting's error on each of the ``folds`` when fitted to the other training rows.
-
-        Settings that differ only in depth or forest size are read off one set of trees.
-        """
-        if not self.fits_in_tasks:
-            return [self._score_with_spark_ml(setting, fold) for setting in settings for fold in folds]
-        families: dict[TreeSetting, list[int]] = {}
-        for position, setting in enumerate(settings):
-            families.setdefault(setting.family, []).append(position)
-        tasks = [(family.max_bins, fold, members) for family, members in families.items() for fold in folds]
-        axes, seed = {n_bins: grid.axes for n_bins, grid in self.grids.items()}, self.seed
-
-        def score(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-            n_bins, fold, members = tasks[key[0].as_py()]
-            fit, held = Cells.from_table(table, held=False), Cells.from_table(table, held=True)
-            errors = held_out_errors(fit, held, axes[n_bins], [settings[position] for position in members], seed)
-            counts = {"fold": fold, "n_fit": int(fit.n.sum()), "n_held": int(held.n.sum())}
-            repeated = {name: [count] * len(members) for name, count in counts.items()}
-            return pa.table({"position": members, **repeated, "rmse": pa.array(errors, pa.float64())})
-
-        schema = "position bigint, fold bigint, n_fit bigint, n_held bigint, rmse double"
-        scored = self._run([task[:2] for task in tasks], score, schema).collect()
-        found = {(position, fold): figures for position, fold, *figures in scored}
-        return [
-            FoldScore(setting, fold, *found.get((position, fold), (0, 0, None)))
-            for position, setting in enumerate(settings)
-            for fold in folds
-        ]
+        """Each setting's error on each of the ``folds`` when fitted to the other training rows."""
+        scored = self.side_by_side(lambda trial: self.score(*trial), self.trials(settings, folds))
+        found = {score[:2]: score for scores in scored for score in scores}
+        return [found[setting, fold] for setting in settings for fold in folds]
+
+    @staticmethod
+    def trials(settings: Sequence[TreeSetting], folds: Sequence[int]) -> list[tuple[list[TreeSetting], int]]:
+        """The fits that a search takes: one for each fold and family of settings that differ only in size."""
+        families: dict[TreeSetting, list[TreeSetting]] = {}
+        for setting in settings:
+            families.setdefault(setting.family, []).append(setting)
+        return [(family, fold) for family in families.values() for fold in folds]
+
+    def score(self, family: Sequence[TreeSetting], fold: int) -> list[FoldScore]:
+        """The errors on one fold of a family of settings, all read off the largest and deepest model."""
+        n_held = self._fold_sizes.get(fold, 0)
+        n_fit, errors = sum(self._fold_sizes.values()) - n_held, [None] * len(family)
+        if n_fit and n_held:
+            sizes = {name: max(getattr(setting, name) for setting in family) for name in ("max_depth", "num_trees")}
+            with self._grown(family[0]._replace(**sizes), fold) as model:
+                held = self._merged(self.cells.where(F.col("_fold") == fold), model.grid)
+                errors = model.errors(held, min(self._n_cells, model.grid.n_cells), family)
+        return [FoldScore(setting, fold, n_fit, n_held, rmse) for setting, rmse in zip(family, errors, strict=True)]
+
+    def side_by_side[T, R](self, fit: Callable[[T], R], items: Sequence[T]) -> list[R]:
+        """Run as many fits at a time as the session has memory for."""
+        return map_concurrently(self.spark, fit, items, max(1, heap_bytes(self.spark) // HEAP_PER_FIT))
 
     def fingerprint(self) -> int:
         """A number that changes when the training data does, whatever its order or partitioning."""
-        exact = F.xxhash64("_fold", *self.finest.code_columns, "n", "low", "high", F.col("total").cast("float"))
+        rounded = (F.col(name).cast("float") for name in ("total", "squares"))
+        exact = F.xxhash64("_fold", *self._codes, "n", *rounded)
         return self.cells.agg(F.xxhash64(F.bit_xor(exact), F.lit(self.seed))).first()[0]
 
-    def _cell_statistics(self) -> DataFrame:
-        numbers = {name: required_number(name) for name in self.finest.thresholds}
-        labelled = self.finest.locate(self.rows.withColumns({"_y": required_number(self.label), **numbers}))
-        return labelled.groupBy("_fold", *self.finest.code_columns).agg(
-            *_figures("count(*)", "sum(_y)", "sum(_y * _y)", "min(_y)", "max(_y)")
-        )
-
-    def _has_few_cells(self) -> bool:
-        limit = MAX_HISTOGRAM_ENTRIES // max(sum(grid.axes.sizes) for grid in self.grids.values())
-        if all(grid.n_cells <= limit for grid in self.grids.values()):
-            return True
-        return self.cells.select(self.finest.code_columns).distinct().count() <= limit
-
-    def _run(self, tasks: Sequence[tuple[int, int | None]], work: Callable, schema: str) -> DataFrame:
-        """Give each task, a (bin count, held-out fold), the cells of its grid with the other folds merged."""
-        codes, task = self.finest.code_columns, F.col("task")
-        held = F.col("_fold").eqNullSafe(literal_array([fold for _, fold in tasks], "int")[task])
-        own_bins = {}
-        for code, name in zip(codes, self.finest.thresholds):
-            by_task = [self.grids[n_bins].bins_of(self.finest, name) for n_bins, _ in tasks]
-            own_bins[code] = literal_array(by_task, "array<int>")[task][F.col(code)]
-        return (
-            self.cells.withColumn("task", F.explode(literal_array(range(len(tasks)), "int")))
-            .withColumns({"held": held, **own_bins})
-            .repartitionById(len(tasks), "task")
-            .groupBy("task", "held", *codes)
-            .agg(*_figures("sum(n)", "sum(total)", "sum(squares)", "min(low)", "max(high)"))
-            .groupBy("task")
-            .applyInArrow(work, schema)
-        )
-
-    def _score_with_spark_ml(self, setting: TreeSetting, fold: int) -> FoldScore:
-        sizes = dict(self.cells.groupBy("_fold").sum("n").collect())
-        n_held = sizes.pop(fold, 0)
-        rmse = None
-        if sizes and n_held:
-            others = self.rows.where(F.col("_fold") != fold)
-            model = fit_with_spark_ml(others, self.grids[setting.max_bins], self.label, setting, self.seed)
-            held = model.predict(self.rows.where(F.col("_fold") == fold))
-            rmse = evaluate(held, self.label, "prediction", ["rmse"]).first()[0]
-        return FoldScore(setting, fold, sum(sizes.values()), n_held, rmse)
-
-
-def _figures(*aggregates: str) -> list[Column]:
-    return [F.expr(aggregate).alias(name) for aggregate, name in zip(aggregates, Cells._fields[1:], strict=True)]
+    @contextmanager
+    def _grown(self, setting: TreeSetting, held_fold: int | None) -> Iterator[TreeModel]:
+        grid, folds = self.grids[setting.max_bins], [fold for fold in self._fold_sizes if fold != held_fold]
+        if not folds:
+            yield TreeModel(setting, grid, local_table(self.spark, [], NODE_SCHEMA))
+            return
+        if setting.kind != "forest":
+            cells = self._merged(self.cells.where(F.col("_fold").isin(folds)), grid)
+            weighted = cells.selectExpr(*self._codes, "total / n AS label", "n AS weight")
+            examples = self._dealt(weighted, min(self._n_cells, grid.n_cells))
+        elif self._has_stored_rows:
+            runs = self._rebinned(self._binned.where(F.col("_fold").isin(folds)), grid)
+            examples = runs.selectExpr(*self._codes, "_y AS label", "explode(array_repeat(1, int(n))) AS weight")
+        else:
+            raise ValueError("A forest has to be among the settings that the tree learner is made with")
+        with grown_nodes(examples, grid, setting, self.seed) as nodes:
+            yield TreeModel(setting, grid, nodes)
+
+    def _in_runs(self, binned: DataFrame) -> DataFrame:
+        counted = binned.groupBy("_fold", *self._codes, "_y").agg(F.count("*").alias("n"))
+        runs = counted.withColumn("before", F.expr(f"explode(sequence(0, n - 1, {LONGEST_RUN}))"))
+        return runs.withColumn("n", F.expr(f"least(n - before, {LONGEST_RUN})"))
+
+    def _dealt(self, examples: DataFrame, n_examples: int) -> DataFrame:
+        """The examples in partitions and in an order that only their content decides, as random draws follow those."""
+        n_values = n_examples * (VALUES_PER_EXAMPLE + sum(map(len, self.finest.levels.values())))
+        n_partitions = min(max(math.ceil(n_values / VALUES_PER_PARTITION), MIN_PARTITIONS), MAX_PARTITIONS)
+        return examples.repartition(n_partitions, *examples.columns).sortWithinPartitions(examples.columns)
+
+    def _rebinned(self, rows: DataFrame, grid: Grid) -> DataFrame:
+        own_bins = (literal_array(grid.bins_of(self.finest, name), "int") for name in grid.thresholds)
+        return rows.withColumns({code: bins[F.col(code)] for code, bins in zip(self._codes, own_bins)})
+
+    def _merged(self, cells: DataFrame, grid: Grid) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("n", "total", "squares"))
+        return self._rebinned(cells, grid).groupBy(self._codes).agg(*totals)

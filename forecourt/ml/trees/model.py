@@ -1,6 +1,7 @@
 """A fitted tree, forest or boosted model, held as a table of nodes."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 
@@ -11,14 +12,17 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import literal_array
 from forecourt.ml.trees.grid import Grid
-from forecourt.ml.trees.growth import LEAF, Tree, TreeSetting
+from forecourt.ml.trees.setting import TreeSetting
 from forecourt.operators.joins import FIELD_BYTES, Lookup
 from forecourt.session import local_table
 from forecourt.storage import checkpoint, read_json, write_json
 
-NODE_SCHEMA = "tree bigint, node bigint, axis bigint, code bigint, n_rows bigint, value double, gain double"
+# Ids run from 0, the root, within each tree. A leaf has ``LEAF`` for its children, axis and code.
+NODE_SCHEMA = "tree int, id int, left int, right int, axis int, code int, n_rows bigint, value double, gain double"
+LEAF = -1
 
 CELLS_PER_TASK = 250_000
+TREES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,14 @@ class TreeModel:
         """
         return self._look_up(self.grid.locate(rows), name).drop(*self.grid.code_columns)
 
+    def errors(self, cells: DataFrame, n_cells: int, parts: Sequence[TreeSetting]) -> list[float]:
+        """The RMSE of the first trees, cut off at a depth, that each of the ``parts`` asks for.
+
+        ``cells`` has the codes of the rows to be judged on, and their labels' ``n``, ``total`` and ``squares``.
+        """
+        rmse = "sqrt(greatest(sum(squares - 2 * part_{0} * total + n * part_{0} * part_{0}), 0) / sum(n))"
+        return list(self._predict_cells(cells, n_cells, parts).selectExpr(*map(rmse.format, range(len(parts)))).first())
+
     def partial_dependence(self, rows: DataFrame) -> DataFrame:
         """The mean prediction for ``rows`` when one numeric ``feature`` is moved into each of its bins.
 
@@ -63,13 +75,17 @@ class TreeModel:
         )
 
     def readable_nodes(self) -> DataFrame:
-        """The nodes with their split as a ``feature`` and ``threshold``, both null for a leaf."""
+        """The nodes with their split as a ``feature`` and ``threshold``, both null for a leaf.
+
+        The root is ``node`` 1, and the children of k are 2k and 2k + 1.
+        """
         splits = local_table(
             self.nodes.sparkSession,
             [(*place, term.name, threshold) for place, (term, threshold) in self.grid.splits().items()],
-            "axis bigint, code bigint, feature string, threshold double",
+            "axis int, code int, feature string, threshold double",
         )
-        named = self.nodes.join(F.broadcast(splits), ["axis", "code"], "left")
+        numbered = self.nodes.groupBy("tree").applyInArrow(_numbered, f"{NODE_SCHEMA}, node bigint")
+        named = Lookup.measure(splits).attach_to(numbered, ["axis", "code"], "left")
         return named.select("tree", "node", "feature", "threshold", "n_rows", "value")
 
     def importances(self) -> dict[str, float]:
@@ -104,23 +120,26 @@ class TreeModel:
         else:
             cells = checkpoint(located.select(codes).dropna().distinct())
             n_cells = cells.count()
-        predictions = checkpoint(self._predict_cells(cells, n_cells).withColumnRenamed("prediction", name))
+        predictions = checkpoint(self._predict_cells(cells, n_cells, [self.setting]).withColumnRenamed("part_0", name))
         return Lookup(predictions, n_cells * (len(codes) + 2) * FIELD_BYTES).attach_to(located, codes, "left")
 
-    def _predict_cells(self, cells: DataFrame, n_cells: int) -> DataFrame:
+    def _predict_cells(self, cells: DataFrame, n_cells: int, parts: Sequence[TreeSetting]) -> DataFrame:
         """Each task walks some of the trees with a bounded share of the cells; Spark adds up the results."""
-        axes, codes, max_depth = self.grid.axes, self.grid.code_columns, self.setting.max_depth
+        codes, n_ordered = self.grid.code_columns, self.grid.axes.n_ordered
+        names = [f"part_{number}" for number in range(len(parts))]
 
         def walk(some_cells: pa.Table, nodes: pa.Table) -> pa.Table:
             located = np.column_stack([some_cells[code].to_numpy() for code in codes])
-            nodes = nodes.sort_by("node")
-            owner, *fields = (nodes[field].to_numpy() for field in ("tree", *Tree._fields))
-            total = np.zeros(len(located))
-            for number in np.unique(owner):
-                total += Tree(*(field[owner == number] for field in fields)).predict(located, axes, max_depth)
-            return some_cells.select(codes).append_column("total", pa.array(total))
-
-        n_groves = min(self.setting.num_trees, cells.sparkSession.sparkContext.defaultParallelism)
+            totals, owners = np.zeros((len(parts), len(located))), nodes["tree"].to_numpy()
+            for number in np.unique(owners):
+                tree, depths = nodes.filter(owners == number).sort_by("id"), {part.max_depth for part in parts}
+                values = {depth: _values_reached(tree, located, n_ordered, depth) for depth in depths}
+                for total, part in zip(totals, parts):
+                    total += values[part.max_depth] * (number < part.num_trees)
+            given = some_cells.drop_columns("task")
+            return pa.table([*given.columns, *totals], names=[*given.column_names, *names])
+
+        n_groves = math.ceil(self.setting.num_trees / TREES_PER_TASK)
         n_shares = max(math.ceil(n_cells / CELLS_PER_TASK), 1)
         n_tasks = n_groves * n_shares
         first_task = F.pmod(F.hash(*codes), F.lit(n_shares)) * n_groves
@@ -130,6 +149,30 @@ class TreeModel:
             table.withColumn("task", F.explode(tasks)).repartitionById(n_tasks, "task").groupBy("task")
             for table, tasks in [(cells, tasks_of_cell), (self.nodes, tasks_of_tree)]
         ]
-        schema = ", ".join([*(f"{code} int" for code in codes), "total double"])
-        partial = sides[0].cogroup(sides[1]).applyInArrow(walk, schema)
-        return partial.groupBy(codes).agg((F.sum("total") / self.setting.n_votes).alias("prediction"))
+        schema = ", ".join([cells.schema.toNullable().toDDL(), *(f"{name} double" for name in names)])
+        carried = (F.max(name).alias(name) for name in cells.columns if name not in codes)
+        votes = ((F.sum(name) / part.n_votes).alias(name) for name, part in zip(names, parts))
+        return sides[0].cogroup(sides[1]).applyInArrow(walk, schema).groupBy(codes).agg(*carried, *votes)
+
+
+def _values_reached(tree: pa.Table, cells: np.ndarray, n_ordered: int, max_depth: int) -> np.ndarray:
+    """The value of the node at which each cell ends up within ``max_depth`` splits."""
+    left, right, axis, code, value = (tree[name].to_numpy() for name in ("left", "right", "axis", "code", "value"))
+    at, moving = np.zeros(len(cells), np.int64), np.arange(len(cells))
+    for _ in range(max_depth):
+        moving = moving[axis[at[moving]] != LEAF]
+        here = at[moving]
+        own = cells[moving, axis[here]]
+        goes_right = np.where(axis[here] < n_ordered, own > code[here], own == code[here])
+        at[moving] = np.where(goes_right, right[here], left[here])
+    return value[at]
+
+
+def _numbered(tree: pa.Table) -> pa.Table:
+    tree = tree.sort_by("id")
+    left, right = tree["left"].to_numpy(), tree["right"].to_numpy()
+    numbers, level = np.ones(len(tree), np.int64), np.zeros(1, np.int64)
+    while len(level := level[left[level] != LEAF]):
+        numbers[left[level]], numbers[right[level]] = 2 * numbers[level], 2 * numbers[level] + 1
+        level = np.concatenate([left[level], right[level]])
+    return tree.append_column("node", [numbers])

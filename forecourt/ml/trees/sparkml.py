@@ -1,73 +1,89 @@
-"""Growing trees with Spark ML, for grids with too many occupied cells for one task to hold.
+"""Growing trees with Spark ML on binned features, and reading them back as a table of nodes."""
 
-Spark ML passes over the rows for every depth of every fit, so this way is much slower, but it sets
-no limit on the number of cells. It learns from the same bins and gives the same kind of model.
-"""
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import column, literal_array
+from forecourt.functions.columns import literal_array
 from forecourt.ml.trees.grid import Grid
-from forecourt.ml.trees.growth import LEAF, TreeSetting
-from forecourt.ml.trees.model import TreeModel
-from forecourt.storage import OwnFolders, checkpoint, shared_folder
+from forecourt.ml.trees.model import LEAF
+from forecourt.ml.trees.setting import TreeSetting
+from forecourt.storage import OwnFolders, shared_folder
 
+# The features are binned already. Spark ML looks for their values in a sample of the square of its own
+# bin count, and this is the greatest count whose square it can hold, so that rare levels are seen too.
+SPARK_ML_BINS = 46_340
+
+# The split statistics that one task gathers at a time. Several fits run side by side.
+STATISTICS_MB = 64
+
+STORED_NODES = """
+    treeID int,
+    nodeData struct<
+        id: int, prediction: double, impurityStats: array<double>, gain: double, leftChild: int, rightChild: int,
+        split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>
+    >
+"""
+
+
+@contextmanager
+def grown_nodes(examples: DataFrame, grid: Grid, setting: TreeSetting, seed: int) -> Iterator[DataFrame]:
+    """Fit one setting to rows of the grid's codes, a ``label`` and a ``weight``. The nodes last for the block."""
+    spark, (sizes, n_ordered) = examples.sparkSession, grid.axes
+    fitted = _estimator(setting, seed).fit(_with_features(examples, grid))
 
-def fit_with_spark_ml(rows: DataFrame, grid: Grid, label: str, setting: TreeSetting, seed: int) -> TreeModel:
-    """Fit one setting on all of ``rows``."""
-    sizes, n_ordered = grid.axes
     # Each slot of the feature vector is an axis, with the level that it indicates or None for a number.
     slots = [(axis, None) for axis in range(n_ordered)]
     slots += [(axis, level) for axis in range(n_ordered, len(sizes)) for level in range(sizes[axis] - 1)]
-    codes = list(map(F.col, grid.code_columns))
-    values = [(codes[axis] if level is None else codes[axis] == level).cast("double") for axis, level in slots]
-    examples = grid.locate(rows).select(array_to_vector(F.array(*values)), column(label)).toDF("features", "label")
+    slot = F.get(literal_array(slots, "array<int>"), F.col("split.featureIndex"))
+    last_bin_left = F.floor(F.get("split.leftCategoriesOrThreshold", 0)).cast("int")
+    n_rows = F.col("impurityStats")[0]
 
-    fitted = _estimator(setting, seed).fit(examples)
     # The stored form of a Spark ML model is the only one in which Python can read its nodes.
-    scratch = OwnFolders(rows.sparkSession)
-    folder = scratch.make(f"{shared_folder(rows.sparkSession)}/trees")
-    fitted.save(folder)
-    stored = rows.sparkSession.read.parquet(f"{folder}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
+    scratch = OwnFolders(spark)
+    folder = scratch.make(f"{shared_folder(spark)}/forecourt/trees")
+    try:
+        fitted.save(folder)
+        stored = spark.read.schema(STORED_NODES).parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        yield stored.select(
+            F.col("treeID").alias("tree"),
+            "id",
+            F.col("leftChild").alias("left"),
+            F.col("rightChild").alias("right"),
+            F.coalesce(slot[0], F.lit(LEAF)).alias("axis"),
+            F.coalesce(slot[1], last_bin_left, F.lit(LEAF)).alias("code"),
+            n_rows.cast("bigint").alias("n_rows"),
+            (F.col("prediction") * F.get(literal_array(fitted.treeWeights, "double"), F.col("treeID"))).alias("value"),
+            (F.greatest("gain", F.lit(0.0)) * n_rows).alias("gain"),
+        )
+    finally:
+        scratch.remove_all_but(set())
 
-    slot = F.get(literal_array(slots, "array<bigint>"), F.col("split.featureIndex"))
-    last_bin_left = F.floor(F.get("split.leftCategoriesOrThreshold", 0))
-    numbers = stored.select("tree", "id", "leftChild", "rightChild").groupBy("tree")
-    nodes = stored.join(numbers.applyInPandas(_numbering(), "tree int, id int, node bigint"), ["tree", "id"]).select(
-        F.col("tree").cast("bigint"),
-        "node",
-        F.coalesce(slot[0], F.lit(LEAF)).alias("axis"),
-        F.coalesce(slot[1], last_bin_left, F.lit(LEAF)).alias("code"),
-        F.col("impurityStats")[0].cast("bigint").alias("n_rows"),
-        (F.col("prediction") * F.get(literal_array(fitted.treeWeights, "double"), F.col("tree"))).alias("value"),
-        (F.greatest("gain", F.lit(0.0)) * F.col("impurityStats")[0]).alias("gain"),
-    )
-    model = TreeModel(setting, grid, checkpoint(nodes))
-    scratch.remove_all_but(set())
-    return model
+
+def _with_features(examples: DataFrame, grid: Grid) -> DataFrame:
+    """Add a sparse vector of the bins and the level indicators. Its last slot is constant, so it is never empty."""
+    sizes, n_ordered = grid.axes
+    levels = {code: size for code, size in zip(grid.code_columns[n_ordered:], sizes[n_ordered:]) if size > 1}
+    for code, size in levels.items():
+        examples = examples.withMetadata(code, {"ml_attr": {"type": "nominal", "num_vals": size}})
+    indicators = [f"{code}_indicators" for code in levels]
+    if levels:
+        examples = OneHotEncoder(inputCols=list(levels), outputCols=indicators).fit(examples).transform(examples)
+    assembler = VectorAssembler(inputCols=[*grid.code_columns[:n_ordered], *indicators, "_zero"], outputCol="features")
+    # Without metadata every slot is split like a number, so the rows that have a level always go right.
+    return assembler.transform(examples.withColumn("_zero", F.lit(0))).withMetadata("features", {})
 
 
 def _estimator(setting: TreeSetting, seed: int) -> GBTRegressor | RandomForestRegressor:
-    shared = {"maxDepth": setting.max_depth, "maxBins": setting.max_bins, "seed": seed}
+    shared = {"maxDepth": setting.max_depth, "maxBins": SPARK_ML_BINS, "maxMemoryInMB": STATISTICS_MB}
+    shared |= {"weightCol": "weight", "seed": seed}
     if setting.kind == "boosted":
         # Spark ML fits twice the residual, the gradient of the squared loss.
         return GBTRegressor(maxIter=setting.num_trees, stepSize=setting.step_size / 2, **shared)
     if setting.kind == "forest":
-        return RandomForestRegressor(numTrees=setting.num_trees, **shared)
+        return RandomForestRegressor(numTrees=setting.num_trees, featureSubsetStrategy="onethird", **shared)
     return RandomForestRegressor(numTrees=1, bootstrap=False, featureSubsetStrategy="all", **shared)
-
-
-def _numbering():
-    """A self-contained function that numbers one tree's nodes, which Spark ML lists parents first."""
-
-    def number(tree: pd.DataFrame) -> pd.DataFrame:
-        numbers = {0: 1}
-        for parent in tree[tree.leftChild >= 0].sort_values("id").itertuples():
-            numbers[parent.leftChild], numbers[parent.rightChild] = 2 * numbers[parent.id], 2 * numbers[parent.id] + 1
-        return tree[["tree", "id"]].assign(node=tree.id.map(numbers))
-
-    return number

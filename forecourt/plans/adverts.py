@@ -7,7 +7,7 @@ from forecourt.functions.missing import has_levels
 from forecourt.functions.splitting import Split
 from forecourt.ml.features import Features
 from forecourt.ml.linear import LinearSetting
-from forecourt.ml.trees.growth import TreeSetting
+from forecourt.ml.trees.setting import TreeSetting
 from forecourt.ml.tuning import parameter_grid
 from forecourt.operators.cleaning import MeanFill
 from forecourt.sources.tables import LISTINGS

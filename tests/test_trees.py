@@ -1,15 +1,21 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
+from forecourt import storage
 from forecourt.ml.features import Features
 from forecourt.ml.resumable import score_resumably
+from forecourt.ml.study import compare_families
 from forecourt.ml.trees import learner as learner_module
 from forecourt.ml.trees import model as model_module
-from forecourt.ml.trees.growth import Cells, TreeSetting, held_out_errors
 from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.trees.model import TreeModel
+from forecourt.ml.trees.setting import TreeSetting
 from forecourt.operators.evaluation import evaluate
 from forecourt.plans import explanations, searches
 from forecourt.plans.adverts import NARROW, SPLIT, modelled_listings
@@ -27,7 +33,7 @@ def adverts(spark, small):
 
 @pytest.fixture(scope="module")
 def learner(adverts):
-    return TreeLearner(adverts, NARROW, "price", [SHALLOW_TREE], SPLIT)
+    return TreeLearner(adverts, NARROW, "price", [SHALLOW_TREE, SMALL_FOREST], SPLIT)
 
 
 def predictions(model, rows):
@@ -71,56 +77,81 @@ def test_every_node_describes_its_rows_and_takes_the_best_split(spark, source):
 
 
 @pytest.mark.parametrize("setting", [SHALLOW_TREE, SHORT_BOOSTING], ids=lambda setting: setting.kind)
-def test_spark_ml_grows_the_same_model_from_the_rows(adverts, learner, setting, monkeypatch):
-    monkeypatch.setattr(learner_module, "MAX_HISTOGRAM_ENTRIES", 0)
-    on_rows = TreeLearner(adverts, NARROW, "price", [setting], SPLIT)
-    assert learner.fits_in_tasks and not on_rows.fits_in_tasks
-    found, expected = learner.fit(setting), on_rows.fit(setting)
-    assert predictions(found, adverts) == pytest.approx(predictions(expected, adverts))
-    assert found.importances() == pytest.approx(expected.importances())
-    assert set(found.readable_nodes().drop("value").collect()) == set(expected.readable_nodes().drop("value").collect())
-    assert learner.score_folds([setting], [2])[0][1:] == pytest.approx(on_rows.score_folds([setting], [2])[0][1:])
-
-
-def test_bagging_cells_gives_the_error_of_bagging_rows(spark, medium):
+def test_weighted_cells_give_the_model_and_the_errors_that_the_rows_do(spark, adverts, learner, small, setting):
+    table = brute_force.modelled(small)
+    terms = brute_force.design(table)
+    for name, thresholds in learner.grids[setting.max_bins].thresholds.items():
+        terms[name] = np.searchsorted(thresholds, terms[name])
+    records = zip(table.index, map(Vectors.dense, terms.to_numpy()), table.price, table.fold.where(table.training, -1))
+    rows = spark.createDataFrame(records, ["listing_id", "features", "label", "fold"]).coalesce(1).cache()
+    estimator = DecisionTreeRegressor() if setting.kind == "tree" else GBTRegressor(maxIter=4, stepSize=0.15)
+    estimator.setMaxDepth(setting.max_depth)
+
+    expected = estimator.fit(rows.where("fold >= 0")).transform(rows).select("listing_id", "prediction")
+    assert predictions(learner.fit(setting), adverts) == pytest.approx(dict(expected.collect()))
+    held = estimator.fit(rows.where("fold NOT IN (-1, 2)")).transform(rows.where("fold = 2"))
+    expected = evaluate(held, "label", "prediction", ["n_rows", "rmse"]).first()
+    assert learner.score_folds([setting], [2])[0][-2:] == pytest.approx(tuple(expected))
+
+
+def test_each_tree_of_a_forest_learns_from_a_sample_of_real_rows(spark, monkeypatch):
+    monkeypatch.setattr(learner_module, "LONGEST_RUN", 7)
+    rows = spark.range(100).selectExpr("0 AS x", "IF(id < 3, 99999, 0) AS y")
     forest = SMALL_FOREST._replace(num_trees=60)
-    learner = TreeLearner(modelled_listings(spark, medium), NARROW, "price", [forest], SPLIT)
-    grid = learner.grids[forest.max_bins]
-
-    def one_cell_per_row(condition):
-        table = grid.locate(learner.rows.where(condition)).toPandas()
-        price = table.price.to_numpy(float)
-        return Cells(table[grid.code_columns].to_numpy(), np.ones(len(price), int), price, price**2, price, price)
+    roots = TreeLearner(rows, Features(("x",)), "y", [forest]).fit(forest).readable_nodes().toPandas()
+    n_dear = roots.value * roots.n_rows / 99999
+    np.testing.assert_allclose(n_dear, n_dear.round(), atol=1e-9)
+    assert (n_dear.mean(), roots.n_rows.mean(), roots.n_rows.std()) == pytest.approx((3, 100, 10), rel=0.25)
 
-    [on_rows] = held_out_errors(one_cell_per_row("_fold > 0"), one_cell_per_row("_fold = 0"), grid.axes, [forest], 1)
-    assert learner.score_folds([forest], [0])[0].rmse == pytest.approx(on_rows, rel=0.01)
 
+def test_one_row_is_enough(spark):
+    rows, grid = spark.range(1).selectExpr("'only' AS level", "5 AS y"), [SHALLOW_TREE, SHORT_BOOSTING]
+    learner = TreeLearner(rows, Features((), ("level",)), "y", grid)
+    assert [learner.fit(setting).predict(rows).first().prediction for setting in grid] == [5, 5]
 
-def test_the_forest_is_at_least_as_accurate_as_spark_mls(spark, medium, monkeypatch):
-    """Spark ML also draws features that cannot split a node, so its trees stop earlier."""
-    rows, table = modelled_listings(spark, medium), brute_force.modelled(medium)
-    [on_cells] = TreeLearner(rows, NARROW, "price", [SMALL_FOREST], SPLIT).score_folds([SMALL_FOREST], [0])
-    monkeypatch.setattr(learner_module, "MAX_HISTOGRAM_ENTRIES", 0)
-    [on_rows] = TreeLearner(rows, NARROW, "price", [SMALL_FOREST], SPLIT).score_folds([SMALL_FOREST], [0])
-    held = table.training & (table.fold == 0)
-    plane = brute_force.least_squares(table[brute_force.NUMERIC], table.price, table.training & ~held)
-    assert on_cells.rmse <= on_rows.rmse < 0.9 * brute_force.rmse(plane[held], table.price[held])
 
-
-@pytest.mark.parametrize("largest", [SHALLOW_TREE, SMALL_FOREST, SHORT_BOOSTING], ids=lambda setting: setting.kind)
+@pytest.mark.parametrize("largest", [SHALLOW_TREE, SHORT_BOOSTING], ids=lambda setting: setting.kind)
 def test_scores_read_off_shared_trees_equal_those_of_separate_fits(adverts, learner, largest):
     smaller = largest._replace(max_depth=largest.max_depth - 1, num_trees=max(largest.num_trees - 2, 1))
     together = learner.score_folds([smaller, largest], [0, 3])
-    assert together == learner.score_folds([smaller], [0, 3]) + learner.score_folds([largest], [0, 3])
+    apart = learner.score_folds([smaller], [0, 3]) + learner.score_folds([largest], [0, 3])
+    assert together == apart
     assert together[0].rmse != together[2].rmse
 
 
-def test_a_forest_depends_on_neither_partitioning_nor_test_prices(adverts, learner):
-    changed = adverts.withColumn("price", F.when(SPLIT.is_training(), F.col("price")).otherwise(0)).repartition(5)
-    other = TreeLearner(changed, NARROW, "price", [SMALL_FOREST], SPLIT)
+def test_a_smaller_forest_is_scored_as_the_first_trees_of_the_largest(adverts, learner):
+    smaller, held = SMALL_FOREST._replace(num_trees=4), adverts.where(SPLIT.training_fold() == 3)
+    scores = learner.score([smaller, SMALL_FOREST], 3)
+    with learner._grown(SMALL_FOREST, 3) as forest:
+        for setting, *_, rmse in scores:
+            first = TreeModel(setting, forest.grid, forest.nodes.where(F.col("tree") < setting.num_trees))
+            assert rmse == pytest.approx(evaluate(first.predict(held), "price", "prediction", ["rmse"]).first().rmse)
+    assert scores[0].rmse != scores[1].rmse
+
+
+def with_other_test_rows(adverts):
+    changes = {"price": F.lit(0), "year": F.col("year") - 30, "mileage": F.col("mileage") * 3 + 1}
+    kept = {name: F.when(SPLIT.is_training(), F.col(name)).otherwise(other) for name, other in changes.items()}
+    return adverts.withColumns(kept).repartition(5)
+
+
+def test_a_forest_depends_on_neither_partitioning_nor_test_rows(adverts, learner):
+    other = TreeLearner(with_other_test_rows(adverts), NARROW, "price", [SMALL_FOREST], SPLIT)
+    assert other.grids == learner.grids
     assert sorted(other.fit(SMALL_FOREST).nodes.collect()) == sorted(learner.fit(SMALL_FOREST).nodes.collect())
 
 
+def test_test_rows_have_no_say_in_the_tuning(adverts):
+    grids = {"tree": [SHALLOW_TREE, SHALLOW_TREE._replace(max_bins=9)], "forest": [SMALL_FOREST]}
+
+    def outcome(rows):
+        ranking = compare_families(rows, NARROW, "price", grids, replace(SPLIT, n_folds=2))
+        scores = {setting: rmse for entry in ranking for setting, rmse in entry.tuned.search.rmse.items()}
+        return scores | {("training", entry.tuned.search.best): entry.training["rmse"] for entry in ranking}
+
+    assert outcome(with_other_test_rows(adverts)) == pytest.approx(outcome(adverts), rel=1e-12)
+
+
 def test_a_forest_predicts_the_mean_of_its_trees_walked_by_hand(adverts, learner, small):
     model = learner.fit(SMALL_FOREST)
     nodes = {(node.tree, node.node): node for node in model.readable_nodes().collect()}
@@ -165,30 +196,35 @@ def test_an_unknown_level_gets_no_prediction(adverts, learner):
     assert evaluate(scored, "price", "prediction", ["n_rows"]).first().n_rows == 0
 
 
-def test_a_stopped_search_resumes_with_the_missing_folds(adverts, learner, tmp_path, monkeypatch):
-    grid, score_folds, scored = [SHALLOW_TREE, SMALL_FOREST], learner.score_folds, []
-    expected = sorted(score_folds(grid, SPLIT.folds))
+def test_a_stopped_search_resumes_in_a_new_session_with_the_missing_fits(spark, small, monkeypatch):
+    monkeypatch.setattr(searches, "FOREST_GRID", [TreeSetting("forest", 3, bins, n) for bins in (5, 9) for n in (2, 3)])
+    score, fits, is_cluster_lost = TreeLearner.score, [], True
 
-    def failing(settings, folds):
-        if folds[0] >= 3:
+    def watched(learner, family, fold):
+        if is_cluster_lost and family[0].max_bins == 9 and fold >= 2:
             raise ConnectionError("lost the cluster")
-        return score_folds(settings, folds)
-
-    def counting(settings, folds):
-        scored.extend(folds)
-        return score_folds(settings, folds)
+        fits.append(scores := score(learner, family, fold))
+        return scores
 
-    monkeypatch.setattr(learner, "score_folds", failing)
+    monkeypatch.setattr(TreeLearner, "score", watched)
     with pytest.raises(ConnectionError):
-        score_resumably(learner, grid, str(tmp_path))
-    monkeypatch.setattr(learner, "score_folds", counting)
-    assert score_resumably(learner, grid, str(tmp_path)) == expected
-    assert score_resumably(learner, grid, str(tmp_path)) == expected
-    assert sorted(scored) == [3, 4]
-
-    dearer = TreeLearner(adverts.withColumn("price", F.col("price") * 2), NARROW, "price", grid, SPLIT)
-    rescored = score_resumably(dearer, grid, str(tmp_path))
-    assert [score.rmse for score in rescored] == pytest.approx([2 * score.rmse for score in expected])
+        searches.forest_cv_results(spark, small)
+    assert len(fits) == 7
+
+    is_cluster_lost = False
+    monkeypatch.setattr(storage, "shared_folder", lambda spark: "/a/scratch/folder/that/is/gone")
+    resumed = searches.forest_cv_results(spark.newSession(), small).collect()
+    assert len(fits) == 10
+    stored = [(setting.num_trees, setting.max_bins, *figures) for scores in fits for setting, *figures in scores]
+    assert sorted(row[:-1] for row in resumed) == sorted(stored)
+
+
+def test_scores_of_other_data_are_not_taken_up(adverts, tmp_path):
+    def errors(rows):
+        learner = TreeLearner(rows, NARROW, "price", [SHALLOW_TREE], replace(SPLIT, n_folds=2))
+        return np.array([score.rmse for score in score_resumably(learner, [SHALLOW_TREE], str(tmp_path))])
+
+    assert 2 * errors(adverts) == pytest.approx(errors(adverts.withColumn("price", F.col("price") * 2)))
 
 
 @pytest.mark.parametrize("source", ["medium", "dealership"], indirect=True)
