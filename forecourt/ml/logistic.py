@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import column
 from forecourt.ml.features import Term, weighted_sum
 from forecourt.operators.encoding import Scaler
+from forecourt.reporting import report
 from forecourt.storage import checkpoint
 
+MAX_ITERATIONS = 50
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -31,7 +34,8 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], outcome: Column) -> L
     """Fit the boolean ``outcome`` by maximum likelihood. Constant features are left out.
 
     Rows with equal features and outcome are counted once, so that Spark ML's iterations read that
-    much smaller table and not the rows.
+    much smaller table and not the rows. Whether they converged is reported; they cannot if a plane
+    separates the outcomes.
     """
     patterns = checkpoint(
         rows.groupBy(*map(column, features), outcome.cast("double").alias("_outcome")).agg(F.count("*").alias("_n"))
@@ -44,7 +48,9 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], outcome: Column) -> L
         return LogisticModel(patterns.agg(F.coalesce(F.log(odds), certain)).first()[0], {})
 
     standardised = array_to_vector(F.array(*(scaler.scaled(name, centre=True) for name in varying)))
-    newton = GeneralizedLinearRegression(family="binomial", labelCol="_outcome", weightCol="_n", tol=1e-7, maxIter=50)
-    fit = newton.fit(patterns.select(standardised.alias("features"), "_outcome", "_n"))
+    newton = GeneralizedLinearRegression(family="binomial", labelCol="_outcome", weightCol="_n", tol=1e-7)
+    fit = newton.setMaxIter(MAX_ITERATIONS).fit(patterns.select(standardised.alias("features"), "_outcome", "_n"))
+    n_iterations = fit.summary.numIterations
+    report("logistic fit", {"iterations": n_iterations, "converged": n_iterations < MAX_ITERATIONS})
     slopes = {name: float(slope) / scaler.moments[name][1] for name, slope in zip(varying, fit.coefficients)}
     return LogisticModel(fit.intercept - sum(slope * scaler.moments[name][0] for name, slope in slopes.items()), slopes)

@@ -43,6 +43,13 @@ def drop_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows
 
 
+def require_complete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows, checked as they are read: a missing cell in ``columns`` fails the job. It costs no pass."""
+    for name in columns:
+        rows = rows.where(F.assert_true(~is_missing(rows.schema[name]), f"{name} has a missing cell").isNull())
+    return rows
+
+
 def drop_redeliveries(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """One row per ``key``, with ``columns``, where rows that share a key are exact copies.
 
@@ -73,8 +80,14 @@ class MeanFill:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "MeanFill":
         """Learn each column's mean: its integer part for an integer column, and 0 without values."""
-        means = rows.agg(*(F.zeroifnull(_fill_value(rows.schema[name])) for name in columns)).first()
-        return cls(dict(zip(columns, means, strict=True)))
+        return cls.fit_and_count(rows, columns)[0]
+
+    @classmethod
+    def fit_and_count(cls, rows: DataFrame, columns: Sequence[str]) -> tuple["MeanFill", int]:
+        """Learn the means, and count the rows in the same pass."""
+        figures = (F.zeroifnull(_fill_value(rows.schema[name])) for name in columns)
+        n_rows, *means = rows.agg(F.count("*"), *figures).first()
+        return cls(dict(zip(columns, means, strict=True))), n_rows
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill the gaps, keeping the columns' types."""

@@ -16,8 +16,8 @@ def typed_uploads(spark: SparkSession, source: str) -> DataFrame:
 
 def clean_listings(spark: SparkSession, source: str) -> DataFrame:
     """The uploaded adverts, typed, with the gaps in year and mileage filled by their means and checked."""
-    audit = cleaning.fill_and_audit(typed_uploads(spark, source), FILLED, before=ADVERT.names)
-    report("missing cells", {"before": audit.missing_before, "after": audit.missing_before | audit.missing_after})
+    audit = cleaning.fill_and_audit(typed_uploads(spark, source), FILLED, before=ADVERT.names, after=ADVERT.names)
+    report("missing cells", {"before": audit.missing_before, "after": audit.missing_after})
     return audit.rows
 
 
