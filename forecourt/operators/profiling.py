@@ -14,13 +14,11 @@ from forecourt.session import local_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Both settings keep a quartile's rank within 0.01% of the exact one, with a margin of two.
+# This size keeps a quartile's rank within 0.01% of the exact one, with a margin of two.
 KLL_SIZE = 65535
-PERCENTILE_ACCURACY = 20_000
 
-# Sketches are large, so these bound how many of them one task has to merge.
+# Sketches are large, so this bounds how many of them one task has to merge.
 MERGE_GROUPS = 1024
-MAX_SKETCHING_TASKS = 8192
 
 
 def describe_schema(rows: DataFrame) -> DataFrame:
@@ -125,22 +123,34 @@ def compare_profiles(base: DataFrame, other: DataFrame, columns: Sequence[str],
 def profile_groups(rows: DataFrame, group: str, measure: str, counted: str) -> DataFrame:
     """Per group: its size, the mean and quartiles of ``measure``, and the distinct values of ``counted``.
 
-    Only sketches cross the shuffle, so a very large group weighs little more than a small one.
+    Only sketches cross the shuffle, and they are merged in two tiers, so a very large group weighs
+    little more than a small one however many tasks the scan has.
     """
-    value = finite_or_null(rows.schema[measure])
-    sketched = (
-        rows.coalesce(MAX_SKETCHING_TASKS)
-        .groupBy(column(group))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count(value).alias("n_values"),
-            F.avg(value).alias("mean"),
-            F.percentile_approx(value, list(QUARTILES.values()), PERCENTILE_ACCURACY).alias("quartiles"),
-            approx_distinct(column(counted)).alias("approx_distinct"),
-        )
+    field = rows.schema[measure]
+    inputs = rows.select(
+        column(group).alias("key"),
+        (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"),
+        finite_or_null(field).cast("double").alias("value"),
+        hash_or_null(column(counted)).alias("hashed"),
     )
-    quartiles = [F.get("quartiles", position).alias(name) for position, name in enumerate(QUARTILES)]
-    return sketched.select(column(group), "n_rows", "n_values", "mean", *quartiles, "approx_distinct")
+    partials = inputs.groupBy("key", "merge_group").agg(
+        F.count("*").alias("n_rows"),
+        F.count("value").alias("n_values"),
+        F.sum("value").alias("total"),
+        F.kll_sketch_agg_double("value", KLL_SIZE).alias("quantiles"),
+        F.hll_sketch_agg("hashed", HLL_BITS).alias("distinct"),
+    )
+    merged = partials.groupBy("key").agg(
+        *(F.sum(name).alias(name) for name in ("n_rows", "n_values", "total")),
+        F.kll_merge_agg_double("quantiles", KLL_SIZE).alias("quantiles"),
+        F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("approx_distinct"),
+    )
+    sketch, mean = F.when(F.col("n_values") > 0, F.col("quantiles")), F.try_divide("total", "n_values").alias("mean")
+    quartiles = (
+        F.kll_sketch_get_quantile_double(sketch, F.lit(share)).try_cast(field.dataType).alias(name)
+        for name, share in QUARTILES.items()
+    )
+    return merged.select(F.col("key").alias(group), "n_rows", "n_values", mean, *quartiles, "approx_distinct")
 
 
 def constant_columns(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:

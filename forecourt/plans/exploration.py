@@ -54,9 +54,10 @@ def filter_recent_listings(spark: SparkSession, source: str) -> DataFrame:
 
 def sort_listings(spark: SparkSession, source: str) -> DataFrame:
     """Every advert's place in the whole table by rising year, and by rising mileage; ties go by id."""
-    adverts = filled_listings(spark, source).select(KEY, *FILLED, LABEL)
+    listings = LISTINGS.read(spark, source).select(KEY, *FILLED, LABEL)
+    fill, n_rows = MeanFill.fit_and_count(listings, FILLED)
     orders = {f"{name}_place": [F.col(name), F.col(KEY)] for name in FILLED}
-    return with_running_totals(adverts, orders, adverts.count())
+    return with_running_totals(fill.apply(listings), orders, n_rows)
 
 
 def describe_columns(spark: SparkSession, source: str) -> DataFrame:

@@ -4,17 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.functions.errors import PERCENT_MEASURES, REGRESSION_MEASURES
+from forecourt.ml.features import Features
 from forecourt.ml.linear import cross_validate_linear, tune_linear
 from forecourt.ml.logistic import fit_logistic
-from forecourt.ml.moments import collect_moments
-from forecourt.ml.study import compare_families
-from forecourt.ml.trees.growth import TreeSetting
+from forecourt.ml.moments import GroupedMoments, collect_moments
+from forecourt.ml.study import Contender, compare_families
 from forecourt.ml.trees.learner import TreeLearner
+from forecourt.ml.trees.setting import TreeSetting
 from forecourt.ml.tuning import Regressor, Tuned, unmeasured_last
+from forecourt.ml.wide_design import Projection
 from forecourt.ml.wide_pca import fit_wide_pca
-from forecourt.operators.cleaning import fill_and_audit
+from forecourt.operators.cleaning import require_complete
 from forecourt.operators.evaluation import evaluate, prediction_report
 from forecourt.operators.frequencies import Frequencies
 from forecourt.plans.adverts import (
@@ -36,7 +39,6 @@ from forecourt.plans.adverts import (
 )
 from forecourt.reporting import report
 from forecourt.session import local_table
-from forecourt.sources.tables import LISTINGS
 from forecourt.storage import checkpoint
 
 FAMILIES = {"linear": LINEAR_GRID, "forest": FOREST_GRID, "tree": TREE_GRID}
@@ -52,8 +54,15 @@ def linear_price_model(spark: SparkSession, source: str) -> DataFrame:
 
 def pca_price_model(spark: SparkSession, source: str) -> DataFrame:
     """Predictions and percent errors for the test adverts, from an elastic net on two principal components."""
-    adverts = _with_scores(modelled_listings(spark, source))
-    return _test_winner(adverts, tune_linear(adverts, SCORES, LABEL, LINEAR_GRID, SPLIT))
+    adverts = modelled_listings(spark, source)
+    projection, tuned = tune_on_components(adverts)
+    return _test_winner(projection.apply(adverts, SCORES.numeric), tuned)
+
+
+def tune_on_components(adverts: DataFrame) -> tuple[Projection, Tuned]:
+    """The first two principal components, and the elastic net cross-validated on them, from one pass."""
+    projection, by_fold = _moments_with_scores(adverts, SCORES)
+    return projection, cross_validate_linear(adverts.sparkSession, by_fold, SCORES, LABEL, LINEAR_GRID, SPLIT.folds)
 
 
 def forest_price_model(spark: SparkSession, source: str) -> DataFrame:
@@ -77,11 +86,10 @@ def pca_comparison(spark: SparkSession, source: str) -> DataFrame:
 
     One pass gathers the moments of both variants, so they share the split and the folds.
     """
-    adverts = _with_scores(modelled_listings(spark, source))
-    by_fold = collect_moments(adverts, NARROW.plus(*SCORES.numeric, LABEL), by=SPLIT.training_fold())
+    _, by_fold = _moments_with_scores(modelled_listings(spark, source), NARROW.plus(*SCORES.numeric))
     training, test = by_fold.pooled(SPLIT.folds), by_fold[None]
     errors = {
-        variant: cross_validate_linear(by_fold, features, LABEL, LINEAR_GRID, SPLIT.folds).model.rmse(test)
+        variant: cross_validate_linear(spark, by_fold, features, LABEL, LINEAR_GRID, SPLIT.folds).model.rmse(test)
         for variant, features in {"plain": NARROW, "pca": SCORES}.items()
     }
     better = min(errors, key=lambda variant: unmeasured_last(errors[variant]))
@@ -98,18 +106,15 @@ def model_leaderboard(spark: SparkSession, source: str) -> DataFrame:
     ``cv_rmse`` is the winning setting's mean over the folds, and ``train_rmse`` its error on the training
     adverts once refitted to them all. The other measures are taken on the test adverts.
     """
-    filled = fill_and_audit(LISTINGS.read(spark, source), FILLED).rows
     records = []
-    for place, entry in enumerate(compare_families(usable_for_models(filled), NARROW, LABEL, FAMILIES, SPLIT), 1):
+    for place, entry in enumerate(_study(spark, source), start=1):
         search = entry.tuned.search
-        report(f"{entry.family} cross-validation", search.records())
-        report(f"{entry.family} test errors", entry.test)
         records.append(
             (
                 entry.family,
                 entry.training["n_rows"],
                 entry.test["n_rows"],
-                str(search.best),
+                ", ".join(f"{name}={value}" for name, value in search.best.parameters().items()),
                 search.rmse[search.best],
                 entry.training["rmse"],
                 *(entry.test[measure] for measure in REGRESSION_MEASURES),
@@ -124,6 +129,20 @@ def model_leaderboard(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def winning_models(spark: SparkSession, source: str) -> DataFrame:
+    """Each family's winning parameters, and its mean, least and greatest absolute percent error on test adverts.
+
+    A parameter that a family does not have is null.
+    """
+    schema = StructType.fromDDL(
+        "family string, penalty double, l1_share double, fit_intercept boolean, num_trees int, max_depth int,"
+        " max_bins int, mean_abs_pct double, min_abs_pct double, max_abs_pct double"
+    )
+    entries = _study(spark, source)
+    figures = ({"family": entry.family, **entry.tuned.search.best.parameters(), **entry.test} for entry in entries)
+    return local_table(spark, [list(map(known.get, schema.names)) for known in figures], schema)
+
+
 def forest_calibration(spark: SparkSession, source: str) -> DataFrame:
     """The chart of price against prediction: the forest's test errors in bands of predicted price.
 
@@ -152,10 +171,26 @@ def high_price_classifier(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _with_scores(adverts: DataFrame) -> DataFrame:
-    pca = fit_wide_pca(adverts, WIDE, len(SCORES.numeric))
+def _study(spark: SparkSession, source: str) -> list[Contender]:
+    adverts = usable_for_models(require_complete(filled_listings(spark, source), FILLED))
+    ranking = compare_families(adverts, NARROW, LABEL, FAMILIES, SPLIT)
+    for entry in ranking:
+        report(f"{entry.family} cross-validation", entry.tuned.search.records())
+        report(f"{entry.family} test errors", entry.test)
+    return ranking
+
+
+def _moments_with_scores(adverts: DataFrame, features: Features) -> tuple[Projection, GroupedMoments]:
+    """The principal components, and each fold's moments of price and of features that may include the scores.
+
+    Both come from one aggregation, which has the prices' count, mean and variance by fold and features.
+    """
+    figures = F.count("*").alias("n"), F.avg(LABEL).alias(LABEL), F.var_pop(LABEL).alias("spread")
+    patterns = checkpoint(adverts.groupBy(*WIDE.columns, SPLIT.training_fold().alias("fold")).agg(*figures))
+    pca = fit_wide_pca(patterns, WIDE, len(SCORES.numeric), weight="n")
     report("variance shares", {f"pc{number}": share for number, _, share in pca.components.explained()})
-    return pca.projection.apply(adverts, SCORES.numeric)
+    scored = pca.projection.apply(patterns, SCORES.numeric)
+    return pca.projection, collect_moments(scored, features.plus(LABEL), F.col("fold"), "n", {LABEL: "spread"})
 
 
 def _tune_and_test_trees(adverts: DataFrame, grid: Sequence[TreeSetting]) -> DataFrame:

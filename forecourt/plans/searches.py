@@ -20,6 +20,7 @@ from forecourt.plans.adverts import (
     filled_listings,
     modelled_listings,
 )
+from forecourt.plans.price_models import tune_on_components
 from forecourt.session import local_table
 from forecourt.storage import unfinished_folder
 
@@ -30,6 +31,12 @@ def linear_cv_results(spark: SparkSession, source: str) -> DataFrame:
     return _linear_table(spark, search, "cv_rmse")
 
 
+def pca_cv_results(spark: SparkSession, source: str) -> DataFrame:
+    """The five-fold RMSE of every setting of the linear model on two principal components, with the winner marked."""
+    _, tuned = tune_on_components(modelled_listings(spark, source))
+    return _linear_table(spark, tuned.search, "cv_rmse")
+
+
 def holdout_grid_search(spark: SparkSession, source: str) -> DataFrame:
     """The linear grid on year and mileage, judged on the single 75/25 holdout instead of on folds."""
     priced = filled_listings(spark, source).dropna(subset=LABEL)
@@ -54,8 +61,8 @@ def tree_cv_results(spark: SparkSession, source: str) -> DataFrame:
 def forest_cv_results(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
     """The RMSE of every forest setting on every fold, with the winning setting marked.
 
-    Each fold's scores are stored as soon as they are known, in ``work_dir`` or else in the shared
-    folder. After a stop, the same call scores only the folds that are still missing.
+    There is one fit for each bin count and fold. Its scores are stored as soon as they are known, in
+    ``work_dir`` or else in the warehouse. After a stop, the same call runs only the fits that are missing.
     """
     learner = TreeLearner(modelled_listings(spark, source), NARROW, LABEL, FOREST_GRID, SPLIT)
     with nullcontext(work_dir) if work_dir else unfinished_folder(spark, "forest-search") as folder:

@@ -21,7 +21,10 @@ from tests.support import assert_same_table, plan_of
         (pca_explained_variance, 2),
         (searches.linear_cv_results, 2),
         (searches.forest_cv_results, 3),
-        (price_models.model_leaderboard, 6),
+        (price_models.pca_comparison, 2),
+        (price_models.pca_price_model, 3),
+        (exploration.sort_listings, 4),
+        (price_models.model_leaderboard, 5),
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )
@@ -68,6 +71,10 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small):
     assert "TakeOrderedAndProject" in plan_of(inspection.top_priced_listings(spark, small))
 
 
+def test_the_scan_for_sketches_may_have_any_number_of_tasks(spark, small):
+    assert "Coalesce" not in plan_of(per_model.per_model_profile(spark, small))
+
+
 def test_the_whole_table_is_never_ordered_in_one_partition(spark, small):
     assert "SinglePartition" not in plan_of(exploration.sort_listings(spark, small))
 

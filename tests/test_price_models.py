@@ -1,10 +1,14 @@
+from functools import cache
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.ml.linear import LinearSetting
 from forecourt.ml.logistic import fit_logistic
 from forecourt.ml.trees.learner import TreeLearner
+from forecourt.ml.trees.setting import TreeSetting
 from forecourt.plans import explanations, feed, price_models, searches, validation
 from forecourt.plans.adverts import FOREST, NARROW, SPLIT, modelled_listings
 from forecourt.reporting import capture_reports
@@ -19,6 +23,7 @@ HOLDOUT_JOBS = [
 ]
 
 
+@cache
 def run_and_check(spark, source, job):
     """The job's predictions and reports, once they are known to cover and describe the test adverts."""
     adverts = brute_force.modelled(source)
@@ -71,6 +76,8 @@ def test_reduced_model_is_close_to_least_squares_on_the_scores(spark, source, ad
     expected = brute_force.least_squares(scores, adverts.price, adverts.training)
     np.testing.assert_allclose(prediction, expected[prediction.index], atol=0.002 * adverts.price.std())
     assert reports["variance shares"]["pc1"] > 0.99
+    best = searches.pca_cv_results(spark, source).where("best").first()
+    assert best.cv_rmse == pytest.approx(brute_force.five_fold_rmse(adverts, scores), rel=1e-3)
 
 
 @pytest.mark.parametrize("source", ["small", "dealership"], indirect=True)
@@ -112,6 +119,7 @@ def test_every_test_advert_is_priced_on_odd_tables(spark, source, job):
         (price_models.forest_calibration, 0),
         (price_models.high_price_classifier, 0),
         (searches.linear_cv_results, 18),
+        (searches.pca_cv_results, 18),
         (searches.holdout_grid_search, 18),
         (searches.tree_cv_results, 4),
         (searches.forest_cv_results, 45),
@@ -144,6 +152,16 @@ def test_leaderboard_agrees_with_the_families_own_jobs(spark, source, adverts):
         assert len(reports[f"{row.family} cross-validation"]) == len(own["cross-validation"])
 
 
+def test_winners_come_with_their_own_parameters_and_percent_errors(spark, small, monkeypatch):
+    families = {"linear": [LinearSetting(0.5, 0.7)], "tree": [TreeSetting("tree", depth, 16) for depth in (1, 5)]}
+    monkeypatch.setattr(price_models, "FAMILIES", families)
+    with capture_reports() as reports:
+        linear, tree = sorted(price_models.winning_models(spark, small).collect())
+    assert linear[:7] == ("linear", 0.5, 0.7, True, None, None, None)
+    assert tree[:7] == ("tree", None, None, None, None, 5, 16)
+    assert tree.min_abs_pct < tree.mean_abs_pct == reports["tree test errors"]["mean_abs_pct"] < tree.max_abs_pct
+
+
 def test_the_forest_is_unbiased_in_every_well_filled_band(spark, medium):
     bands = price_models.forest_calibration(spark, medium).toPandas()
     assert bands.n_rows.sum() == (~brute_force.modelled(medium).training).sum()
