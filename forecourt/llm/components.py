@@ -18,7 +18,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """Every linked ``node`` but the least of its component, with that one as its ``root``.
 
     ``links`` has rows of a node and an array of its neighbours. Each task reduces the links it sees to
-    stars. Each round then moves edges on to their root's own root, which halves long chains, and
+    stars. Each pass then moves edges on to their root's own root, which halves long chains, and
     merges the stars that share a node. The edges into a root never have to meet in one task.
     """
     while True:
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
         if not unsettled.n_bytes:
             return edges
         lifted = unsettled.attach_to(edges, ["root"], "left")
-        # A node has at most one edge from each batch of the round before.
+        # A node has at most one edge from each batch of the pass before.
         links = lifted.groupBy("node").agg(F.collect_set(F.coalesce("above", "root")))
 
 

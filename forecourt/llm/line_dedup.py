@@ -5,8 +5,8 @@
 3. Send every set to the shards of its prefix tokens, where the filters of ``token_sets`` find candidates.
 4. Verify the candidates' Jaccard similarity on their own words.
 
-One earlier match settles a line, so a round asks for only a few candidates of each. Lines whose
-candidates all failed, and that may have more, go into another round, until there is none. A large
+One earlier match settles a line, so a pass asks for only a few candidates of each. Lines whose
+candidates all failed, and that may have more, go into another pass, until there is none. A large
 group of near copies thus costs no more than its size, and the result is that of comparing all pairs.
 """
 
@@ -98,7 +98,7 @@ def _token_counts(rows: DataFrame) -> np.ndarray:
 
 
 def _matched_lines(sets: DataFrame, texts: DataFrame, threshold: Fraction, work: Workspace) -> Iterator[DataFrame]:
-    """Round by round, the places of the sets that match an earlier one."""
+    """Pass by pass, the places of the sets that match an earlier one."""
     n_postings = sets.agg(F.sum(F.size("prefix"))).first()[0] or 0
     n_shards = min(shard_count(sets.sparkSession, n_postings * POSTING_BYTES), N_SLOTS)
     entry_pieces = _pieces(_postings_by_slot(sets, n_shards))
@@ -132,8 +132,8 @@ def _pieces(n_postings: np.ndarray) -> np.ndarray:
 class _Routes:
     """Sends postings to cells. A token has one shard, and a crowded shard is cut into several cells.
 
-    In the first round every set is both entry and probe in one cell of the shard, where nearly all near
-    copies find a match. Later rounds cut the entries and the open probes separately, and have a cell for
+    In the first pass every set is both entry and probe in one cell of the shard, where nearly all near
+    copies find a match. Later passes cut the entries and the open probes separately, and have a cell for
     each pair of pieces. They send only the tokens in the slots that are ``wanted`` by some probe.
     """
 
