@@ -5,6 +5,8 @@ but the last return the columns that they were given, so extra columns pass thro
 names. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from forecourt.llm.mixing import mix_sources
 from forecourt.llm.pieces import encode_pieces
 from forecourt.llm.text import WORD
 from forecourt.llm.tokenizing import tokenizer_file
+from forecourt.session import build_session
 from forecourt.storage import OwnFolders, shared_folder
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -83,3 +86,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         folders.remove_all_but({folder})
         docs = spark.read.schema(result.schema).parquet(folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="a folder that holds documents.parquet, or catalog:<database>")
+    parser.add_argument("output", help="a new folder for the result as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
