@@ -6,6 +6,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,22 +14,31 @@ from forecourt import plans, reporting, sources, streaming
 from forecourt.session import build_session
 from forecourt.storage import write_json
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The library's public functions of ``(spark, source)``, by name."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's public functions of ``(spark, source)``, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }
+
+
+def find_jobs() -> Jobs:
+    """The jobs on adverts."""
     jobs = {}
     for package in (sources, plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
-                    jobs[name] = function
+            jobs |= jobs_in(import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one and show or store its result and reports."""
-    jobs = find_jobs()
-    parser = argparse.ArgumentParser(prog="forecourt", description="Profile, clean and model vehicle adverts.")
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """List the jobs, by default those on adverts, or run one and show or store its result and reports."""
+    jobs = jobs or find_jobs()
+    parser = argparse.ArgumentParser(prog="forecourt", description="List the jobs, or run one of them.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run one job")
