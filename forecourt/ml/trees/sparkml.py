@@ -85,5 +85,6 @@ def _estimator(setting: TreeSetting, seed: int) -> GBTRegressor | RandomForestRe
         # Spark ML fits twice the residual, the gradient of the squared loss.
         return GBTRegressor(maxIter=setting.num_trees, stepSize=setting.step_size / 2, **shared)
     if setting.kind == "forest":
-        return RandomForestRegressor(numTrees=setting.num_trees, featureSubsetStrategy="onethird", **shared)
+        # Remembering each row's node spares sending all the trees to every task at every depth.
+        return RandomForestRegressor(numTrees=setting.num_trees, cacheNodeIds=True, **shared)
     return RandomForestRegressor(numTrees=1, bootstrap=False, featureSubsetStrategy="all", **shared)
