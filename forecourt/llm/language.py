@@ -169,6 +169,7 @@ def _balanced_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     languages = counts.orderBy(F.desc("n_texts"), "label").limit(max_rows).collect()
     quota = max_rows // max(len(languages), 1)
     shares = [(label, (1.5 * quota + 30) / max(n_texts, 1)) for label, n_texts in languages]
+    # There are at most max_rows shares to broadcast.
     screened = hashed.join(F.broadcast(local_table(rows.sparkSession, shares, "label string, share double")), "label")
     likely = screened.where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share")).drop("share").distinct()
     return top_rows(likely, [F.col("draw"), F.col("text")], quota, within=["label"]).drop("draw")

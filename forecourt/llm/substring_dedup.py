@@ -25,7 +25,7 @@ from forecourt.llm.shards import Shards, shard_count
 from forecourt.llm.spans import covered_words, gather_spans
 from forecourt.llm.suffix_screen import shared_windows
 from forecourt.llm.suffix_tree import Subtree, group_prefixes, prefix_hashes, suffix_labels
-from forecourt.llm.text import Words, sliced
+from forecourt.llm.text import Words, each_document_once, sliced
 from forecourt.llm.workspace import Workspace
 
 # What a suffix takes up besides its words, and what a word is taken to.
@@ -75,7 +75,7 @@ def _repeats(screened: DataFrame, n_suffixes: int, depth: int) -> DataFrame:
     crowded = _crowded_prefixes(screened, n_suffixes / min(n_shards * GROUPS_PER_SHARD, MAX_GROUPS), depth)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for batch in sliced(batches):
+        for batch in sliced(each_document_once(batches)):
             words = Words.of(batch["text"])
             starts, text = covered_words(words, batch["starts"], batch["lengths"])
             labels, order = suffix_labels(words, starts, depth)

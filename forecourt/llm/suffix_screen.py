@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from forecourt.llm.arrays import columns_of, least_in_group, mix, owners, ranges, run_offsets, spread
 from forecourt.llm.shards import Shards, shard_count
 from forecourt.llm.spans import gather_spans
-from forecourt.llm.text import Words, shingle_hashes, sliced
+from forecourt.llm.text import Words, each_document_once, shingle_hashes, sliced
 
 # Bytes of anchor records for each byte of prose, and the share of them that usually passes.
 ANCHOR_BYTES_PER_BYTE = 1.2
@@ -35,7 +35,7 @@ def shared_windows(texts: DataFrame, n_bytes: int, window: int) -> DataFrame:
 
 def _anchors(batches: Iterator[pa.RecordBatch], window: int, n_shards: int) -> Iterator[pa.Table]:
     anchor_words = max(1, window // 2)
-    for batch in sliced(batches):
+    for batch in sliced(each_document_once(batches)):
         words = Words.of(batch["text"])
         runs = shingle_hashes(words.hashes(), anchor_words)
         least = runs.copy()
@@ -60,10 +60,11 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int, n_shards: int) -> I
 
 def _shared(records: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Which records have an anchor that is known to be in two documents, and a number for each anchor."""
-    shard, anchor, doc, known = columns_of(records, "shard", "anchor", "doc", "is_shared")
+    shard, anchor, known = columns_of(records, "shard", "anchor", "is_shared")
     groups, distinct = pd.factorize(mix(shard.astype(np.int64) << 32 | anchor), size_hint=len(anchor))
     shared = np.zeros(len(distinct), bool)
-    shared[groups[known | (doc != least_in_group(doc, groups))]] = True
+    for identity in columns_of(records, "doc", "variant"):
+        shared[groups[known | (identity != least_in_group(identity, groups))]] = True
     return shared[groups], groups
 
 

@@ -39,6 +39,13 @@ def sliced(batches: Iterable[pa.RecordBatch], by: str = "text", size: int = SLIC
             yield batch[part]
 
 
+def each_document_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches without the rows that repeat the identity of another in the same batch."""
+    for batch in batches:
+        is_first = ~batch.select(["doc", "variant"]).to_pandas().duplicated().to_numpy()
+        yield batch if is_first.all() else batch.filter(is_first)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the texts, each followed by a line feed, and their offsets. Null counts as empty."""
     nothing, line_feed = (pa.scalar(value, pa.large_binary()) for value in (b"", b"\n"))

@@ -84,8 +84,9 @@ def write_token_files(
             )
 
     n_files = max(spark.sparkContext.defaultParallelism, math.ceil(docs.count() / DOCUMENTS_PER_FILE))
-    rows = Corpus(docs, text, key).identified.select(*IDENTITY, "doc_id", "text")
-    ordered = rows.repartitionByRange(n_files, *IDENTITY).sortWithinPartitions(*IDENTITY)
+    rows = Corpus(docs, text, key).identified.select(*IDENTITY, "doc_id", "text", F.spark_partition_id().alias("salt"))
+    # Repeated rows are interchangeable, so the salt may share a flood of them between files.
+    ordered = rows.repartitionByRange(n_files, *IDENTITY, "salt").sortWithinPartitions(*IDENTITY)
     numbered = ordered.select("doc_id", "text", F.spark_partition_id().alias("file"))
     bound_batches(spark)
     with default_settings(spark, RELEASE_SHUFFLES):

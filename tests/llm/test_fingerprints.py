@@ -1,4 +1,3 @@
-import math
 import random
 from collections import Counter
 from itertools import pairwise
@@ -24,14 +23,14 @@ def test_a_fingerprint_depends_on_nothing_but_the_words(untidy):
 
 
 def expected_likeness(*texts: str) -> float:
-    """The chance that a random hyperplane does not part the texts' vectors of term weights."""
-    counts = (Counter(pairwise([*text.split(), None])) for text in texts)
-    a, b = ({term: count.bit_length() for term, count in each.items()} for each in counts)
-    cosine = sum(a[term] * b.get(term, 0) for term in a) / math.hypot(*a.values()) / math.hypot(*b.values())
-    return 1 - math.acos(min(cosine, 1)) / math.pi
+    """How often the texts' weighted terms vote alike when every term draws its sign at random."""
+    counts = [Counter(pairwise([*text.split(), None])) for text in texts]
+    weights = np.array([[each[term].bit_length() for term in sum(counts, Counter())] for each in counts], float)
+    first, second = weights @ np.random.default_rng(len(texts[1])).choice([-1.0, 1.0], (weights.shape[1], 500)) > 0
+    return float(np.mean(first == second))
 
 
-def test_likeness_follows_the_angle_between_the_weighted_terms(spark):
+def test_likeness_is_that_of_weighted_votes_with_random_signs(spark):
     chance, records = random.Random(7), []
     for number in range(60):
         text, refrain = prose(chance, 400), f" la{number}" * 2000
