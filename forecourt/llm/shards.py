@@ -2,6 +2,8 @@
 
 Operators that make a record for every few words cannot afford a Spark row for each. Their tasks put
 the records for one shard into one compressed Arrow table, and Spark shuffles those.
+
+Parcels are opened in an order that their content decides, so a retried task repeats its output exactly.
 """
 
 import math
@@ -92,7 +94,7 @@ def _forwarded(parcels: DataFrame, n_shards: int, spans: list[int], combine: Ste
         return parcels
     width = spans[0] * FAN_OUT
     lane = F.col("destination") * width + F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(width))
-    arrived = parcels.repartitionById(min(n_shards, MAX_PARTITIONS), lane.cast("int"))
+    arrived = parcels.repartitionById(min(n_shards, MAX_PARTITIONS), lane.cast("int")).sortWithinPartitions("payload")
     repacked = arrived.mapInArrow(lambda batches: _packed(_opened(batches), spans[0], combine), PARCEL)
     return _forwarded(repacked, n_shards, spans[1:], combine)
 
@@ -140,4 +142,4 @@ def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _whole(group: pa.Table) -> pa.Table:
-    return pa.concat_tables(_opened(group.to_batches())).combine_chunks()
+    return pa.concat_tables(_opened(group.sort_by("payload").to_batches())).combine_chunks()
