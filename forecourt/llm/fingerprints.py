@@ -13,6 +13,7 @@ from forecourt.llm.arrays import mix, owners
 from forecourt.llm.corpus import Corpus, with_computed
 from forecourt.llm.hamming import BITS, bit_blocks, distance, majority_bits, mask_of, table_matches
 from forecourt.llm.text import SHINGLE_MULTIPLIER, Words
+from forecourt.storage import checkpoint
 
 # A table's key is made this many bits longer than it takes to number the fingerprints, using at most
 # this many blocks. Longer keys mean emptier buckets but more tables.
@@ -54,8 +55,8 @@ def near_fingerprints(rows: DataFrame, radius: int = 3, fingerprint: str = "fing
     """
     if not 0 <= radius <= BITS - MAX_KEY_BLOCKS:
         raise ValueError(f"The radius must be from 0 to {BITS - MAX_KEY_BLOCKS}")
-    distinct = rows.select(column(fingerprint).alias("fingerprint")).dropna().distinct()
-    masks = F.posexplode(literal_array(_table_masks(radius, rows.count()), "bigint")).alias("table", "mask")
+    distinct = checkpoint(rows.select(column(fingerprint).alias("fingerprint")).dropna().distinct())
+    masks = F.posexplode(literal_array(_table_masks(radius, distinct.count()), "bigint")).alias("table", "mask")
     entries = distinct.select("fingerprint", masks).selectExpr("`table`", "fingerprint & mask AS key", "fingerprint")
     found = table_matches(entries, entries, radius).groupBy("fingerprint")
     return found.agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("matches")))).alias("neighbours"))
