@@ -87,9 +87,12 @@ def with_computed(
             parts.append(pa.StructArray.from_arrays(typed, fields=fields))
         return pa.concat_arrays(parts)
 
-    # Catalyst would copy the function into any later filter on its result, but cannot copy a generator.
-    results = F.inline(F.array(F.arrow_udf(computed, struct)(*inputs)))
-    return rows.select(*(name for name in rows.columns if name not in struct.names), results)
+    return _with_fields(rows, F.arrow_udf(computed, struct)(*inputs), struct.names)
+
+
+def with_costly(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for expressions that must be evaluated only once for each row."""
+    return _with_fields(rows, F.struct(*(value.alias(name) for name, value in columns.items())), list(columns))
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -98,5 +101,10 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
+def _with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+    """Catalyst copies a plain expression into any later filter on its result, but cannot copy a generator."""
+    return rows.select(*(name for name in rows.columns if name not in names), F.inline(F.array(struct)))
+
+
 def _ordered_id() -> Column:
     return F.coalesce("doc_id", F.lit(LAST_ID))

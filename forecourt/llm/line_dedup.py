@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import shards, token_sets
 from forecourt.llm.arrays import columns_of, from_lists, offsets_of, owners, ranges, spread
-from forecourt.llm.corpus import IDENTITY, Corpus, bound_batches, with_computed
+from forecourt.llm.corpus import IDENTITY, Corpus, bound_batches, with_computed, with_costly
 from forecourt.llm.shards import Shards, shard_count
 from forecourt.llm.text import WORD, Words, sliced
 from forecourt.llm.token_sets import EARLIER, ENTRY, PLACE, PROBE, SLOT_BITS, slots_of
@@ -182,8 +182,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction, work: Wor
     pairs = pairs.where(F.struct(*PLACE) != F.struct(*earlier))
     places = pairs.select(F.inline(F.array(F.struct(*PLACE), F.struct(*earlier))))
     wanted = Lookup.measure(places.groupBy(*IDENTITY).agg(F.collect_set("line").alias("wanted")))
-    split = wanted.attach_to(texts, IDENTITY).select(*IDENTITY, "wanted", F.explode(F.array(F.split("text", "\n"))))
-    picked = F.transform("wanted", lambda line: F.struct(line.alias("line"), F.get("col", line).alias("content")))
+    split = with_costly(wanted.attach_to(texts, IDENTITY), lines=F.split("text", "\n"))
+    picked = F.transform("wanted", lambda line: F.struct(line.alias("line"), F.get("lines", line).alias("content")))
     lines = work.store(split.select(*IDENTITY, F.inline(picked)).dropDuplicates(list(PLACE)))
 
     def reaches(firsts: pa.Array, seconds: pa.Array) -> list[list[bool]]:
@@ -198,13 +198,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction, work: Wor
 
 
 def _with_kept_lines(rows: DataFrame) -> DataFrame:
-    lines = rows.withColumn("lines", F.split("text", "\n"))
+    split = with_costly(rows, lines=F.split("text", "\n"))
     blank = F.array_compact(F.transform("lines", lambda line, number: F.when(~line.rlike(WORD), number)))
-    chosen = lines.withColumn("kept", F.sort_array(F.concat(F.coalesce("kept", F.array()), blank)))
-    return chosen.withColumns(
-        {
-            "text": F.array_join(F.transform("kept", lambda number: F.get("lines", number)), "\n"),
-            "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint"),
-            "n_removed": F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0)).cast("bigint"),
-        }
+    return with_costly(
+        split.withColumn("kept", F.sort_array(F.concat(F.coalesce("kept", F.array()), blank))),
+        text=F.array_join(F.transform("kept", lambda number: F.get("lines", number)), "\n"),
+        n_lines=F.zeroifnull(F.array_size("lines")).cast("bigint"),
+        n_removed=F.zeroifnull(F.array_size("lines") - F.array_size("kept")).cast("bigint"),
     )

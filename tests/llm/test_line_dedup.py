@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 from forecourt.llm import jobs, line_dedup
 from forecourt.llm.line_dedup import dedup_lines
 from tests.llm.corpora import as_table, edited, lower_ascii, prose, stored_documents, words_of
+from tests.support import plan_of
 
 
 def all_pairs_result(docs: list, threshold: Fraction) -> Counter:
@@ -31,9 +32,10 @@ def all_pairs_result(docs: list, threshold: Fraction) -> Counter:
     return Counter(results[doc] for doc in docs)
 
 
-def test_the_job_matches_all_pairs(spark, small):
-    found = jobs.unrepeated_lines(spark, small).collect()
-    assert Counter(found) == all_pairs_result(stored_documents(small), Fraction(4, 5))
+def test_the_job_matches_all_pairs_and_splits_each_text_once(spark, small):
+    result = jobs.unrepeated_lines(spark, small)
+    assert plan_of(result.where("text != '' AND n_removed > 0")).count("split(") == 1
+    assert Counter(result.collect()) == all_pairs_result(stored_documents(small), Fraction(4, 5))
 
 
 def test_odd_rows_match_all_pairs_and_keep_their_columns(spark, untidy):
