@@ -17,6 +17,7 @@ from forecourt.llm.pieces import encode_pieces
 from forecourt.llm.substring_dedup import dedup_substrings
 from forecourt.llm.token_files import write_token_files
 from forecourt.llm.tokenizing import tokenizer_file
+from forecourt.reporting import report
 from forecourt.sources.catalog import Table
 from forecourt.storage import new_folder
 
@@ -40,9 +41,13 @@ def document_licenses(spark: SparkSession, source: str) -> DataFrame:
     return scan_licenses(_texts(spark, source)).drop("text")
 
 
-def token_checksums(spark: SparkSession, source: str) -> DataFrame:
-    """Write the corpus as token files, and read each document's place, length and checksum back from them."""
-    folder, tokenizer = new_folder(spark, "tokens"), tokenizer_file(WORD_TOKENIZER)
+def token_checksums(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and read each document's place, length and checksum back from them.
+
+    The files go to a new folder in ``work_dir``, or else in the shared folder, and its path is reported.
+    """
+    folder, tokenizer = new_folder(spark, "tokens", work_dir), tokenizer_file(WORD_TOKENIZER)
+    report("token files", folder)
     return write_token_files(_texts(spark, source), folder, tokenizer, END_OF_DOCUMENT, by_word=True).checksums()
 
 
