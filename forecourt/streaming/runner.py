@@ -82,7 +82,9 @@ def route(
                 tables[outlet].write(number, select(batch))
         finally:
             batch.unpersist()
-        publish()
+        # Publishing lists the whole folder, so it is not done for every batch.
+        if number == 0:
+            publish()
 
     drain(stream, work_dir, append)
     publish()
