@@ -5,8 +5,18 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.missing import has_levels, is_finite
 from forecourt.ml.features import Features
-from forecourt.operators.encoding import CategoryNumbers, LevelIndex, Scaler, feature_slots, one_hot
-from forecourt.plans.adverts import CATEGORICAL, FILLED, KEY, NARROW, SPLIT, WIDE, encodable_listings, filled_listings
+from forecourt.operators.encoding import CategoryNumbers, LevelIndex, Scaler, feature_slots, one_hot, with_feature_vector
+from forecourt.plans.adverts import (
+    CATEGORICAL,
+    FILLED,
+    KEY,
+    LABEL,
+    NARROW,
+    SPLIT,
+    WIDE,
+    encodable_listings,
+    filled_listings,
+)
 from forecourt.sources.tables import LISTINGS
 
 
@@ -32,6 +42,13 @@ def wide_features(spark: SparkSession, source: str) -> DataFrame:
     return _feature_slots(encodable_listings(spark, source), WIDE)
 
 
+def feature_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Each advert's price and its narrow features as one vector column, ready for any Spark ML estimator."""
+    adverts = encodable_listings(spark, source)
+    encoded = with_feature_vector(adverts, NARROW.numeric, LevelIndex.fit(adverts, NARROW.categorical))
+    return encoded.select(KEY, LABEL, "features")
+
+
 def standard_scale(spark: SparkSession, source: str) -> DataFrame:
     """Year and mileage at unit spread, uncentred and centred, so that mileage doesn't swamp later steps."""
     adverts = filled_listings(spark, source)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.splitting import Split
 from forecourt.operators.encoding import CategoryNumbers, LevelIndex, Scaler, feature_slots, with_feature_vector
+from forecourt.plans import features
 from forecourt.plans.adverts import WIDE, encodable_listings
 
 
@@ -36,6 +37,13 @@ def test_vectors_and_slots_equal_those_of_a_spark_ml_pipeline(adverts):
     }
 
 
+def test_the_vector_column_holds_the_narrow_features(spark, awkward):
+    vectors = {row.listing_id: row.features for row in features.feature_vectors(spark, awkward).collect()}
+    slots = features.narrow_features(spark, awkward).collect()
+    assert all(vectors[row.listing_id][row.slot] == row.slot_value for row in slots)
+    assert sum(vector.numNonzeros() for vector in vectors.values()) == len(slots)
+
+
 def test_unknown_levels_are_skipped_or_kept_and_a_single_level_has_no_slot(spark):
     known = spark.createDataFrame([("a", "x", 1.5), ("b", "x", 2.5), ("b", "x", 3.5)], ["letter", "only", "n"])
     new = spark.createDataFrame([("b", "x", 4.5), ("c", "x", 5.5), (None, "x", 6.5)], known.schema)

@@ -16,7 +16,7 @@ from forecourt.ml.linear import LinearSetting, fit_linear, tune_linear
 from forecourt.ml.moments import Moments, collect_moments
 from forecourt.ml.tuning import parameter_grid
 from forecourt.plans import explanations, searches, validation
-from forecourt.plans.adverts import NARROW, NUMERIC, SPLIT, modelled_listings
+from forecourt.plans.adverts import NUMERIC, SPLIT, modelled_listings
 from tests import brute_force, samples
 
 
