@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.missing import has_levels, is_finite
 from forecourt.ml.features import Features
-from forecourt.operators.encoding import CategoryNumbers, LevelIndex, Scaler, feature_slots, one_hot, with_feature_vector
+from forecourt.operators.encoding import (
+    CategoryNumbers,
+    LevelIndex,
+    Scaler,
+    feature_slots,
+    one_hot,
+    with_feature_vector,
+)
 from forecourt.plans.adverts import (
     CATEGORICAL,
     FILLED,
