@@ -27,6 +27,7 @@ from forecourt.llm.suffix_screen import shared_windows
 from forecourt.llm.suffix_tree import Subtree, group_prefixes, prefix_hashes, suffix_labels
 from forecourt.llm.text import Words, each_document_once, sliced
 from forecourt.llm.workspace import Workspace
+from forecourt.operators.joins import Lookup
 
 # What a suffix takes up besides its words, and what a word is taken to.
 RECORD_BYTES = 32
@@ -58,8 +59,7 @@ def dedup_substrings(
     n_bytes = corpus.rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     with Workspace(docs.sparkSession) as work:
         screened = work.keep(shared_windows(corpus.texts, n_bytes, window))
-        n_suffixes = screened.table.agg(F.sum("n_covered")).first()[0] or 0
-        repeats = work.keep(_repeats(screened.attach_to(corpus.texts, IDENTITY), n_suffixes, window))
+        repeats = work.keep(_repeats(corpus.texts, screened, window))
     marked = repeats.attach_to(corpus.identified, IDENTITY, "left")
     spans = F.zip_with("starts", "lengths", lambda first, size: F.struct(first.alias("start"), size.alias("length")))
     totals = {"n_removed": F.coalesce("n_covered", F.lit(0)), "repeats": F.coalesce(spans, F.array())}
@@ -69,10 +69,10 @@ def dedup_substrings(
     return corpus.restore(finished, "n_words", "n_removed", "repeats", text_as=text)
 
 
-def _repeats(screened: DataFrame, n_suffixes: int, depth: int) -> DataFrame:
-    spark = screened.sparkSession
+def _repeats(texts: DataFrame, screened: Lookup, depth: int) -> DataFrame:
+    spark, n_suffixes = texts.sparkSession, screened.table.agg(F.sum("n_covered")).first()[0] or 0
     n_shards = shard_count(spark, n_suffixes * (RECORD_BYTES + depth * WORD_BYTES))
-    crowded = _crowded_prefixes(screened, n_suffixes / min(n_shards * GROUPS_PER_SHARD, MAX_GROUPS), depth)
+    crowded = _crowded_prefixes(texts, screened.table, n_suffixes / min(n_shards * GROUPS_PER_SHARD, MAX_GROUPS), depth)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in sliced(each_document_once(batches)):
@@ -90,11 +90,12 @@ def _repeats(screened: DataFrame, n_suffixes: int, depth: int) -> DataFrame:
                 }
             )
 
-    groups = Shards.scatter(screened, suffixes, n_shards, partial(_settle, n_shards=n_shards))
+    settle = partial(_settle, n_shards=n_shards)
+    groups = Shards.scatter(screened.attach_to(texts, IDENTITY), suffixes, n_shards, settle)
     return gather_spans(groups, partial(_copies, depth=depth), shard_count(spark, n_suffixes * RECORD_BYTES))
 
 
-def _crowded_prefixes(screened: DataFrame, group_size: float, depth: int) -> pd.Index:
+def _crowded_prefixes(texts: DataFrame, screened: DataFrame, group_size: float, depth: int) -> pd.Index:
     """The prefixes that have more suffixes than a group should. They shape only the work, never the result."""
     stride = max(1, math.ceil(group_size / SAMPLES_PER_GROUP))
 
@@ -106,7 +107,8 @@ def _crowded_prefixes(screened: DataFrame, group_size: float, depth: int) -> pd.
             yield pa.record_batch({"prefix": prefix_hashes(words.hashes(), sampled, depth).view(np.int64)})
 
     phased = screened.withColumn("phase", F.pmod(F.xxhash64(*IDENTITY), F.lit(stride))).where("phase < n_covered")
-    counts = phased.mapInArrow(prefixes, "prefix bigint").groupBy("prefix").count()
+    chosen = Lookup.measure(phased).attach_to(texts, IDENTITY)
+    counts = chosen.mapInArrow(prefixes, "prefix bigint").groupBy("prefix").count()
     found = counts.where(F.col("count") > SAMPLES_PER_GROUP).select("prefix").toArrow()
     return pd.Index(found["prefix"].to_numpy().view(np.uint64))
 

@@ -7,9 +7,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.llm import jobs, jobs_sql
+from forecourt.llm import jobs, jobs_sql, substring_dedup
+from forecourt.llm.arrays import ranges
 from forecourt.llm.substring_dedup import dedup_substrings
-from forecourt.llm.suffix_tree import Subtree
+from forecourt.llm.suffix_tree import Subtree, group_prefixes
+from forecourt.llm.text import Words
 from tests.llm.corpora import as_table, words_of
 from tests.support import assert_matches_sql
 
@@ -70,5 +72,16 @@ def test_crowded_prefixes_and_very_frequent_windows(spark, as_if_large):
     assert all(row.text == " ".join(row.text.split()) for row in rows)
 
 
+def test_prefixes_are_lengthened_until_their_groups_are_small(spark):
+    chance = random.Random(13)
+    texts = [" ".join(f"the {chance.randrange(10**6)}" for _ in range(50)) for _ in range(100)]
+    rows = as_table(spark, enumerate(texts), "doc bigint, text string").selectExpr("*", "0L AS variant")
+    spans = rows.selectExpr("doc", "variant", "array(0) AS starts", "array(96) AS lengths", "96L AS n_covered")
+    crowded, words = substring_dedup._crowded_prefixes(rows, spans, 200, 5), Words.of(pa.array(texts))
+    groups = group_prefixes(words.hashes(), ranges(words.offsets[:-1], words.counts - 4), 5, crowded)
+    assert len(crowded) == 1
+    assert max(Counter(groups).values()) <= 200
+
+
 def test_an_empty_table_stays_empty(no_documents):
     assert dedup_substrings(no_documents).collect() == []
