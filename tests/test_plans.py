@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.plans import cleansing, exploration, features, inspection, per_model, price_models, searches, validation
+from forecourt.plans.adverts import FOREST_GRID, TREE
 from forecourt.plans.components import pca_explained_variance
 from forecourt.sources.catalog import Table
 from tests.support import assert_same_table, plan_of
@@ -39,6 +40,11 @@ def test_the_table_is_read_only_a_few_times(spark, small, job, passes, monkeypat
     # No filter is moved beneath a nondeterministic function, so this one sees every row that is read.
     counted = F.udf(count_row, "boolean").asNondeterministic()
     monkeypatch.setattr(Table, "read", lambda *arguments: read(*arguments).where(counted("listing_id")))
+    # The passes depend on the kinds of model and not on their depth.
+    forests = [setting._replace(max_depth=2) for setting in FOREST_GRID if setting.max_bins < 30]
+    monkeypatch.setattr(searches, "FOREST_GRID", forests)
+    monkeypatch.setitem(price_models.FAMILIES, "forest", forests)
+    monkeypatch.setitem(price_models.FAMILIES, "tree", [TREE._replace(max_depth=2)])
     job(spark, small).collect()
     assert rows_read.value == passes * n_rows
 
