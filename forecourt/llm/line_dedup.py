@@ -35,7 +35,7 @@ STRIPE = "stripe int, counts binary"
 POSTING_BYTES = 80
 
 FIRST_QUOTA = 3
-QUOTA_GROWTH = 16
+QUOTA_GROWTH = 128
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -59,7 +59,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", te
         lines = corpus.texts.mapInArrow(sign, token_sets.SIGNATURE)
         first = F.min(F.struct(*PLACE, "size", "prefix", "bitmap")).alias("first")
         sets = work.store(lines.groupBy("digest", "check").agg(first).select("first.*"))
-        matched = reduce(DataFrame.union, _matched_lines(sets, corpus.texts, ratio, work))
+        matched = reduce(DataFrame.union, _matched_lines(sets, corpus, ratio, work))
         survivors = sets.select(*PLACE).join(matched, list(PLACE), "anti")
         kept = work.keep(survivors.groupBy(*IDENTITY).agg(F.collect_list("line").alias("kept")))
     rewritten = _with_kept_lines(kept.attach_to(corpus.identified, IDENTITY, "left"))
@@ -97,7 +97,7 @@ def _token_counts(rows: DataFrame) -> np.ndarray:
     return scale.ravel()
 
 
-def _matched_lines(sets: DataFrame, texts: DataFrame, threshold: Fraction, work: Workspace) -> Iterator[DataFrame]:
+def _matched_lines(sets: DataFrame, corpus: Corpus, threshold: Fraction, work: Workspace) -> Iterator[DataFrame]:
     """Pass by pass, the places of the sets that match an earlier one."""
     n_postings = sets.agg(F.sum(F.size("prefix"))).first()[0] or 0
     n_shards = min(shard_count(sets.sparkSession, n_postings * POSTING_BYTES), N_SLOTS)
@@ -107,10 +107,9 @@ def _matched_lines(sets: DataFrame, texts: DataFrame, threshold: Fraction, work:
         search = partial(token_sets.candidates, threshold=threshold, quota=quota)
         found = Shards.scatter(asking, routes.postings, routes.n_cells).gather(search, token_sets.CANDIDATE)
         pairs = work.store(found.groupBy(*PLACE, *EARLIER).agg(F.max("cut_off").alias("cut_off")))
-        matched = work.store(_verified(pairs, texts, threshold, work))
-        yield matched
-        unsettled = pairs.where("cut_off").select(*PLACE).distinct().join(matched, list(PLACE), "anti")
-        still_open = Lookup.measure(unsettled.withColumn("is_open", F.lit(True)))
+        verdicts = work.store(_verdicts(pairs, corpus, threshold, work))
+        yield verdicts.where("is_match").select(*PLACE)
+        still_open = Lookup.measure(verdicts.where("cut_off AND NOT is_match").selectExpr(*PLACE, "true AS is_open"))
         if not still_open.n_bytes:
             return
         asking = still_open.attach_to(sets, PLACE, "left")
@@ -176,15 +175,11 @@ class _Routes:
         yield PROBE, sent, salt[sent] % down[sent] * across[sent] + ranges(0, copies)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
-    """The places of the lines that reach the threshold with one of their candidates."""
-    earlier = [F.col(other).alias(name) for name, other in zip(PLACE, EARLIER)]
-    pairs = pairs.where(F.struct(*PLACE) != F.struct(*earlier))
-    places = pairs.select(F.inline(F.array(F.struct(*PLACE), F.struct(*earlier))))
-    wanted = Lookup.measure(places.groupBy(*IDENTITY).agg(F.collect_set("line").alias("wanted")))
-    split = with_costly(wanted.attach_to(texts, IDENTITY), lines=F.split("text", "\n"))
-    picked = F.transform("wanted", lambda line: F.struct(line.alias("line"), F.get("lines", line).alias("content")))
-    lines = work.store(split.select(*IDENTITY, F.inline(picked)).dropDuplicates(list(PLACE)))
+def _verdicts(pairs: DataFrame, corpus: Corpus, threshold: Fraction, work: Workspace) -> DataFrame:
+    """For each line with candidates, whether one of them ``is_match``, and whether its search was ``cut_off``."""
+    later, earlier = F.struct(*PLACE), F.struct(*(F.col(other).alias(name) for name, other in zip(PLACE, EARLIER)))
+    unpaired, paired = pairs.where(later == earlier).withColumn("is_match", F.lit(False)), pairs.where(later != earlier)
+    lines = work.store(_lines_at(paired.select(F.inline(F.array(later, earlier))), corpus))
 
     def reaches(firsts: pa.Array, seconds: pa.Array) -> list[list[bool]]:
         sets = ((set(line.lower().split()) for line in side.cast("binary").to_pylist()) for side in (firsts, seconds))
@@ -192,9 +187,19 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction, work: Wor
         return [[both * threshold.denominator >= (total - both) * threshold.numerator for both, total in overlaps]]
 
     # A line is a candidate only for the probes in its own cells, which bounds how often it occurs here.
-    compared = pairs.join(lines.toDF(*EARLIER, "other"), list(EARLIER)).join(lines, list(PLACE))
+    compared = paired.join(lines.toDF(*EARLIER, "other"), list(EARLIER)).join(lines, list(PLACE))
     judged = with_computed(compared, reaches, ["content", "other"], "is_match boolean")
-    return judged.where("is_match").select(*PLACE).distinct()
+    by_line = judged.unionByName(unpaired, allowMissingColumns=True).groupBy(*PLACE)
+    return by_line.agg(*(F.max(name).alias(name) for name in ("is_match", "cut_off")))
+
+
+def _lines_at(places: DataFrame, corpus: Corpus) -> DataFrame:
+    """Each of the places once, with the ``content`` of its line."""
+    wanted = Lookup.measure(places.groupBy(*IDENTITY).agg(F.collect_set("line").alias("wanted")))
+    split = with_costly(wanted.attach_to(corpus.texts, IDENTITY), lines=F.split("text", "\n"))
+    picked = F.transform("wanted", lambda line: F.struct(line.alias("line"), F.get("lines", line).alias("content")))
+    lines = split.select(*IDENTITY, F.inline(picked))
+    return lines if corpus.has_unique_ids else lines.dropDuplicates(list(PLACE))
 
 
 def _with_kept_lines(rows: DataFrame) -> DataFrame:
