@@ -15,6 +15,9 @@ BROADCAST_BYTES = 64 << 20
 FIELD_BYTES = 16
 ELEMENT_BYTES = 9
 
+# A measured table is read by no more tasks than it has pieces of this size.
+BYTES_PER_TASK = 4 << 20
+
 # Keys are counted in this many hash slots, which bounds what is collected about them.
 KEY_SLOTS = 1 << 16
 ROWS_PER_SALT = 1_000_000
@@ -31,7 +34,8 @@ class Lookup:
     def measure(cls, table: DataFrame) -> "Lookup":
         """Compute a table once, and measure it."""
         stored = checkpoint(table)
-        return cls(stored, stored.agg(F.sum(row_bytes(stored))).first()[0] or 0)
+        n_bytes = stored.agg(F.sum(row_bytes(stored))).first()[0] or 0
+        return cls(stored.coalesce(n_bytes // BYTES_PER_TASK + 1), n_bytes)
 
     @property
     def is_small(self) -> bool:
