@@ -22,8 +22,8 @@ from forecourt.llm.arrays import run_offsets
 from forecourt.llm.corpus import bound_batches
 
 # The size of a shard's records in memory, and how many a task gathers before it packs them.
-SHARD_BYTES = 32 << 20
-BUFFER_BYTES = 24 << 20
+SHARD_BYTES = 16 << 20
+BUFFER_BYTES = 16 << 20
 
 # A task packs for at most this many destinations. More shards are reached in several hops, so that
 # parcels stay large.
