@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import literal_array
@@ -66,9 +66,10 @@ class TreeLearner:
         marks = {"_fold": split.training_fold() if split else F.lit(0), "_y": required_number(label)}
         located = self.finest.locate(rows.withColumns(marks | numbers))
         self._binned = located.select("_fold", *self._codes, "_y", F.lit(1).alias("n"))
-        self._has_stored_rows = any(setting.kind == "forest" for setting in settings)
-        if self._has_stored_rows:
-            self._binned = checkpoint(self._dealt(self._in_runs(self._binned), min(counts.n_rows.values())))
+        forest_grids = [self.grids[setting.max_bins] for setting in settings if setting.kind == "forest"]
+        self._has_stored_rows = bool(forest_grids)
+        if forest_grids:
+            self._binned = self._stored(self._binned, Grid.overlay(forest_grids), min(counts.n_rows.values()))
         figures = ["sum(n) AS n", "sum(n * _y) AS total", "sum(n * _y * _y) AS squares"]
         # Filtering after the checkpoint keeps the filter from hashing every key a second time.
         cells = checkpoint(self._binned.groupBy("_fold", *self._codes).agg(*map(F.expr, figures)))
@@ -134,30 +135,34 @@ class TreeLearner:
         if setting.kind != "forest":
             cells = self._merged(self.cells.where(F.col("_fold").isin(folds)), grid)
             weighted = cells.selectExpr(*self._codes, "total / n AS label", "n AS weight")
-            examples = self._dealt(weighted, min(self._n_cells, grid.n_cells))
+            examples = self._dealt(weighted, min(self._n_cells, grid.n_cells), self._codes)
         elif self._has_stored_rows:
-            runs = self._rebinned(self._binned.where(F.col("_fold").isin(folds)), grid)
+            runs = self._binned.where(F.col("_fold").isin(folds)).withColumns(self._codes_in(grid))
             examples = runs.selectExpr(*self._codes, "_y AS label", "explode(array_repeat(1, int(n))) AS weight")
         else:
             raise ValueError("A forest has to be among the settings that the tree learner is made with")
         with grown_nodes(examples, grid, setting, self.seed) as nodes:
             yield TreeModel(setting, grid, nodes)
 
-    def _in_runs(self, binned: DataFrame) -> DataFrame:
+    def _stored(self, binned: DataFrame, seen: Grid, n_rows: int) -> DataFrame:
+        """The rows in runs, laid out by the bins that are ``seen`` by forests, so other settings change no draw."""
         counted = binned.groupBy("_fold", *self._codes, "_y").agg(F.count("*").alias("n"))
         runs = counted.withColumn("before", F.expr(f"explode(sequence(0, n - 1, {LONGEST_RUN}))"))
-        return runs.withColumn("n", F.expr(f"least(n - before, {LONGEST_RUN})"))
+        sized = runs.withColumn("n", F.expr(f"least(n - before, {LONGEST_RUN})"))
+        return checkpoint(self._dealt(sized, n_rows, ["_fold", *self._codes_in(seen).values(), "_y", "before"]))
 
-    def _dealt(self, examples: DataFrame, n_examples: int) -> DataFrame:
+    def _dealt(self, examples: DataFrame, n_examples: int, by: Sequence[Column | str]) -> DataFrame:
         """The examples in partitions and in an order that only their content decides, as random draws follow those."""
         n_values = n_examples * (VALUES_PER_EXAMPLE + sum(map(len, self.finest.levels.values())))
         n_partitions = min(max(math.ceil(n_values / VALUES_PER_PARTITION), MIN_PARTITIONS), MAX_PARTITIONS)
-        return examples.repartition(n_partitions, *examples.columns).sortWithinPartitions(examples.columns)
+        return examples.repartition(n_partitions, *by).sortWithinPartitions(*by)
 
-    def _rebinned(self, rows: DataFrame, grid: Grid) -> DataFrame:
+    def _codes_in(self, grid: Grid) -> dict[str, Column]:
+        """The codes of the finest grid, translated to one that is coarser."""
         own_bins = (literal_array(grid.bins_of(self.finest, name), "int") for name in grid.thresholds)
-        return rows.withColumns({code: bins[F.col(code)] for code, bins in zip(self._codes, own_bins)})
+        numeric = {code: bins[F.col(code)] for code, bins in zip(self._codes, own_bins)}
+        return {code: numeric.get(code, F.col(code)) for code in self._codes}
 
     def _merged(self, cells: DataFrame, grid: Grid) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in ("n", "total", "squares"))
-        return self._rebinned(cells, grid).groupBy(self._codes).agg(*totals)
+        return cells.withColumns(self._codes_in(grid)).groupBy(self._codes).agg(*totals)
