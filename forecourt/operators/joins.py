@@ -15,6 +15,9 @@ BROADCAST_BYTES = 64 << 20
 FIELD_BYTES = 16
 ELEMENT_BYTES = 9
 
+# The most that one task of a shuffled join may hold of the table.
+HASH_TABLE_BYTES = 64 << 20
+
 # A measured table is read by no more tasks than it has pieces of this size.
 BYTES_PER_TASK = 4 << 20
 
@@ -42,6 +45,12 @@ class Lookup:
         """Whether every executor can be given a copy."""
         return self.n_bytes <= BROADCAST_BYTES
 
+    @property
+    def _shuffled_join(self) -> str:
+        """Hashing a task's share of the table spares sorting and spilling the rows, if that share fits in memory."""
+        n_partitions = int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return "shuffle_hash" if self.n_bytes <= n_partitions * HASH_TABLE_BYTES else "merge"
+
     def attach_to(
         self, rows: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
     ) -> DataFrame:
@@ -63,7 +72,7 @@ class Lookup:
         # Salting by input partition is repeatable when a task is retried, and also parts exact copies.
         salted_rows = rows.withColumn("_salt", F.spark_partition_id() % F.get(salts, row_slot))
         copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.get(salts, table_slot) - 1)))
-        joined = salted_rows.join(copies.hint("merge"), [*matches, F.col("_salt") == F.col("_copy")], how)
+        joined = salted_rows.join(copies.hint(self._shuffled_join), [*matches, F.col("_salt") == F.col("_copy")], how)
         return joined.drop("_salt", "_copy", *aliases.values())
 
 

@@ -56,6 +56,15 @@ def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, monkey
     assert "Broadcast" not in plan_of(Lookup.measure(long).attach_to(rows, ["key"]))
 
 
+@pytest.mark.parametrize(("limit", "strategy"), [(20_000, "ShuffledHashJoin"), (5000, "SortMergeJoin")])
+def test_rows_are_sorted_only_if_a_share_of_the_lookup_outgrows_memory(spark, low_limits, monkeypatch, limit, strategy):
+    monkeypatch.setattr(joins, "HASH_TABLE_BYTES", limit)
+    lookup = Lookup.measure(spark.range(10).selectExpr("id AS key", "repeat('x', 4000) AS text"))
+    joined = lookup.attach_to(spark.range(100).selectExpr("id % 20 AS key"), ["key"], "left")
+    assert strategy in plan_of(joined)
+    assert tuple(joined.agg(F.count("*"), F.count("text")).first()) == (100, 50)
+
+
 def test_copies_of_a_hot_key_are_spread_over_tasks(spark, low_limits):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
