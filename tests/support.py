@@ -5,7 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(source: str, sql: str) -> pa.Table:
@@ -35,6 +35,15 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def lose_executor_state(spark: SparkSession) -> None:
+    """Drop what a lost executor takes with it: its cached blocks and its shuffle output."""
+    spark.catalog.clearCache()
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     inexact = [pa.types.is_float64(field.type) for field in table.schema]
 

@@ -9,7 +9,7 @@ from forecourt.plans import cleansing, exploration, features, inspection, per_mo
 from forecourt.plans.adverts import FOREST_GRID, TREE
 from forecourt.plans.components import pca_explained_variance
 from forecourt.sources.catalog import Table
-from tests.support import assert_same_table, plan_of
+from tests.support import assert_same_table, lose_executor_state, plan_of
 
 
 @pytest.mark.parametrize(
@@ -93,9 +93,5 @@ def test_the_whole_table_is_never_ordered_in_one_partition(spark, small):
 def test_results_need_nothing_that_an_executor_holds(spark, small, job):
     result = job(spark, small)
     expected = result.toArrow()
-    spark.catalog.clearCache()
-    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    lose_executor_state(spark)
     assert_same_table(result.toArrow(), expected)
