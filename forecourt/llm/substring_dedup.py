@@ -23,6 +23,7 @@ from forecourt.llm.arrays import columns_of, from_lists, least_in_group, offsets
 from forecourt.llm.corpus import IDENTITY, Corpus, with_computed
 from forecourt.llm.shards import Shards, shard_count
 from forecourt.llm.spans import covered_words, gather_spans
+from forecourt.llm.suffix_routes import SuffixRoutes
 from forecourt.llm.suffix_screen import shared_windows
 from forecourt.llm.suffix_tree import Subtree, group_prefixes, prefix_hashes, suffix_labels
 from forecourt.llm.text import Words, each_document_once, sliced
@@ -75,42 +76,47 @@ def _repeats(texts: DataFrame, screened: Lookup, depth: int) -> DataFrame:
     crowded = _crowded_prefixes(texts, screened.table, n_suffixes / min(n_shards * GROUPS_PER_SHARD, MAX_GROUPS), depth)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        routes = SuffixRoutes(crowded, n_shards)
         for batch in sliced(each_document_once(batches)):
             words = Words.of(batch["text"])
             starts, text = covered_words(words, batch["starts"], batch["lengths"])
             labels, order = suffix_labels(words, starts, depth)
             starts, text = starts[order], text[order]
-            yield pa.table(
-                {
-                    "shard": spread(n_shards, group_prefixes(words.hashes(), starts, depth, crowded)).astype(np.int32),
-                    "label": labels,
-                    "doc": batch["doc"].take(text),
-                    "variant": batch["variant"].take(text),
-                    "start": (starts - words.offsets[text]).astype(np.int32),
-                }
-            )
+            columns = {
+                "label": labels,
+                "doc": batch["doc"].take(text),
+                "variant": batch["variant"].take(text),
+                "start": (starts - words.offsets[text]).astype(np.int32),
+            }
+            yield from routes.send(pa.table(columns), group_prefixes(words.hashes(), starts, depth, crowded.index))
 
     settle = partial(_settle, n_shards=n_shards)
     groups = Shards.scatter(screened.attach_to(texts, IDENTITY), suffixes, n_shards, settle)
     return gather_spans(groups, partial(_copies, depth=depth), shard_count(spark, n_suffixes * RECORD_BYTES))
 
 
-def _crowded_prefixes(texts: DataFrame, screened: DataFrame, group_size: float, depth: int) -> pd.Index:
-    """The prefixes that have more suffixes than a group should. They shape only the work, never the result."""
+def _crowded_prefixes(texts: DataFrame, screened: DataFrame, group_size: float, depth: int) -> pd.Series:
+    """The prefixes that have more suffixes than a group should, and how many groups those with tied ids would fill.
+
+    They shape only the work, never the result.
+    """
     stride = max(1, math.ceil(group_size / SAMPLES_PER_GROUP))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             words, (n_covered, phase) = Words.of(batch["text"]), columns_of(batch, "n_covered", "phase")
             starts, text = covered_words(words, batch["starts"], batch["lengths"])
-            sampled = starts[ranges(0, n_covered) % stride == phase[text]]
-            yield pa.record_batch({"prefix": prefix_hashes(words.hashes(), sampled, depth).view(np.int64)})
+            sampled = ranges(0, n_covered) % stride == phase[text]
+            hashes = prefix_hashes(words.hashes(), starts[sampled], depth).view(np.int64)
+            yield pa.record_batch({"prefix": hashes, "doc": batch["doc"].take(np.tile(text[sampled], depth))})
 
     phased = screened.withColumn("phase", F.pmod(F.xxhash64(*IDENTITY), F.lit(stride))).where("phase < n_covered")
     chosen = Lookup.measure(phased).attach_to(texts, IDENTITY)
-    counts = chosen.mapInArrow(prefixes, "prefix bigint").groupBy("prefix").count()
-    found = counts.where(F.col("count") > SAMPLES_PER_GROUP).select("prefix").toArrow()
-    return pd.Index(found["prefix"].to_numpy().view(np.uint64))
+    by_prefix = chosen.mapInArrow(prefixes, "prefix bigint, doc bigint").groupBy("prefix")
+    counts = by_prefix.agg(F.count("*").alias("n_samples"), F.count_distinct("doc").alias("n_ids"))
+    found = counts.where(F.col("n_samples") > SAMPLES_PER_GROUP).toArrow()
+    prefix, n_samples, n_ids = columns_of(found, "prefix", "n_samples", "n_ids")
+    return pd.Series((n_samples - n_ids) // SAMPLES_PER_GROUP + 1, prefix.view(np.uint64))
 
 
 def _settle(suffixes: pa.Table, n_shards: int) -> pa.Table:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -78,10 +79,27 @@ def test_prefixes_are_lengthened_until_their_groups_are_small(spark):
     rows = as_table(spark, enumerate(texts), "doc bigint, text string").selectExpr("*", "0L AS variant")
     spans = rows.selectExpr("doc", "variant", "array(0) AS starts", "array(96) AS lengths", "96L AS n_covered")
     crowded, words = substring_dedup._crowded_prefixes(rows, spans, 200, 5), Words.of(pa.array(texts))
-    groups = group_prefixes(words.hashes(), ranges(words.offsets[:-1], words.counts - 4), 5, crowded)
+    groups = group_prefixes(words.hashes(), ranges(words.offsets[:-1], words.counts - 4), 5, crowded.index)
     assert len(crowded) == 1
     assert max(Counter(groups).values()) <= 200
 
 
+@pytest.mark.parametrize(("tied_id", "other_ids"), [(None, []), (None, [3]), (7, [9]), (7, [9, 3])])
+def test_a_passage_of_many_documents_with_one_id_is_shared_out(spark, monkeypatch, tied_id, other_ids):
+    passage, schema = "one two three four five", "doc_id bigint, text string"
+    flood = as_table(spark, [(tied_id, passage + " " * n_spaces) for n_spaces in range(800)], schema)
+    docs = flood.union(as_table(spark, [(key, passage) for key in other_ids], schema))
+    gather_spans, loads = substring_dedup.gather_spans, []
+
+    def watched(groups, *arguments):
+        loads.extend(n for (n,) in groups.gather(lambda shard: pa.table({"n": [len(shard)]}), "n bigint").collect())
+        return gather_spans(groups, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "shard_count", lambda *_: 8)
+    monkeypatch.setattr(substring_dedup, "gather_spans", watched)
+    assert summary(dedup_substrings(docs, window=5).collect()) == all_windows_result(docs.collect(), 5)
+    assert max(loads) < 150
+
+
 def test_an_empty_table_stays_empty(no_documents):
     assert dedup_substrings(no_documents).collect() == []
