@@ -33,6 +33,20 @@ def describe_schema(rows: DataFrame) -> DataFrame:
     )
 
 
+def audit_schema(rows: DataFrame) -> DataFrame:
+    """What ``describe_schema`` gives, and whether each column ``has_nulls``. NaN and empty text are not null."""
+    figures = {
+        field.name: {
+            "ordinal": F.lit(ordinal),
+            "data_type": F.lit(field.dataType.simpleString()),
+            "nullable": F.lit(field.nullable),
+            "has_nulls": F.count(column(field.name)) < F.count("*"),
+        }
+        for ordinal, field in enumerate(rows.schema, start=1)
+    }
+    return rows.select(one_row_each(figures))
+
+
 def profile(rows: DataFrame) -> DataFrame:
     """Schema, counts, moments, quartiles and range of every numeric and text column.
 

@@ -1,5 +1,7 @@
 """A first look at the tables, before anything is cleaned."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,16 @@ from forecourt.operators.ordering import top_rows
 from forecourt.plans.adverts import KEY, LABEL
 from forecourt.reporting import report
 from forecourt.sources.catalog import Table
-from forecourt.sources.tables import ADVERT, LISTINGS
+from forecourt.sources.tables import ADVERT, LISTING_FEED, LISTING_UPLOADS, LISTINGS
+
+
+def schema_describe(spark: SparkSession, source: str) -> DataFrame:
+    """The columns of the advert tables as each table declares them, and which of them really hold nulls."""
+    audits = (
+        profiling.audit_schema(Table(name).read(spark, source)).select(F.lit(name).alias("table_name"), "*")
+        for name in (LISTINGS.name, LISTING_UPLOADS.name, LISTING_FEED.name)
+    )
+    return reduce(DataFrame.unionByName, audits)
 
 
 def preview_rows(spark: SparkSession, source: str) -> DataFrame:

@@ -1,6 +1,20 @@
 """DuckDB SQL for the jobs in ``inspection`` whose results are exact."""
 
-from forecourt.plans.adverts_sql import ADVERT_COLUMNS, missing
+from forecourt.plans.adverts_sql import ADVERT_COLUMNS, for_each, missing
+
+DECLARED_COLUMNS = for_each(
+    ["listings", "listing_uploads", "listing_feed"],
+    """
+SELECT '{0}' AS table_name, column_name, ordinal_position::INT AS ordinal,
+       CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                      ELSE lower(data_type) END AS data_type,
+       is_nullable = 'YES' AS nullable, has_nulls
+FROM information_schema.columns
+JOIN (UNPIVOT (SELECT count(COLUMNS(*)) < count(*) FROM {0}) ON COLUMNS(*) INTO NAME column_name VALUE has_nulls)
+    USING (column_name)
+WHERE table_name = '{0}'
+""",
+)
 
 PREVIEW_ROWS = "SELECT * FROM listings ORDER BY listing_id LIMIT 5"
 
