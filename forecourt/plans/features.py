@@ -1,5 +1,6 @@
 """Encoding adverts as numbers: indexes, one-hot vectors, feature vectors and scaled columns."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,9 @@ from forecourt.plans.adverts import (
     WIDE,
     encodable_listings,
     filled_listings,
+    modelled_listings,
 )
+from forecourt.sources.catalog import publish_tables
 from forecourt.sources.tables import LISTINGS
 
 
@@ -51,9 +54,28 @@ def wide_features(spark: SparkSession, source: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, source: str) -> DataFrame:
     """Each advert's price and its narrow features as one vector column, ready for any Spark ML estimator."""
-    adverts = encodable_listings(spark, source)
-    encoded = with_feature_vector(adverts, NARROW.numeric, LevelIndex.fit(adverts, NARROW.categorical))
-    return encoded.select(KEY, LABEL, "features")
+    return _with_narrow_vector(encodable_listings(spark, source)).select(KEY, LABEL, "features")
+
+
+def publish_training_tables(
+    spark: SparkSession, source: str, training_table: str = "training_adverts", test_table: str = "test_adverts"
+) -> DataFrame:
+    """Publish the training and the test adverts as two catalog tables that any Spark ML estimator takes as they are.
+
+    Their column ``features`` is a vector of year, mileage, fuel and transmission. One index encodes both
+    tables, so a slot means the same in each. A rerun replaces them. The result is read back from the
+    tables, with the vectors spelled out as arrays.
+    """
+    adverts = _with_narrow_vector(modelled_listings(spark, source))
+    own = [*CATEGORICAL, *FILLED, LABEL]
+    encoded, is_training = adverts.select(KEY, *own, "features"), SPLIT.is_training()
+    tables = publish_tables({training_table: encoded.where(is_training), test_table: encoded.where(~is_training)})
+    slots = vector_to_array(F.col("features")).cast("array<double>")
+    training, test = (
+        tables[name].select(KEY, F.lit(subset).alias("subset"), *own, slots.alias("features"))
+        for subset, name in [("train", training_table), ("test", test_table)]
+    )
+    return training.unionByName(test)
 
 
 def standard_scale(spark: SparkSession, source: str) -> DataFrame:
@@ -85,5 +107,9 @@ def train_test_split(spark: SparkSession, source: str) -> DataFrame:
     return folds.select(KEY, F.when(F.col("fold").isNull(), "test").otherwise("train").alias("subset"), "fold")
 
 
+def _with_narrow_vector(adverts: DataFrame) -> DataFrame:
+    return with_feature_vector(adverts, NARROW.numeric, LevelIndex.fit(adverts, NARROW.categorical))
+
+
 def _feature_slots(adverts: DataFrame, features: Features) -> DataFrame:
     return feature_slots(adverts, KEY, features.numeric, LevelIndex.fit(adverts, features.categorical))

@@ -35,6 +35,22 @@ NARROW_FEATURES = feature_slots(LEVEL_COLUMNS[:2])
 
 WIDE_FEATURES = feature_slots(LEVEL_COLUMNS)
 
+TRAINING_TABLES = f"""
+WITH {PREPARED},
+stacked AS ({for_each(LEVEL_COLUMNS[:2], "SELECT '{0}' AS name, {0} AS level FROM modelled")}),
+ranked AS (
+    SELECT name, level, row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, level) AS place,
+           count(*) OVER (PARTITION BY name) AS n_levels
+    FROM stacked GROUP BY name, level
+),
+vectors AS (SELECT name, level, [(slot = place)::DOUBLE FOR slot IN range(1, n_levels)] AS slots FROM ranked)
+SELECT listing_id, if({IS_TRAINING}, 'train', 'test') AS subset, fuel_type, transmission, year, mileage, price,
+       [year::DOUBLE, mileage::DOUBLE] || fuels.slots || gears.slots AS features
+FROM modelled
+JOIN vectors fuels ON fuels.name = 'fuel_type' AND fuels.level = fuel_type
+JOIN vectors gears ON gears.name = 'transmission' AND gears.level = transmission
+"""
+
 STANDARD_SCALE = f"""
 WITH {PREPARED}
 SELECT listing_id,

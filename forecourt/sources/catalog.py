@@ -2,6 +2,7 @@
 
 import json
 import zlib
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,21 +66,16 @@ def publish_table(rows: DataFrame, name: str, location: str | None = None) -> Da
     one step, so a failed run leaves the old table in place. Only a table whose columns have changed is
     dropped and made anew. The old files stay for their readers, and their folder is reported.
     """
-    spark, schema = rows.sparkSession, rows.schema.toNullable()
-    is_replacement = _is_replaceable(spark, name)
-    folder = lasting_folder(spark, "table", location)
-    rows.write.parquet(folder)
-    if is_replacement:
-        details = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
-        if spark.table(name).dtypes == rows.dtypes and details.get("provider") == "parquet":
-            spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {sql_text(folder)}", {"name": name})
-        else:
-            release_name(spark, name)
-        report(f"folders that {name} no longer needs", [details["location"]])
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return publish_tables({name: rows}, location)[name]
+
+
+def publish_tables(tables: Mapping[str, DataFrame], location: str | None = None) -> dict[str, DataFrame]:
+    """Like ``publish_table``, for tables that belong together: no name moves until all of them are written."""
+    replaced = {name for name, rows in tables.items() if _is_replaceable(rows.sparkSession, name)}
+    folders = {name: lasting_folder(rows.sparkSession, "table", location) for name, rows in tables.items()}
+    for name, rows in tables.items():
+        rows.write.parquet(folders[name])
+    return {name: _move_name(name, folders[name], rows, name in replaced) for name, rows in tables.items()}
 
 
 def release_name(spark: SparkSession, name: str) -> None:
@@ -93,6 +89,26 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _move_name(name: str, folder: str, rows: DataFrame, is_replacement: bool) -> DataFrame:
+    spark = rows.sparkSession
+    if is_replacement:
+        details = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
+        if _columns(spark.table(name)) == _columns(rows) and details.get("provider") == "parquet":
+            spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {sql_text(folder)}", {"name": name})
+        else:
+            release_name(spark, name)
+        report(f"folders that {name} no longer needs", [details["location"]])
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=folder, source="parquet", schema=rows.schema.toNullable())
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def _columns(rows: DataFrame) -> list[tuple]:
+    """Names and types, and the attributes from which Spark ML takes a vector's length."""
+    return [(field.name, field.dataType.simpleString(), field.metadata.get("ml_attr")) for field in rows.schema]
+
+
 def _is_replaceable(spark: SparkSession, name: str) -> bool:
     is_there = spark.catalog.tableExists(name)
     if is_there and spark.catalog.getTable(name).tableType != "EXTERNAL":

@@ -29,6 +29,7 @@ from tests.support import assert_matches_sql
 
 SQL = {
     adverts.filled_listings: adverts_sql.FILLED_LISTINGS,
+    inspection.schema_describe: inspection_sql.DECLARED_COLUMNS,
     inspection.preview_rows: inspection_sql.PREVIEW_ROWS,
     inspection.top_priced_listings: inspection_sql.TOP_PRICED_LISTINGS,
     inspection.missing_flags: inspection_sql.MISSING_FLAGS,
@@ -55,6 +56,7 @@ SQL = {
     features.one_hot_encode: features_sql.ONE_HOT_ENCODE,
     features.narrow_features: features_sql.NARROW_FEATURES,
     features.wide_features: features_sql.WIDE_FEATURES,
+    features.publish_training_tables: features_sql.TRAINING_TABLES,
     features.standard_scale: features_sql.STANDARD_SCALE,
     features.vector_index: features_sql.VECTOR_INDEX,
     features.train_test_split: features_sql.TRAIN_TEST_SPLIT,
