@@ -1,6 +1,6 @@
 """Tuning several model families on one split, and ranking them on its test rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,12 @@ from forecourt.ml.linear import LinearSetting, cross_validate_linear
 from forecourt.ml.moments import collect_moments
 from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.trees.setting import TreeSetting
-from forecourt.ml.tuning import Tuned, unmeasured_last
+from forecourt.ml.tuning import Search, Tuned, unmeasured_last
 from forecourt.session import map_concurrently
 
-MEASURES = ("n_rows", *REGRESSION_MEASURES, *PERCENT_MEASURES)
+MEASURES = ("n_rows", *REGRESSION_MEASURES, "n_used", *PERCENT_MEASURES)
+
+Grids = Mapping[str, Sequence[LinearSetting] | Sequence[TreeSetting]]
 
 
 @dataclass(frozen=True)
@@ -29,19 +31,20 @@ class Contender:
     test: dict[str, float | None]
 
 
-def compare_families(
-    rows: DataFrame,
-    features: Features,
-    label: str,
-    grids: Mapping[str, Sequence[LinearSetting] | Sequence[TreeSetting]],
-    split: Split,
-) -> list[Contender]:
+def search_families(rows: DataFrame, features: Features, label: str, grids: Grids, split: Split) -> dict[str, Search]:
+    """Cross-validate each family's grid on the same folds of the training rows, without growing the winning trees."""
+    linear, trees = _cross_validate(rows, features, label, grids, split, TreeLearner.search)
+    return {family: linear[family].search if family in linear else trees[family] for family in grids}
+
+
+def compare_families(rows: DataFrame, features: Features, label: str, grids: Grids, split: Split) -> list[Contender]:
     """Cross-validate each family's grid on the training rows; list the families by rising test RMSE.
 
     The rows are read at most four times, however many families and settings there are: for the
     linear moments, the trees' bins, their cells, and the errors of all winners together.
     """
-    tuned = _tune_all(rows, features, label, grids, split)
+    linear, trees = _cross_validate(rows, features, label, grids, split, TreeLearner.tune)
+    tuned = linear | trees
     scored = rows.withColumn("_training", split.is_training())
     errors = []
     for position, family in enumerate(grids):
@@ -52,7 +55,7 @@ def compare_families(
         for is_training, *by_family in scored.groupBy("_training").agg(*errors).collect()
         for family, figures in zip(grids, by_family, strict=True)
     }
-    no_rows = dict.fromkeys(MEASURES) | {"n_rows": 0}
+    no_rows = dict.fromkeys(MEASURES) | {"n_rows": 0, "n_used": 0}
     contenders = [
         Contender(family, tuned[family], *(measured.get((family, side), no_rows) for side in (True, False)))
         for family in grids
@@ -60,19 +63,32 @@ def compare_families(
     return sorted(contenders, key=lambda contender: unmeasured_last(contender.test["rmse"]))
 
 
-def _tune_all(rows: DataFrame, features: Features, label: str, grids: Mapping, split: Split) -> dict[str, Tuned]:
+def _cross_validate[R](
+    rows: DataFrame,
+    features: Features,
+    label: str,
+    grids: Grids,
+    split: Split,
+    with_trees: Callable[[TreeLearner, Sequence[TreeSetting]], R],
+) -> tuple[dict[str, Tuned], dict[str, R]]:
+    """The tuned linear families, and what ``with_trees`` makes of each other one. The two kinds run side by side."""
     spark = rows.sparkSession
     linear = {family: grid for family, grid in grids.items() if isinstance(grid[0], LinearSetting)}
     trees = {family: grid for family, grid in grids.items() if family not in linear}
 
-    def tune_linear_families() -> list[Tuned]:
+    def linear_families() -> dict[str, Tuned]:
+        if not linear:
+            return {}
         by_fold = collect_moments(rows, features.plus(label), by=split.training_fold())
-        return [cross_validate_linear(spark, by_fold, features, label, grid, split.folds) for grid in linear.values()]
+        return {
+            family: cross_validate_linear(spark, by_fold, features, label, grid, split.folds)
+            for family, grid in linear.items()
+        }
 
-    def tune_tree_families() -> list[Tuned]:
+    def tree_families() -> dict[str, R]:
+        if not trees:
+            return {}
         learner = TreeLearner(rows, features, label, [setting for grid in trees.values() for setting in grid], split)
-        return [learner.tune(grid) for grid in trees.values()]
+        return {family: with_trees(learner, grid) for family, grid in trees.items()}
 
-    jobs = [job for job, families in [(tune_linear_families, linear), (tune_tree_families, trees)] if families]
-    results = map_concurrently(spark, lambda job: job(), jobs)
-    return dict(zip([*linear, *trees], (tuned for result in results for tuned in result), strict=True))
+    return tuple(map_concurrently(spark, lambda job: job(), [linear_families, tree_families]))

@@ -1,6 +1,6 @@
 """From the raw table to predictions for held-out adverts, and to a ranking of the model families."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from forecourt.ml.features import Features
 from forecourt.ml.linear import cross_validate_linear, tune_linear
 from forecourt.ml.logistic import fit_logistic
 from forecourt.ml.moments import GroupedMoments, collect_moments
-from forecourt.ml.study import Contender, compare_families
+from forecourt.ml.study import Contender, compare_families, search_families
 from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.trees.setting import TreeSetting
 from forecourt.ml.tuning import Regressor, Tuned, unmeasured_last
@@ -42,6 +42,8 @@ from forecourt.session import local_table
 from forecourt.storage import checkpoint
 
 FAMILIES = {"linear": LINEAR_GRID, "forest": FOREST_GRID, "tree": TREE_GRID}
+PARAMETERS = "penalty double, l1_share double, fit_intercept boolean, num_trees int, max_depth int, max_bins int"
+PERCENT_ERRORS = ", ".join(f"{measure} double" for measure in PERCENT_MEASURES)
 LEAST_PROBABILITY = 1e-6
 PRICE_BAND = 2500
 
@@ -134,13 +136,29 @@ def winning_models(spark: SparkSession, source: str) -> DataFrame:
 
     A parameter that a family does not have is null.
     """
-    schema = StructType.fromDDL(
-        "family string, penalty double, l1_share double, fit_intercept boolean, num_trees int, max_depth int,"
-        " max_bins int, mean_abs_pct double, min_abs_pct double, max_abs_pct double"
-    )
-    entries = _study(spark, source)
-    figures = ({"family": entry.family, **entry.tuned.search.best.parameters(), **entry.test} for entry in entries)
-    return local_table(spark, [list(map(known.get, schema.names)) for known in figures], schema)
+    figures = {entry.family: entry.tuned.search.best.parameters() | entry.test for entry in _study(spark, source)}
+    return _by_family(spark, figures, f"{PARAMETERS}, {PERCENT_ERRORS}")
+
+
+def best_params(spark: SparkSession, source: str) -> DataFrame:
+    """The setting that wins each family's cross-validation, as typed values from which it can be fitted again.
+
+    A parameter that a family does not have is null. Every setting's mean RMSE over the folds is reported.
+    """
+    figures = {}
+    for family, search in search_families(modelled_listings(spark, source), NARROW, LABEL, FAMILIES, SPLIT).items():
+        report(f"{family} cross-validation", search.records())
+        figures[family] = search.best.parameters() | {"cv_rmse": search.rmse[search.best]}
+    return _by_family(spark, figures, f"{PARAMETERS}, cv_rmse double")
+
+
+def model_error_report(spark: SparkSession, source: str) -> DataFrame:
+    """Each tuned family's mean, least and greatest absolute percent error on the test adverts.
+
+    A price of 0 has no percent error, so ``n_used`` counts the other test adverts. Without any, the errors are null.
+    """
+    figures = {entry.family: entry.test for entry in _study(spark, source)}
+    return _by_family(spark, figures, f"n_used bigint, {PERCENT_ERRORS}")
 
 
 def forest_calibration(spark: SparkSession, source: str) -> DataFrame:
@@ -180,6 +198,13 @@ def _study(spark: SparkSession, source: str) -> list[Contender]:
     return ranking
 
 
+def _by_family(spark: SparkSession, figures: Mapping[str, Mapping], columns: str) -> DataFrame:
+    """A row for each family, with those of its figures that the schema ``columns`` names."""
+    names = StructType.fromDDL(columns).names
+    records = [(family, *map(known.get, names)) for family, known in figures.items()]
+    return local_table(spark, records, f"family string, {columns}")
+
+
 def _moments_with_scores(adverts: DataFrame, features: Features) -> tuple[Projection, GroupedMoments]:
     """The principal components, and each fold's moments of price and of features that may include the scores.
 
