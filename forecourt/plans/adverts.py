@@ -10,6 +10,7 @@ from forecourt.ml.linear import LinearSetting
 from forecourt.ml.trees.setting import TreeSetting
 from forecourt.ml.tuning import parameter_grid
 from forecourt.operators.cleaning import MeanFill
+from forecourt.operators.ordering import top_rows
 from forecourt.sources.tables import LISTINGS
 
 KEY = "listing_id"
@@ -17,6 +18,9 @@ LABEL = "price"
 FILLED = ("year", "mileage")
 CATEGORICAL = ("fuel_type", "transmission")
 
+# Which of two versions of an advert is newer. Nulls come first, so any message beats the catalog's row.
+VERSION = ("sent_at", "message_id")
+
 # The price models use the narrow features. Principal components reduce the wide ones to two scores.
 NUMERIC = Features(FILLED)
 NARROW = Features(FILLED, CATEGORICAL)
@@ -60,3 +64,8 @@ def modelled_listings(spark: SparkSession, source: str) -> DataFrame:
 def usable_for_models(filled: DataFrame) -> DataFrame:
     """The adverts that have a price, a fuel type and a transmission."""
     return filled.where(F.col(LABEL).isNotNull() & has_levels(*CATEGORICAL))
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The newest version of each advert. Tasks send on only their own newest, however many an advert has."""
+    return top_rows(versions, [F.desc_nulls_last(part) for part in VERSION], 1, within=[KEY]).drop("place")

@@ -36,9 +36,9 @@ class Pricer:
     forest: TreeModel
 
     @classmethod
-    def fit(cls, listings: DataFrame) -> "Pricer":
-        """Learn fill values, levels and forest from all usable adverts."""
-        fill = MeanFill.fit(listings, FILLED)
+    def fit(cls, listings: DataFrame, fill: MeanFill | None = None) -> "Pricer":
+        """Learn levels and forest from all usable adverts, and the fill values too unless they are given."""
+        fill = fill or MeanFill.fit(listings, FILLED)
         return cls(fill, TreeLearner(usable_for_models(fill.apply(listings)), NARROW, LABEL, [FOREST]).fit(FOREST))
 
     @classmethod

@@ -12,8 +12,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.ordering import top_rows
-from forecourt.plans.adverts import KEY
+from forecourt.plans.adverts import KEY, VERSION, latest_versions
 from forecourt.reporting import report
 from forecourt.sources.catalog import release_name
 from forecourt.sources.stepwise import RevisedTable
@@ -26,8 +25,6 @@ MIN_ROWS_PER_BUCKET = 250_000
 MAX_STARTING_BUCKETS = 1024
 RESTRIPE_AT_GROWTH = 2
 
-# Which of two versions of an advert is newer. Nulls come first, so any message beats the starting row.
-VERSION = ("sent_at", "message_id")
 COLUMNS = [*LISTINGS.schema.names, *VERSION]
 
 # The stored rows that no change beats, and the latest changes that no stored row matches or beats.
@@ -138,7 +135,7 @@ class CurrentListings:
 
 
 def _latest(versions: DataFrame) -> DataFrame:
-    return top_rows(versions, [F.desc_nulls_last(part) for part in VERSION], 1, within=[KEY]).select(COLUMNS)
+    return latest_versions(versions).select(COLUMNS)
 
 
 def _choose_layout(listings: DataFrame) -> dict[str, int]:
