@@ -1,14 +1,14 @@
-"""Fitting and cross-validating tree models with Spark ML, from one aggregation of the rows.
+"""Fitting and cross-validating tree models, from the rows' totals by cell.
 
 A cell is one combination of feature bins. Squared-error splits depend only on each cell's row count
 and mean label, so single and boosted trees are grown on the cells, weighted by their counts, and are
-those that the rows would give. A forest draws a sample of the rows for each tree, so for it the binned
-rows are stored, once for all settings and folds.
+those that the rows would give. A forest draws a sample of the rows for each tree. The samples are summed
+by cell too, once for all settings and folds, so no fit passes over the rows.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,21 +17,24 @@ from forecourt.functions.columns import literal_array
 from forecourt.functions.missing import required_number
 from forecourt.functions.splitting import Split
 from forecourt.ml.features import Features
+from forecourt.ml.trees.bootstrap import draw_samples, each_sample, sample_columns
+from forecourt.ml.trees.forest import forest_nodes
 from forecourt.ml.trees.grid import Grid, count_features, fit_grids
 from forecourt.ml.trees.model import NODE_SCHEMA, TreeModel
 from forecourt.ml.trees.setting import TreeSetting
 from forecourt.ml.trees.sparkml import grown_nodes
 from forecourt.ml.tuning import FoldScore, Search, Tuned
 from forecourt.session import heap_bytes, local_table, map_concurrently
-from forecourt.storage import checkpoint
+from forecourt.storage import checkpoint, temporary_copy
 
 # Spark ML holds an example as a number for each feature, and about this many more.
 VALUES_PER_EXAMPLE = 40
 VALUES_PER_PARTITION = 20_000_000
 MIN_PARTITIONS, MAX_PARTITIONS = 2, 1 << 17
 
-# Equal rows are stored with their count, in runs of at most this many that can go to different partitions.
+# Equal rows travel with their count, in runs of at most this many that can go to different partitions.
 LONGEST_RUN = 4096
+ROWS_PER_SAMPLING_TASK = 2_000_000
 
 # Spark ML keeps the trees that it is growing in the session's own process.
 HEAP_PER_FIT = 512 << 20
@@ -65,14 +68,15 @@ class TreeLearner:
         numbers = {name: required_number(name) for name in features.numeric}
         marks = {"_fold": split.training_fold() if split else F.lit(0), "_y": required_number(label)}
         located = self.finest.locate(rows.withColumns(marks | numbers))
-        self._binned = located.select("_fold", *self._codes, "_y", F.lit(1).alias("n"))
-        forest_grids = [self.grids[setting.max_bins] for setting in settings if setting.kind == "forest"]
-        self._has_stored_rows = bool(forest_grids)
-        if forest_grids:
-            self._binned = self._stored(self._binned, Grid.overlay(forest_grids), min(counts.n_rows.values()))
-        figures = ["sum(n) AS n", "sum(n * _y) AS total", "sum(n * _y * _y) AS squares"]
+        binned = located.select("_fold", *self._codes, "_y")
+        forests = [setting for setting in settings if setting.kind == "forest"]
+        self._n_samples = max((forest.num_trees for forest in forests), default=0)
+        self._forest_grids = {forest.max_bins: self.grids[forest.max_bins] for forest in forests}
+        figures = ["count(*) AS n", "sum(_y) AS total", "sum(_y * _y) AS squares"]
+        with temporary_copy(binned) if forests else nullcontext(binned) as binned:
+            cells = checkpoint(binned.groupBy("_fold", *self._codes).agg(*map(F.expr, figures)))
+            self._samples = self._sampled(binned, min(counts.n_rows.values())) if forests else None
         # Filtering after the checkpoint keeps the filter from hashing every key a second time.
-        cells = checkpoint(self._binned.groupBy("_fold", *self._codes).agg(*map(F.expr, figures)))
         self.cells = cells.where(F.col("_fold").isNotNull())
         sizes = self.cells.groupBy("_fold").agg(F.sum("n"), F.count("*")).collect()
         self._fold_sizes, self._n_cells = {fold: n for fold, n, _ in sizes}, sum(n_cells for *_, n_cells in sizes)
@@ -132,24 +136,34 @@ class TreeLearner:
         if not folds:
             yield TreeModel(setting, grid, local_table(self.spark, [], NODE_SCHEMA))
             return
-        if setting.kind != "forest":
-            cells = self._merged(self.cells.where(F.col("_fold").isin(folds)), grid)
-            weighted = cells.selectExpr(*self._codes, "total / n AS label", "n AS weight")
-            examples = self._dealt(weighted, min(self._n_cells, grid.n_cells), self._codes)
-        elif self._has_stored_rows:
-            runs = self._binned.where(F.col("_fold").isin(folds)).withColumns(self._codes_in(grid))
-            examples = runs.selectExpr(*self._codes, "_y AS label", "explode(array_repeat(1, int(n))) AS weight")
-        else:
-            raise ValueError("A forest has to be among the settings that the tree learner is made with")
-        with grown_nodes(examples, grid, setting, self.seed) as nodes:
+        n_cells = min(self._n_cells, grid.n_cells)
+        if setting.kind == "forest":
+            samples = self._samples_of(setting, folds)
+            yield TreeModel(setting, grid, forest_nodes(samples, n_cells, grid, setting, self.seed))
+            return
+        cells = self._merged(self.cells.where(F.col("_fold").isin(folds)), grid)
+        weighted = cells.selectExpr(*self._codes, "total / n AS label", "n AS weight")
+        with grown_nodes(self._dealt(weighted, n_cells, self._codes), grid, setting, self.seed) as nodes:
             yield TreeModel(setting, grid, nodes)
 
-    def _stored(self, binned: DataFrame, seen: Grid, n_rows: int) -> DataFrame:
-        """The rows in runs, laid out by the bins that are ``seen`` by forests, so other settings change no draw."""
-        counted = binned.groupBy("_fold", *self._codes, "_y").agg(F.count("*").alias("n"))
+    def _sampled(self, binned: DataFrame, n_rows: int) -> DataFrame:
+        """Each tree's sample, by fold and by the bins that forests see, so that other settings change no draw."""
+        keys, seen = ["_fold", *self._codes], Grid.overlay(self._forest_grids.values())
+        training = binned.where(F.col("_fold").isNotNull()).withColumns(self._codes_in(seen, self.finest))
+        counted = training.groupBy(*keys, "_y").agg(F.count("*").alias("n"))
         runs = counted.withColumn("before", F.expr(f"explode(sequence(0, n - 1, {LONGEST_RUN}))"))
         sized = runs.withColumn("n", F.expr(f"least(n - before, {LONGEST_RUN})"))
-        return checkpoint(self._dealt(sized, n_rows, ["_fold", *self._codes_in(seen).values(), "_y", "before"]))
+        dealt = sized.repartition(n_rows // ROWS_PER_SAMPLING_TASK + MIN_PARTITIONS, *keys, "_y", "before")
+        return checkpoint(draw_samples(dealt, keys, self._n_samples, self.seed))
+
+    def _samples_of(self, forest: TreeSetting, folds: Sequence[int]) -> DataFrame:
+        """What each tree has drawn from the ``folds``, in the cells of the forest's own grid."""
+        if forest.num_trees > self._n_samples or forest.max_bins not in self._forest_grids:
+            raise ValueError("A forest has to be among the settings that the tree learner is made with")
+        codes = self._codes_in(self.grids[forest.max_bins], Grid.overlay(self._forest_grids.values()))
+        totals = (F.expr(f"sum({name}) AS {name}") for name in sample_columns(forest.num_trees))
+        cells = self._samples.where(F.col("_fold").isin(folds)).withColumns(codes).groupBy(self._codes).agg(*totals)
+        return cells.select(*self._codes, each_sample(forest.num_trees)).where(F.col("n") > 0)
 
     def _dealt(self, examples: DataFrame, n_examples: int, by: Sequence[Column | str]) -> DataFrame:
         """The examples in partitions and in an order that only their content decides, as random draws follow those."""
@@ -157,12 +171,12 @@ class TreeLearner:
         n_partitions = min(max(math.ceil(n_values / VALUES_PER_PARTITION), MIN_PARTITIONS), MAX_PARTITIONS)
         return examples.repartition(n_partitions, *by).sortWithinPartitions(*by)
 
-    def _codes_in(self, grid: Grid) -> dict[str, Column]:
-        """The codes of the finest grid, translated to one that is coarser."""
-        own_bins = (literal_array(grid.bins_of(self.finest, name), "int") for name in grid.thresholds)
+    def _codes_in(self, grid: Grid, finer: Grid) -> dict[str, Column]:
+        """The codes of a ``finer`` grid, translated to one that is coarser."""
+        own_bins = (literal_array(grid.bins_of(finer, name), "int") for name in grid.thresholds)
         numeric = {code: bins[F.col(code)] for code, bins in zip(self._codes, own_bins)}
         return {code: numeric.get(code, F.col(code)) for code in self._codes}
 
     def _merged(self, cells: DataFrame, grid: Grid) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in ("n", "total", "squares"))
-        return cells.withColumns(self._codes_in(grid)).groupBy(self._codes).agg(*totals)
+        return cells.withColumns(self._codes_in(grid, self.finest)).groupBy(self._codes).agg(*totals)

@@ -1,4 +1,4 @@
-"""Growing trees with Spark ML on binned features, and reading them back as a table of nodes."""
+"""Growing single and boosted trees with Spark ML on binned features, and reading them back as a table of nodes."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,10 +21,6 @@ SPARK_ML_BINS = 46_340
 # The split statistics that one task gathers at a time. Several fits run side by side.
 STATISTICS_MB = 64
 
-# The share of the features that a forest's node draws. A node that draws none that can split it becomes
-# a leaf. With many rare levels, the customary third would end so many branches early that prices flatten.
-FEATURE_SHARE = 0.5
-
 STORED_NODES = """
     treeID int,
     nodeData struct<
@@ -88,8 +84,4 @@ def _estimator(setting: TreeSetting, seed: int) -> GBTRegressor | RandomForestRe
     if setting.kind == "boosted":
         # Spark ML fits twice the residual, the gradient of the squared loss.
         return GBTRegressor(maxIter=setting.num_trees, stepSize=setting.step_size / 2, **shared)
-    if setting.kind == "forest":
-        # Remembering each row's node spares sending all the trees to every task at every depth.
-        shared |= {"cacheNodeIds": True}
-        return RandomForestRegressor(numTrees=setting.num_trees, featureSubsetStrategy=str(FEATURE_SHARE), **shared)
     return RandomForestRegressor(numTrees=1, bootstrap=False, featureSubsetStrategy="all", **shared)

@@ -72,6 +72,16 @@ def written_copy(rows: DataFrame, copies: "OwnFolders") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``checkpoint``, for many narrow rows: the copy is compressed by column, and lasts only for the block."""
+    scratch = OwnFolders(rows.sparkSession)
+    try:
+        yield written_copy(rows, scratch)
+    finally:
+        scratch.remove_all_but(set())
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is such a file or folder."""
     system, path = _locate(spark, location)
