@@ -36,6 +36,7 @@ def two_cells(tmp_path_factory):
     "job",
     [
         price_models.best_params,
+        searches.forest_cv_results,
     ],
     ids=lambda job: job.__name__,
 )
