@@ -13,7 +13,7 @@ from forecourt.ml.trees.bootstrap import draw_samples
 from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.trees.model import LEAF
 from forecourt.ml.trees.setting import TreeSetting
-from forecourt.plans import price_models, searches
+from forecourt.plans import feed, price_models, searches
 from forecourt.plans.adverts import NARROW, SPLIT, modelled_listings
 from tests import samples
 
@@ -39,6 +39,7 @@ def two_cells(tmp_path_factory):
         searches.forest_cv_results,
         price_models.forest_price_model,
         price_models.model_leaderboard,
+        feed.score_new_listings,
     ],
     ids=lambda job: job.__name__,
 )
