@@ -13,7 +13,7 @@ from forecourt.ml.trees.bootstrap import draw_samples
 from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.trees.model import LEAF
 from forecourt.ml.trees.setting import TreeSetting
-from forecourt.plans import explanations, feed, price_models, searches
+from forecourt.plans import explanations, feed, price_models, retraining, searches
 from forecourt.plans.adverts import NARROW, SPLIT, modelled_listings
 from tests import samples
 
@@ -41,6 +41,7 @@ def two_cells(tmp_path_factory):
         price_models.model_leaderboard,
         feed.score_new_listings,
         explanations.forest_feature_importance,
+        retraining.retrain_price_model,
     ],
     ids=lambda job: job.__name__,
 )
