@@ -42,6 +42,7 @@ def two_cells(tmp_path_factory):
         feed.score_new_listings,
         explanations.forest_feature_importance,
         retraining.retrain_price_model,
+        explanations.depreciation_curves,
     ],
     ids=lambda job: job.__name__,
 )
