@@ -43,6 +43,7 @@ def two_cells(tmp_path_factory):
         explanations.forest_feature_importance,
         retraining.retrain_price_model,
         explanations.depreciation_curves,
+        price_models.model_error_report,
     ],
     ids=lambda job: job.__name__,
 )
