@@ -44,6 +44,7 @@ def two_cells(tmp_path_factory):
         retraining.retrain_price_model,
         explanations.depreciation_curves,
         price_models.model_error_report,
+        price_models.winning_models,
     ],
     ids=lambda job: job.__name__,
 )
