@@ -45,6 +45,7 @@ def two_cells(tmp_path_factory):
         explanations.depreciation_curves,
         price_models.model_error_report,
         price_models.winning_models,
+        price_models.forest_calibration,
     ],
     ids=lambda job: job.__name__,
 )
