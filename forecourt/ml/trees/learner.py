@@ -32,6 +32,8 @@ VALUES_PER_EXAMPLE = 40
 VALUES_PER_PARTITION = 20_000_000
 MIN_PARTITIONS, MAX_PARTITIONS = 2, 1 << 17
 
+CELL_FIGURES = {"n": "count(*)", "total": "sum(_y)", "squares": "sum(_y * _y)"}
+
 # Equal rows travel with their count, in runs of at most this many that can go to different partitions.
 LONGEST_RUN = 4096
 ROWS_PER_SAMPLING_TASK = 2_000_000
@@ -72,10 +74,15 @@ class TreeLearner:
         forests = [setting for setting in settings if setting.kind == "forest"]
         self._n_samples = max((forest.num_trees for forest in forests), default=0)
         self._forest_grids = {forest.max_bins: self.grids[forest.max_bins] for forest in forests}
-        figures = ["count(*) AS n", "sum(_y) AS total", "sum(_y * _y) AS squares"]
-        with temporary_copy(binned) if forests else nullcontext(binned) as binned:
-            cells = checkpoint(binned.groupBy("_fold", *self._codes).agg(*map(F.expr, figures)))
-            self._samples = self._sampled(binned, min(counts.n_rows.values())) if forests else None
+        n_rows = min(counts.n_rows.values())
+        if forests and Grid.overlay(self._forest_grids.values()) == self.finest:
+            # The samples are summed by the same cells, so one pass gives both and the rows need no copy.
+            self._samples = self._sampled(binned, n_rows)
+            cells = checkpoint(self._samples.select("_fold", *self._codes, *CELL_FIGURES))
+        else:
+            with temporary_copy(binned) if forests else nullcontext(binned) as binned:
+                cells = checkpoint(binned.groupBy("_fold", *self._codes).agg(*_cell_figures()))
+                self._samples = self._sampled(binned, n_rows) if forests else None
         # Filtering after the checkpoint keeps the filter from hashing every key a second time.
         self.cells = cells.where(F.col("_fold").isNotNull())
         sizes = self.cells.groupBy("_fold").agg(F.sum("n"), F.count("*")).collect()
@@ -149,12 +156,14 @@ class TreeLearner:
     def _sampled(self, binned: DataFrame, n_rows: int) -> DataFrame:
         """Each tree's sample, by fold and by the bins that forests see, so that other settings change no draw."""
         keys, seen = ["_fold", *self._codes], Grid.overlay(self._forest_grids.values())
-        training = binned.where(F.col("_fold").isNotNull()).withColumns(self._codes_in(seen, self.finest))
-        counted = training.groupBy(*keys, "_y").agg(F.count("*").alias("n"))
+        # Filtering on the fold would hash every key again. Test rows lose their label instead, and count as none.
+        label = {"_y": F.expr("_y * int(_fold IS NOT NULL)")}
+        alike = binned.withColumns(self._codes_in(seen, self.finest) | label).groupBy(*keys, "_y")
+        counted = alike.agg(F.count("_fold").alias("n")).where(F.col("n") > 0)
         runs = counted.withColumn("before", F.expr(f"explode(sequence(0, n - 1, {LONGEST_RUN}))"))
         sized = runs.withColumn("n", F.expr(f"least(n - before, {LONGEST_RUN})"))
         dealt = sized.repartition(n_rows // ROWS_PER_SAMPLING_TASK + MIN_PARTITIONS, *keys, "_y", "before")
-        return checkpoint(draw_samples(dealt, keys, self._n_samples, self.seed))
+        return checkpoint(draw_samples(dealt, keys, self._n_samples, self.seed, *_cell_figures()))
 
     def _samples_of(self, forest: TreeSetting, folds: Sequence[int]) -> DataFrame:
         """What each tree has drawn from the ``folds``, in the cells of the forest's own grid."""
@@ -180,3 +189,7 @@ class TreeLearner:
     def _merged(self, cells: DataFrame, grid: Grid) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in ("n", "total", "squares"))
         return cells.withColumns(self._codes_in(grid, self.finest)).groupBy(self._codes).agg(*totals)
+
+
+def _cell_figures() -> list[Column]:
+    return [F.expr(figure).alias(name) for name, figure in CELL_FIGURES.items()]
