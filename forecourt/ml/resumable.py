@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.trees.setting import TreeSetting
 from forecourt.ml.tuning import FoldScore
-from forecourt.session import local_table
+from forecourt.session import local_table, map_concurrently
 from forecourt.sources.stepwise import AppendedTable
 
 SCORE_SCHEMA = (
@@ -30,5 +30,5 @@ def score_resumably(learner: TreeLearner, settings: Sequence[TreeSetting], folde
     def score_and_store(step: int) -> None:
         results.write(step, local_table(spark, learner.score(*trials[step]), results.schema).coalesce(1))
 
-    learner.side_by_side(score_and_store, [step for step in range(len(trials)) if not results.has(step)])
+    map_concurrently(spark, score_and_store, [step for step in range(len(trials)) if not results.has(step)])
     return sorted(FoldScore(TreeSetting(*setting), *figures) for setting, *figures in results.read().collect())

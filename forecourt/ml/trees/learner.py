@@ -7,8 +7,9 @@ by cell too, once for all settings and folds, so no fit passes over the rows.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
+from threading import Semaphore
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ CELL_FIGURES = {"n": "count(*)", "total": "sum(_y)", "squares": "sum(_y * _y)"}
 LONGEST_RUN = 4096
 ROWS_PER_SAMPLING_TASK = 2_000_000
 
-# Spark ML keeps the trees that it is growing in the session's own process.
+# Spark ML keeps the trees that it is growing in the session's own process. Forests stay on the executors.
 HEAP_PER_FIT = 512 << 20
 
 
@@ -61,6 +62,7 @@ class TreeLearner:
         for setting in settings:
             setting.check()
         self.spark, self.seed = rows.sparkSession, seed
+        self._room_in_heap = Semaphore(max(1, heap_bytes(self.spark) // HEAP_PER_FIT))
         self.folds = split.folds if split else range(1)
         counts = count_features(rows, features, split.is_training() if split else F.lit(True))
         self.grids = fit_grids(counts, features, sorted({setting.max_bins for setting in settings}))
@@ -104,7 +106,7 @@ class TreeLearner:
 
     def score_folds(self, settings: Sequence[TreeSetting], folds: Sequence[int]) -> list[FoldScore]:
         """Each setting's error on each of the ``folds`` when fitted to the other training rows."""
-        scored = self.side_by_side(lambda trial: self.score(*trial), self.trials(settings, folds))
+        scored = map_concurrently(self.spark, lambda trial: self.score(*trial), self.trials(settings, folds))
         found = {score[:2]: score for scores in scored for score in scores}
         return [found[setting, fold] for setting in settings for fold in folds]
 
@@ -127,10 +129,6 @@ class TreeLearner:
                 errors = model.errors(held, min(self._n_cells, model.grid.n_cells), family)
         return [FoldScore(setting, fold, n_fit, n_held, rmse) for setting, rmse in zip(family, errors, strict=True)]
 
-    def side_by_side[T, R](self, fit: Callable[[T], R], items: Sequence[T]) -> list[R]:
-        """Run as many fits at a time as the session has memory for."""
-        return map_concurrently(self.spark, fit, items, max(1, heap_bytes(self.spark) // HEAP_PER_FIT))
-
     def fingerprint(self) -> int:
         """A number that changes when the training data does, whatever its order or partitioning."""
         rounded = (F.col(name).cast("float") for name in ("total", "squares"))
@@ -150,7 +148,8 @@ class TreeLearner:
             return
         cells = self._merged(self.cells.where(F.col("_fold").isin(folds)), grid)
         weighted = cells.selectExpr(*self._codes, "total / n AS label", "n AS weight")
-        with grown_nodes(self._dealt(weighted, n_cells, self._codes), grid, setting, self.seed) as nodes:
+        examples = self._dealt(weighted, n_cells, self._codes)
+        with self._room_in_heap, grown_nodes(examples, grid, setting, self.seed) as nodes:
             yield TreeModel(setting, grid, nodes)
 
     def _sampled(self, binned: DataFrame, n_rows: int) -> DataFrame:

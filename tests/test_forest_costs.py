@@ -1,11 +1,14 @@
 """What the forest jobs store, and which of their fits wait for others. The adverts are made up for the tests."""
 
+from contextlib import contextmanager
+from threading import Barrier
+
 import pytest
 
 from forecourt.ml.trees import learner as learner_module
 from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.trees.setting import TreeSetting
-from forecourt.plans import searches
+from forecourt.plans import price_models, searches
 from forecourt.plans.adverts import NARROW, SPLIT, modelled_listings
 from tests import samples
 
@@ -14,6 +17,7 @@ TREE = TreeSetting("tree", max_depth=2, max_bins=4)
 
 FOREST_JOBS = [
     searches.forest_cv_results,
+    price_models.forest_price_model,
 ]
 
 
@@ -28,7 +32,8 @@ def few_adverts(tmp_path_factory):
 def test_forests_alone_need_no_copy_of_the_binned_rows(spark, few_adverts, job, monkeypatch):
     copy, copied = learner_module.temporary_copy, []
     monkeypatch.setattr(learner_module, "temporary_copy", lambda rows: copied.append(rows.columns) or copy(rows))
-    monkeypatch.setattr(searches, "FOREST_GRID", [FOREST])
+    for module in (price_models, searches):
+        monkeypatch.setattr(module, "FOREST_GRID", [FOREST])
     job(spark, few_adverts).collect()
     assert not copied
 
@@ -42,3 +47,33 @@ def test_cells_and_forests_are_the_same_with_and_without_the_copy(spark, few_adv
     assert alone.finest == plain.finest != mixed.finest
     assert sorted(alone.cells.collect()) == sorted(plain.cells.collect())
     assert sorted(alone.fit(FOREST).nodes.collect()) == sorted(mixed.fit(FOREST).nodes.collect())
+
+
+def test_a_small_heap_does_not_hold_the_folds_of_a_forest_back(spark, few_adverts, monkeypatch):
+    score, all_folds = TreeLearner.score, Barrier(SPLIT.n_folds, timeout=10)
+
+    def together(learner, family, fold):
+        all_folds.wait()
+        return score(learner, family, fold)
+
+    monkeypatch.setattr(TreeLearner, "score", together)
+    monkeypatch.setattr(learner_module, "heap_bytes", lambda spark: learner_module.HEAP_PER_FIT)
+    monkeypatch.setattr(price_models, "FOREST_GRID", [FOREST])
+    assert not price_models.forest_price_model(spark, few_adverts).isEmpty()
+
+
+def test_a_small_heap_holds_one_single_tree_at_a_time(spark, few_adverts, monkeypatch):
+    grow, held, n_held = learner_module.grown_nodes, [], []
+
+    @contextmanager
+    def counted(*arguments):
+        held.append(arguments)
+        n_held.append(len(held))
+        with grow(*arguments) as nodes:
+            yield nodes
+        held.pop()
+
+    monkeypatch.setattr(learner_module, "grown_nodes", counted)
+    monkeypatch.setattr(learner_module, "heap_bytes", lambda spark: learner_module.HEAP_PER_FIT)
+    TreeLearner(modelled_listings(spark, few_adverts), NARROW, "price", [TREE], SPLIT).score_folds([TREE], [0, 1])
+    assert n_held == [1, 1]
