@@ -71,7 +71,7 @@ def _cross_validate[R](
     split: Split,
     with_trees: Callable[[TreeLearner, Sequence[TreeSetting]], R],
 ) -> tuple[dict[str, Tuned], dict[str, R]]:
-    """The tuned linear families, and what ``with_trees`` makes of each other one. The two kinds run side by side."""
+    """The tuned linear families, and what ``with_trees`` makes of each other one. All run side by side."""
     spark = rows.sparkSession
     linear = {family: grid for family, grid in grids.items() if isinstance(grid[0], LinearSetting)}
     trees = {family: grid for family, grid in grids.items() if family not in linear}
@@ -89,6 +89,7 @@ def _cross_validate[R](
         if not trees:
             return {}
         learner = TreeLearner(rows, features, label, [setting for grid in trees.values() for setting in grid], split)
-        return {family: with_trees(learner, grid) for family, grid in trees.items()}
+        outcomes = map_concurrently(spark, lambda grid: with_trees(learner, grid), trees.values())
+        return dict(zip(trees, outcomes, strict=True))
 
     return tuple(map_concurrently(spark, lambda job: job(), [linear_families, tree_families]))

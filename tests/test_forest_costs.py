@@ -10,11 +10,13 @@ from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.trees.setting import TreeSetting
 from forecourt.plans import price_models, searches
 from forecourt.plans.adverts import NARROW, SPLIT, modelled_listings
+from forecourt.reporting import capture_reports
 from tests import samples
 
 FOREST = TreeSetting("forest", max_depth=2, max_bins=4, num_trees=2)
 TREE = TreeSetting("tree", max_depth=2, max_bins=4)
 
+STUDY_JOBS = [price_models.model_error_report]
 FOREST_JOBS = [
     searches.forest_cv_results,
     price_models.forest_price_model,
@@ -77,3 +79,18 @@ def test_a_small_heap_holds_one_single_tree_at_a_time(spark, few_adverts, monkey
     monkeypatch.setattr(learner_module, "heap_bytes", lambda spark: learner_module.HEAP_PER_FIT)
     TreeLearner(modelled_listings(spark, few_adverts), NARROW, "price", [TREE], SPLIT).score_folds([TREE], [0, 1])
     assert n_held == [1, 1]
+
+
+@pytest.mark.parametrize("job", STUDY_JOBS, ids=lambda job: job.__name__)
+def test_a_study_tunes_its_tree_and_its_forest_side_by_side(spark, few_adverts, job, monkeypatch):
+    tune, both = TreeLearner.tune, Barrier(2, timeout=10)
+
+    def together(learner, grid):
+        both.wait()
+        return tune(learner, grid)
+
+    monkeypatch.setattr(TreeLearner, "tune", together)
+    monkeypatch.setattr(price_models, "FAMILIES", {"forest": [FOREST], "tree": [TREE]})
+    with capture_reports() as reports:
+        assert sorted(row.family for row in job(spark, few_adverts).collect()) == ["forest", "tree"]
+    assert [reports[f"{family} cross-validation"][0]["kind"] for family in ("forest", "tree")] == ["forest", "tree"]
