@@ -16,7 +16,7 @@ from tests import samples
 FOREST = TreeSetting("forest", max_depth=2, max_bins=4, num_trees=2)
 TREE = TreeSetting("tree", max_depth=2, max_bins=4)
 
-STUDY_JOBS = [price_models.model_error_report]
+STUDY_JOBS = [price_models.model_error_report, price_models.winning_models]
 FOREST_JOBS = [
     searches.forest_cv_results,
     price_models.forest_price_model,
