@@ -13,7 +13,15 @@ from forecourt.plans.feed import Pricer
 from forecourt.reporting import report
 from forecourt.session import map_concurrently
 from forecourt.sources.tables import LISTING_FEED, LISTINGS
-from forecourt.storage import checkpoint, list_paths, new_folder, read_json, warehouse_folder, write_json
+from forecourt.storage import (
+    checkpoint,
+    list_paths,
+    new_folder,
+    read_json,
+    temporary_copy,
+    warehouse_folder,
+    write_json,
+)
 
 
 @dataclass(frozen=True)
@@ -65,18 +73,21 @@ def retrain_price_model(spark: SparkSession, source: str, work_dir: str | None =
     old version is the current one.
     """
     listings = LISTINGS.read(spark, source).select(KEY, LABEL, *NARROW.columns)
-    snapshots = {"old": listings, "new": checkpoint(with_updates(listings, LISTING_FEED.read(spark, source)))}
+    updated = with_updates(listings, LISTING_FEED.read(spark, source))
     fill, versions = MeanFill.fit(listings, FILLED), PricerVersions.open(spark, work_dir)
 
     def train(adverts: DataFrame) -> str:
-        return versions.add(Pricer.fit(adverts.where(SPLIT.is_training()), fill))
-
-    names = dict(zip(snapshots, map_concurrently(spark, train, list(snapshots.values())), strict=True))
-    predictions = [f"{age}_prediction" for age in names]
-    scored = usable_for_models(fill.apply(snapshots["new"])).where(~SPLIT.is_training())
-    for version, prediction in zip(names.values(), predictions, strict=True):
-        scored = versions.load(version).forest.predict(scored, prediction)
-    scored = checkpoint(scored.select(KEY, LABEL, *predictions).dropna())
+        return versions.add(Pricer.fit(adverts, fill))
+
+    # The updated adverts are read three times, so they are stored with their side and each key is hashed once.
+    with temporary_copy(updated.withColumn("_training", SPLIT.is_training())) as updated:
+        training = {"old": listings.where(SPLIT.is_training()), "new": updated.where("_training").drop("_training")}
+        names = dict(zip(training, map_concurrently(spark, train, training.values()), strict=True))
+        predictions = [f"{age}_prediction" for age in names]
+        scored = usable_for_models(fill.apply(updated.where("NOT _training")))
+        for version, prediction in zip(names.values(), predictions, strict=True):
+            scored = versions.load(version).forest.predict(scored, prediction)
+        scored = checkpoint(scored.select(KEY, LABEL, *predictions).dropna())
 
     errors = (rmse for prediction in predictions for rmse in error_measures(LABEL, prediction, ["rmse"]))
     n_test, old_rmse, new_rmse = scored.agg(F.count("*"), *errors).first()

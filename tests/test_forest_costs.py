@@ -8,10 +8,11 @@ import pytest
 from forecourt.ml.trees import learner as learner_module
 from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.trees.setting import TreeSetting
-from forecourt.plans import explanations, feed, price_models, searches
+from forecourt.plans import explanations, feed, price_models, retraining, searches
 from forecourt.plans.adverts import NARROW, SPLIT, modelled_listings
 from forecourt.reporting import capture_reports
 from tests import samples
+from tests.support import lose_executor_state
 
 FOREST = TreeSetting("forest", max_depth=2, max_bins=4, num_trees=2)
 TREE = TreeSetting("tree", max_depth=2, max_bins=4)
@@ -22,6 +23,7 @@ FOREST_JOBS = [
     price_models.forest_price_model,
     feed.score_new_listings,
     explanations.forest_feature_importance,
+    retraining.retrain_price_model,
 ]
 
 
@@ -96,3 +98,16 @@ def test_a_study_tunes_its_tree_and_its_forest_side_by_side(spark, few_adverts,
     with capture_reports() as reports:
         assert sorted(row.family for row in job(spark, few_adverts).collect()) == ["forest", "tree"]
     assert [reports[f"{family} cross-validation"][0]["kind"] for family in ("forest", "tree")] == ["forest", "tree"]
+
+
+def test_retraining_keeps_no_rows_but_those_of_its_result(spark, few_adverts, tmp_path, monkeypatch):
+    checkpoint, sizes = retraining.checkpoint, []
+
+    def measured(table):
+        sizes.append((stored := checkpoint(table)).count())
+        return stored
+
+    monkeypatch.setattr(retraining, "checkpoint", measured)
+    result = retraining.retrain_price_model(spark, few_adverts, str(tmp_path))
+    lose_executor_state(spark)
+    assert sizes == [len(result.collect())]
