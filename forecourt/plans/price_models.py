@@ -11,6 +11,7 @@ from forecourt.ml.features import Features
 from forecourt.ml.linear import cross_validate_linear, tune_linear
 from forecourt.ml.logistic import fit_logistic
 from forecourt.ml.moments import GroupedMoments, collect_moments
+from forecourt.ml.stored_split import split_once
 from forecourt.ml.study import Contender, compare_families, search_families
 from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.trees.setting import TreeSetting
@@ -33,6 +34,7 @@ from forecourt.plans.adverts import (
     SPLIT,
     TREE_GRID,
     WIDE,
+    filled_and_counted,
     filled_listings,
     modelled_listings,
     usable_for_models,
@@ -190,8 +192,10 @@ def high_price_classifier(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _study(spark: SparkSession, source: str) -> list[Contender]:
-    adverts = usable_for_models(require_complete(filled_listings(spark, source), FILLED))
-    ranking = compare_families(adverts, NARROW, LABEL, FAMILIES, SPLIT)
+    filled, n_rows = filled_and_counted(spark, source)
+    usable = usable_for_models(require_complete(filled, FILLED))
+    with split_once(usable, n_rows, SPLIT, [*NARROW.columns, LABEL]) as (adverts, split):
+        ranking = compare_families(adverts, NARROW, LABEL, FAMILIES, split)
     for entry in ranking:
         report(f"{entry.family} cross-validation", entry.tuned.search.records())
         report(f"{entry.family} test errors", {name: value for name, value in entry.test.items() if name != "n_used"})
