@@ -16,17 +16,20 @@ def sample_columns(n_trees: int) -> list[str]:
     return [f"{figure}_{tree}" for tree in range(n_trees) for figure in ("n", "total")]
 
 
-def draw_samples(runs: DataFrame, keys: Sequence[str], n_trees: int, seed: int, *figures: Column) -> DataFrame:
+def draw_samples(
+    runs: DataFrame, keys: Sequence[str], n_trees: int, seed: int, *figures: Column, apart: Sequence[str] = ()
+) -> DataFrame:
     """The ``sample_columns`` by ``keys``, from runs of ``n`` rows with label ``_y`` and ``before`` equal ones ahead.
 
     Every row is drawn on its own for every tree, by a hash of its content and its place among equal rows.
-    Further aggregate ``figures`` share the pass, and see every row once.
+    Further aggregate ``figures`` share the pass, and see every row once. The sums are also kept ``apart`` by
+    some more columns, which have no say in the draws.
     """
     rows = runs.withColumn("_place", F.expr("explode(sequence(before, before + n - 1))"))
     hashed = rows.withColumn("_row", F.xxhash64(F.lit(seed), *keys, "_y", "_place"))
     sums = (F.expr(f"sum({_times_drawn(tree)}{factor})") for tree in range(n_trees) for factor in ("", " * _y"))
     named = (total.alias(name) for total, name in zip(sums, sample_columns(n_trees)))
-    return hashed.groupBy(*keys).agg(*figures, *named)
+    return hashed.groupBy(*keys, *apart).agg(*figures, *named)
 
 
 def each_sample(n_trees: int) -> Column:

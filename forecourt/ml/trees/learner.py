@@ -35,8 +35,8 @@ MIN_PARTITIONS, MAX_PARTITIONS = 2, 1 << 17
 
 CELL_FIGURES = {"n": "count(*)", "total": "sum(_y)", "squares": "sum(_y * _y)"}
 
-# Equal rows travel with their count, in runs of at most this many that can go to different partitions.
-LONGEST_RUN = 4096
+# Equal rows are drawn in runs of at most this many: the first where they were counted, the others on any partition.
+LONGEST_RUN = 512
 ROWS_PER_SAMPLING_TASK = 2_000_000
 
 # Spark ML keeps the trees that it is growing in the session's own process. Forests stay on the executors.
@@ -76,15 +76,14 @@ class TreeLearner:
         forests = [setting for setting in settings if setting.kind == "forest"]
         self._n_samples = max((forest.num_trees for forest in forests), default=0)
         self._forest_grids = {forest.max_bins: self.grids[forest.max_bins] for forest in forests}
-        n_rows = min(counts.n_rows.values())
         if forests and Grid.overlay(self._forest_grids.values()) == self.finest:
             # The samples are summed by the same cells, so one pass gives both and the rows need no copy.
-            self._samples = self._sampled(binned, n_rows)
+            self._samples = self._sampled(binned)
             cells = checkpoint(self._samples.select("_fold", *self._codes, *CELL_FIGURES))
         else:
             with temporary_copy(binned) if forests else nullcontext(binned) as binned:
                 cells = checkpoint(binned.groupBy("_fold", *self._codes).agg(*_cell_figures()))
-                self._samples = self._sampled(binned, n_rows) if forests else None
+                self._samples = self._sampled(binned) if forests else None
         # Filtering after the checkpoint keeps the filter from hashing every key a second time.
         self.cells = cells.where(F.col("_fold").isNotNull())
         sizes = self.cells.groupBy("_fold").agg(F.sum("n"), F.count("*")).collect()
@@ -152,17 +151,31 @@ class TreeLearner:
         with self._room_in_heap, grown_nodes(examples, grid, setting, self.seed) as nodes:
             yield TreeModel(setting, grid, nodes)
 
-    def _sampled(self, binned: DataFrame, n_rows: int) -> DataFrame:
+    def _sampled(self, binned: DataFrame) -> DataFrame:
         """Each tree's sample, by fold and by the bins that forests see, so that other settings change no draw."""
         keys, seen = ["_fold", *self._codes], Grid.overlay(self._forest_grids.values())
         # Filtering on the fold would hash every key again. Test rows lose their label instead, and count as none.
         label = {"_y": F.expr("_y * int(_fold IS NOT NULL)")}
         alike = binned.withColumns(self._codes_in(seen, self.finest) | label).groupBy(*keys, "_y")
         counted = alike.agg(F.count("_fold").alias("n")).where(F.col("n") > 0)
-        runs = counted.withColumn("before", F.expr(f"explode(sequence(0, n - 1, {LONGEST_RUN}))"))
-        sized = runs.withColumn("n", F.expr(f"least(n - before, {LONGEST_RUN})"))
-        dealt = sized.repartition(n_rows // ROWS_PER_SAMPLING_TASK + MIN_PARTITIONS, *keys, "_y", "before")
-        return checkpoint(draw_samples(dealt, keys, self._n_samples, self.seed, *_cell_figures()))
+        return self._drawn(counted, keys)
+
+    def _drawn(self, counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The samples of ``n`` equal rows for each of ``keys`` and label. Only their later runs are shuffled again."""
+
+        def draw(runs: DataFrame, *apart: str) -> DataFrame:
+            sized = runs.withColumn("n", F.expr(f"least(n - before, {LONGEST_RUN})"))
+            return draw_samples(sized, keys, self._n_samples, self.seed, *_cell_figures(), apart=apart)
+
+        marks = {"_long_y": F.expr(f"IF(n > {LONGEST_RUN}, _y, 0)"), "_long_n": F.expr(f"IF(n > {LONGEST_RUN}, n, 0)")}
+        first = checkpoint(draw(counted.withColumns(marks | {"before": F.lit(0).cast("bigint")}), *marks))
+        if not (n_rows := first.agg(F.sum("_long_n")).first()[0]):
+            return first.drop(*marks)
+        starts = f"explode(sequence({LONGEST_RUN}, _long_n - 1, {LONGEST_RUN})) AS before"
+        later = first.where("_long_n > 0").selectExpr(*keys, "_long_y AS _y", "_long_n AS n", starts)
+        dealt = later.repartition(n_rows // ROWS_PER_SAMPLING_TASK + MIN_PARTITIONS, *keys, "_y", "before")
+        totals = (F.expr(f"sum({name}) AS {name}") for name in [*CELL_FIGURES, *sample_columns(self._n_samples)])
+        return checkpoint(first.drop(*marks).unionByName(draw(dealt)).groupBy(*keys).agg(*totals))
 
     def _samples_of(self, forest: TreeSetting, folds: Sequence[int]) -> DataFrame:
         """What each tree has drawn from the ``folds``, in the cells of the forest's own grid."""

@@ -1,15 +1,21 @@
 """What the price models do for each row of a large table. The adverts are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.functions.splitting import Split
+from forecourt.ml.features import Features
 from forecourt.ml.linear import LinearSetting
+from forecourt.ml.trees import learner as learner_module
+from forecourt.ml.trees.bootstrap import draw_samples
+from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.trees.setting import TreeSetting
 from forecourt.operators.cleaning import MeanFill
 from forecourt.plans import price_models
 from tests import brute_force, samples
-from tests.support import assert_same_table, lose_executor_state
+from tests.support import assert_same_table, lose_executor_state, plan_of
 
 FOREST = TreeSetting("forest", max_depth=3, max_bins=4, num_trees=2)
 FAMILIES = {"linear": [LinearSetting(0.01, 0.5)], "forest": [FOREST], "tree": [TreeSetting("tree", 1, 6)]}
@@ -51,3 +57,30 @@ def test_a_large_table_is_split_once_with_the_same_result(spark, few_adverts, jo
     lose_executor_state(spark)
     assert_same_table(result.toArrow(), expected)
     assert n_split.value == len(brute_force.modelled(few_adverts))
+
+
+def shuffles_by_label(spark, monkeypatch):
+    """The keys of each shuffle that a forest's learner makes of rows that differ only in their label."""
+    checkpoint, plans = learner_module.checkpoint, []
+    monkeypatch.setattr(learner_module, "checkpoint", lambda table: plans.append(plan_of(table)) or checkpoint(table))
+    rows = spark.range(100).selectExpr("id % 2 AS a", "id % 3 AS b", "string(id % 5) AS c", "id AS y")
+    TreeLearner(rows, Features(("a", "b"), ("c",)), "y", [FOREST])
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", "".join(plans))
+    return [keys.split(", ") for keys in shuffles if re.search(r"\b_y#", keys)]
+
+
+def test_sampling_shuffles_the_rows_once(spark, monkeypatch):
+    assert len(shuffles_by_label(spark, monkeypatch)) == 1
+
+
+@pytest.mark.parametrize("longest_run", [1, 7, 1000])
+def test_equal_rows_are_drawn_alike_in_runs_of_any_length(spark, longest_run, monkeypatch):
+    monkeypatch.setattr(learner_module, "LONGEST_RUN", longest_run)
+    rows = spark.range(150).selectExpr("int(sqrt(id)) % 2 AS x", "double(int(sqrt(id))) AS y")
+    learner = TreeLearner(rows, Features(("x",)), "y", [FOREST])
+    whole = rows.groupBy("x", "y").count()
+    runs = whole.selectExpr("0 AS _fold", "x AS _code_0", "y AS _y", "count AS n", "0L AS before")
+    expected = draw_samples(runs, ["_fold", "_code_0"], FOREST.num_trees, learner.seed)
+    assert sorted(learner._samples.select(expected.columns).collect()) == sorted(expected.collect())
+    cells = rows.groupBy("x").agg(F.count("*"), F.sum("y"), F.expr("sum(y * y)"))
+    assert sorted(learner.cells.drop("_fold").collect()) == sorted(cells.collect())
