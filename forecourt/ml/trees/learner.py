@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import literal_array
 from forecourt.functions.missing import required_number
+from forecourt.functions.packing import packed_codes
 from forecourt.functions.splitting import Split
 from forecourt.ml.features import Features
 from forecourt.ml.trees.bootstrap import draw_samples, each_sample, sample_columns
@@ -156,9 +157,10 @@ class TreeLearner:
         keys, seen = ["_fold", *self._codes], Grid.overlay(self._forest_grids.values())
         # Filtering on the fold would hash every key again. Test rows lose their label instead, and count as none.
         label = {"_y": F.expr("_y * int(_fold IS NOT NULL)")}
-        alike = binned.withColumns(self._codes_in(seen, self.finest) | label).groupBy(*keys, "_y")
+        words, codes = packed_codes(dict(zip(keys, [len(self.folds), *seen.axes.sizes], strict=True)))
+        alike = binned.withColumns(self._codes_in(seen, self.finest) | label).withColumns(words).groupBy(*words, "_y")
         counted = alike.agg(F.count("_fold").alias("n")).where(F.col("n") > 0)
-        return self._drawn(counted, keys)
+        return self._drawn(counted.withColumns(codes), keys)
 
     def _drawn(self, counted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The samples of ``n`` equal rows for each of ``keys`` and label. Only their later runs are shuffled again."""

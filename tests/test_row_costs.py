@@ -1,10 +1,12 @@
 """What the price models do for each row of a large table. The adverts are made up for the tests."""
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.functions.packing import packed_codes
 from forecourt.functions.splitting import Split
 from forecourt.ml.features import Features
 from forecourt.ml.linear import LinearSetting
@@ -14,6 +16,7 @@ from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.trees.setting import TreeSetting
 from forecourt.operators.cleaning import MeanFill
 from forecourt.plans import price_models
+from forecourt.session import local_table
 from tests import brute_force, samples
 from tests.support import assert_same_table, lose_executor_state, plan_of
 
@@ -84,3 +87,16 @@ def test_equal_rows_are_drawn_alike_in_runs_of_any_length(spark, longest_run, mo
     assert sorted(learner._samples.select(expected.columns).collect()) == sorted(expected.collect())
     cells = rows.groupBy("x").agg(F.count("*"), F.sum("y"), F.expr("sum(y * y)"))
     assert sorted(learner.cells.drop("_fold").collect()) == sorted(cells.collect())
+
+
+def test_a_shuffled_row_carries_its_cell_as_one_number(spark, monkeypatch):
+    assert {len(keys) for keys in shuffles_by_label(spark, monkeypatch)} == {2}
+
+
+def test_packed_codes_come_back_whole_from_several_numbers(spark):
+    sizes = {"a": 1, "b": 2**30, "c": 2**31 - 1, "d": 8, "e": 7}
+    records = list(product(*([None, 0, size - 1] for size in sizes.values())))
+    words, codes = packed_codes(sizes)
+    packed = local_table(spark, records, "a int, b int, c int, d int, e int").withColumns(words).select(*words)
+    assert len(words) == 2
+    assert packed.withColumns(codes).select(*sizes).collect() == records
