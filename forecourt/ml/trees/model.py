@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import literal_array
+from forecourt.functions.columns import column, literal_array
 from forecourt.ml.trees.grid import Grid
 from forecourt.ml.trees.setting import TreeSetting
 from forecourt.operators.joins import FIELD_BYTES, Lookup
@@ -49,11 +49,13 @@ class TreeModel:
         rmse = "sqrt(greatest(sum(squares - 2 * part_{0} * total + n * part_{0} * part_{0}), 0) / sum(n))"
         return list(self._predict_cells(cells, n_cells, parts).selectExpr(*map(rmse.format, range(len(parts)))).first())
 
-    def partial_dependence(self, rows: DataFrame) -> DataFrame:
+    def partial_dependence(self, rows: DataFrame, count: str | None = None) -> DataFrame:
         """The mean prediction for ``rows`` when one numeric ``feature`` is moved into each of its bins.
 
         A bin holds the values ``above`` one threshold and ``up_to`` the next, and has ``n_rows`` of its
         own. The other features keep their values, so their effect is held fixed.
+
+        Rows that are already counted by cell of this grid are given as its codes and a ``count`` column.
         """
         codes = self.grid.code_columns
         bins = [
@@ -62,8 +64,9 @@ class TreeModel:
             for code, (above, up_to) in enumerate(pairwise([None, *cuts, None]))
         ]
         each_bin = literal_array(bins, "struct<axis int, bin int, feature string, above double, up_to double>")
+        located, n_rows = (rows, F.sum(column(count))) if count else (self.grid.locate(rows), F.count("*"))
         moved = (
-            checkpoint(self.grid.locate(rows).groupBy(codes).count().dropna())
+            checkpoint(located.groupBy(codes).agg(n_rows.alias("count")).dropna())
             .select("*", F.inline(each_bin))
             .withColumn("own", F.expr(f"IF(array({', '.join(codes)})[axis] = bin, count, 0)"))
             .withColumns({code: F.expr(f"IF(axis = {axis}, bin, {code})") for axis, code in enumerate(codes)})

@@ -74,5 +74,5 @@ def depreciation_curves(spark: SparkSession, source: str) -> DataFrame:
 
     Older vehicles have also been driven further, so the plain chart of price by year mixes the two.
     """
-    adverts = modelled_listings(spark, source)
-    return TreeLearner(adverts, NARROW, LABEL, [FOREST]).fit(FOREST).partial_dependence(adverts)
+    learner = TreeLearner(modelled_listings(spark, source), NARROW, LABEL, [FOREST])
+    return learner.fit(FOREST).partial_dependence(learner.cells, count="n")

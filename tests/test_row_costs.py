@@ -15,8 +15,10 @@ from forecourt.ml.trees.bootstrap import draw_samples
 from forecourt.ml.trees.learner import TreeLearner
 from forecourt.ml.trees.setting import TreeSetting
 from forecourt.operators.cleaning import MeanFill
-from forecourt.plans import price_models
+from forecourt.plans import explanations, price_models
+from forecourt.plans.adverts import NARROW, modelled_listings
 from forecourt.session import local_table
+from forecourt.sources.catalog import Table
 from tests import brute_force, samples
 from tests.support import assert_same_table, lose_executor_state, plan_of
 
@@ -100,3 +102,14 @@ def test_packed_codes_come_back_whole_from_several_numbers(spark):
     packed = local_table(spark, records, "a int, b int, c int, d int, e int").withColumns(words).select(*words)
     assert len(words) == 2
     assert packed.withColumns(codes).select(*sizes).collect() == records
+
+
+def test_depreciation_curves_need_no_pass_beyond_those_of_the_forest(spark, few_adverts, monkeypatch):
+    adverts = modelled_listings(spark, few_adverts)
+    expected = TreeLearner(adverts, NARROW, "price", [FOREST]).fit(FOREST).partial_dependence(adverts).toArrow()
+
+    (n_read, counted), read = counting(spark), Table.read
+    monkeypatch.setattr(Table, "read", lambda *arguments: read(*arguments).where(counted("listing_id") >= 0))
+    monkeypatch.setattr(explanations, "FOREST", FOREST)
+    assert_same_table(explanations.depreciation_curves(spark, few_adverts).toArrow(), expected)
+    assert n_read.value == 3 * N_ADVERTS
