@@ -102,7 +102,7 @@ class TreeLearner:
     def fit(self, setting: TreeSetting) -> TreeModel:
         """Fit one setting to all training rows."""
         with self._grown(setting, None) as model:
-            return TreeModel(setting, model.grid, checkpoint(model.nodes))
+            return model.checkpointed()
 
     def score_folds(self, settings: Sequence[TreeSetting], folds: Sequence[int]) -> list[FoldScore]:
         """Each setting's error on each of the ``folds`` when fitted to the other training rows."""

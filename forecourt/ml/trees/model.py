@@ -100,6 +100,10 @@ class TreeModel:
         shares = (gains / gains.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(gains), 1)
         return dict(zip(self.grid.columns, shares.tolist(), strict=True))
 
+    def checkpointed(self) -> "TreeModel":
+        """The same model, with its nodes computed once into the shared folder."""
+        return TreeModel(self.setting, self.grid, checkpoint(self.nodes))
+
     def save(self, folder: str) -> None:
         """Store the model in a new folder. Its description comes last and marks it as complete."""
         self.nodes.write.parquet(f"{folder}/nodes")

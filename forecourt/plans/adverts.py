@@ -51,13 +51,6 @@ def filled_listings(spark: SparkSession, source: str, columns: tuple[str, ...] =
     return MeanFill.fit(listings, columns).apply(listings)
 
 
-def filled_and_counted(spark: SparkSession, source: str) -> tuple[DataFrame, int]:
-    """The filled adverts and their number, which comes from the same pass as the means."""
-    listings = LISTINGS.read(spark, source)
-    fill, n_rows = MeanFill.fit_and_count(listings, FILLED)
-    return fill.apply(listings), n_rows
-
-
 def encodable_listings(spark: SparkSession, source: str) -> DataFrame:
     """The filled adverts that have a fuel type and a transmission, whether priced or not."""
     return filled_listings(spark, source).where(has_levels(*CATEGORICAL))

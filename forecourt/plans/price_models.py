@@ -18,7 +18,7 @@ from forecourt.ml.trees.setting import TreeSetting
 from forecourt.ml.tuning import Regressor, Tuned, unmeasured_last
 from forecourt.ml.wide_design import Projection
 from forecourt.ml.wide_pca import fit_wide_pca
-from forecourt.operators.cleaning import require_complete
+from forecourt.operators.cleaning import MeanFill, require_complete
 from forecourt.operators.evaluation import evaluate, prediction_report
 from forecourt.operators.frequencies import Frequencies
 from forecourt.plans.adverts import (
@@ -34,13 +34,13 @@ from forecourt.plans.adverts import (
     SPLIT,
     TREE_GRID,
     WIDE,
-    filled_and_counted,
     filled_listings,
     modelled_listings,
     usable_for_models,
 )
 from forecourt.reporting import report
 from forecourt.session import local_table
+from forecourt.sources.tables import LISTINGS
 from forecourt.storage import checkpoint
 
 FAMILIES = {"linear": LINEAR_GRID, "forest": FOREST_GRID, "tree": TREE_GRID}
@@ -168,11 +168,13 @@ def forest_calibration(spark: SparkSession, source: str) -> DataFrame:
 
     A band whose ``bias`` is far from 0 is priced too high or too low throughout.
     """
-    adverts = modelled_listings(spark, source)
-    forest = TreeLearner(adverts, NARROW, LABEL, [FOREST], SPLIT).fit(FOREST)
+    filled, n_rows = _filled_and_counted(spark, source)
     band = F.floor(F.col("prediction") / PRICE_BAND) * PRICE_BAND
-    scored = forest.predict(adverts.where(~SPLIT.is_training())).withColumn("band_start", band)
-    return evaluate(scored, LABEL, "prediction", ["n_rows", "bias", "rmse", "mae", "mean_abs_pct"], by=["band_start"])
+    measures = ["n_rows", "bias", "rmse", "mae", "mean_abs_pct"]
+    with split_once(usable_for_models(filled), n_rows, SPLIT, [*NARROW.columns, LABEL]) as (adverts, split):
+        forest = TreeLearner(adverts, NARROW, LABEL, [FOREST], split).fit(FOREST)
+        scored = forest.predict(adverts.where(~split.is_training())).withColumn("band_start", band)
+        return checkpoint(evaluate(scored, LABEL, "prediction", measures, by=["band_start"]))
 
 
 def high_price_classifier(spark: SparkSession, source: str) -> DataFrame:
@@ -191,8 +193,15 @@ def high_price_classifier(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _filled_and_counted(spark: SparkSession, source: str) -> tuple[DataFrame, int]:
+    """The filled adverts and their number, which comes from the same pass as the means."""
+    listings = LISTINGS.read(spark, source)
+    fill, n_rows = MeanFill.fit_and_count(listings, FILLED)
+    return fill.apply(listings), n_rows
+
+
 def _study(spark: SparkSession, source: str) -> list[Contender]:
-    filled, n_rows = filled_and_counted(spark, source)
+    filled, n_rows = _filled_and_counted(spark, source)
     usable = usable_for_models(require_complete(filled, FILLED))
     with split_once(usable, n_rows, SPLIT, [*NARROW.columns, LABEL]) as (adverts, split):
         ranking = compare_families(adverts, NARROW, LABEL, FAMILIES, split)

@@ -49,9 +49,12 @@ def counting(spark):
     return counter, F.udf(lambda number: counter.add(1) or number, "bigint").asNondeterministic()
 
 
-@pytest.mark.parametrize("job", [price_models.winning_models], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job", [price_models.winning_models, price_models.forest_calibration], ids=lambda job: job.__name__
+)
 def test_a_large_table_is_split_once_with_the_same_result(spark, few_adverts, job, monkeypatch):
     monkeypatch.setattr(price_models, "FAMILIES", FAMILIES)
+    monkeypatch.setattr(price_models, "FOREST", FOREST)
     monkeypatch.setattr(price_models, "SPLIT", Split("listing_id", n_folds=2))
     expected = job(spark, few_adverts).toArrow()
 
