Score document_languages by summing each text's own weights

Symptom: Language identification took 199 CPU seconds a GB, 162 of them in Python.
Evidence: Scoring took 84 task seconds on 0.51 GB. For every 64 texts it numbered their n-grams and filled a dense presence matrix, only to sum four columns of weights.
Fix: With up to 16 languages, each text looks up its n-grams and adds their weights. Wider models keep the dense product, which pays off for them. Scores are the same either way.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 473 -> 309 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3233 -> 1718 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.16 -> 18.16 GB, longest task 69 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 256 -> 200 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -32,6 +32,9 @@ GRAM_MULTIPLIER = 0x9E3779B1
 BLOCK_TEXTS = 64
 BLOCK_GRAMS = 1 << 13
 
+# Building the blocks only pays off if many columns share them.
+NARROW_COLUMNS = 16
+
 FITTING_TASKS = 8
 
 
@@ -76,6 +79,19 @@ class Spectra:
                 product[first : first + len(sizes)] += presence[block].astype(factor.dtype).T @ factor
         return product / np.sqrt(self.sizes)[:, None]
 
+    def times_weights(self, vocabulary: pd.Index, weights: np.ndarray) -> np.ndarray:
+        """``times`` for a matrix in memory. If it is narrow, each text just adds up the weights of its own n-grams."""
+        width = weights.shape[1]
+        if width > NARROW_COLUMNS:
+            return self.times(vocabulary, weights.__getitem__, width)
+        numbers, starts = vocabulary.get_indexer(self.grams), offsets_of(self.sizes)[:-1]
+        product, unknown = np.zeros((len(self.sizes), width)), np.flatnonzero(numbers < 0)
+        for at, column in enumerate(weights.T):
+            terms = column[numbers]
+            terms[unknown] = 0
+            product[:, at] += np.add.reduceat(terms, starts)
+        return product / np.sqrt(self.sizes)[:, None]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -92,7 +108,7 @@ class LanguageModel:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if readable.any():
             spectra = Spectra.of(texts.filter(readable), self.longest_gram)
-            outputs = spectra.times(self.vocabulary, self.weights.__getitem__, len(self.languages))
+            outputs = spectra.times_weights(self.vocabulary, self.weights)
             positive = np.maximum(outputs, 0)
             names[readable] = np.array(self.languages, object)[outputs.argmax(axis=1)]
             scores[readable] = positive.max(axis=1) / np.maximum(positive.sum(axis=1), np.finfo(float).tiny)

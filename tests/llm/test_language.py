@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from forecourt.llm import jobs
-from forecourt.llm.language import fit_language_model, identify_languages
+from forecourt.llm import jobs, language
+from forecourt.llm.language import Spectra, fit_language_model, identify_languages
 from tests.llm.corpora import SYLLABLES, as_table, prose, stored_documents, write_documents
 
 
@@ -61,3 +61,15 @@ def test_without_labels_no_language_is_determined(tidy, no_documents):
     model = fit_language_model(no_documents)
     assert set(identify_languages(tidy, model).select("lang_pred", "score").collect()) == {("und", 0)}
     assert identify_languages(no_documents, model).collect() == []
+
+
+def test_few_languages_get_the_scores_of_the_dense_product_without_building_it(untidy, monkeypatch):
+    model = fit_language_model(untidy, max_rows=45, n_landmarks=12)
+    texts = pa.array([row.text for row in untidy.collect()])
+    readable = pa.array([True] * len(texts))
+    with monkeypatch.context() as patch:
+        patch.setattr(Spectra, "times", lambda *_: pytest.fail("A dense presence matrix was built"))
+        summed = model.predict(texts, readable)
+
+    monkeypatch.setattr(language, "NARROW_COLUMNS", 0)
+    assert [each.tolist() for each in summed] == [each.tolist() for each in model.predict(texts, readable)]
