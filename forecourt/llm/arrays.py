Sort the n-grams of document_languages in pieces that fit the cache

Symptom: Scoring still took 63 task seconds on 0.51 GB, most of it to find each text's distinct n-grams.
Evidence: The n-grams of half a megabyte of text were hashed and sorted as one array of 8 MB, although none ever moves to another text. That sort was the largest step in the profile.
Fix: sorted_distinct accepts the boundaries of the texts and sorts each stretch apart, and scoring works on slices a quarter as large. The spectra are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 473 -> 309 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3233 -> 1718 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.16 -> 18.16 GB, longest task 69 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 256 -> 200 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,5 +1,8 @@
 """NumPy helpers for hashes and for flat arrays that are cut into segments."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -53,9 +56,14 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def sorted_distinct(values: np.ndarray) -> np.ndarray:
-    """Like ``np.unique``, which is several times slower on large arrays of integers."""
-    ordered = np.sort(values)
+def sorted_distinct(values: np.ndarray, cuts: Sequence[int] = ()) -> np.ndarray:
+    """Like ``np.unique``, which is several times slower on large arrays of integers.
+
+    ``cuts`` are rising offsets that no value has to cross, so that the stretches between them can be sorted apart.
+    """
+    ordered = values.copy()
+    for start, end in pairwise([0, *cuts, len(values)]):
+        ordered[start:end].sort()
     return ordered[run_offsets(ordered)[:-1]]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import as_lists, from_lists, offsets_of, owners, sorted_distinct
 from forecourt.llm.corpus import Corpus, with_computed
-from forecourt.llm.text import SLICE_ROWS, SPACE, code_points, sliced, strings
+from forecourt.llm.text import SLICE_BYTES, SLICE_ROWS, SPACE, code_points, sliced, strings
 from forecourt.llm.workspace import Workspace
 from forecourt.operators.ordering import top_rows
 from forecourt.session import local_table
@@ -28,6 +28,9 @@ UNDETERMINED = "und"
 GRAM_BITS = 32 - (SLICE_ROWS - 1).bit_length()
 GRAM_MULTIPLIER = 0x9E3779B1
 
+# Every character starts several n-grams, so only a smaller slice than usual fits the processor's cache.
+SCORING_BYTES = SLICE_BYTES // 4
+
 # The presence matrix is multiplied in dense blocks of this shape.
 BLOCK_TEXTS = 64
 BLOCK_GRAMS = 1 << 13
@@ -53,13 +56,13 @@ class Spectra:
         points = np.where((points > 0x7F) | (points - ord("a") < 26), points, np.uint32(SPACE))
         rows = np.arange(len(texts), dtype=np.uint32) << GRAM_BITS
         row_of_point = np.repeat(rows, np.diff(bounds[:-1]))
-        cells, hashes = np.empty((longest, bounds[-2]), np.uint32), np.zeros(bounds[-2], np.uint32)
-        for length, cell in enumerate(cells):
+        cells, hashes = np.empty((bounds[-2], longest), np.uint32), np.zeros(bounds[-2], np.uint32)
+        for length, cell in enumerate(cells.T):
             hashes ^= hashes >> 15
             hashes += points[length : length + len(hashes)]
             hashes *= GRAM_MULTIPLIER
-            np.bitwise_or(row_of_point, hashes >> (32 - GRAM_BITS), out=cell)
-        present = sorted_distinct(cells.ravel())
+            cell[:] = hashes >> (32 - GRAM_BITS) | row_of_point
+        present = sorted_distinct(cells.ravel(), cuts=(longest * bounds[1:-2]).tolist())
         sizes = np.diff(np.searchsorted(present, rows), append=len(present))
         return cls((present & ((1 << GRAM_BITS) - 1)).view(np.int32), sizes)
 
@@ -169,7 +172,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """
     corpus = Corpus(docs, text)
     rows = corpus.rows.withColumn("has_letter", has_letter(F.col("text")))
-    scored = with_computed(rows, model.predict, ["text", "has_letter"], "lang_pred string, score double")
+    scored = with_computed(rows, model.predict, ["text", "has_letter"], "lang_pred string, score double", SCORING_BYTES)
     return corpus.restore(scored, "lang_pred", "score")
 
 

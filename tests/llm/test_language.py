@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from forecourt.llm import jobs, language
+from forecourt.llm.arrays import sorted_distinct
 from forecourt.llm.language import Spectra, fit_language_model, identify_languages
-from tests.llm.corpora import SYLLABLES, as_table, prose, stored_documents, write_documents
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, as_table, prose, stored_documents, write_documents
 
 
 def grams(text: str) -> set[str]:
@@ -73,3 +74,18 @@ def test_few_languages_get_the_scores_of_the_dense_product_without_building_it(u
 
     monkeypatch.setattr(language, "NARROW_COLUMNS", 0)
     assert [each.tolist() for each in summed] == [each.tolist() for each in model.predict(texts, readable)]
+
+
+def test_sorting_each_text_apart_gives_the_spectra_of_one_whole_sort(monkeypatch):
+    texts, stretches = [*ODD_TEXTS, *ODD_TEXTS[::-1]], []
+
+    def recorded(values: np.ndarray, cuts=()) -> np.ndarray:
+        stretches.extend(np.diff([0, *cuts, len(values)]))
+        distinct = sorted_distinct(values, cuts)
+        assert np.array_equal(distinct, np.unique(values))
+        return distinct
+
+    monkeypatch.setattr(language, "sorted_distinct", recorded)
+    spectra = Spectra.of(pa.array(texts), 3)
+    assert len(stretches) == len(texts)
+    assert spectra.sizes.tolist() == [len(grams(text or "")) for text in texts]
