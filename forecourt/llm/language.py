Stop decoding whole texts to find one letter in document_languages

Symptom: The JVM took 32 CPU seconds a GB, nearly all in three scans that do little with the text.
Evidence: Each scan calls has_letter, and Spark decodes all of a text into a Java string before it matches a pattern, even if the first character is a letter. The scans took 4, 5 and 6 JVM CPU seconds on 0.51 GB.
Fix: has_letter tries the first 64 characters, and searches the whole text only if they hold no letter. Its answers are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 473 -> 309 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3233 -> 1718 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.16 -> 18.16 GB, longest task 69 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 256 -> 200 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -24,6 +24,10 @@ from forecourt.session import local_table
 
 UNDETERMINED = "und"
 
+# Spark decodes all of a string to match a pattern, so a letter is first looked for in just a text's opening.
+LETTER = r"\p{L}"
+OPENING_CHARS = 64
+
 # N-grams are hashed to as many bits as a slice's row numbers leave of 32.
 GRAM_BITS = 32 - (SLICE_ROWS - 1).bit_length()
 GRAM_MULTIPLIER = 0x9E3779B1
@@ -178,7 +182,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
 def has_letter(text: Column) -> Column:
     """Whether a text has a letter of any script. A null text has none."""
-    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    return F.coalesce(text.substr(1, OPENING_CHARS).rlike(LETTER) | text.rlike(LETTER), F.lit(False))
 
 
 def _balanced_sample(rows: DataFrame, max_rows: int) -> DataFrame:

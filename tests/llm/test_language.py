@@ -5,11 +5,13 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.llm import jobs, language
 from forecourt.llm.arrays import sorted_distinct
-from forecourt.llm.language import Spectra, fit_language_model, identify_languages
+from forecourt.llm.language import OPENING_CHARS, Spectra, fit_language_model, has_letter, identify_languages
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, as_table, prose, stored_documents, write_documents
+from tests.support import plan_of
 
 
 def grams(text: str) -> set[str]:
@@ -89,3 +91,16 @@ def test_sorting_each_text_apart_gives_the_spectra_of_one_whole_sort(monkeypatch
     spectra = Spectra.of(pa.array(texts), 3)
     assert len(stretches) == len(texts)
     assert spectra.sizes.tolist() == [len(grams(text or "")) for text in texts]
+
+
+def test_a_letter_is_found_anywhere_but_is_looked_for_in_the_opening_first(spark, tmp_path):
+    # These texts are made up for the test, and some are deliberately not UTF-8.
+    endings = [b"", b"a", "é".encode(), "𐐀".encode(), b"\xff", b"\xc3", b"\xf0a", b"\xe2" + "龘".encode()]
+    lengths = [0, OPENING_CHARS - 1, OPENING_CHARS, 5000]
+    texts = [(filler * n).encode() + ending for filler in "7€" for n in lengths for ending in endings]
+    as_table(spark, zip([None, *texts]), "raw binary").write.parquet(folder := str(tmp_path / "texts"))
+
+    found = spark.read.parquet(folder).select("raw", has_letter(F.col("raw").cast("string")).alias("found"))
+    expected = {text: any(map(str.isalpha, text.decode(errors="replace"))) for text in texts}
+    assert dict(found.collect()) == {None: False, **expected}
+    assert re.search(r"RLIKE\(substr.* OR RLIKE\(", plan_of(found))
